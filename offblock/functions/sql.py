@@ -1,0 +1,62 @@
+"""Building blocks for expression text.
+
+An expression crosses to the JVM in one call as text, but in a dozen calls per operator as a
+`Column`. For a decision tree that is the difference between milliseconds and seconds.
+"""
+
+import math
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Scalar = str | int | float | bool | None
+
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:<>-]*")
+
+
+def literal(value: Scalar) -> str:
+    """The SQL constant for `value`. Safe for text that comes from data."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        return f"{value!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
+    if _PLAIN_TEXT.fullmatch(value):
+        return f"'{value}'"
+    # Bytes mean the same under every escaping and variable-substitution setting.
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def array_of(values: Iterable[Scalar]) -> str:
+    """A constant array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def is_among(expression: str, values: Iterable[Scalar]) -> str:
+    """Membership in a list of constants, which may be empty."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """True where every condition holds."""
+    return f"({' AND '.join(f'({condition})' for condition in conditions) or 'true'})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True where some condition holds."""
+    return f"({' OR '.join(f'({condition})' for condition in conditions) or 'false'})"
+
+
+def first_match(cases: Iterable[tuple[Scalar, str]]) -> str:
+    """The value of the first `(value, condition)` pair whose condition holds, else null."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(value)}" for value, condition in cases)
+    return f"CASE {branches} END" if branches else "NULL"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for `select`, `groupBy` and `agg`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

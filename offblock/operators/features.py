@@ -1,0 +1,159 @@
+"""The model's view of a flight: nine features, numbered categories and feature vectors."""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offblock.functions.flights import HAS_VALID_DELAY, is_complete, is_present
+from offblock.functions.sql import all_of, array_of, first_match, is_among, named
+from offblock.schemas import FLIGHT, INT, subset
+from offblock.sources.folders import work_folder, write_table
+
+# The features in vector order. Neither delay is one, as both give the answer away.
+CATEGORY_FEATURES = ("carrier", "dest", "origin", "dofw")
+NUMERIC_FEATURES = ("crsdephour", "crselapsedtime", "crsarrtime", "crsdeptime", "dist")
+FEATURES = CATEGORY_FEATURES + NUMERIC_FEATURES
+
+HAS_ALL_FEATURES = is_complete(subset(FLIGHT, FEATURES))
+IS_USABLE = all_of([HAS_ALL_FEATURES, HAS_VALID_DELAY])
+
+# A model holds its categories, and every one widens each flight's vector. More than this many
+# cannot be airports and carriers, so they are refused rather than loaded.
+MAX_CATEGORIES = 100_000
+
+# Why a flight may be rejected, and the order in which its categories are blamed.
+REASONS = ("unreadable", "missing_feature", "unknown_category", "bad_delay")
+_BLAME_ORDER = ("carrier", "origin", "dest", "dofw")
+
+
+@dataclass(frozen=True)
+class Categories:
+    """For each category feature, its known values as text. A value's position is its number."""
+
+    values: Mapping[str, tuple[str, ...]]
+
+    @classmethod
+    def from_pairs(cls, pairs: Iterable[tuple[str, str]]) -> "Categories":
+        """Number `(feature, category)` pairs in the order given."""
+        distinct = dict.fromkeys(pairs)
+        return cls(
+            {
+                feature: tuple(category for owner, category in distinct if owner == feature)
+                for feature in CATEGORY_FEATURES
+            }
+        )
+
+    def knows(self, feature: str) -> str:
+        """The condition that the flight's value of `feature` is listed."""
+        return reads_as(feature, self.values[feature])
+
+    def can_encode(self) -> str:
+        """The condition that the flight has all nine features and only listed categories."""
+        return all_of([HAS_ALL_FEATURES, *map(self.knows, CATEGORY_FEATURES)])
+
+    def number(self, feature: str) -> str:
+        """The number of the flight's category, which must be listed."""
+        listed = f"CAST({array_of(self.values[feature])} AS ARRAY<STRING>)"
+        return f"CAST(array_position({listed}, CAST({feature} AS STRING)) - 1 AS INT)"
+
+    def slots(self, feature: str) -> str:
+        """The one-hot array of the flight's category. The last category is all zeros."""
+        width = max(len(self.values[feature]) - 1, 0)
+        # Each encoding is a window on one constant array that has a single 1 in the middle.
+        zeros = f"array_repeat(0D, {width})"
+        start = f"{width + 1} - {self.number(feature)}"
+        return f"slice(concat({zeros}, array(1D), {zeros}), {start}, {width})"
+
+
+def reads_as(feature: str, texts: Iterable[str]) -> str:
+    """The condition that the feature, written as text, is exactly one of `texts`."""
+    texts = tuple(texts)
+    if FLIGHT[feature].dataType == INT and all(map(_is_plain_number, texts)):
+        return is_among(feature, map(int, texts))
+    return is_among(f"CAST({feature} AS STRING)", texts)
+
+
+def category_counts(flights: DataFrame) -> DataFrame:
+    """The `flights` per `feature` and non-null `category`, for all four features in one scan."""
+    feature = first_match((name, f"grouping({name}) = 0") for name in CATEGORY_FEATURES)
+    texts = ", ".join(f"CAST({name} AS STRING)" for name in CATEGORY_FEATURES)
+    return (
+        flights.groupingSets([[name] for name in CATEGORY_FEATURES], *CATEGORY_FEATURES)
+        .agg(*named(feature=feature, flights="count(*)"))
+        .selectExpr("feature", f"coalesce({texts}) AS category", "flights")
+        .where("category IS NOT NULL")
+    )
+
+
+def learn_categories(training: DataFrame, limit: int = MAX_CATEGORIES) -> Categories:
+    """Number each feature's values from the commonest down; ties go by text."""
+    counts = category_counts(training).orderBy(F.desc("flights"), "category").take(limit + 1)
+    if len(counts) > limit:
+        raise ValueError(f"the training flights have more than {limit} categories")
+    return Categories.from_pairs((row.feature, row.category) for row in counts)
+
+
+def category_table(training: DataFrame) -> DataFrame:
+    """The numbering of `learn_categories` as a table with counts, for any number of values.
+
+    The values are sorted across partitions and numbered within each. Only the partitions' sizes
+    meet in a window, to tell each partition where its numbers start.
+    """
+    ordered = (
+        category_counts(training)
+        .orderBy("feature", F.desc("flights"), "category")
+        .selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS place")
+    )
+    # Stored, because a recomputed sort could draw other partition borders.
+    ordered = write_table(ordered, work_folder(training.sparkSession, "categories"))
+    earlier = "sum(size) OVER (PARTITION BY feature ORDER BY block) - size"
+    shifts = (
+        ordered.groupBy("feature", "block")
+        .agg(*named(size="count(*)", first_place="min(place)"))
+        .selectExpr("feature", "block", f"{earlier} - first_place AS shift")
+    )
+    return ordered.join(shifts, ["feature", "block"]).selectExpr(
+        "feature", "category", "flights", "CAST(place + shift AS INT) AS category_index"
+    )
+
+
+def with_one_hot(flights: DataFrame, categories: Categories) -> DataFrame:
+    """The flights whose four categories are listed, with a `<feature>_enc` array for each."""
+    listed = flights.where(all_of(map(categories.knows, CATEGORY_FEATURES)))
+    return listed.selectExpr("*", *(f"{categories.slots(f)} AS {f}_enc" for f in CATEGORY_FEATURES))
+
+
+def with_feature_array(flights: DataFrame, categories: Categories) -> DataFrame:
+    """The flights that can be encoded, with `features`: one-hot slots, then unscaled numbers."""
+    numbers = ", ".join(f"CAST({name} AS DOUBLE)" for name in NUMERIC_FEATURES)
+    parts = ", ".join([*map(categories.slots, CATEGORY_FEATURES), f"array({numbers})"])
+    return flights.where(categories.can_encode()).selectExpr("*", f"concat({parts}) AS features")
+
+
+def with_rejection(
+    flights: DataFrame, categories: Categories | None = None, need_delay: bool = False
+) -> DataFrame:
+    """Add the first `reason` why a flight is of no use, and the `bad_feature` behind it.
+
+    The reasons are `unreadable` (every field is null), `missing_feature`, `unknown_category`
+    (only with `categories`) and `bad_delay` (only with `need_delay`). Sound flights have none.
+    """
+    features = _BLAME_ORDER + NUMERIC_FEATURES
+    faults = [("unreadable", None, all_of(f"{name} IS NULL" for name in FLIGHT.names))]
+    faults += [("missing_feature", name, f"NOT {is_present(FLIGHT[name])}") for name in features]
+    if categories is not None:
+        faults += [("unknown_category", f, f"NOT {categories.knows(f)}") for f in _BLAME_ORDER]
+    if need_delay:
+        faults.append(("bad_delay", None, f"{HAS_VALID_DELAY} IS NOT TRUE"))
+    return flights.selectExpr(
+        "*",
+        f"{first_match((reason, fault) for reason, _, fault in faults)} AS reason",
+        f"{first_match((feature, fault) for _, feature, fault in faults)} AS bad_feature",
+    )
+
+
+def _is_plain_number(text: str) -> bool:
+    """Whether some integer is written exactly so, which `07` and `7 ` are not."""
+    return text.isdecimal() and len(text) < 10 and text == str(int(text))

@@ -1,0 +1,108 @@
+"""Growing trees with MLlib, and reading its splits back in airport and carrier names."""
+
+import math
+import re
+from collections.abc import Iterator
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from offblock.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES, Categories
+from offblock.operators.tree import ROOT, Split
+
+# `toDebugString` is the only view of a fitted tree that PySpark offers. It lists the nodes
+# depth first, and prints thresholds without loss.
+_PRINTED_NODE = re.compile(
+    r"If \(feature (?P<slot>\d+) (?:<= (?P<threshold>[^)]+)|in \{(?P<numbers>[^}]*)\})\)|Predict:"
+)
+
+
+class TreeLearner:
+    """Fits Gini trees to weighted, labelled flights.
+
+    Categories are one-hot encoded, so a test singles out one of them. With `category_sets` they
+    are passed whole, and a test may name any set.
+    """
+
+    def __init__(self, categories: Categories, category_sets: bool, max_bins: int, seed: int):
+        self._categories = categories
+        self._category_sets = category_sets
+        self._seed = seed
+        # A feature with a single value tells nothing apart, and MLlib will not encode it.
+        self._varied = {f: v for f in CATEGORY_FEATURES if len(v := categories.values[f]) > 1}
+        self._arity = max([2, *map(len, self._varied.values())]) if category_sets else 2
+        self._max_bins = max(max_bins, self._arity)
+        # What each slot of a vector holds: its feature and, in a one-hot slot, its category.
+        self.slots: list[tuple[str, str | None]] = [
+            (feature, category)
+            for feature, values in self._varied.items()
+            for category in ([None] if category_sets else values[:-1])
+        ] + [(feature, None) for feature in NUMERIC_FEATURES]
+
+    def vectorize(self, examples: DataFrame, *keep: str) -> DataFrame:
+        """The `label`, `weight` and `features` vector of each example, and the `keep` columns."""
+        numbered = examples.select(
+            *keep,
+            *NUMERIC_FEATURES,
+            "weight",
+            _nominal("label", "label", 2),
+            *(_nominal(self._categories.number(f), f, len(v)) for f, v in self._varied.items()),
+        )
+        inputs, stages = list(self._varied), []
+        if inputs and not self._category_sets:
+            inputs = [f"{feature}_enc" for feature in self._varied]
+            stages.append(OneHotEncoder(inputCols=list(self._varied), outputCols=inputs))
+        stages.append(VectorAssembler(inputCols=[*inputs, *NUMERIC_FEATURES], outputCol="features"))
+        vectors = Pipeline(stages=stages).fit(numbered).transform(numbered)
+        return vectors.select(*keep, "label", "weight", "features")
+
+    def fit(self, vectors: DataFrame, rows: int, depth: int) -> dict[str, Split | None]:
+        """The test at each node of a tree grown on `vectors`, which has `rows` rows."""
+        if rows == 0:
+            return {ROOT: None}
+        if rows < self._arity:
+            # MLlib wants a row per category. Repeating all rows alike leaves the tree the same.
+            copies = math.ceil(self._arity / rows)
+            vectors = vectors.selectExpr("*", f"explode(sequence(1, {copies})) AS copy_no")
+        classifier = DecisionTreeClassifier(
+            impurity="gini",
+            maxDepth=depth,
+            maxBins=self._max_bins,
+            weightCol="weight",
+            seed=self._seed,
+        )
+        return self.read_splits(classifier.fit(vectors))
+
+    def read_splits(self, fitted: DecisionTreeClassificationModel) -> dict[str, Split | None]:
+        """The tests of an MLlib tree that was fitted to this learner's vectors, by node path."""
+        return dict(self._read_branch(_PRINTED_NODE.finditer(fitted.toDebugString), ROOT))
+
+    def _read_branch(
+        self, printed: Iterator[re.Match], path: str
+    ) -> Iterator[tuple[str, Split | None]]:
+        node = next(printed)
+        if node["slot"] is None:
+            yield path, None
+            return
+        feature, category = self.slots[int(node["slot"])]
+        sides = "LR"
+        if node["threshold"]:
+            yield path, Split(feature, threshold=float(node["threshold"]))
+        elif category is None:
+            names = (self._varied[feature][int(float(n))] for n in node["numbers"].split(","))
+            yield path, Split(feature, tuple(sorted(names)))
+        else:
+            yield path, Split(feature, (category,))
+            # MLlib may test that the slot is off, and then lists the other flights first.
+            sides = "LR" if float(node["numbers"]) else "RL"
+        for side in sides:
+            yield from self._read_branch(printed, path + side)
+
+
+def _nominal(expression: str, name: str, values: int) -> Column:
+    """Declaring a column's number of values saves MLlib the scan that would find it."""
+    described = {"ml_attr": {"type": "nominal", "num_vals": values}}
+    return F.expr(f"CAST({expression} AS DOUBLE)").alias(name, metadata=described)

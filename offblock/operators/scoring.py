@@ -1,0 +1,62 @@
+"""Forecasts for tables and streams of flights.
+
+The model becomes part of the query's generated code, so scoring needs no join, shuffle, feature
+vector or Python worker.
+"""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from offblock.functions.flights import DELAY_CLASS
+from offblock.functions.sql import array_of
+from offblock.operators.features import REASONS, Categories, with_rejection
+from offblock.operators.tree import Tree
+from offblock.sources.folders import measured
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class DelayModel:
+    """A tree, and the categories it was trained on. It scores no flight with other ones."""
+
+    tree: Tree
+    categories: Categories
+
+
+def score(flights: DataFrame, model: DelayModel) -> DataFrame:
+    """The scorable flights with their actual class, `label`, and the model's `prediction`."""
+    return flights.where(model.categories.can_encode()).selectExpr(
+        "*", f"{DELAY_CLASS} AS label", f"{model.tree.forecast()} AS prediction"
+    )
+
+
+def score_in_detail(flights: DataFrame, model: DelayModel) -> DataFrame:
+    """`score`, plus the `delay_share` and `node_path` of the node that gave each forecast."""
+    nodes = model.tree.nodes
+    outputs = {
+        "prediction": [node.prediction for node in nodes.values()],
+        "delay_share": [node.delay_share for node in nodes.values()],
+        "node_path": list(nodes),
+    }
+    node_no = model.tree.walk({path: number for number, path in enumerate(nodes)})
+    lookups = (f"{array_of(values)}[node_no] AS {name}" for name, values in outputs.items())
+    return (
+        flights.where(model.categories.can_encode())
+        .selectExpr("*", f"{DELAY_CLASS} AS label", f"{node_no} AS node_no")
+        .selectExpr("* EXCEPT (node_no)", *lookups)
+    )
+
+
+def set_aside(
+    flights: DataFrame, categories: Categories | None, path: str, need_delay: bool = False
+) -> dict[str, int]:
+    """Store the flights that `with_rejection` faults in a new folder; count them by reason."""
+    rejected = with_rejection(flights, categories, need_delay).where("reason IS NOT NULL")
+    rejected, observation = measured(rejected, **{r: f"count_if(reason = '{r}')" for r in REASONS})
+    rejected.write.parquet(path, mode="errorifexists")
+    counts = observation.get
+    log.info("set aside %d flights in %s: %s", counts.pop("rows"), path, counts)
+    return counts

@@ -1,0 +1,167 @@
+"""Training the delay tree: balance the classes, cross-validate the depth, fit the whole sample."""
+
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
+from statistics import fmean
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType
+
+from offblock.functions.draws import uniform, with_row_key
+from offblock.functions.flights import DELAY_CLASS, DELAYED
+from offblock.functions.sql import named
+from offblock.operators.features import FEATURES, IS_USABLE, Categories, learn_categories
+from offblock.operators.learner import TreeLearner
+from offblock.operators.sampling import ON_TIME_SHARE, SEED, balanced_sample
+from offblock.operators.scoring import DelayModel
+from offblock.operators.tree import Tally, Tree
+from offblock.schemas import DOUBLE, INT, record
+from offblock.session import cached, run_together
+from offblock.sources.folders import measured, scratch_tables
+from offblock.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+# MLlib caches four bytes per row and vector slot. A task gets at most 128 MB of that, and at
+# least enough to be worth starting.
+MAX_SLOTS_PER_TASK = 32_000_000
+MIN_SLOTS_PER_TASK = 1_000_000
+
+_NO_FOLD = -1
+_DEPTH_TRIAL = record(max_depth=INT, mean_accuracy=DOUBLE, chosen=BooleanType())
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How to train. With `category_sets`, a test may name several categories instead of one."""
+
+    depths: tuple[int, ...] = (4, 5, 6)
+    folds: int = 3
+    max_bins: int = 7000
+    on_time_share: float = ON_TIME_SHARE
+    seed: int = SEED
+    category_sets: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.depths or self.folds < 2:
+            raise ValueError("cross-validation needs at least one depth and two folds")
+
+
+DEFAULT_SETTINGS = TreeSettings()
+
+
+@dataclass(frozen=True)
+class Training:
+    """A trained model, its depth limit, and the mean held-out accuracy of each limit tried."""
+
+    model: DelayModel
+    depth: int
+    mean_accuracy: Mapping[int, float | None]
+
+    def depth_table(self, spark: SparkSession) -> DataFrame:
+        """One row per depth limit tried."""
+        rows = ((depth, mean, depth == self.depth) for depth, mean in self.mean_accuracy.items())
+        return small_table(spark, rows, _DEPTH_TRIAL)
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """A tree grown without one fold, and where that fold's flights end in it."""
+
+    tree: Tree
+    held_out: Sequence[Tally]
+
+    def accuracy(self, depth: int) -> float:
+        correct = 0
+        for path, flights, delayed in self.held_out:
+            forecast = self.tree.nodes[path[: depth + 1]].prediction
+            correct += delayed if forecast == DELAYED else flights - delayed
+        return correct / sum(flights for _, flights, _ in self.held_out)
+
+
+def train(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Training:
+    """Fit a tree of the best cross-validated depth to the balanced sample of usable flights.
+
+    The categories come from all `flights`, before any is dropped or sampled. The smaller depth
+    wins a tie.
+
+    A tree is grown greedily, so the tree of a smaller depth is the top of the deepest one. One
+    fit per fold therefore scores every depth, and the refit of the chosen depth on the whole
+    sample is a further fit, made alongside them and cut to that depth.
+    """
+    usable = with_row_key(flights).where(IS_USABLE)
+    sample = balanced_sample(usable, settings.on_time_share, settings.seed)
+    fold = f"CAST({uniform(settings.seed, 'fold')} * {settings.folds} AS INT)"
+    held_out = [_NO_FOLD, *range(settings.folds)]
+    categories, (whole, *folds) = _fit_trees(flights, sample, fold, held_out, settings)
+
+    tested = [fit for fit in folds if fit.held_out]
+    accuracy = {
+        depth: fmean(fit.accuracy(depth) for fit in tested) if tested else None
+        for depth in sorted(settings.depths)
+    }
+    best = max(accuracy, key=lambda depth: accuracy[depth] or 0.0)
+    log.info("chose depth %d by mean held-out accuracy: %s", best, accuracy)
+    return Training(DelayModel(whole.tree.cut(best), categories), best, accuracy)
+
+
+def grow(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DelayModel:
+    """One tree of the greatest depth on all usable flights, without sampling or validation."""
+    categories, (whole,) = _fit_trees(flights, flights.where(IS_USABLE), "0", [_NO_FOLD], settings)
+    return DelayModel(whole.tree, categories)
+
+
+def _fit_trees(
+    flights: DataFrame, sample: DataFrame, fold: str, held_out: Sequence[int], settings: TreeSettings
+) -> tuple[Categories, list[_Fit]]:
+    """Learn the categories of `flights`, and grow a tree on `sample` per `held_out` fold."""
+    spark = flights.sparkSession
+    # Timetables repeat weekly. Equal flights become one weighted example, which gives the same
+    # tree from fewer rows, and makes a flight that is reported very often a single row.
+    examples = (
+        sample.selectExpr(*FEATURES, f"{DELAY_CLASS} AS label", f"{fold} AS fold")
+        .groupBy(*FEATURES, "label", "fold")
+        .agg(*named(weight="count(*)"))
+    )
+    sizes = {f"without_{n}": f"count_if(fold <> {n})" for n in held_out}
+    examples, observation = measured(examples, **sizes)
+
+    with ExitStack() as stack:
+        store = partial(stack.enter_context, scratch_tables(examples))
+        categories, (stored,) = run_together(spark, [partial(learn_categories, flights), store])
+        rows = observation.get
+        learner = TreeLearner(categories, settings.category_sets, settings.max_bins, settings.seed)
+        cores = spark.sparkContext.defaultParallelism
+        tasks = _task_count(rows["rows"] * len(learner.slots), cores)
+        spread = stored.repartition(tasks, *FEATURES)
+        vectors = stack.enter_context(cached(learner.vectorize(spread, "fold")))
+
+        def fit_without(n: int) -> _Fit:
+            kept = vectors.where(f"fold <> {n}")
+            splits = learner.fit(kept, rows[f"without_{n}"], max(settings.depths))
+            trained, tested = _tally(stored, Tree.from_splits(splits), n)
+            return _Fit(Tree.from_splits(splits, trained), tested)
+
+        # A large fit fills the cluster alone, and taking turns keeps one copy of it in memory.
+        at_once = 1 if tasks > cores else None
+        return categories, run_together(spark, [partial(fit_without, n) for n in held_out], at_once)
+
+
+def _task_count(slots: int, cores: int) -> int:
+    worthwhile = min(cores, math.ceil(slots / MIN_SLOTS_PER_TASK))
+    return max(1, worthwhile, math.ceil(slots / MAX_SLOTS_PER_TASK))
+
+
+def _tally(examples: DataFrame, tree: Tree, fold: int) -> tuple[list[Tally], list[Tally]]:
+    """Where the flights outside the fold, and those in it, end in the tree."""
+    ends = examples.groupBy(*named(held_out=f"fold = {fold}", node_path=tree.last_node()))
+    sums = named(flights="sum(weight)", delayed_flights=f"sum(IF(label = {DELAYED}, weight, 0))")
+    trained, tested = [], []
+    for row in ends.agg(*sums).collect():  # at most two rows per leaf
+        tally = (row.node_path, row.flights, row.delayed_flights)
+        (tested if row.held_out else trained).append(tally)
+    return trained, tested

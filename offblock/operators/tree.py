@@ -1,0 +1,175 @@
+"""A decision tree in flight terms, applied to flights as one SQL expression.
+
+Nodes are named by path: `T` is the root, and a child appends `L` where its parent's test holds
+and `R` where it does not.
+"""
+
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
+
+from offblock.functions.flights import DELAYED, IS_DELAYED, ON_TIME
+from offblock.functions.sql import Scalar, any_of, literal, named
+from offblock.operators.features import FEATURES, reads_as
+from offblock.schemas import DOUBLE, INT, LONG, TEXT, record
+from offblock.sources.tables import small_table
+
+ROOT = "T"
+
+NODE = record(
+    node_path=TEXT,
+    feature=TEXT,
+    category=TEXT,
+    categories=ArrayType(TEXT),
+    threshold=DOUBLE,
+    flights=LONG,
+    delayed_flights=LONG,
+    prediction=DOUBLE,
+    delay_share=DOUBLE,
+)
+IMPORTANCE = record(feature=TEXT, splits=INT, importance=DOUBLE)
+
+# A node's path, the flights that end there, and the delayed ones among them.
+Tally = tuple[str, int, int]
+
+
+@dataclass(frozen=True)
+class Split:
+    """The test that `feature` reads as one of `categories`, or is at most `threshold`."""
+
+    feature: str
+    categories: tuple[str, ...] = ()
+    threshold: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.feature not in FEATURES:
+            raise ValueError(f"a tree cannot test {self.feature!r}; its features are {FEATURES}")
+
+    def condition(self) -> str:
+        """The test as SQL. With neither categories nor a threshold it never holds."""
+        ways = [reads_as(self.feature, self.categories)] if self.categories else []
+        if self.threshold is not None:
+            ways.append(f"try_cast({self.feature} AS DOUBLE) <= {literal(float(self.threshold))}")
+        return any_of(ways)
+
+
+@dataclass(frozen=True)
+class Node:
+    """A node's test (None at a leaf), its forecast, and the flights counted through it."""
+
+    split: Split | None
+    prediction: float
+    delay_share: float
+    flights: int = 0
+    delayed_flights: int = 0
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Nodes by path. A flight's forecast is that of the last existing node on its way."""
+
+    nodes: Mapping[str, Node]
+
+    def __post_init__(self) -> None:
+        if ROOT not in self.nodes:
+            raise ValueError(f"the tree has no root node {ROOT}")
+
+    @classmethod
+    def from_splits(
+        cls, splits: Mapping[str, Split | None], tallies: Iterable[Tally] = ()
+    ) -> "Tree":
+        """The tree whose nodes forecast the majority of the tallied flights, on time on ties."""
+        flights, delayed = _add_up(tallies)
+        nodes = {}
+        for path, split in sorted(splits.items()):
+            majority = DELAYED if 2 * delayed[path] > flights[path] else ON_TIME
+            share = delayed[path] / max(flights[path], 1)
+            nodes[path] = Node(split, majority, share, flights[path], delayed[path])
+        return cls(nodes)
+
+    def walk(self, values: Mapping[str, Scalar], path: str = ROOT) -> str:
+        """SQL for the entry of `values` under the path of the flight's last node."""
+        left, right = (
+            self.walk(values, child) if child in self.nodes else literal(values[path])
+            for child in _children(path)
+        )
+        split = self.nodes[path].split
+        if split is None or left == right:
+            return right
+        return f"IF({split.condition()}, {left}, {right})"
+
+    def forecast(self) -> str:
+        """SQL for the flight's forecast."""
+        return self.walk({path: node.prediction for path, node in self.nodes.items()})
+
+    def last_node(self) -> str:
+        """SQL for the path of the flight's last node."""
+        return self.walk({path: path for path in self.nodes})
+
+    def cut(self, depth: int) -> "Tree":
+        """The top `depth` levels of a grown tree, without tests whose two sides agree."""
+
+        def branch(path: str) -> dict[str, Node]:
+            node = self.nodes[path]
+            if node.split and len(path) <= depth:
+                left, right = map(branch, _children(path))
+                below = left | right
+                if any(other.prediction != node.prediction for other in below.values()):
+                    return {path: node} | below
+            return {path: replace(node, split=None)}
+
+        return Tree(branch(ROOT))
+
+    def recount(self, flights: DataFrame) -> "Tree":
+        """The same tests and forecasts, with the counts of these usable flights."""
+        ends = flights.groupBy(*named(node_path=self.last_node()))
+        tallies = ends.agg(*named(flights="count(*)", delayed_flights=f"count_if({IS_DELAYED})"))
+        total, delayed = _add_up(tallies.collect())  # at most one row per node
+        return Tree(
+            {
+                path: replace(node, flights=total[path], delayed_flights=delayed[path])
+                for path, node in self.nodes.items()
+            }
+        )
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """One row per node. `category` is filled where a test names exactly one."""
+        rows = []
+        for path, node in self.nodes.items():
+            test = (None, None, None, None)
+            if split := node.split:
+                only = split.categories[0] if len(split.categories) == 1 else None
+                test = (split.feature, only, split.categories or None, split.threshold)
+            counts = (node.flights, node.delayed_flights)
+            rows.append((path, *test, *counts, node.prediction, node.delay_share))
+        return small_table(spark, rows, NODE)
+
+    def importance_table(self, spark: SparkSession) -> DataFrame:
+        """Per feature of a grown tree, the tests on it and their share of the Gini gain."""
+        splits, gains = Counter(), Counter()
+        for path, node in self.nodes.items():
+            if node.split:
+                left, right = (self.nodes[child] for child in _children(path))
+                # With two classes, this is the drop in Gini impurity times the node's flights.
+                weight = 2 * left.flights * right.flights / max(node.flights, 1)
+                gains[node.split.feature] += weight * (left.delay_share - right.delay_share) ** 2
+                splits[node.split.feature] += 1
+        total = gains.total() or 1.0
+        return small_table(spark, ((f, splits[f], gains[f] / total) for f in FEATURES), IMPORTANCE)
+
+
+def _children(path: str) -> tuple[str, str]:
+    return f"{path}L", f"{path}R"
+
+
+def _add_up(tallies: Iterable[Tally]) -> tuple[Counter, Counter]:
+    """The flights, and the delayed ones, that pass through each node."""
+    flights, delayed = Counter(), Counter()
+    for path, count, delayed_count in tallies:
+        for length in range(1, len(path) + 1):
+            flights[path[:length]] += count
+            delayed[path[:length]] += delayed_count
+    return flights, delayed

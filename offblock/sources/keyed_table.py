@@ -1,0 +1,99 @@
+"""A Parquet table with one current row per key."""
+
+import logging
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from offblock.functions.sql import named
+from offblock.sources.folders import Draft, entries, stored_bytes
+from offblock.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+
+class _Part(NamedTuple):
+    """A folder with the winning rows of the merges numbered `first` to `last`."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"merges-{self.first}-{self.last}"
+
+
+class KeyedTable:
+    """For each `key`, the row with the greatest `order` columns among all that were merged in.
+
+    Rewriting the table for every merge would cost its whole size each time. A merge instead adds
+    a part, and only parts of similar size are combined. So a table has few parts, a row is
+    rewritten a logarithmic number of times, and a crash at any point leaves the table readable.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, order: Sequence[str]
+    ):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._key, self._order = key, order
+        self._written: dict[_Part, Draft] = {}
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._combined(self._parts())
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and replace older rows. Merging the same rows again changes nothing."""
+        parts = self._parts()
+        self._remove_superseded(parts)
+        number = parts[-1].last + 1 if parts else 0
+        similar = [self._write(self._latest(rows), _Part(number, number))]
+        size = self._size(similar[0])
+        while parts and (older_size := self._size(parts[-1])) <= 2 * size:
+            similar.insert(0, parts.pop())
+            size += older_size
+        if len(similar) > 1:
+            self._write(self._combined(similar), _Part(similar[0].first, number))
+            log.info("combined %d parts of %s", len(similar), self._path)
+
+    def _parts(self) -> list[_Part]:
+        """The parts that no wider one has absorbed, oldest first."""
+        names = entries(self._spark, self._path, "merges-*-*")
+        stored = (_Part(*map(int, name.split("-")[1:])) for name in names)
+        current: list[_Part] = []
+        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
+            if not current or part.first > current[-1].last:
+                current.append(part)
+        return current
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each task keeps one row per key before the shuffle, so a hot key is no burden."""
+        others = (name for name in self._schema.names if name not in (self._key, *self._order))
+        winner = f"max(struct({', '.join([*self._order, *others])}))"
+        winners = rows.groupBy(self._key).agg(*named(winner=winner))
+        return winners.selectExpr(self._key, "winner.*").selectExpr(*self._schema.names)
+
+    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._schema)
+        folders = (f"{self._path}/{part.name}" for part in parts)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows if len(parts) == 1 else self._latest(rows)
+
+    def _write(self, rows: DataFrame, part: _Part) -> _Part:
+        with Draft(self._spark, self._path) as draft:
+            rows.write.parquet(draft.path)
+            if not draft.publish(part.name):
+                raise RuntimeError(f"another job is merging into {self._path}")
+        self._written[part] = draft
+        return part
+
+    def _size(self, part: _Part) -> int:
+        return stored_bytes(self._spark, f"{self._path}/{part.name}")
+
+    def _remove_superseded(self, current: Sequence[_Part]) -> None:
+        """Drop this run's own absorbed parts, one merge late so that readers can finish."""
+        for part in self._written.keys() - set(current):
+            self._written.pop(part).remove()

@@ -1,0 +1,108 @@
+"""Saved models: three small Parquet tables that any SQL tool can read.
+
+`saved_tree` has a row per node, `saved_categories` a row per known category, and
+`saved_features` the order of the features. Each save adds a `version=N` folder and loading takes
+the newest, so a starting job never meets half a model and an older one can still be loaded.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+from offblock.operators.features import FEATURES, MAX_CATEGORIES, Categories
+from offblock.operators.scoring import DelayModel
+from offblock.operators.tree import NODE, Node, Split, Tree
+from offblock.schemas import INT, TEXT, record
+from offblock.session import run_together
+from offblock.sources.folders import Draft, entries, exists
+from offblock.sources.tables import small_table, table_path
+
+# A full tree of depth 10. A model is compiled into each query, so a larger one is refused.
+MAX_NODES = 2047
+
+_CATEGORY = record(feature=TEXT, category=TEXT, category_index=INT)
+_FEATURE = record(position=INT, feature=TEXT)
+
+
+def save_model(spark: SparkSession, model: DelayModel, path: str) -> str:
+    """Make `model` the one that `path` loads, in place of any older one; return its folder."""
+    categories = [
+        (feature, category, number)
+        for feature, values in model.categories.values.items()
+        for number, category in enumerate(values)
+    ]
+    tables = {
+        "saved_tree": model.tree.node_table(spark),
+        "saved_categories": small_table(spark, categories, _CATEGORY),
+        "saved_features": small_table(spark, enumerate(FEATURES), _FEATURE),
+    }
+    with Draft(spark, path) as draft:
+
+        def write(name: str, rows: DataFrame) -> None:
+            rows.coalesce(1).write.parquet(table_path(draft.path, name))
+
+        run_together(spark, [partial(write, *table) for table in tables.items()])
+        version = _newest_version(spark, path) + 1
+        while not draft.publish(f"version={version}"):
+            version += 1
+    return draft.path
+
+
+def load_model(spark: SparkSession, path: str) -> DelayModel:
+    """The newest model saved at `path`, or the one whose tables lie directly in that folder."""
+    folder = _model_folder(spark, path)
+    readers = (_read_tree, _read_categories, _check_features)
+    tree, categories, _ = run_together(spark, [partial(read, spark, folder) for read in readers])
+    return DelayModel(tree, categories)
+
+
+def load_categories(spark: SparkSession, path: str) -> Categories:
+    """Only the categories of the model that `load_model` would give."""
+    return _read_categories(spark, _model_folder(spark, path))
+
+
+def _read_tree(spark: SparkSession, folder: str) -> Tree:
+    rows = _read_bounded(spark, table_path(folder, "saved_tree"), NODE, MAX_NODES)
+    rows.sort(key=lambda row: row.node_path)
+    return Tree({row.node_path: _node(row) for row in rows})
+
+
+def _read_categories(spark: SparkSession, folder: str) -> Categories:
+    rows = _read_bounded(spark, table_path(folder, "saved_categories"), _CATEGORY, MAX_CATEGORIES)
+    rows.sort(key=lambda row: (row.category_index or 0, row.category))
+    return Categories.from_pairs((row.feature, row.category) for row in rows)
+
+
+def _check_features(spark: SparkSession, folder: str) -> None:
+    """A model that lists no features is taken to use the standard ones."""
+    path = table_path(folder, "saved_features")
+    if exists(spark, path):
+        saved = sorted(_read_bounded(spark, path, _FEATURE, len(FEATURES)))
+        if tuple(row.feature for row in saved) != FEATURES:
+            raise ValueError(f"the model in {folder} was trained on other features")
+
+
+def _read_bounded(spark: SparkSession, path: str, schema: StructType, limit: int) -> list[Row]:
+    rows = spark.read.schema(schema).parquet(path).take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"{path} has more than {limit} rows")
+    return rows
+
+
+def _node(row: Row) -> Node:
+    split = None
+    if row.feature is not None:
+        categories = (row.categories or ()) if row.category is None else (row.category,)
+        split = Split(row.feature, tuple(categories), row.threshold)
+    return Node(split, row.prediction, row.delay_share, row.flights or 0, row.delayed_flights or 0)
+
+
+def _model_folder(spark: SparkSession, path: str) -> str:
+    version = _newest_version(spark, path)
+    return f"{path}/version={version}" if version else path
+
+
+def _newest_version(spark: SparkSession, path: str) -> int:
+    names = entries(spark, path, "version=*")
+    return max((int(name.removeprefix("version=")) for name in names), default=0)
