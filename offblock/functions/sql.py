@@ -38,7 +38,8 @@ def array_of(values: Iterable[Scalar]) -> str:
 def is_among(expression: str, values: Iterable[Scalar]) -> str:
     """Membership in a list of constants, which may be empty."""
     listed = ", ".join(map(literal, values))
-    return f"({expression} IN ({listed}))" if listed else "false"
+    # A plain `false` would make Spark skip the scan, along with any counts observed on it.
+    return f"({expression} IN ({listed}))" if listed else f"array_contains(array(), {expression})"
 
 
 def all_of(conditions: Iterable[str]) -> str:

@@ -146,9 +146,10 @@ def _fit_trees(
             trained, tested = _tally(stored, Tree.from_splits(splits), n)
             return _Fit(Tree.from_splits(splits, trained), tested)
 
-        # A large fit fills the cluster alone, and taking turns keeps one copy of it in memory.
-        at_once = 1 if tasks > cores else None
-        return categories, run_together(spark, [partial(fit_without, n) for n in held_out], at_once)
+        if tasks > cores:
+            # A large fit fills the cluster alone, and taking turns keeps one copy in memory.
+            return categories, [fit_without(n) for n in held_out]
+        return categories, run_together(spark, [partial(fit_without, n) for n in held_out])
 
 
 def _task_count(slots: int, cores: int) -> int:

@@ -26,13 +26,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None
-) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, the first on this thread; return the results."""
+    first, *others = actions
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in running)]
 
 
 @contextmanager

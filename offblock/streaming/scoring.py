@@ -52,10 +52,10 @@ def start_scoring(
                 return {}
             accepted = batch.where("reason IS NULL").selectExpr(payload)
             steps = [
-                partial(_quarantine, job, batch, batch_id),
                 partial(sink.publish, accepted, output_topic, delivery_name(batch, batch_id)),
+                partial(_quarantine, job, batch, batch_id),
             ]
-            rejected, published = run_together(batch.sparkSession, steps)
+            published, rejected = run_together(batch.sparkSession, steps)
         return {"received": received, "published": published, **rejected}
 
     return job.each_batch(screened, handle)
