@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from offblock.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES, Categories
 from offblock.operators.tree import ROOT, Split
 
+# What a slot of a feature vector holds: its feature and, in a one-hot slot, its category.
+Slot = tuple[str, str | None]
+
 # `toDebugString` is the only view of a fitted tree that PySpark offers. It lists the nodes
 # depth first, and prints thresholds without loss.
 _PRINTED_NODE = re.compile(
@@ -35,19 +38,17 @@ class TreeLearner:
         self._varied = {f: v for f in CATEGORY_FEATURES if len(v := categories.values[f]) > 1}
         self._arity = max([2, *map(len, self._varied.values())]) if category_sets else 2
         self._max_bins = max(max_bins, self._arity)
-        # What each slot of a vector holds: its feature and, in a one-hot slot, its category.
-        self.slots: list[tuple[str, str | None]] = [
+        self.slots: list[Slot] = [
             (feature, category)
             for feature, values in self._varied.items()
             for category in ([None] if category_sets else values[:-1])
         ] + [(feature, None) for feature in NUMERIC_FEATURES]
 
     def vectorize(self, examples: DataFrame, *keep: str) -> DataFrame:
-        """The `label`, `weight` and `features` vector of each example, and the `keep` columns."""
+        """The `keep` columns, the `label` and the `features` vector of each example."""
         numbered = examples.select(
             *keep,
             *NUMERIC_FEATURES,
-            "weight",
             _nominal("label", "label", 2),
             *(_nominal(self._categories.number(f), f, len(v)) for f, v in self._varied.items()),
         )
@@ -57,12 +58,15 @@ class TreeLearner:
             stages.append(OneHotEncoder(inputCols=list(self._varied), outputCols=inputs))
         stages.append(VectorAssembler(inputCols=[*inputs, *NUMERIC_FEATURES], outputCol="features"))
         vectors = Pipeline(stages=stages).fit(numbered).transform(numbered)
-        return vectors.select(*keep, "label", "weight", "features")
+        return vectors.select(*keep, "label", "features")
 
-    def fit(self, vectors: DataFrame, rows: int, depth: int) -> dict[str, Split | None]:
-        """The test at each node of a tree grown on `vectors`, which has `rows` rows."""
+    def fit(
+        self, vectors: DataFrame, weight: str, rows: int, depth: int
+    ) -> dict[str, Split | None]:
+        """The test at each node of a tree grown on the `rows` vectors with a positive `weight`."""
         if rows == 0:
             return {ROOT: None}
+        vectors = vectors.where(f"{weight} > 0")
         if rows < self._arity:
             # MLlib wants a row per category. Repeating all rows alike leaves the tree the same.
             copies = math.ceil(self._arity / rows)
@@ -71,35 +75,43 @@ class TreeLearner:
             impurity="gini",
             maxDepth=depth,
             maxBins=self._max_bins,
-            weightCol="weight",
+            weightCol=weight,
             seed=self._seed,
         )
         return self.read_splits(classifier.fit(vectors))
 
     def read_splits(self, fitted: DecisionTreeClassificationModel) -> dict[str, Split | None]:
         """The tests of an MLlib tree that was fitted to this learner's vectors, by node path."""
-        return dict(self._read_branch(_PRINTED_NODE.finditer(fitted.toDebugString), ROOT))
+        return read_splits(fitted, self.slots, self._categories)
+
 
-    def _read_branch(
-        self, printed: Iterator[re.Match], path: str
-    ) -> Iterator[tuple[str, Split | None]]:
+def read_splits(
+    fitted: DecisionTreeClassificationModel, slots: Sequence[Slot], categories: Categories
+) -> dict[str, Split | None]:
+    """The tests of an MLlib tree over vectors of these `slots`, by path, in MLlib's node order."""
+    printed = _PRINTED_NODE.finditer(fitted.toDebugString)
+
+    def branch(path: str) -> Iterator[tuple[str, Split | None]]:
         node = next(printed)
         if node["slot"] is None:
             yield path, None
             return
-        feature, category = self.slots[int(node["slot"])]
+        feature, category = slots[int(node["slot"])]
         sides = "LR"
         if node["threshold"]:
             yield path, Split(feature, threshold=float(node["threshold"]))
         elif category is None:
-            names = (self._varied[feature][int(float(n))] for n in node["numbers"].split(","))
+            numbers = set(map(float, node["numbers"].split(",")))
+            names = (name for n, name in enumerate(categories.values[feature]) if n in numbers)
             yield path, Split(feature, tuple(sorted(names)))
         else:
             yield path, Split(feature, (category,))
             # MLlib may test that the slot is off, and then lists the other flights first.
             sides = "LR" if float(node["numbers"]) else "RL"
         for side in sides:
-            yield from self._read_branch(printed, path + side)
+            yield from branch(path + side)
+
+    return dict(branch(ROOT))
 
 
 def _nominal(expression: str, name: str, values: int) -> Column:

@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 MAX_SLOTS_PER_TASK = 32_000_000
 MIN_SLOTS_PER_TASK = 1_000_000
 
-_NO_FOLD = -1
+_NOTHING = "false"
 _DEPTH_TRIAL = record(max_depth=INT, mean_accuracy=DOUBLE, chosen=BooleanType())
 
 
@@ -96,8 +96,8 @@ def train(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Trai
     usable = with_row_key(flights).where(IS_USABLE)
     sample = balanced_sample(usable, settings.on_time_share, settings.seed)
     fold = f"CAST({uniform(settings.seed, 'fold')} * {settings.folds} AS INT)"
-    held_out = [_NO_FOLD, *range(settings.folds)]
-    categories, (whole, *folds) = _fit_trees(flights, sample, fold, held_out, settings)
+    held_out = [_NOTHING, *(f"{fold} = {n}" for n in range(settings.folds))]
+    categories, (whole, *folds) = _fit_trees(flights, sample, held_out, settings)
 
     tested = [fit for fit in folds if fit.held_out]
     accuracy = {
@@ -111,45 +111,41 @@ def train(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Trai
 
 def grow(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DelayModel:
     """One tree of the greatest depth on all usable flights, without sampling or validation."""
-    categories, (whole,) = _fit_trees(flights, flights.where(IS_USABLE), "0", [_NO_FOLD], settings)
+    categories, (whole,) = _fit_trees(flights, flights.where(IS_USABLE), [_NOTHING], settings)
     return DelayModel(whole.tree, categories)
 
 
 def _fit_trees(
-    flights: DataFrame, sample: DataFrame, fold: str, held_out: Sequence[int], settings: TreeSettings
+    flights: DataFrame, sample: DataFrame, held_out: Sequence[str], settings: TreeSettings
 ) -> tuple[Categories, list[_Fit]]:
-    """Learn the categories of `flights`, and grow a tree on `sample` per `held_out` fold."""
+    """Learn the categories of `flights`, and grow a tree on `sample` per `held_out` condition."""
     spark = flights.sparkSession
-    # Timetables repeat weekly. Equal flights become one weighted example, which gives the same
-    # tree from fewer rows, and makes a flight that is reported very often a single row.
-    examples = (
-        sample.selectExpr(*FEATURES, f"{DELAY_CLASS} AS label", f"{fold} AS fold")
-        .groupBy(*FEATURES, "label", "fold")
-        .agg(*named(weight="count(*)"))
-    )
-    sizes = {f"without_{n}": f"count_if(fold <> {n})" for n in held_out}
-    examples, observation = measured(examples, **sizes)
+    # Timetables repeat weekly. Equal flights become one example with a weight for each fit, which
+    # gives the same trees from fewer rows, and makes a flight that is reported very often one row.
+    weights = {f"weight_{n}": f"count_if(NOT ({left_out}))" for n, left_out in enumerate(held_out)}
+    examples = sample.groupBy(*FEATURES, *named(label=DELAY_CLASS))
+    examples = examples.agg(*named(flights="count(*)", **weights))
+    examples, observation = measured(examples, **{w: f"count_if({w} > 0)" for w in weights})
 
     with ExitStack() as stack:
         store = partial(stack.enter_context, scratch_tables(examples))
         categories, (stored,) = run_together(spark, [partial(learn_categories, flights), store])
-        rows = observation.get
+        sizes = observation.get
         learner = TreeLearner(categories, settings.category_sets, settings.max_bins, settings.seed)
         cores = spark.sparkContext.defaultParallelism
-        tasks = _task_count(rows["rows"] * len(learner.slots), cores)
+        tasks = _task_count(sizes["rows"] * len(learner.slots), cores)
         spread = stored.repartition(tasks, *FEATURES)
-        vectors = stack.enter_context(cached(learner.vectorize(spread, "fold")))
+        vectors = stack.enter_context(cached(learner.vectorize(spread, *weights)))
 
-        def fit_without(n: int) -> _Fit:
-            kept = vectors.where(f"fold <> {n}")
-            splits = learner.fit(kept, rows[f"without_{n}"], max(settings.depths))
-            trained, tested = _tally(stored, Tree.from_splits(splits), n)
+        def fit(weight: str) -> _Fit:
+            splits = learner.fit(vectors, weight, sizes[weight], max(settings.depths))
+            trained, tested = _tally(stored, Tree.from_splits(splits), weight)
             return _Fit(Tree.from_splits(splits, trained), tested)
 
         if tasks > cores:
             # A large fit fills the cluster alone, and taking turns keeps one copy in memory.
-            return categories, [fit_without(n) for n in held_out]
-        return categories, run_together(spark, [partial(fit_without, n) for n in held_out])
+            return categories, [fit(weight) for weight in weights]
+        return categories, run_together(spark, [partial(fit, weight) for weight in weights])
 
 
 def _task_count(slots: int, cores: int) -> int:
@@ -157,12 +153,13 @@ def _task_count(slots: int, cores: int) -> int:
     return max(1, worthwhile, math.ceil(slots / MAX_SLOTS_PER_TASK))
 
 
-def _tally(examples: DataFrame, tree: Tree, fold: int) -> tuple[list[Tally], list[Tally]]:
-    """Where the flights outside the fold, and those in it, end in the tree."""
-    ends = examples.groupBy(*named(held_out=f"fold = {fold}", node_path=tree.last_node()))
-    sums = named(flights="sum(weight)", delayed_flights=f"sum(IF(label = {DELAYED}, weight, 0))")
-    trained, tested = [], []
-    for row in ends.agg(*sums).collect():  # at most two rows per leaf
-        tally = (row.node_path, row.flights, row.delayed_flights)
-        (tested if row.held_out else trained).append(tally)
-    return trained, tested
+def _tally(examples: DataFrame, tree: Tree, weight: str) -> tuple[list[Tally], list[Tally]]:
+    """Where the flights that `weight` counts, and those it holds out, end in the tree."""
+    ends = examples.groupBy(*named(node_path=tree.last_node(), delayed=f"label = {DELAYED}"))
+    sums = named(trained=f"sum({weight})", tested=f"sum(flights - {weight})")
+    rows = ends.agg(*sums).collect()  # at most two rows per leaf
+
+    def tallies(count: str) -> list[Tally]:
+        return [(r.node_path, r[count], r[count] if r.delayed else 0) for r in rows if r[count]]
+
+    return tallies("trained"), tallies("tested")

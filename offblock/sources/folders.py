@@ -72,6 +72,13 @@ def entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def last_entry(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of the `entries`, if any, without fetching the names of all the others."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 class Draft:
     """A new folder in `parent` that readers skip until `publish` gives it its name.
 

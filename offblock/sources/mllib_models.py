@@ -1,0 +1,86 @@
+"""Delay models that MLlib saved, as a `CrossValidatorModel` or a `PipelineModel`.
+
+The pipeline must index the four category features, may one-hot encode them, and must assemble
+them with numeric features for a decision tree. Once loaded it scores like any other model.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import Bucketizer, OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.sql import SparkSession
+from pyspark.sql.types import ArrayType
+
+from offblock.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES, Categories
+from offblock.operators.learner import Slot, read_splits
+from offblock.operators.scoring import DelayModel
+from offblock.operators.tree import Node, Tree
+from offblock.schemas import DOUBLE, INT, record
+from offblock.sources.folders import exists
+
+# What is needed of MLlib's table of nodes. `impurityStats` is the training weight of each class.
+_SAVED_NODE = record(id=INT, prediction=DOUBLE, impurityStats=ArrayType(DOUBLE))
+
+
+def is_mllib_model(spark: SparkSession, path: str) -> bool:
+    """Whether MLlib wrote the folder."""
+    return exists(spark, f"{path}/metadata")
+
+
+def load_mllib_model(spark: SparkSession, path: str, max_nodes: int) -> DelayModel:
+    """The pipeline at `path`, or the best one of the cross-validation that was saved there."""
+    if exists(spark, f"{path}/bestModel"):
+        path = f"{path}/bestModel"
+    *encoders, fitted = PipelineModel.read().session(spark).load(path).stages
+    if not isinstance(fitted, DecisionTreeClassificationModel) or fitted.numClasses != 2:
+        raise ValueError(f"the pipeline in {path} does not end in a tree of two classes")
+    if fitted.isSet("thresholds") or fitted.numNodes > max_nodes:
+        raise ValueError(f"the tree in {path} has class thresholds or over {max_nodes} nodes")
+    categories, columns = _trace_columns(encoders)
+    slots = columns.get(fitted.getFeaturesCol(), [])
+    if len(slots) != fitted.numFeatures:
+        raise ValueError(f"the tree in {path} was trained on other features")
+
+    splits = read_splits(fitted, slots, categories)
+    saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/stages/*_{fitted.uid}/data")
+    nodes = {}
+    for node_path, (_, prediction, weights) in zip(splits, sorted(saved.collect()), strict=True):
+        flights, delayed = sum(weights), weights[1]
+        counts = (round(flights), round(delayed))
+        nodes[node_path] = Node(splits[node_path], prediction, delayed / flights, *counts)
+    return DelayModel(Tree(dict(sorted(nodes.items()))), categories)
+
+
+def _trace_columns(stages: Iterable[Transformer]) -> tuple[Categories, dict[str, list[Slot]]]:
+    """The categories that the stages know, and the slots of each column that they make."""
+    known: dict[str, tuple[str, ...]] = {}
+    columns: dict[str, list[Slot]] = {name: [(name, None)] for name in NUMERIC_FEATURES}
+    for stage in stages:
+        if isinstance(stage, StringIndexerModel):
+            for (source, target), labels in zip(_wiring(stage), stage.labelsArray, strict=True):
+                known[source.lower()] = tuple(labels)
+                columns[target] = [(source.lower(), None)]
+        elif isinstance(stage, OneHotEncoderModel):
+            for (source, target), size in zip(_wiring(stage), stage.categorySizes, strict=True):
+                width = size + (stage.getHandleInvalid() == "keep") - stage.getDropLast()
+                columns[target] = [
+                    (feature, category)
+                    for feature, _ in columns.get(source, [])
+                    for category in known.get(feature, ())[:width]
+                ]
+        elif isinstance(stage, VectorAssembler):
+            parts = (columns.get(name, []) for name in stage.getInputCols())
+            columns[stage.getOutputCol()] = [slot for part in parts for slot in part]
+        elif not isinstance(stage, Bucketizer):
+            raise ValueError(f"a delay model cannot have a {type(stage).__name__} stage")
+    if sorted(known) != sorted(CATEGORY_FEATURES):
+        raise ValueError(f"the pipeline indexes {sorted(known)}, not {sorted(CATEGORY_FEATURES)}")
+    return Categories(known), columns
+
+
+def _wiring(stage: StringIndexerModel | OneHotEncoderModel) -> list[tuple[str, str]]:
+    """The stage's pairs of input and output column."""
+    if stage.isSet("inputCols"):
+        return list(zip(stage.getInputCols(), stage.getOutputCols(), strict=True))
+    return [(stage.getInputCol(), stage.getOutputCol())]

@@ -16,6 +16,7 @@ from offblock.operators.tree import NODE, Node, Split, Tree
 from offblock.schemas import INT, TEXT, record
 from offblock.session import run_together
 from offblock.sources.folders import Draft, entries, exists
+from offblock.sources.mllib_models import is_mllib_model, load_mllib_model
 from offblock.sources.tables import small_table, table_path
 
 # A full tree of depth 10. A model is compiled into each query, so a larger one is refused.
@@ -50,8 +51,10 @@ def save_model(spark: SparkSession, model: DelayModel, path: str) -> str:
 
 
 def load_model(spark: SparkSession, path: str) -> DelayModel:
-    """The newest model saved at `path`, or the one whose tables lie directly in that folder."""
+    """The newest model saved at `path`, or else the tables or MLlib pipeline in that folder."""
     folder = _model_folder(spark, path)
+    if is_mllib_model(spark, folder):
+        return load_mllib_model(spark, folder, MAX_NODES)
     readers = (_read_tree, _read_categories, _check_features)
     tree, categories, _ = run_together(spark, [partial(read, spark, folder) for read in readers])
     return DelayModel(tree, categories)
@@ -59,7 +62,10 @@ def load_model(spark: SparkSession, path: str) -> DelayModel:
 
 def load_categories(spark: SparkSession, path: str) -> Categories:
     """Only the categories of the model that `load_model` would give."""
-    return _read_categories(spark, _model_folder(spark, path))
+    folder = _model_folder(spark, path)
+    if is_mllib_model(spark, folder):
+        return load_mllib_model(spark, folder, MAX_NODES).categories
+    return _read_categories(spark, folder)
 
 
 def _read_tree(spark: SparkSession, folder: str) -> Tree:

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.functions.sql import is_among, literal
 from offblock.schemas import MESSAGE
-from offblock.sources.folders import Draft, entries, make_folder, measured
+from offblock.sources.folders import Draft, last_entry, make_folder, measured
 from offblock.sources.tables import read_if_stored, stream_files
 
 _TOPIC_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
+# A delivery's folder is named `<its last message id>-<delivery>`, so names sort in log order.
+_ID_DIGITS = 19
+_ANY_ID = "[0-9]" * _ID_DIGITS
+
 
 class MessageSource(Protocol):
     """Topics that can be read."""
@@ -82,12 +86,11 @@ class FolderBroker:
     def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
         """Send each row's `payload`, unless `delivery` was sent before; return the number sent."""
         folder = f"{self.root}/{_checked(topic)}"
-        delivery = delivery or uuid4().hex
-        # A delivery's folder is named `<its last message id>-<delivery>`.
-        earlier = [name.split("-", 1) for name in entries(self.spark, folder, "[0-9]*-*")]
-        if any(name == delivery for _, name in earlier):
+        delivery = _checked(delivery or uuid4().hex, "delivery")
+        newest = last_entry(self.spark, folder, f"{_ANY_ID}-*")
+        if newest and last_entry(self.spark, folder, f"{_ANY_ID}-{delivery}"):
             return 0
-        first_id = max((int(last_id) + 1 for last_id, _ in earlier), default=0)
+        first_id = int(newest[:_ID_DIGITS]) + 1 if newest else 0
         messages = payloads.selectExpr(
             "payload", f"{first_id}L + monotonically_increasing_id() AS message_id"
         ).selectExpr(
@@ -103,7 +106,7 @@ class FolderBroker:
             messages.write.parquet(draft.path)
             sent = observation.get
             if sent["rows"]:
-                draft.publish(f"{sent['last_id']:019d}-{delivery}")
+                draft.publish(f"{sent['last_id']:0{_ID_DIGITS}d}-{delivery}")
         return sent["rows"]
 
 
@@ -147,15 +150,17 @@ class KafkaBroker:
     def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
         """Send each row's `payload`, and return their number once all replicas have them."""
         writing = self._with_connection({"topic": _checked(topic), "kafka.acks": "all"})
-        records, observation = measured(payloads.selectExpr("payload AS value"))
+        records = payloads.selectExpr("payload AS value")
         records.write.save(format=self.connector, mode="append", **writing)
-        return observation.get["rows"]
+        # The connector runs its write outside the query that Spark observes, so an `Observation`
+        # of it would never be filled.
+        return records.count()
 
     def _with_connection(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
-def _checked(topic: str) -> str:
-    if not _TOPIC_NAME.fullmatch(topic):
-        raise ValueError(f"not a topic name: {topic!r}")
-    return topic
+def _checked(name: str, kind: str = "topic") -> str:
+    if not _TOPIC_NAME.fullmatch(name):
+        raise ValueError(f"not a {kind} name: {name!r}")
+    return name
