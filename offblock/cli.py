@@ -1,21 +1,23 @@
 """The command line: one subcommand per job."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs import modelling, preparing
+from offblock.model.store import load_model
+from offblock.model.training import DEFAULT_SETTINGS, TreeSettings
 from offblock.operators.cleaning import AIRPORTS, CARRIERS, Codes
-from offblock.operators.training import DEFAULT_SETTINGS, TreeSettings
 from offblock.plans.catalog import all_queries
 from offblock.session import build_session
-from offblock.sources.folders import write_table
+from offblock.sources.tables import write_table
 from offblock.sources.topics import Broker, FolderBroker, KafkaBroker
-from offblock.streaming import consuming, downloads, publishing, reporting, scoring
-from offblock.streaming.job import BATCH_INTERVAL, StreamJob
+from offblock.streaming import consuming, downloads, publishing, reporting, scoring, upserting
+from offblock.streaming.job import BATCH_INTERVAL, BatchCounts, StreamJob, log_batch
 
 KAFKA_PREFIX = "kafka://"
 
@@ -45,7 +47,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     )
     for name, report in reports.items():
         print(name)
-        report.show(truncate=False)
+        _show_sorted(report, args.rows)
 
 
 def train_csv(spark: SparkSession, args: Namespace) -> None:
@@ -56,6 +58,16 @@ def train_csv(spark: SparkSession, args: Namespace) -> None:
     summary.show(vertical=True)
 
 
+def train_mllib(spark: SparkSession, args: Namespace) -> None:
+    """Train a model, save it in MLlib's own format, and print its folder."""
+    print(modelling.export_pipeline(spark, args.train, args.model, _tree_settings(args)))
+
+
+def show_model(spark: SparkSession, args: Namespace) -> None:
+    """Print the nodes of a saved model's tree."""
+    _show_sorted(load_model(spark, args.model).tree.node_table(spark).drop("category"), args.rows)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score flight files with a saved model."""
     print(modelling.score_files(spark, args.model, args.input, args.output))
@@ -64,13 +76,14 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
-    (write_table(result, args.output) if args.output else result).show(truncate=False)
+    (write_table(result, args.output) if args.output else result).show(args.rows, truncate=False)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Clean downloads as they land, into a folder per month."""
     job = _stream_job(args)
-    downloads.start_cleaning(spark, args.input, job, args.airports, args.carriers).awaitTermination()
+    cleaner = downloads.start_cleaning(spark, args.input, job, args.airports, args.carriers)
+    cleaner.awaitTermination()
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -81,15 +94,16 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Score flight messages into a second topic."""
-    broker, job = _broker(spark, args), _stream_job(args)
+    broker = _broker(spark, args)
+    job = _showing(spark, args, _stream_job(args), scoring.read_outcomes)
     scorer = scoring.start_scoring(args.model, broker, args.topics, broker, args.output_topic, job)
     scorer.awaitTermination()
 
 
 def report_stream(spark: SparkSession, args: Namespace) -> None:
     """Store the eight reports for each batch of scored messages."""
-    broker, job = _broker(spark, args), _stream_job(args)
-    reporting.start_reporting(broker, args.topics, job).awaitTermination()
+    job = _showing(spark, args, _stream_job(args), reporting.read_reports)
+    reporting.start_reporting(_broker(spark, args), args.topics, job).awaitTermination()
 
 
 def evaluate_stream(spark: SparkSession, args: Namespace) -> None:
@@ -101,12 +115,13 @@ def evaluate_stream(spark: SparkSession, args: Namespace) -> None:
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Keep the latest scored message of each flight."""
     broker, job = _broker(spark, args), _stream_job(args)
-    consuming.start_upserting(broker, args.topics, job).awaitTermination()
+    upserting.start_upserting(broker, args.topics, job).awaitTermination()
 
 
 def drain(spark: SparkSession, args: Namespace) -> None:
     """Store a topic's unread messages, print their number, and stop."""
-    print(consuming.drain_topic(_broker(spark, args), args.topics, StreamJob(args.job_folder)))
+    job = _showing(spark, args, StreamJob(args.job_folder), consuming.read_drained)
+    print(consuming.drain_topic(_broker(spark, args), args.topics, job))
 
 
 def _codes(text: str) -> Codes:
@@ -117,6 +132,13 @@ def _numbers(text: str) -> tuple[int, ...]:
     return tuple(map(int, text.split(",")))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 # Every argument that some subcommand takes.
 _ARGUMENTS = {
     "input": {"help": "input file, folder or glob pattern"},
@@ -134,7 +156,7 @@ _ARGUMENTS = {
     "output_topic": {"help": "topic to publish to"},
     "job_folder": {"help": "folder for the read position and outputs; reuse it to resume"},
     "--output": {"help": "also store the whole result in this new Parquet folder"},
-    "--flights": {"help": "new folder for the prepared flights"},
+    "--flights": {"help": "new Parquet folder for the cleaned flights"},
     "--airports": {"type": _codes, "default": AIRPORTS, "help": "comma-separated codes, or all"},
     "--carriers": {"type": _codes, "default": CARRIERS, "help": "comma-separated codes, or all"},
     "--depths": {"type": _numbers, "default": DEFAULT_SETTINGS.depths, "help": "depths to try"},
@@ -146,28 +168,41 @@ _ARGUMENTS = {
         "help": "share of the on-time flights to train on",
     },
     "--category-sets": {"action": "store_true", "help": "let a test name several categories"},
+    "--kafka-option": {
+        "type": _setting,
+        "action": "append",
+        "metavar": "KEY=VALUE",
+        "help": "an option of Spark's Kafka connector; may be repeated",
+    },
     "--interval": {"default": BATCH_INTERVAL, "help": "time between batches"},
     "--drain": {"action": "store_true", "help": "stop after reading what is there now"},
+    "--show": {"action": "store_true", "help": "print what each batch has stored"},
+    "--rows": {"type": int, "default": 200, "help": "rows to print of each table"},
 }
-_SCOPE = "--airports --carriers"
-_TRAINING = "--depths --folds --seed --on-time-share --category-sets"
-_STREAM = "job_folder --interval --drain"
-
-_COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    clean: f"input output {_SCOPE}",
-    assign_ids: "input output",
-    prepare: f"input output split_date {_SCOPE}",
-    train: f"train test model reports {_TRAINING}",
-    train_csv: f"input split_date model --flights {_TRAINING}",
-    score: "model input output",
-    query: "name tables --output",
-    watch: f"input {_STREAM} {_SCOPE}",
-    publish: "input broker topic job_folder",
-    score_stream: f"model broker topics output_topic {_STREAM}",
-    report_stream: f"broker topics {_STREAM}",
-    evaluate_stream: f"broker topics {_STREAM}",
-    upsert: f"broker topics {_STREAM}",
-    drain: "broker topics job_folder",
+_SCOPE = ("--airports", "--carriers")
+_TRAINING = ("--depths", "--folds", "--seed", "--on-time-share", "--category-sets")
+_BROKER = ("broker", "--kafka-option")
+_STREAM = ("job_folder", "--interval", "--drain")
+_SHOW = ("--show", "--rows")
+
+# Each subcommand, which is named after its function, and its arguments.
+_COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
+    clean: ("input", "output", *_SCOPE),
+    assign_ids: ("input", "output"),
+    prepare: ("input", "output", "split_date", *_SCOPE),
+    train: ("train", "test", "model", "reports", *_TRAINING, "--rows"),
+    train_csv: ("input", "split_date", "model", "--flights", *_TRAINING),
+    train_mllib: ("train", "model", *_TRAINING),
+    show_model: ("model", "--rows"),
+    score: ("model", "input", "output"),
+    query: ("name", "tables", "--output", "--rows"),
+    watch: ("input", *_STREAM, *_SCOPE),
+    publish: ("input", *_BROKER, "topic", "job_folder"),
+    score_stream: ("model", *_BROKER, "topics", "output_topic", *_STREAM, *_SHOW),
+    report_stream: (*_BROKER, "topics", *_STREAM, *_SHOW),
+    evaluate_stream: (*_BROKER, "topics", *_STREAM),
+    upsert: (*_BROKER, "topics", *_STREAM),
+    drain: (*_BROKER, "topics", "job_folder", *_SHOW),
 }
 
 
@@ -179,7 +214,7 @@ def build_parser() -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -194,7 +229,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.broker.startswith(KAFKA_PREFIX):
-        return KafkaBroker(spark, args.broker.removeprefix(KAFKA_PREFIX))
+        servers = args.broker.removeprefix(KAFKA_PREFIX)
+        return KafkaBroker(spark, servers, dict(args.kafka_option or ()))
     return FolderBroker(spark, args.broker)
 
 
@@ -202,6 +238,25 @@ def _stream_job(args: Namespace) -> StreamJob:
     return StreamJob(args.job_folder, args.drain, args.interval)
 
 
+def _showing(
+    spark: SparkSession,
+    args: Namespace,
+    job: StreamJob,
+    read_batch: Callable[[SparkSession, StreamJob, int], DataFrame],
+) -> StreamJob:
+    """The job, which with `--show` also prints what `read_batch` finds of each batch."""
+
+    def show(batch_id: int, counts: BatchCounts) -> None:
+        log_batch(batch_id, counts)
+        _show_sorted(read_batch(spark, job, batch_id), args.rows)
+
+    return replace(job, on_batch=show) if args.show else job
+
+
+def _show_sorted(table: DataFrame, rows: int) -> None:
+    table.orderBy(table.columns).show(rows, truncate=False)
+
+
 def _tree_settings(args: Namespace) -> TreeSettings:
     return TreeSettings(
         depths=args.depths,

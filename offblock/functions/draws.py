@@ -4,12 +4,14 @@ A draw is a hash of the row's key, which says where the row is stored and not wh
 Copies of a row therefore draw independently, and a retried task draws the same again.
 """
 
-from pyspark.sql import DataFrame
-
-from offblock.functions.sql import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROW_KEY = "row_key"
 
+# A double holds whole numbers of up to this many bits exactly.
+_EXACT_BITS = 53
+
 
 def with_row_key(rows: DataFrame) -> DataFrame:
     """Key the rows by their position in the scan, unless their reader has keyed them.
@@ -18,10 +20,10 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     """
     if ROW_KEY in rows.columns:
         return rows
-    return rows.selectExpr("*", f"monotonically_increasing_id() AS {ROW_KEY}")
+    return rows.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
-def uniform(seed: int, purpose: str) -> str:
+def uniform(seed: int, purpose: str) -> Column:
     """A number from 0 to below 1. Draws for different purposes are independent."""
-    bits = f"xxhash64({literal(purpose)}, {seed}L, {ROW_KEY})"
-    return f"(shiftrightunsigned({bits}, 11) / {literal(2.0**53)})"
+    bits = F.xxhash64(F.lit(purpose), F.lit(seed).cast("long"), ROW_KEY)
+    return F.shiftrightunsigned(bits, 64 - _EXACT_BITS) / 2.0**_EXACT_BITS

@@ -1,8 +1,13 @@
 """What flights mean: departure hours, ids, delay classes and missing values."""
 
-from pyspark.sql.types import DoubleType, StructField, StructType
+from functools import cache
 
-from offblock.functions.sql import all_of, first_match
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from offblock.functions.columns import all_of
+from offblock.schemas import DOUBLE, FEATURES, FLIGHT, subset
 
 # A departure this many minutes late, or more, is delayed.
 DELAY_MINUTES = 40
@@ -10,35 +15,73 @@ DELAY_MINUTES = 40
 # The two classes, as labels and as forecasts.
 ON_TIME, DELAYED = 0.0, 1.0
 
-# Spark orders NaN above every number, so each comparison has to rule it out.
-HAS_VALID_DELAY = "(depdelay >= 0 AND NOT isnan(depdelay))"
-IS_DELAYED = f"(depdelay >= {DELAY_MINUTES} AND NOT isnan(depdelay))"
-IS_LONG_DELAY = f"(depdelay > {DELAY_MINUTES} AND NOT isnan(depdelay))"
-DELAY_OR_NULL = "nanvl(depdelay, NULL)"
-
-# Null where the delay is null, NaN or negative.
-DELAY_CLASS = first_match([(DELAYED, IS_DELAYED), (ON_TIME, HAS_VALID_DELAY)])
-
 
-def departure_hour(hhmm: str) -> str:
+def departure_hour(hhmm: str) -> Column:
     """The clock time over 100, rounded half up: 949 gives 9, 950 gives 10 and 2350 gives 24."""
-    return f"floor(({hhmm} + 50L) / 100)"
+    return F.floor(F.col(hhmm) / 100 + 0.5)
 
 
-def flight_id(date: str, number: str) -> str:
+def flight_id(date: str, number: str) -> Column:
     """`carrier_date_origin_dest_number`, with the word `null` for a missing piece."""
-    pieces = ("carrier", f"CAST({date} AS STRING)", "origin", "dest", number)
-    filled = ", ".join(f"coalesce({piece}, 'null')" for piece in pieces)
-    return f"concat_ws('_', {filled})"
+    pieces = ("carrier", F.col(date).cast("string"), "origin", "dest", number)
+    return F.concat_ws("_", *(F.coalesce(piece, F.lit("null")) for piece in pieces))
+
+
+def has_valid_delay() -> Column:
+    """The departure delay is known and not negative."""
+    return _unless_nan(F.col("depdelay") >= 0)
+
+
+def is_delayed() -> Column:
+    """The flight left `DELAY_MINUTES` late or more."""
+    return _unless_nan(F.col("depdelay") >= DELAY_MINUTES)
+
+
+def is_long_delay() -> Column:
+    """The flight left strictly more than `DELAY_MINUTES` late."""
+    return _unless_nan(F.col("depdelay") > DELAY_MINUTES)
+
+
+def known_delay() -> Column:
+    """The departure delay, with null for NaN so that aggregates skip it."""
+    return F.nanvl("depdelay", F.lit(None))
 
 
-def is_present(field: StructField) -> str:
+@cache
+def delay_class() -> Column:
+    """`DELAYED` or `ON_TIME`; null where the delay is null, NaN or negative."""
+    return F.when(is_delayed(), DELAYED).when(has_valid_delay(), ON_TIME)
+
+
+@cache
+def is_present(field: StructField) -> Column:
     """Neither null nor NaN. Empty text is a value."""
-    if isinstance(field.dataType, DoubleType):
-        return f"({field.name} IS NOT NULL AND NOT isnan({field.name}))"
-    return f"({field.name} IS NOT NULL)"
+    present = F.isnotnull(field.name)
+    return present & ~F.isnan(field.name) if field.dataType == DOUBLE else present
 
 
-def is_complete(schema: StructType) -> str:
+@cache
+def is_complete(schema: StructType) -> Column:
     """Every field of the schema is present."""
     return all_of(map(is_present, schema))
+
+
+@cache
+def is_all_null(schema: StructType) -> Column:
+    """No field of the schema has a value, which is what unreadable text gives."""
+    return all_of(map(F.isnull, schema.names))
+
+
+def has_all_features() -> Column:
+    """All nine features of the model are present."""
+    return is_complete(subset(FLIGHT, FEATURES))
+
+
+def is_usable() -> Column:
+    """A model can learn from the flight: it has all features and a class."""
+    return has_all_features() & has_valid_delay()
+
+
+def _unless_nan(comparison: Column) -> Column:
+    """Spark orders NaN above every number, so a comparison of the delay has to rule it out."""
+    return comparison & ~F.isnan("depdelay")

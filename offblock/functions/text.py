@@ -1,11 +1,13 @@
 """Records to and from CSV and JSON text. Bad text gives nulls and never an error."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from offblock.functions.sql import literal
-from offblock.schemas import JSON_NAMES, TEXT, json_schema, record
+from offblock.schemas import DOUBLE, INT, JSON_NAMES, TEXT, json_schema, record
 
 # Quotes are doubled, not backslashed. The parser fails a line that has more than `maxColumns`
 # fields even if it needs only the first few, so that limit is raised far beyond any real line.
@@ -15,15 +17,15 @@ JSON_OPTIONS = {"allowSingleQuotes": "false"}
 # How a CSV value of each type must be written. A cast alone would also take `NaN` and `12d` as
 # doubles, and `2023` as a date.
 _SPELLINGS = {
-    "int": r"[+-]?[0-9]+",
-    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    INT: r"\A[+-]?[0-9]+\z",
+    DOUBLE: r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z",
+    DateType(): r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
 
-def is_blank(text: str) -> str:
-    """Empty, or nothing but spaces."""
-    return f"(trim({text}) = '')"
+def is_blank(text: str) -> Column:
+    """The column is empty, or nothing but spaces."""
+    return F.trim(text) == ""
 
 
 def as_text(schema: StructType) -> StructType:
@@ -31,38 +33,42 @@ def as_text(schema: StructType) -> StructType:
     return record(**dict.fromkeys(schema.names, TEXT))
 
 
-def split_csv(line: str, schema: StructType) -> str:
+def split_csv(line: str, schema: StructType) -> Column:
     """A struct of the line's leading fields as text. Absent and empty fields are null."""
-    layout = literal(as_text(schema).simpleString())
-    return f"from_csv({line}, {layout}, {_options(CSV_OPTIONS)})"
+    return F.from_csv(line, as_text(schema).simpleString(), CSV_OPTIONS)
 
 
-def strict_cast(field: StructField) -> str:
+@cache
+def strict_cast(field: StructField) -> Column:
     """The text column of the field's name as the field's type, or null if it is misspelled."""
-    kind = field.dataType.simpleString()
-    if kind == "string":
-        return field.name
-    pattern = literal(rf"\A{_SPELLINGS[kind]}\z")
-    return f"CASE WHEN {field.name} RLIKE {pattern} THEN try_cast({field.name} AS {kind}) END"
+    text = F.col(field.name)
+    if field.dataType == TEXT:
+        return text
+    well_spelled = text.rlike(_SPELLINGS[field.dataType])
+    return F.when(well_spelled, text.try_cast(field.dataType)).alias(field.name)
 
 
-def decode_json(text: str, schema: StructType) -> str:
+def decode_json(column: str, schema: StructType) -> Column:
     """A struct of the object's fields, or null if the text is no whole JSON object.
 
     A missing or wrong-typed field is null and leaves the others intact.
     """
+    text = F.col(column)
     # The parser stops at the closing brace and would overlook whatever follows it.
-    padded_end = literal(r"\}\s+\z")
-    closed = f"endswith({text}, '}}') OR {text} RLIKE {padded_end}"
-    layout = literal(json_schema(schema).simpleString())
-    return f"CASE WHEN {closed} THEN from_json({text}, {layout}, {_options(JSON_OPTIONS)}) END"
+    closed = text.endswith("}") | text.rlike(r"\}\s+\z")
+    return F.when(closed, F.from_json(text, json_schema(schema), JSON_OPTIONS))
 
 
-def encode_json(columns: Iterable[str]) -> str:
+def encode_json(columns: Iterable[str]) -> Column:
     """A compact JSON object of the columns, in their order, without the null ones."""
-    fields = ", ".join(f"{name} AS {JSON_NAMES.get(name, name)}" for name in columns)
-    return f"to_json(struct({fields}), map('ignoreNullFields', 'true'))"
+    fields = [F.col(c).alias(JSON_NAMES[c]) if c in JSON_NAMES else c for c in columns]
+    return F.to_json(F.struct(fields), {"ignoreNullFields": "true"})
 
 
-def _options(options: Mapping[str, str]) -> str:
-    return f"map({', '.join(literal(part) for pair in options.items() for part in pair)})"
+def fields_of(parsed: Column) -> Column:
+    """The fields of a parsed struct as columns, one row for each input row.
+
+    Spark does not move filters across this, so the text is parsed once. With `parsed.*`, it
+    would be parsed again for every condition of a later filter.
+    """
+    return F.inline(F.array(parsed))

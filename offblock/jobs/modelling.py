@@ -3,28 +3,31 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offblock.actions import measured, run_together
+from offblock.functions.columns import named
 from offblock.functions.draws import ROW_KEY, with_row_key
-from offblock.jobs.preparing import DATASETS, prepare_model_input
-from offblock.operators.cleaning import clean_network, identify
+from offblock.functions.flights import is_usable
+from offblock.model.scoring import score
+from offblock.model.screening import set_aside
+from offblock.model.store import load_model, save_model, save_pipeline
+from offblock.model.training import DEFAULT_SETTINGS, TreeSettings, train, train_pipeline
+from offblock.operators import cleaning
 from offblock.operators.evaluation import confusion, forecast_quality
-from offblock.operators.features import IS_USABLE
-from offblock.operators.reports import delay_reports, prediction_reports
+from offblock.operators.rollups import delay_reports, prediction_reports
 from offblock.operators.sampling import sample_counts
-from offblock.operators.scoring import score, set_aside
-from offblock.operators.training import DEFAULT_SETTINGS, TreeSettings, train
-from offblock.schemas import FLIGHT, SCORED, conform
-from offblock.session import run_together
-from offblock.sources.folders import exists, scratch_tables, work_folder, write_table
+from offblock.schemas import FLIGHT, SCORED
+from offblock.sources.folders import refuse_existing, work_folder
 from offblock.sources.json_lines import (
     parse_json_lines,
-    read_json_folder,
     read_lines,
     with_line_key,
     write_json_folder,
 )
-from offblock.sources.models import load_model, save_model
+from offblock.sources.ontime_csv import read_ontime
+from offblock.sources.tables import scratch_tables, write_table
 
 
 def train_from_files(
@@ -59,8 +62,7 @@ def train_from_lines(
     Lines that were of no use lie beside them, in `unusable_train` and `unusable_test`.
     """
     spark = train_lines.sparkSession
-    if exists(spark, report_path):
-        raise FileExistsError(f"the report folder {report_path} already exists")
+    refuse_existing(spark, report_path)
     reports: dict[str, DataFrame] = {}
 
     def report(name: str, rows: DataFrame) -> None:
@@ -68,7 +70,7 @@ def train_from_lines(
 
     # The text is parsed once; all later passes read only the columns they need.
     with scratch_tables(_parse(train_lines), _parse(test_lines)) as (earlier, later):
-        classes = sample_counts(earlier.where(IS_USABLE), settings.on_time_share, settings.seed)
+        classes = sample_counts(earlier.where(is_usable()), settings.on_time_share, settings.seed)
         on_training_set = [
             partial(train, earlier, settings),
             partial(set_aside, earlier, None, f"{report_path}/unusable_train", need_delay=True),
@@ -96,19 +98,35 @@ def train_from_csv(
     flights_path: str | None = None,
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Prepare CSV downloads, then train and save a model of the flights before `split_date`.
+    """Clean CSV downloads, then train and save a model of the flights before `split_date`.
 
-    The prepared flights go to `flights_path`, by default in the shared folder. Returns one row:
-    the usable `train_rows` and `test_rows`, and the model's `forecast_quality` on the latter.
+    The cleaned flights and their ids go to the new table `flights_path`, by default in the shared
+    folder. Returns one row: the usable `train_rows` and `test_rows`, and the model's
+    `forecast_quality` on the latter.
     """
-    flights_path = flights_path or work_folder(spark, "model-input")
-    folders = prepare_model_input(spark, csv_path, flights_path, split_date)
-    earlier, later = (read_json_folder(spark, folders[d], FLIGHT).where(IS_USABLE) for d in DATASETS)
-    steps = [partial(train, earlier, settings), earlier.count, later.count]
-    training, train_rows, test_rows = run_together(spark, steps)
-    save_model(spark, training.model, model_path)
-    quality = forecast_quality(score(later, training.model))
-    return quality.selectExpr(f"{train_rows}L AS train_rows", f"{test_rows}L AS test_rows", "*")
+    cleaned = cleaning.clean_flights(read_ontime(spark, csv_path))
+    earlier, later = (
+        is_usable() & (F.col("dataset") == dataset) for dataset in (cleaning.TRAIN, cleaning.TEST)
+    )
+    flights, observation = measured(
+        cleaning.split_by_date(cleaned, split_date),
+        train_rows=F.count_if(earlier),
+        test_rows=F.count_if(later),
+    )
+    flights = write_table(flights, flights_path or work_folder(spark, "model-input"))
+    model = train(flights.where(earlier), settings).model
+    save_model(spark, model, model_path)
+
+    sizes = {name: F.lit(n).cast("long") for name, n in observation.get.items() if name != "rows"}
+    return forecast_quality(score(flights.where(later), model)).select(*named(**sizes), "*")
+
+
+def export_pipeline(
+    spark: SparkSession, train_path: str, model_path: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> str:
+    """Train on JSON-lines files and save a plain MLlib pipeline; return its folder."""
+    with scratch_tables(_parse(read_lines(spark, train_path))) as (flights,):
+        return save_pipeline(spark, train_pipeline(flights, settings), model_path)
 
 
 def evaluate_network_model(
@@ -119,12 +137,12 @@ def evaluate_network_model(
     Later flights with a category that training lacks are set aside in the new folder `unseen_path`.
     """
 
-    def usable(period: str) -> DataFrame:
-        cleaned = clean_network(with_row_key(raw.where(period)), keep=[ROW_KEY])
-        return identify(cleaned, keep=[ROW_KEY]).where(IS_USABLE)
+    def usable(period: Column) -> DataFrame:
+        cleaned = cleaning.clean_network(with_row_key(raw.where(period)), keep=[ROW_KEY])
+        return cleaning.identify(cleaned, keep=[ROW_KEY]).where(is_usable())
 
-    model = train(usable(f"fl_date < DATE '{split_date}'"), settings).model
-    later = usable(f"fl_date >= DATE '{split_date}'").drop(ROW_KEY)
+    model = train(usable(F.col("fl_date") < split_date), settings).model
+    later = usable(F.col("fl_date") >= split_date).drop(ROW_KEY)
     set_aside(later, model.categories, unseen_path)
     return forecast_quality(score(later, model), "carrier")
 
@@ -134,17 +152,20 @@ def score_files(
 ) -> dict[str, int]:
     """Score JSON-lines files with a saved model; return the unscorable lines' counts by reason.
 
-    `output_path` gets the JSON-lines folder `scored` and the table `unscorable`.
+    The new folder `output_path` gets the JSON-lines folder `scored` and the table `unscorable`.
     """
+    refuse_existing(spark, output_path)
     model = load_model(spark, model_path)
     with scratch_tables(_parse(read_lines(spark, input_path))) as (flights,):
-        scored = score(flights, model).withColumnRenamed("prediction", "pred_dtree")
-        write_json_folder(conform(scored, SCORED), f"{output_path}/scored")
-        return set_aside(flights, model.categories, f"{output_path}/unscorable")
+        scored = score(flights, model, "pred_dtree").select(SCORED.names)
+        outputs = [
+            partial(set_aside, flights, model.categories, f"{output_path}/unscorable"),
+            partial(write_json_folder, scored, f"{output_path}/scored"),
+        ]
+        return run_together(spark, outputs)[0]
 
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Keyed flights. One that is not usable keeps its `line_text`, for whoever looks into it."""
     flights = parse_json_lines(with_line_key(lines), FLIGHT, keep=[ROW_KEY, "line_text"])
-    evidence = f"IF({IS_USABLE}, NULL, line_text) AS line_text"
-    return flights.selectExpr("* EXCEPT (line_text)", evidence)
+    return flights.withColumn("line_text", F.when(is_usable(), None).otherwise(F.col("line_text")))

@@ -9,24 +9,25 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from offblock.actions import measured, run_together
 from offblock.operators.cleaning import (
     AIRPORTS,
     CARRIERS,
+    TEST,
+    TRAIN,
     Codes,
     clean_flights,
     funnel_measures,
     identify,
+    split_by_date,
 )
-from offblock.schemas import CLEANED, FLIGHT, INT, conform, record
-from offblock.session import run_together
-from offblock.sources.folders import make_folder, measured
+from offblock.schemas import CLEANED, FLIGHT, INT, record
+from offblock.sources.folders import make_folder
 from offblock.sources.json_lines import check_json_folder, read_json_lines, write_json_folder
 from offblock.sources.ontime_csv import read_ontime
 
 log = logging.getLogger(__name__)
 
-DATASETS = ("train", "test")
-
 
 def clean_csv(
     spark: SparkSession,
@@ -64,11 +65,9 @@ def prepare_model_input(
     model input schema.
     """
     cleaned = clean_flights(read_ontime(spark, csv_path), airports, carriers)
-    dated = cleaned.selectExpr("*", f"IF(fldate < '{split_date}', 'train', 'test') AS dataset")
-    flights = conform(identify(dated, keep=["dataset"]), FLIGHT, keep=["dataset"])
-    write_json_folder(flights, output_path, split_by="dataset")
+    write_json_folder(split_by_date(cleaned, split_date), output_path, split_by="dataset")
 
-    folders = {dataset: f"{output_path}/dataset={dataset}" for dataset in DATASETS}
+    folders = {dataset: f"{output_path}/dataset={dataset}" for dataset in (TRAIN, TEST)}
     for folder in folders.values():
         make_folder(spark, folder)
     checks = [partial(check_json_folder, spark, folder, FLIGHT) for folder in folders.values()]

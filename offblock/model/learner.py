@@ -3,18 +3,17 @@
 import math
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES, Categories
-from offblock.operators.tree import ROOT, Split
-
-# What a slot of a feature vector holds: its feature and, in a one-hot slot, its category.
-Slot = tuple[str, str | None]
+from offblock.model.categories import Categories
+from offblock.model.tree import ROOT, Split
+from offblock.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 
 # `toDebugString` is the only view of a fitted tree that PySpark offers. It lists the nodes
 # depth first, and prints thresholds without loss.
@@ -23,6 +22,13 @@ _PRINTED_NODE = re.compile(
 )
 
 
+class Slot(NamedTuple):
+    """What a position of a feature vector holds. Only a one-hot slot has a `category`."""
+
+    feature: str
+    category: str | None = None
+
+
 class TreeLearner:
     """Fits Gini trees to weighted, labelled flights.
 
@@ -31,46 +37,36 @@ class TreeLearner:
     """
 
     def __init__(self, categories: Categories, category_sets: bool, max_bins: int, seed: int):
-        self._categories = categories
+        self.categories = categories
         self._category_sets = category_sets
         self._seed = seed
         # A feature with a single value tells nothing apart, and MLlib will not encode it.
-        self._varied = {f: v for f in CATEGORY_FEATURES if len(v := categories.values[f]) > 1}
-        self._arity = max([2, *map(len, self._varied.values())]) if category_sets else 2
+        self._varied = [f for f in CATEGORY_FEATURES if len(categories.values[f]) > 1]
+        if category_sets:
+            self._arity = max(2, *map(len, categories.values.values()))
+            self.slots = [Slot(feature) for feature in self._varied]
+        else:
+            self._arity = 2
+            self.slots = [Slot(f, c) for f in self._varied for c in categories.values[f][:-1]]
+        self.slots += map(Slot, NUMERIC_FEATURES)
         self._max_bins = max(max_bins, self._arity)
-        self.slots: list[Slot] = [
-            (feature, category)
-            for feature, values in self._varied.items()
-            for category in ([None] if category_sets else values[:-1])
-        ] + [(feature, None) for feature in NUMERIC_FEATURES]
 
     def vectorize(self, examples: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns, the `label` and the `features` vector of each example."""
-        numbered = examples.select(
-            *keep,
-            *NUMERIC_FEATURES,
-            _nominal("label", "label", 2),
-            *(_nominal(self._categories.number(f), f, len(v)) for f, v in self._varied.items()),
-        )
-        inputs, stages = list(self._varied), []
-        if inputs and not self._category_sets:
-            inputs = [f"{feature}_enc" for feature in self._varied]
-            stages.append(OneHotEncoder(inputCols=list(self._varied), outputCols=inputs))
-        stages.append(VectorAssembler(inputCols=[*inputs, *NUMERIC_FEATURES], outputCol="features"))
-        vectors = Pipeline(stages=stages).fit(numbered).transform(numbered)
-        return vectors.select(*keep, "label", "features")
+        numbered = self._numbered(examples, *keep)
+        return self._encoder(numbered).transform(numbered).select(*keep, "label", "features")
 
     def fit(
         self, vectors: DataFrame, weight: str, rows: int, depth: int
-    ) -> dict[str, Split | None]:
-        """The test at each node of a tree grown on the `rows` vectors with a positive `weight`."""
+    ) -> DecisionTreeClassificationModel:
+        """Grow a tree on the vectors with a positive `weight`, of which there are `rows`."""
         if rows == 0:
-            return {ROOT: None}
-        vectors = vectors.where(f"{weight} > 0")
+            raise ValueError("there are no usable flights to fit a tree to")
+        vectors = vectors.where(F.col(weight) > 0)
         if rows < self._arity:
             # MLlib wants a row per category. Repeating all rows alike leaves the tree the same.
-            copies = math.ceil(self._arity / rows)
-            vectors = vectors.selectExpr("*", f"explode(sequence(1, {copies})) AS copy_no")
+            copies = F.array_repeat(F.lit(0), math.ceil(self._arity / rows))
+            vectors = vectors.withColumn("copy", F.explode(copies))
         classifier = DecisionTreeClassifier(
             impurity="gini",
             maxDepth=depth,
@@ -78,11 +74,37 @@ class TreeLearner:
             weightCol=weight,
             seed=self._seed,
         )
-        return self.read_splits(classifier.fit(vectors))
+        return classifier.fit(vectors)
 
     def read_splits(self, fitted: DecisionTreeClassificationModel) -> dict[str, Split | None]:
-        """The tests of an MLlib tree that was fitted to this learner's vectors, by node path."""
-        return read_splits(fitted, self.slots, self._categories)
+        """The tests of a tree that was fitted to this learner's vectors, by node path."""
+        return read_splits(fitted, self.slots, self.categories)
+
+    def as_pipeline(
+        self, fitted: DecisionTreeClassificationModel, examples: DataFrame
+    ) -> PipelineModel:
+        """The tree that was fitted to `examples`, behind the stages that make its vectors."""
+        indexers = [
+            StringIndexerModel.from_labels(list(values), feature, _index_column(feature))
+            for feature, values in self.categories.values.items()
+        ]
+        return PipelineModel([*indexers, *self._encoder(self._numbered(examples)).stages, fitted])
+
+    def _numbered(self, examples: DataFrame, *keep: str) -> DataFrame:
+        numbers = (
+            _nominal(self.categories.number(f), _index_column(f), len(self.categories.values[f]))
+            for f in self._varied
+        )
+        label = _nominal(F.col("label"), "label", 2)
+        return examples.select(*keep, *NUMERIC_FEATURES, label, *numbers)
+
+    def _encoder(self, numbered: DataFrame) -> PipelineModel:
+        inputs, stages = [_index_column(feature) for feature in self._varied], []
+        if inputs and not self._category_sets:
+            slots = [f"{feature}_enc" for feature in self._varied]
+            inputs, stages = slots, [OneHotEncoder(inputCols=inputs, outputCols=slots)]
+        assembler = VectorAssembler(inputCols=[*inputs, *NUMERIC_FEATURES], outputCol="features")
+        return Pipeline(stages=[*stages, assembler]).fit(numbered)
 
 
 def read_splits(
@@ -114,7 +136,11 @@ def read_splits(
     return dict(branch(ROOT))
 
 
-def _nominal(expression: str, name: str, values: int) -> Column:
+def _index_column(feature: str) -> str:
+    return f"{feature}_index"
+
+
+def _nominal(number: Column, name: str, values: int) -> Column:
     """Declaring a column's number of values saves MLlib the scan that would find it."""
     described = {"ml_attr": {"type": "nominal", "num_vals": values}}
-    return F.expr(f"CAST({expression} AS DOUBLE)").alias(name, metadata=described)
+    return number.cast("double").alias(name, metadata=described)

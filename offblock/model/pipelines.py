@@ -12,11 +12,11 @@ from pyspark.ml.feature import Bucketizer, OneHotEncoderModel, StringIndexerMode
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType
 
-from offblock.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES, Categories
-from offblock.operators.learner import Slot, read_splits
-from offblock.operators.scoring import DelayModel
-from offblock.operators.tree import Node, Tree
-from offblock.schemas import DOUBLE, INT, record
+from offblock.model.categories import Categories
+from offblock.model.learner import Slot, read_splits
+from offblock.model.scoring import DelayModel
+from offblock.model.tree import MAX_NODES, Node, Tree
+from offblock.schemas import CATEGORY_FEATURES, DOUBLE, INT, NUMERIC_FEATURES, record
 from offblock.sources.folders import exists
 
 # What is needed of MLlib's table of nodes. `impurityStats` is the training weight of each class.
@@ -28,15 +28,15 @@ def is_mllib_model(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/metadata")
 
 
-def load_mllib_model(spark: SparkSession, path: str, max_nodes: int) -> DelayModel:
+def load_mllib_model(spark: SparkSession, path: str) -> DelayModel:
     """The pipeline at `path`, or the best one of the cross-validation that was saved there."""
     if exists(spark, f"{path}/bestModel"):
         path = f"{path}/bestModel"
     *encoders, fitted = PipelineModel.read().session(spark).load(path).stages
     if not isinstance(fitted, DecisionTreeClassificationModel) or fitted.numClasses != 2:
         raise ValueError(f"the pipeline in {path} does not end in a tree of two classes")
-    if fitted.isSet("thresholds") or fitted.numNodes > max_nodes:
-        raise ValueError(f"the tree in {path} has class thresholds or over {max_nodes} nodes")
+    if fitted.isSet("thresholds") or fitted.numNodes > MAX_NODES:
+        raise ValueError(f"the tree in {path} has class thresholds or over {MAX_NODES} nodes")
     categories, columns = _trace_columns(encoders)
     slots = columns.get(fitted.getFeaturesCol(), [])
     if len(slots) != fitted.numFeatures:
@@ -55,17 +55,17 @@ def load_mllib_model(spark: SparkSession, path: str, max_nodes: int) -> DelayMod
 def _trace_columns(stages: Iterable[Transformer]) -> tuple[Categories, dict[str, list[Slot]]]:
     """The categories that the stages know, and the slots of each column that they make."""
     known: dict[str, tuple[str, ...]] = {}
-    columns: dict[str, list[Slot]] = {name: [(name, None)] for name in NUMERIC_FEATURES}
+    columns = {name: [Slot(name)] for name in NUMERIC_FEATURES}
     for stage in stages:
         if isinstance(stage, StringIndexerModel):
             for (source, target), labels in zip(_wiring(stage), stage.labelsArray, strict=True):
                 known[source.lower()] = tuple(labels)
-                columns[target] = [(source.lower(), None)]
+                columns[target] = [Slot(source.lower())]
         elif isinstance(stage, OneHotEncoderModel):
             for (source, target), size in zip(_wiring(stage), stage.categorySizes, strict=True):
                 width = size + (stage.getHandleInvalid() == "keep") - stage.getDropLast()
                 columns[target] = [
-                    (feature, category)
+                    Slot(feature, category)
                     for feature, _ in columns.get(source, [])
                     for category in known.get(feature, ())[:width]
                 ]

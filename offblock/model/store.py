@@ -1,4 +1,4 @@
-"""Saved models: three small Parquet tables that any SQL tool can read.
+"""Saved models: three small Parquet tables that any SQL tool can read, or an MLlib pipeline.
 
 `saved_tree` has a row per node, `saved_categories` a row per known category, and
 `saved_features` the order of the features. Each save adds a `version=N` folder and loading takes
@@ -7,21 +7,19 @@ the newest, so a starting job never meets half a model and an older one can stil
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from offblock.operators.features import FEATURES, MAX_CATEGORIES, Categories
-from offblock.operators.scoring import DelayModel
-from offblock.operators.tree import NODE, Node, Split, Tree
-from offblock.schemas import INT, TEXT, record
-from offblock.session import run_together
-from offblock.sources.folders import Draft, entries, exists
-from offblock.sources.mllib_models import is_mllib_model, load_mllib_model
+from offblock.actions import run_together
+from offblock.model.categories import MAX_CATEGORIES, Categories
+from offblock.model.pipelines import is_mllib_model, load_mllib_model
+from offblock.model.scoring import DelayModel
+from offblock.model.tree import MAX_NODES, NODE, Node, Split, Tree
+from offblock.schemas import FEATURES, INT, TEXT, record
+from offblock.sources.folders import Draft, exists, highest_number
 from offblock.sources.tables import small_table, table_path
 
-# A full tree of depth 10. A model is compiled into each query, so a larger one is refused.
-MAX_NODES = 2047
-
 _CATEGORY = record(feature=TEXT, category=TEXT, category_index=INT)
 _FEATURE = record(position=INT, feature=TEXT)
 
@@ -44,17 +42,21 @@ def save_model(spark: SparkSession, model: DelayModel, path: str) -> str:
             rows.coalesce(1).write.parquet(table_path(draft.path, name))
 
         run_together(spark, [partial(write, *table) for table in tables.items()])
-        version = _newest_version(spark, path) + 1
-        while not draft.publish(f"version={version}"):
-            version += 1
-    return draft.path
+        return _publish_version(spark, draft, path)
+
+
+def save_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> str:
+    """`save_model` in MLlib's own format. `PipelineModel.load` reads the returned folder."""
+    with Draft(spark, path) as draft:
+        pipeline.write().session(spark).save(draft.path)
+        return _publish_version(spark, draft, path)
 
 
 def load_model(spark: SparkSession, path: str) -> DelayModel:
     """The newest model saved at `path`, or else the tables or MLlib pipeline in that folder."""
     folder = _model_folder(spark, path)
     if is_mllib_model(spark, folder):
-        return load_mllib_model(spark, folder, MAX_NODES)
+        return load_mllib_model(spark, folder)
     readers = (_read_tree, _read_categories, _check_features)
     tree, categories, _ = run_together(spark, [partial(read, spark, folder) for read in readers])
     return DelayModel(tree, categories)
@@ -64,10 +66,22 @@ def load_categories(spark: SparkSession, path: str) -> Categories:
     """Only the categories of the model that `load_model` would give."""
     folder = _model_folder(spark, path)
     if is_mllib_model(spark, folder):
-        return load_mllib_model(spark, folder, MAX_NODES).categories
+        return load_mllib_model(spark, folder).categories
     return _read_categories(spark, folder)
 
 
+def _publish_version(spark: SparkSession, draft: Draft, path: str) -> str:
+    version = (highest_number(spark, path, "version") or 0) + 1
+    while not draft.publish(f"version={version}"):
+        version += 1
+    return draft.path
+
+
+def _model_folder(spark: SparkSession, path: str) -> str:
+    version = highest_number(spark, path, "version")
+    return path if version is None else f"{path}/version={version}"
+
+
 def _read_tree(spark: SparkSession, folder: str) -> Tree:
     rows = _read_bounded(spark, table_path(folder, "saved_tree"), NODE, MAX_NODES)
     rows.sort(key=lambda row: row.node_path)
@@ -102,13 +116,3 @@ def _node(row: Row) -> Node:
         categories = (row.categories or ()) if row.category is None else (row.category,)
         split = Split(row.feature, tuple(categories), row.threshold)
     return Node(split, row.prediction, row.delay_share, row.flights or 0, row.delayed_flights or 0)
-
-
-def _model_folder(spark: SparkSession, path: str) -> str:
-    version = _newest_version(spark, path)
-    return f"{path}/version={version}" if version else path
-
-
-def _newest_version(spark: SparkSession, path: str) -> int:
-    names = entries(spark, path, "version=*")
-    return max((int(name.removeprefix("version=")) for name in names), default=0)

@@ -1,4 +1,4 @@
-"""A decision tree in flight terms, applied to flights as one SQL expression.
+"""A decision tree in flight terms, applied to flights as one column expression.
 
 Nodes are named by path: `T` is the root, and a child appends `L` where its parent's test holds
 and `R` where it does not.
@@ -7,18 +7,23 @@ and `R` where it does not.
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from offblock.functions.flights import DELAYED, IS_DELAYED, ON_TIME
-from offblock.functions.sql import Scalar, any_of, literal, named
-from offblock.operators.features import FEATURES, reads_as
-from offblock.schemas import DOUBLE, INT, LONG, TEXT, record
+from offblock.functions.flights import DELAYED, ON_TIME, is_delayed
+from offblock.model.sql import Scalar, literal, reads_as
+from offblock.schemas import DOUBLE, FEATURES, INT, LONG, TEXT, record
 from offblock.sources.tables import small_table
 
 ROOT = "T"
 
+# A tree is compiled into each query that applies it, so it may not be deeper than this.
+MAX_DEPTH = 10
+MAX_NODES = 2 ** (MAX_DEPTH + 1) - 1
+
 NODE = record(
     node_path=TEXT,
     feature=TEXT,
@@ -32,8 +37,13 @@ NODE = record(
 )
 IMPORTANCE = record(feature=TEXT, splits=INT, importance=DOUBLE)
 
-# A node's path, the flights that end there, and the delayed ones among them.
-Tally = tuple[str, int, int]
+
+class Tally(NamedTuple):
+    """Flights whose way ends at one node, and the delayed ones among them."""
+
+    node_path: str
+    flights: int
+    delayed_flights: int
 
 
 @dataclass(frozen=True)
@@ -48,12 +58,13 @@ class Split:
         if self.feature not in FEATURES:
             raise ValueError(f"a tree cannot test {self.feature!r}; its features are {FEATURES}")
 
-    def condition(self) -> str:
-        """The test as SQL. With neither categories nor a threshold it never holds."""
-        ways = [reads_as(self.feature, self.categories)] if self.categories else []
-        if self.threshold is not None:
-            ways.append(f"try_cast({self.feature} AS DOUBLE) <= {literal(float(self.threshold))}")
-        return any_of(ways)
+    def sql(self) -> str:
+        """The test as a condition. With neither categories nor a threshold it never holds."""
+        listed = reads_as(self.feature, self.categories)
+        if self.threshold is None:
+            return listed
+        at_most = f"try_cast({self.feature} AS DOUBLE) <= {literal(float(self.threshold))}"
+        return f"{listed} OR {at_most}" if self.categories else at_most
 
 
 @dataclass(frozen=True)
@@ -78,9 +89,7 @@ class Tree:
             raise ValueError(f"the tree has no root node {ROOT}")
 
     @classmethod
-    def from_splits(
-        cls, splits: Mapping[str, Split | None], tallies: Iterable[Tally] = ()
-    ) -> "Tree":
+    def from_splits(cls, splits: Mapping[str, Split | None], tallies: Iterable[Tally] = ()) -> Self:
         """The tree whose nodes forecast the majority of the tallied flights, on time on ties."""
         flights, delayed = _add_up(tallies)
         nodes = {}
@@ -90,26 +99,30 @@ class Tree:
             nodes[path] = Node(split, majority, share, flights[path], delayed[path])
         return cls(nodes)
 
-    def walk(self, values: Mapping[str, Scalar], path: str = ROOT) -> str:
-        """SQL for the entry of `values` under the path of the flight's last node."""
-        left, right = (
-            self.walk(values, child) if child in self.nodes else literal(values[path])
-            for child in _children(path)
-        )
-        split = self.nodes[path].split
-        if split is None or left == right:
-            return right
-        return f"IF({split.condition()}, {left}, {right})"
-
-    def forecast(self) -> str:
-        """SQL for the flight's forecast."""
+    def walk(self, values: Mapping[str, Scalar]) -> Column:
+        """The entry of `values` under the path of the flight's last node."""
+
+        def branch(path: str) -> str:
+            left, right = (
+                branch(child) if child in self.nodes else literal(values[path])
+                for child in _children(path)
+            )
+            split = self.nodes[path].split
+            if split is None or left == right:
+                return right
+            return f"IF({split.sql()}, {left}, {right})"
+
+        return F.expr(branch(ROOT))
+
+    def forecast(self) -> Column:
+        """The flight's forecast."""
         return self.walk({path: node.prediction for path, node in self.nodes.items()})
 
-    def last_node(self) -> str:
-        """SQL for the path of the flight's last node."""
+    def last_node(self) -> Column:
+        """The path of the flight's last node."""
         return self.walk({path: path for path in self.nodes})
 
-    def cut(self, depth: int) -> "Tree":
+    def cut(self, depth: int) -> Self:
         """The top `depth` levels of a grown tree, without tests whose two sides agree."""
 
         def branch(path: str) -> dict[str, Node]:
@@ -121,19 +134,18 @@ class Tree:
                     return {path: node} | below
             return {path: replace(node, split=None)}
 
-        return Tree(branch(ROOT))
+        return replace(self, nodes=branch(ROOT))
 
-    def recount(self, flights: DataFrame) -> "Tree":
+    def recount(self, flights: DataFrame) -> Self:
         """The same tests and forecasts, with the counts of these usable flights."""
-        ends = flights.groupBy(*named(node_path=self.last_node()))
-        tallies = ends.agg(*named(flights="count(*)", delayed_flights=f"count_if({IS_DELAYED})"))
-        total, delayed = _add_up(tallies.collect())  # at most one row per node
-        return Tree(
-            {
-                path: replace(node, flights=total[path], delayed_flights=delayed[path])
-                for path, node in self.nodes.items()
-            }
-        )
+        ends = flights.groupBy(self.last_node().alias("node_path"))
+        per_node = ends.agg(F.count("*"), F.count_if(is_delayed())).collect()
+        total, delayed = _add_up(Tally(*row) for row in per_node)
+        nodes = {
+            path: replace(node, flights=total[path], delayed_flights=delayed[path])
+            for path, node in self.nodes.items()
+        }
+        return replace(self, nodes=nodes)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node. `category` is filled where a test names exactly one."""
@@ -168,8 +180,8 @@ def _children(path: str) -> tuple[str, str]:
 def _add_up(tallies: Iterable[Tally]) -> tuple[Counter, Counter]:
     """The flights, and the delayed ones, that pass through each node."""
     flights, delayed = Counter(), Counter()
-    for path, count, delayed_count in tallies:
-        for length in range(1, len(path) + 1):
-            flights[path[:length]] += count
-            delayed[path[:length]] += delayed_count
+    for tally in tallies:
+        for length in range(1, len(tally.node_path) + 1):
+            flights[tally.node_path[:length]] += tally.flights
+            delayed[tally.node_path[:length]] += tally.delayed_flights
     return flights, delayed

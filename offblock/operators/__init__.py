@@ -1 +1 @@
-"""Transformations of DataFrames: cleaning, reports, sampling, features, training, scoring."""
+"""Lazy transformations of DataFrames: cleaning, quality checks, reports, sampling, evaluation."""

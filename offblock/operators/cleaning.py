@@ -1,51 +1,48 @@
 """From raw on-time reports to flights. Every step is a filter or a projection: none shuffles."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from offblock.functions.columns import all_of
 from offblock.functions.flights import departure_hour, flight_id, is_complete
-from offblock.functions.sql import all_of, is_among
-from offblock.schemas import IDENTIFIED, RAW, conform
+from offblock.schemas import CLEANED, FLIGHT, IDENTIFIED, RAW, conform
 
 # The airports and carriers that the delay model covers by default. JKF is not a slip to fix
 # here: the established list spells it so, and existing results therefore leave JFK out.
 AIRPORTS = ("ORD", "JKF", "LGA", "EWR", "BOS", "IAH", "ATL", "DEN", "SFO", "MIA")
 CARRIERS = ("AA", "UA", "DL", "WN")
 
+# The values of `dataset`.
+TRAIN, TEST = "train", "test"
+
 # Codes to keep, matched exactly; None keeps every code.
 Codes = Sequence[str] | None
 
-# Each cleaned column, and what it is made of in the raw report.
-_CLEANED_FROM_RAW = {
-    "dofm": "day_of_month",
-    "dofw": "day_of_week",
-    "carrier": "carrier",
-    "fldate": "CAST(fl_date AS STRING)",
-    "flnum": "fl_num",
-    "origin": "origin",
-    "dest": "dest",
-    "crsdephour": departure_hour("crs_dep_time"),
-    "crsdeptime": "crs_dep_time",
-    "depdelay": "dep_delay_new",
-    "crsarrtime": "crs_arr_time",
-    "arrdelay": "arr_delay_new",
-    "crselapsedtime": "crs_elapsed_time",
-    "dist": "distance",
+# The raw columns that cleaned flights carry under another name.
+_SHORT_NAMES = {
+    "day_of_month": "dofm",
+    "day_of_week": "dofw",
+    "fl_date": "fldate",
+    "fl_num": "flnum",
+    "crs_dep_time": "crsdeptime",
+    "dep_delay_new": "depdelay",
+    "crs_arr_time": "crsarrtime",
+    "arr_delay_new": "arrdelay",
+    "crs_elapsed_time": "crselapsedtime",
+    "distance": "dist",
 }
 
 
-def cleaning_rules(airports: Codes = AIRPORTS, carriers: Codes = CARRIERS) -> dict[str, str]:
+def cleaning_rules(airports: Codes = AIRPORTS, carriers: Codes = CARRIERS) -> dict[str, Column]:
     """The conditions that a raw report must meet, in order, named for the reports they remove."""
-
-    def listed(column: str, codes: Codes) -> str:
-        return "true" if codes is None else is_among(column, codes)
-
     return {
         "incomplete": is_complete(RAW),
-        "other_origin": listed("origin", airports),
-        "other_dest": listed("dest", airports),
-        "other_carrier": listed("carrier", carriers),
+        "other_origin": _is_listed("origin", airports),
+        "other_dest": _is_listed("dest", airports),
+        "other_carrier": _is_listed("carrier", carriers),
     }
 
 
@@ -56,8 +53,12 @@ def clean_flights(
 
     Cancelled and diverted flights lack a delay, so they go. `keep` names columns to carry along.
     """
-    columns = (f"{source} AS {name}" for name, source in _CLEANED_FROM_RAW.items())
-    return raw.where(_is_kept(airports, carriers)).selectExpr(*keep, *columns)
+    flights = (
+        raw.where(_is_kept(airports, carriers))
+        .withColumnsRenamed(_SHORT_NAMES)
+        .withColumn("crsdephour", departure_hour("crsdeptime"))
+    )
+    return conform(flights, CLEANED, keep)
 
 
 def clean_network(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,21 +66,36 @@ def clean_network(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean_flights(raw, airports=None, carriers=None, keep=keep)
 
 
-def funnel_measures(airports: Codes = AIRPORTS, carriers: Codes = CARRIERS) -> dict[str, str]:
+def funnel_measures(airports: Codes = AIRPORTS, carriers: Codes = CARRIERS) -> dict[str, Column]:
     """Aggregates that count the raw reports which survive each stage of `clean_flights`."""
     return {
-        "raw_rows": "count(*)",
-        "complete_rows": f"count_if({is_complete(RAW)})",
-        "kept_rows": f"count_if({_is_kept(airports, carriers)})",
+        "raw_rows": F.count("*"),
+        "complete_rows": F.count_if(is_complete(RAW)),
+        "kept_rows": F.count_if(_is_kept(airports, carriers)),
     }
 
 
 def identify(cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Replace each flight's date and number with its composite `_id`."""
-    with_id = cleaned.selectExpr("*", f"{flight_id('fldate', 'flnum')} AS _id")
-    return conform(with_id, IDENTIFIED, keep)
+    return conform(cleaned.withColumn("_id", flight_id("fldate", "flnum")), IDENTIFIED, keep)
+
 
+def split_by_date(cleaned: DataFrame, split_date: date, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned flights as model input whose `dataset` is `train` before the date, else `test`."""
+    dataset = F.when(F.col("fldate") < split_date.isoformat(), TRAIN).otherwise(TEST)
+    flights = cleaned.withColumns({"dataset": dataset, "_id": flight_id("fldate", "flnum")})
+    return conform(flights, FLIGHT, [*keep, "dataset"])
 
-def _is_kept(airports: Codes, carriers: Codes) -> str:
+
+def _is_kept(airports: Codes, carriers: Codes) -> Column:
     # Code lists first: they reject most CSV lines before any number has to be converted.
     return all_of(reversed(cleaning_rules(airports, carriers).values()))
+
+
+def _is_listed(column: str, codes: Codes) -> Column:
+    if codes is None:
+        return F.lit(True)
+    if not codes:
+        # An empty `isin` would make Spark skip the scan, along with any counts observed on it.
+        return F.array_contains(F.array(), F.col(column))
+    return F.col(column).isin(*codes)

@@ -1,10 +1,10 @@
 """How good forecasts are. Each result is one aggregation, however many figures it holds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offblock.functions.flights import DELAYED, HAS_VALID_DELAY, ON_TIME
-from offblock.functions.sql import named
-from offblock.operators.scoring import DelayModel, score
+from offblock.functions.columns import named
+from offblock.functions.flights import DELAYED, ON_TIME
 
 # The cells of the confusion matrix as (prediction, label). On time is the positive class.
 CELLS = {
@@ -21,23 +21,30 @@ def confusion(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
     Rows whose `label` or forecast is not 0.0 or 1.0 count only as `skipped`. The four `CELLS`
     are shares of `counttotal`, so they sum to 1; every share is null if that is 0.
     """
+    forecast, label = F.col(prediction), F.col("label")
     cells = {
-        name: f"count_if({prediction} = {forecast} AND label = {outcome})"
-        for name, (forecast, outcome) in CELLS.items()
+        name: F.count_if((forecast == predicted) & (label == actual))
+        for name, (predicted, actual) in CELLS.items()
     }
-    total = f"({' + '.join(CELLS)})"
-    return scored.agg(*named(seen="count(*)", **cells)).selectExpr(
-        f"seen - {total} AS skipped",
-        f"{total} AS counttotal",
-        "truep + falsen AS label0count",
-        "truen + falsep AS label1count",
-        "truep + falsep AS pred0count",
-        "truen + falsen AS pred1count",
-        "truep + truen AS correct",
-        "falsep + falsen AS wrong",
-        f"try_divide(truep + truen, {total}) AS ratio_correct",
-        f"try_divide(falsep + falsen, {total}) AS ratio_wrong",
-        *(f"try_divide({name}, {total}) AS {name}" for name in CELLS),
+    return (
+        scored.agg(*named(seen=F.count("*"), **cells))
+        .selectExpr("*", "truep + truen + falsep + falsen AS counttotal")
+        .selectExpr(
+            "seen - counttotal AS skipped",
+            "counttotal",
+            "truep + falsen AS label0count",
+            "truen + falsep AS label1count",
+            "truep + falsep AS pred0count",
+            "truen + falsen AS pred1count",
+            "truep + truen AS correct",
+            "falsep + falsen AS wrong",
+            "try_divide(truep + truen, counttotal) AS ratio_correct",
+            "try_divide(falsep + falsen, counttotal) AS ratio_wrong",
+            "try_divide(truep, counttotal) AS truep",
+            "try_divide(truen, counttotal) AS truen",
+            "try_divide(falsep, counttotal) AS falsep",
+            "try_divide(falsen, counttotal) AS falsen",
+        )
     )
 
 
@@ -48,42 +55,20 @@ def forecast_quality(scored: DataFrame, *keys: str) -> DataFrame:
     `majority_share`, that of always guessing the commoner outcome. `delayed_recall` and
     `balanced_accuracy` show what it gains in return.
     """
-    counts = named(
-        flights="count(*)",
-        delayed_flights=f"count_if(label = {DELAYED})",
-        predicted_delayed=f"count_if(prediction = {DELAYED})",
-        caught=f"count_if(label = {DELAYED} AND prediction = {DELAYED})",
-        correct="count_if(prediction = label)",
-    )
-    on_time = "flights - delayed_flights"
-    delayed_recall = "try_divide(caught, delayed_flights)"
-    on_time_recall = f"try_divide(correct - caught, {on_time})"
-    return (
-        scored.where("label IS NOT NULL")
-        .groupBy(*keys)
-        .agg(*counts)
-        .selectExpr(
-            "* EXCEPT (correct)",
-            "try_divide(correct, flights) AS accuracy",
-            f"{delayed_recall} AS delayed_recall",
-            f"({delayed_recall} + {on_time_recall}) / 2 AS balanced_accuracy",
-            f"try_divide(greatest(delayed_flights, {on_time}), flights) AS majority_share",
-        )
-    )
-
-
-def compare_models(flights: DataFrame, saved: DelayModel, new: DelayModel) -> DataFrame:
-    """One row that sets two models side by side on the labelled flights that both can score."""
-    common = flights.where(HAS_VALID_DELAY).where(new.categories.can_encode())
-    forecasts = score(common, saved).selectExpr(
-        "label", "prediction AS by_saved", f"{new.tree.forecast()} AS by_new"
-    )
-    return forecasts.selectExpr(
-        "count(*) AS flights",
-        f"count_if(label = {DELAYED}) AS delayed_flights",
-        "count_if(by_saved = label) AS saved_correct",
-        f"count_if(by_saved = {DELAYED} AND label = {DELAYED}) AS saved_caught",
-        "count_if(by_new = label) AS new_correct",
-        f"count_if(by_new = {DELAYED} AND label = {DELAYED}) AS new_caught",
-        "count_if(by_saved <> by_new) AS disagreements",
+    forecast, label = F.col("prediction"), F.col("label")
+    flights, delayed = F.count("*"), F.count_if(label == DELAYED)
+    correct = F.count_if(forecast == label)
+    caught = F.count_if((forecast == DELAYED) & (label == DELAYED))
+    delayed_recall = F.try_divide(caught, delayed)
+    on_time_recall = F.try_divide(correct - caught, flights - delayed)
+    figures = named(
+        flights=flights,
+        delayed_flights=delayed,
+        predicted_delayed=F.count_if(forecast == DELAYED),
+        caught=caught,
+        accuracy=F.try_divide(correct, flights),
+        delayed_recall=delayed_recall,
+        balanced_accuracy=(delayed_recall + on_time_recall) / 2,
+        majority_share=F.try_divide(F.greatest(delayed, flights - delayed), flights),
     )
+    return scored.where(label.isNotNull()).groupBy(*keys).agg(*figures)

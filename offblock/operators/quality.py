@@ -1,11 +1,12 @@
 """Checks that explain why flights are lost between the download and the model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offblock.functions.flights import HAS_VALID_DELAY, flight_id, is_present
-from offblock.functions.sql import first_match, named
+from offblock.functions.columns import named
+from offblock.functions.flights import delay_class, flight_id, has_all_features, is_present
 from offblock.operators.cleaning import AIRPORTS, CARRIERS, Codes, cleaning_rules, funnel_measures
-from offblock.operators.features import HAS_ALL_FEATURES, IS_USABLE, category_counts
+from offblock.operators.reports import category_counts
 from offblock.schemas import RAW
 
 
@@ -21,31 +22,30 @@ def losses_by_origin(
 ) -> DataFrame:
     """Per origin, the reports that each cleaning rule is the first to remove, and those kept."""
     rules = cleaning_rules(airports, carriers)
-    loss = first_match((name, f"NOT {condition}") for name, condition in rules.items())
-    lost = {name: f"count_if(loss = '{name}')" for name in rules}
+    first_broken = F.coalesce(*(F.when(~rule, name) for name, rule in rules.items()))
     return (
-        raw.selectExpr("origin", f"{loss} AS loss")
+        raw.select("origin", first_broken.alias("loss"))
         .groupBy("origin")
-        .agg(*named(raw_rows="count(*)", **lost, kept="count_if(loss IS NULL)"))
+        .agg(
+            F.count("*").alias("raw_rows"),
+            *(F.count_if(F.col("loss") == name).alias(name) for name in rules),
+            F.count_if(F.isnull("loss")).alias("kept"),
+        )
     )
 
 
 def missing_values(raw: DataFrame) -> DataFrame:
     """Per raw column, the reports that lack it, and those that lack nothing else."""
-    # One bit per column: the reports collapse to their few patterns of gaps in a single count.
-    bits = {field.name: 1 << position for position, field in enumerate(RAW)}
-    gaps = " + ".join(f"IF({is_present(RAW[name])}, 0, {bit})" for name, bit in bits.items())
-    patterns = raw.selectExpr(f"{gaps} AS gaps").groupBy("gaps").count()
-
-    def reports(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, count, 0)), 0)"
-
-    rows = ", ".join(
-        f"struct('{name}' AS column_name, {reports(f'gaps & {bit} > 0')} AS missing, "
-        f"{reports(f'gaps = {bit}')} AS only_missing, {reports('true')} AS total_rows)"
-        for name, bit in bits.items()
-    )
-    return patterns.selectExpr(f"inline(array({rows}))")
+    gaps = raw.select([~is_present(field) for field in RAW]).toDF(*RAW.names)
+    lacks = {name: gaps[name] for name in RAW.names}
+    gaps = gaps.withColumn("alone", sum(gap.cast("int") for gap in lacks.values()) == 1)
+    alone, total = gaps["alone"], F.count("*")
+    figures = [
+        F.struct(F.lit(name), F.count_if(gap), F.count_if(gap & alone), total)
+        for name, gap in lacks.items()
+    ]
+    per_column = gaps.agg(F.array(figures).alias("figures")).select(F.inline("figures"))
+    return per_column.toDF("column_name", "missing", "only_missing", "total_rows")
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -54,22 +54,22 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     Both groupings combine before they shuffle, so one flight may be reported any number of times.
     """
     return (
-        raw.groupBy(*RAW.names)
+        raw.groupBy(RAW.names)
         .count()
-        .selectExpr(f"{flight_id('fl_date', 'fl_num')} AS _id", "count")
-        .groupBy("_id")
-        .agg(*named(copies="sum(count)", versions="count(*)"))
+        .groupBy(flight_id("fl_date", "fl_num").alias("_id"))
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
         .where("copies > 1")
     )
 
 
 def usability_counts(flights: DataFrame) -> DataFrame:
     """One row that splits the flights into those lacking a feature, a delay, or nothing."""
-    return flights.selectExpr(
+    checked = flights.select(*named(complete=has_all_features(), label=delay_class()))
+    return checked.selectExpr(
         "count(*) AS total_rows",
-        f"count_if(NOT {HAS_ALL_FEATURES}) AS missing_feature",
-        f"count_if({HAS_ALL_FEATURES} AND {HAS_VALID_DELAY} IS NOT TRUE) AS bad_delay",
-        f"count_if({IS_USABLE}) AS usable",
+        "count_if(NOT complete) AS missing_feature",
+        "count_if(complete AND label IS NULL) AS bad_delay",
+        "count_if(complete AND label IS NOT NULL) AS usable",
     )
 
 

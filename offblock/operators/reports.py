@@ -4,169 +4,65 @@ All of them are sums, which each task adds up before the shuffle. What is shuffl
 number of groups and not of flights, so a dominant airport or carrier costs nothing extra.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import (
-    DELAY_CLASS,
-    DELAY_OR_NULL,
-    DELAYED,
-    IS_DELAYED,
-    IS_LONG_DELAY,
-    ON_TIME,
-)
-from offblock.functions.sql import literal, named
-
-# The six ways to slice flights, and the columns of each.
-DIMENSIONS = {
-    "hour": ("crsdephour",),
-    "origin": ("origin",),
-    "dest": ("dest",),
-    "route": ("origin", "dest"),
-    "weekday": ("dofw",),
-    "carrier": ("carrier",),
-}
-
-# The eight reports on scored messages. Each is also split by forecast.
-MESSAGE_REPORTS = {"total": (), **DIMENSIONS, "origin_label": ("origin", "label")}
-MESSAGE_REPORT_INPUTS = ("crsdephour", "origin", "dest", "dofw", "carrier", "label", "pred_dtree")
-
-
-def with_delay_class(flights: DataFrame, name: str = "delayed") -> DataFrame:
-    """Add the class: 1.0 from 40 minutes, 0.0 below, null for a null, NaN or negative delay."""
-    return flights.withColumn(name, F.expr(DELAY_CLASS))
+from offblock.functions.flights import DELAYED, delay_class, is_delayed, is_long_delay, known_delay
+from offblock.schemas import CATEGORY_FEATURES
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], counted: str = "*") -> DataFrame:
     """Per group, the number `n` of rows, or of non-null values in the `counted` column."""
-    return rows.groupBy(*keys).agg(*named(n=f"count({counted})"))
+    return rows.groupBy(*keys).agg(F.count(counted).alias("n"))
 
 
 def average_delay(flights: DataFrame, *keys: str) -> DataFrame:
     """The mean departure delay per group, worst first. Null and NaN delays are left out."""
-    means = flights.groupBy(*keys).agg(*named(avgdelay=f"avg({DELAY_OR_NULL})"))
+    means = flights.groupBy(*keys).agg(F.avg(known_delay()).alias("avgdelay"))
     return means.orderBy(F.desc("avgdelay"), *keys)
 
 
 def long_delay_ranking(flights: DataFrame, *keys: str) -> DataFrame:
     """Groups by their departures strictly more than 40 minutes late, most first."""
-    return count_by(flights.where(IS_LONG_DELAY), keys).orderBy(F.desc("n"), *keys)
+    return count_by(flights.where(is_long_delay()), keys).orderBy(F.desc("n"), *keys)
 
 
 def class_balance(flights: DataFrame) -> DataFrame:
     """The flights of each class. Those without one form the null group."""
-    return count_by(with_delay_class(flights), ["delayed"])
+    return count_by(flights.withColumn("delayed", delay_class()), ["delayed"])
 
 
 def class_counts(flights: DataFrame, *keys: str) -> DataFrame:
     """Per group and class, the flights that have that class; 0 for the null class."""
     groups = [*keys, "delayed"]
-    return count_by(with_delay_class(flights), groups, "delayed").orderBy(*groups)
+    return count_by(flights.withColumn("delayed", delay_class()), groups, "delayed").orderBy(groups)
 
 
 def delayed_counts(flights: DataFrame, *keys: str) -> DataFrame:
     """The delayed flights per group. Filtering on the delay itself lets the scan skip data."""
-    counts = count_by(flights.where(IS_DELAYED), keys)
-    return counts.selectExpr(*keys, f"{literal(DELAYED)} AS delayed", "n").orderBy(*keys)
+    counts = count_by(flights.where(is_delayed()), keys)
+    return counts.select(*keys, F.lit(DELAYED).alias("delayed"), "n").orderBy(*keys)
 
 
 def most_delayed(flights: DataFrame, *keys: str, top: int = 20) -> DataFrame:
     """The `top` groups with the most delayed flights. Ties go by key."""
-    return count_by(flights.where(IS_DELAYED), keys).orderBy(F.desc("n"), *keys).limit(top)
+    return count_by(flights.where(is_delayed()), keys).orderBy(F.desc("n"), *keys).limit(top)
 
 
 def prediction_counts(scored: DataFrame, *keys: str) -> DataFrame:
     """The flights per group and forecast."""
     groups = [*keys, "prediction"]
-    return count_by(scored, groups).orderBy(*groups)
-
-
-def delay_reports(flights: DataFrame) -> DataFrame:
-    """Delay counts, rates and averages along all six dimensions, from one scan."""
-    sums = _along_dimensions(
-        flights,
-        flights="count(*)",
-        delayed_flights=f"count_if({IS_DELAYED})",
-        on_time_flights=f"count_if({DELAY_CLASS} = {ON_TIME})",
-        long_delays=f"count_if({IS_LONG_DELAY})",
-        minutes=f"sum({DELAY_OR_NULL})",
-        timed_flights=f"count({DELAY_OR_NULL})",
-    )
-    return sums.selectExpr(
-        "* EXCEPT (minutes, timed_flights)",
-        "delayed_flights / flights AS delay_rate",
-        "try_divide(minutes, timed_flights) AS avgdelay",
-    )
-
-
-def prediction_reports(scored: DataFrame) -> DataFrame:
-    """Delayed and on-time forecasts along all six dimensions, from one scoring pass."""
-    return _along_dimensions(
-        scored,
-        flights="count(*)",
-        predicted_delayed=f"count_if(prediction = {DELAYED})",
-        predicted_on_time=f"count_if(prediction = {ON_TIME})",
-    )
-
-
-def message_reports(scored: DataFrame) -> DataFrame:
-    """The eight `MESSAGE_REPORTS` in one table, with group values as text.
-
-    `messages` counts a group's messages. `n` counts those with a forecast, except in `total`,
-    where it counts all. `n_label` counts those with an outcome, in `origin_label` only.
-    """
-    headings = {}
-    for report, columns in MESSAGE_REPORTS.items():
-        first, second, *_ = [name for name in columns if name != "label"] + ["NULL", "NULL"]
-        label = "label" if "label" in columns else "NULL"
-        headings[columns] = (
-            f"'{report}' AS report, CAST({first} AS STRING) AS group_1, "
-            f"CAST({second} AS STRING) AS group_2, CAST({label} AS DOUBLE) AS label, pred_dtree"
-        )
-    grains = [
-        ("origin", "dest", "label", "pred_dtree"),
-        ("carrier", "dofw", "crsdephour", "pred_dtree"),
-    ]
-    return _roll_up(scored, grains, headings, {"messages": "count(*)"}).selectExpr(
-        "*",
-        "IF(report = 'total' OR pred_dtree IS NOT NULL, messages, 0) AS n",
-        "CASE WHEN report = 'origin_label' THEN IF(label IS NULL, 0, messages) END AS n_label",
-    )
+    return count_by(scored, groups).orderBy(groups)
 
 
-def _along_dimensions(rows: DataFrame, **sums: str) -> DataFrame:
-    """`sums` per `report` and `group_value`. A route reads `origin-dest`."""
-    headings = {}
-    for report, columns in DIMENSIONS.items():
-        value = " || '-' || ".join(f"CAST({name} AS STRING)" for name in columns)
-        headings[columns] = f"'{report}' AS report, {value} AS group_value"
-    grains = [("origin", "dest"), ("carrier", "dofw", "crsdephour")]
-    return _roll_up(rows, grains, headings, sums)
-
-
-def _roll_up(
-    rows: DataFrame,
-    grains: Sequence[tuple[str, ...]],
-    headings: Mapping[tuple[str, ...], str],
-    sums: Mapping[str, str],
-) -> DataFrame:
-    """Many reports from a few fine groupings, so a row updates one sum per grain, not per report.
-
-    `headings` maps a report's columns to the select list of its output keys. Each report is
-    added up from the first grain that has its columns. A grain starts with a column of its own.
-    """
-    served: dict[str, list[str]] = {grain[0]: [] for grain in grains}
-    for columns, heading in headings.items():
-        source = next(grain for grain in grains if set(columns) <= set(grain))
-        served[source[0]].append(f"struct({heading})")
-    branches = " ".join(
-        f"WHEN grouping({column}) = 0 THEN array({', '.join(reports)})"
-        for column, reports in served.items()
+def category_counts(flights: DataFrame) -> DataFrame:
+    """The `flights` per `feature` and non-null `category`, for all four features in one scan."""
+    return (
+        flights.withColumn("dofw", F.col("dofw").cast("string"))
+        .unpivot([], list(CATEGORY_FEATURES), "feature", "category")
+        .where("category IS NOT NULL")
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("flights"))
     )
-    keys = dict.fromkeys(column for grain in grains for column in grain)
-    fine = rows.groupingSets(grains, *keys).agg(*named(reports=f"CASE {branches} END", **sums))
-    parts = fine.selectExpr("inline(reports)", *sums)
-    totals = named(**{name: f"sum({name})" for name in sums})
-    return parts.groupBy(*(name for name in parts.columns if name not in sums)).agg(*totals)

@@ -2,76 +2,78 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.draws import uniform, with_row_key
-from offblock.functions.flights import DELAY_CLASS, DELAYED, ON_TIME
-from offblock.functions.sql import Scalar, first_match, literal, named
+from offblock.functions.flights import DELAYED, ON_TIME, delay_class, has_valid_delay
 
 # Keeping this share of the on-time flights brings the two classes close to balance.
 ON_TIME_SHARE = 0.29
 SEED = 36
 
+# The chance of being kept for each value of the stratum column.
+Shares = Mapping[str | float | None, float]
+
 
 def stratified_sample(
-    rows: DataFrame, stratum: str, shares: Mapping[Scalar, float], seed: int = SEED
+    rows: DataFrame, stratum: Column, shares: Shares, seed: int = SEED
 ) -> DataFrame:
     """Keep each row with the probability that `shares` gives its stratum; unlisted strata go.
 
     Unlike `DataFrame.sampleBy`, keyed rows give the same sample however they are partitioned.
     """
-    return with_row_key(rows).where(_is_drawn(stratum, shares, seed)).selectExpr(*rows.columns)
+    return with_row_key(rows).where(_is_drawn(stratum, shares, seed)).select(rows.columns)
 
 
 def balanced_sample(
     flights: DataFrame, on_time_share: float = ON_TIME_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Every delayed flight and a share of the on-time ones. Flights without a class go."""
-    return stratified_sample(flights, DELAY_CLASS, _class_shares(on_time_share), seed)
+    return stratified_sample(flights, delay_class(), _class_shares(on_time_share), seed)
 
 
 def sample_counts(
     flights: DataFrame, on_time_share: float = ON_TIME_SHARE, seed: int = SEED
 ) -> DataFrame:
     """The size of each class before and after `balanced_sample`, from one scan."""
-    classes = _mark_sample(flights, on_time_share, seed).groupBy("delayed")
-    return classes.agg(*named(input_rows="count(*)", sampled_rows="count_if(drawn)"))
+    return (
+        _mark_sample(flights, on_time_share, seed)
+        .groupBy("delayed")
+        .agg(F.count("*").alias("input_rows"), F.count_if("drawn").alias("sampled_rows"))
+    )
 
 
 def estimated_delay_rates(
     flights: DataFrame, *keys: str, on_time_share: float = ON_TIME_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Per group with a delayed flight, the delay rate as estimated from the balanced sample."""
-    counts = named(
-        delayed_flights=f"count_if(delayed = {DELAYED})",
-        sampled_on_time=f"count_if(delayed = {ON_TIME} AND drawn)",
-    )
-    flights_in_all = f"delayed_flights + sampled_on_time / {literal(on_time_share)}"
+    delayed, on_time = F.col("delayed_flights"), F.col("sampled_on_time") / on_time_share
     return (
-        _mark_sample(flights, on_time_share, seed)
+        balanced_sample(flights, on_time_share, seed)
         .groupBy(*keys)
-        .agg(*counts)
-        .where("delayed_flights > 0")
-        .selectExpr("*", f"delayed_flights / ({flights_in_all}) AS estimated_rate")
+        .agg(
+            F.count_if(delay_class() == DELAYED).alias("delayed_flights"),
+            F.count_if(delay_class() == ON_TIME).alias("sampled_on_time"),
+        )
+        .where(delayed > 0)
+        .withColumn("estimated_rate", delayed / (delayed + on_time))
     )
 
 
-def _class_shares(on_time_share: float) -> dict[Scalar, float]:
+def _class_shares(on_time_share: float) -> Shares:
     return {ON_TIME: on_time_share, DELAYED: 1.0}
 
 
 def _mark_sample(flights: DataFrame, on_time_share: float, seed: int) -> DataFrame:
     """The flights that have a class, with that class and whether the sample has `drawn` them."""
-    drawn = _is_drawn(DELAY_CLASS, _class_shares(on_time_share), seed)
-    marks = {"delayed": F.expr(DELAY_CLASS), "drawn": F.expr(drawn)}
-    return with_row_key(flights).withColumns(marks).where("delayed IS NOT NULL")
+    drawn = _is_drawn(delay_class(), _class_shares(on_time_share), seed)
+    marks = {"delayed": delay_class(), "drawn": drawn}
+    return with_row_key(flights).where(has_valid_delay()).withColumns(marks)
 
 
-def _is_drawn(stratum: str, shares: Mapping[Scalar, float], seed: int) -> str:
+def _is_drawn(stratum: Column, shares: Shares, seed: int) -> Column:
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie between 0 and 1: {dict(shares)}")
-    chance = first_match(
-        (float(share), f"({stratum}) <=> {literal(value)}") for value, share in shares.items()
-    )
-    return f"{uniform(seed, 'sample')} < {chance}"
+    listed = (F.when(stratum.eqNullSafe(value), float(share)) for value, share in shares.items())
+    return uniform(seed, "sample") < F.coalesce(*listed, F.lit(0.0))

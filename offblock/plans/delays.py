@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.operators import reports
+from offblock.functions.flights import delay_class
+from offblock.operators import reports, rollups
 from offblock.plans import shared_sql as sql
 from offblock.plans.preparation import clean_whole_network
 from offblock.sources.tables import read_table
@@ -20,7 +21,7 @@ def _delayed_by_sql(keys: str) -> str:
 
 def flag_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training flight with its `label`, and without the arrival delay that betrays it."""
-    return reports.with_delay_class(_training(spark, data_dir), "label").drop("arrdelay")
+    return _training(spark, data_dir).withColumn("label", delay_class()).drop("arrdelay")
 
 
 FLAG_DELAYED_FLIGHTS_SQL = f"SELECT * EXCLUDE (arrdelay), {sql.LABEL} AS label FROM train_flights"
@@ -118,7 +119,7 @@ TOP_DELAYED_ROUTES_SQL = f"""
 
 def network_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole network's delay counts, rates and averages along all six dimensions."""
-    figures = reports.delay_reports(clean_whole_network(spark, data_dir))
+    figures = rollups.delay_reports(clean_whole_network(spark, data_dir))
     return figures.drop("on_time_flights", "long_delays")
 
 

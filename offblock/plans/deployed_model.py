@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.jobs.modelling import score_files
+from offblock.model.scoring import quality_by_leaf, score, score_in_detail
+from offblock.model.screening import set_aside
+from offblock.model.store import load_model
 from offblock.operators.evaluation import confusion, forecast_quality
 from offblock.operators.reports import prediction_counts
-from offblock.operators.scoring import score, score_in_detail, set_aside
 from offblock.plans import shared_sql as sql
+from offblock.schemas import SCORED
 from offblock.sources.folders import work_folder
-from offblock.sources.models import load_model
-from offblock.sources.tables import read_table
+from offblock.sources.json_lines import read_json_folder
+from offblock.sources.tables import read_table, table_path
 
 _SCORED = sql.scored("test_flights")
 
@@ -32,6 +36,16 @@ def score_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_WITH_SAVED_TREE_SQL = f"SELECT _id, label, prediction, delay_share, node_path FROM {_SCORED}"
 
 
+def score_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the JSON flight files without a topic, and return the folder of forecasts."""
+    output = work_folder(spark, "forecasts")
+    score_files(spark, data_dir, table_path(data_dir, "flight_lines"), output)
+    return read_json_folder(spark, f"{output}/scored", SCORED)
+
+
+SCORE_FLIGHT_FILES_SQL = f"SELECT {sql.SCORED_COLUMNS} FROM {sql.scored(sql.FLIGHT_LINES)}"
+
+
 def predictions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed and on-time forecasts per scheduled departure hour."""
     return prediction_counts(_scored(spark, data_dir), "crsdephour")
@@ -100,3 +114,14 @@ MODEL_QUALITY_BY_ROUTE_SQL = f"""
         avg(prediction) FILTER (label = 1) AS delayed_recall,
         greatest(avg(label), avg(1 - label)) AS majority_share
     FROM {_SCORED} WHERE label IS NOT NULL GROUP BY origin, dest"""
+
+
+def model_quality_by_leaf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per leaf of the tree, the share of delays that it expects and the one that occurred."""
+    return quality_by_leaf(read_table(spark, data_dir, "test_flights"), load_model(spark, data_dir))
+
+
+MODEL_QUALITY_BY_LEAF_SQL = f"""
+    SELECT node_path, prediction, delay_share, count(*) AS flights,
+        count(*) FILTER (label = 1) AS delayed_flights, avg(label) AS observed_share
+    FROM {_SCORED} WHERE label IS NOT NULL GROUP BY ALL"""

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.operators.features import (
-    Categories,
-    category_table,
-    learn_categories,
-    with_feature_array,
-    with_one_hot,
-)
-from offblock.operators.reports import with_delay_class
-from offblock.operators.scoring import set_aside
+from offblock.functions.flights import delay_class
+from offblock.model.categories import Categories, category_table, learn_categories
+from offblock.model.encoding import with_feature_array, with_one_hot
+from offblock.model.screening import set_aside
 from offblock.plans import shared_sql as sql
 from offblock.sources.folders import work_folder
 from offblock.sources.tables import read_table
@@ -54,8 +49,8 @@ def _vectors_sql(flights: str) -> str:
 
 
 def _labelled_vectors(flights: DataFrame, categories: Categories) -> DataFrame:
-    encoded = with_feature_array(with_delay_class(flights, "label"), categories)
-    return encoded.select("_id", "label", "features")
+    encoded = with_feature_array(flights, categories)
+    return encoded.select("_id", delay_class().alias("label"), "features")
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.operators.scoring import score
+from offblock.model.scoring import forecast
+from offblock.model.store import load_model
 from offblock.plans import shared_sql as sql
 from offblock.plans.streams import archive, single_run
-from offblock.schemas import FLIGHT
-from offblock.sources.models import load_model
+from offblock.schemas import FEATURES, FLIGHT, subset
 from offblock.streaming.consuming import parse_messages
 from offblock.streaming.intervals import (
     FORECASTS,
@@ -49,8 +49,8 @@ def batch_scores_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's forecasts for each batch of flight messages, by origin."""
     model = load_model(spark, data_dir)
     messages = archive(spark, data_dir, "flight_messages").subscribe()
-    scored = score(parse_messages(messages, FLIGHT, keep=["sent_at"]), model)
-    return _run(forecasts_by("origin"), scored.withColumnRenamed("prediction", "pred_dtree"))
+    flights = parse_messages(messages, subset(FLIGHT, FEATURES), keep=["sent_at"])
+    return _run(forecasts_by("origin"), forecast(flights, model, "pred_dtree"))
 
 
 BATCH_SCORES_BY_ORIGIN_SQL = _forecasts_by_sql("origin", sql.scored(sql.FLIGHT_MESSAGES))

@@ -4,19 +4,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offblock.actions import run_together
+from offblock.functions.flights import is_usable
 from offblock.jobs.modelling import evaluate_network_model, train_from_csv, train_from_lines
-from offblock.operators.evaluation import CELLS, compare_models
-from offblock.operators.features import IS_USABLE
-from offblock.operators.reports import prediction_reports
-from offblock.operators.scoring import DelayModel, score, score_in_detail, set_aside
-from offblock.operators.training import TreeSettings, grow, train
-from offblock.operators.tree import ROOT
+from offblock.model.scoring import DelayModel, compare_models, forecast, score, score_in_detail
+from offblock.model.screening import set_aside
+from offblock.model.store import load_model, save_model, save_pipeline
+from offblock.model.training import TreeSettings, grow, train, train_pipeline
+from offblock.model.tree import ROOT
+from offblock.operators.evaluation import CELLS
+from offblock.operators.rollups import prediction_reports
 from offblock.plans.preparation import CSV_SPLIT_DATE
-from offblock.session import run_together
 from offblock.sources.folders import work_folder
-from offblock.sources.models import load_model, save_model
-from offblock.sources.tables import read_keyed_table, read_table, table_path
+from offblock.sources.tables import read_for_sampling, read_table, table_path
 
 # The network's reports cover one year: half of it to train on and half to test.
 NETWORK_SPLIT_DATE = date(2022, 7, 1)
@@ -24,7 +26,7 @@ NETWORK_SPLIT_DATE = date(2022, 7, 1)
 
 def train_default_model(spark: SparkSession, data_dir: str) -> DelayModel:
     """The cross-validated model of the training flights."""
-    return train(read_keyed_table(spark, data_dir, "train_flights")).model
+    return train(read_for_sampling(spark, data_dir, "train_flights")).model
 
 
 def grow_delay_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +40,20 @@ def readable_delay_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The forecasts are the balanced sample's; the counts cover all usable flights.
     """
-    flights = read_keyed_table(spark, data_dir, "train_flights")
+    flights = read_for_sampling(spark, data_dir, "train_flights")
     tree = train(flights, TreeSettings(category_sets=True)).model.tree
-    return tree.recount(flights.where(IS_USABLE)).node_table(spark).drop("category", "delay_share")
+    nodes = tree.recount(flights.where(is_usable())).node_table(spark)
+    return nodes.drop("category", "delay_share")
 
 
 def cross_validate_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean held-out accuracy of depths 4, 5 and 6, and which of them was chosen."""
-    flights = read_keyed_table(spark, data_dir, "train_flights")
-    steps = [partial(train, flights), flights.where(IS_USABLE).count]
+    flights = read_for_sampling(spark, data_dir, "train_flights")
+    steps = [partial(train, flights), flights.where(is_usable()).count]
     training, usable_rows = run_together(spark, steps)
-    sample_rows = training.model.tree.nodes[ROOT].flights
-    sizes = (f"{usable_rows}L AS usable_rows", f"{sample_rows}L AS sample_rows")
-    return training.depth_table(spark).selectExpr("*", *sizes)
+    sizes = {"usable_rows": usable_rows, "sample_rows": training.model.tree.nodes[ROOT].flights}
+    columns = {name: F.lit(size).cast("long") for name, size in sizes.items()}
+    return training.depth_table(spark).withColumns(columns)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +80,17 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flight's forecast by a new model, and by that model as loaded from its files."""
     model, path = train_default_model(spark, data_dir), work_folder(spark, "model")
     save_model(spark, model, path)
-    by_reloaded = score(read_table(spark, data_dir, "test_flights"), load_model(spark, path))
-    return by_reloaded.selectExpr(
-        "_id", f"{model.tree.forecast()} AS prediction", "prediction AS reloaded_prediction"
-    )
+    scored = forecast(read_table(spark, data_dir, "test_flights"), model)
+    rescored = forecast(scored, load_model(spark, path), "reloaded_prediction")
+    return rescored.select("_id", "prediction", "reloaded_prediction")
+
+
+def mllib_model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a model in MLlib's format: MLlib forecasts, and then this library loads it."""
+    pipeline = train_pipeline(read_for_sampling(spark, data_dir, "train_flights"))
+    reloaded = load_model(spark, save_pipeline(spark, pipeline, work_folder(spark, "model")))
+    scored = forecast(read_table(spark, data_dir, "test_flights"), reloaded, "reloaded_prediction")
+    return pipeline.transform(scored).select("_id", "prediction", "reloaded_prediction")
 
 
 def compare_new_and_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +122,6 @@ def network_delay_model(
     spark: SparkSession, data_dir: str, split_date: date = NETWORK_SPLIT_DATE
 ) -> DataFrame:
     """Per carrier, the later delays that a model of the whole network forecasts and catches."""
-    raw = read_keyed_table(spark, data_dir, "ontime_flights")
+    raw = read_for_sampling(spark, data_dir, "ontime_flights")
     quality = evaluate_network_model(raw, split_date, work_folder(spark, "unseen"))
     return quality.select("carrier", "flights", "delayed_flights", "predicted_delayed", "caught")

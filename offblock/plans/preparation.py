@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.jobs.preparing import assign_ids, clean_csv, prepare_model_input
 from offblock.operators.cleaning import clean_network
@@ -80,7 +81,7 @@ def csv_to_model_input(
     """Turn the CSV downloads into a training and a test folder, and return both by `dataset`."""
     downloads, output = table_path(data_dir, "ontime_lines"), work_folder(spark, "model-input")
     train, test = (
-        read_json_folder(spark, folder, FLIGHT).selectExpr(f"'{dataset}' AS dataset", "*")
+        read_json_folder(spark, folder, FLIGHT).select(F.lit(dataset).alias("dataset"), "*")
         for dataset, folder in prepare_model_input(spark, downloads, output, split_date).items()
     )
     return train.union(test)

@@ -1,6 +1,7 @@
 """Where flights are lost, and why."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.operators import quality
 from offblock.plans import shared_sql as sql
@@ -67,13 +68,12 @@ REPEATED_FLIGHT_IDS_SQL = """
 
 def model_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the training and the test set, the flights that are usable and those that are not."""
-    train, test = (
-        quality.usability_counts(read_table(spark, data_dir, f"{dataset}_flights")).selectExpr(
-            f"'{dataset}' AS dataset", "*"
-        )
-        for dataset in ("train", "test")
-    )
-    return train.union(test)
+
+    def counts(dataset: str) -> DataFrame:
+        flights = read_table(spark, data_dir, f"{dataset}_flights")
+        return quality.usability_counts(flights).select(F.lit(dataset).alias("dataset"), "*")
+
+    return counts("train").union(counts("test"))
 
 
 MODEL_INPUT_COUNTS_SQL = " UNION ALL ".join(

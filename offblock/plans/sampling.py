@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.functions.draws import ROW_KEY
 from offblock.operators.sampling import balanced_sample, estimated_delay_rates, sample_counts
-from offblock.sources.tables import read_keyed_table
+from offblock.sources.tables import read_for_sampling
 
 
 def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delayed training flights and 29% of the on-time ones, without the arrival delay."""
-    flights = read_keyed_table(spark, data_dir, "train_flights")
+    flights = read_for_sampling(spark, data_dir, "train_flights")
     return balanced_sample(flights).drop("arrdelay", ROW_KEY)
 
 
 def balanced_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each class before and after that sample."""
-    return sample_counts(read_keyed_table(spark, data_dir, "train_flights"))
+    return sample_counts(read_for_sampling(spark, data_dir, "train_flights"))
 
 
 def sampled_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's delay rate as that sample tells it, to see that no airport is distorted."""
-    return estimated_delay_rates(read_keyed_table(spark, data_dir, "train_flights"), "origin")
+    return estimated_delay_rates(read_for_sampling(spark, data_dir, "train_flights"), "origin")

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offblock.model.store import load_categories, save_model
 from offblock.plans import shared_sql as sql
 from offblock.plans.new_model import train_default_model
 from offblock.schemas import FLIGHT, MESSAGE, SCORED, record, subset
 from offblock.sources.folders import work_folder
-from offblock.sources.models import load_categories, save_model
 from offblock.sources.tables import read_table, table_path
 from offblock.sources.topics import FolderBroker, MessageLog
 from offblock.streaming import consuming, reporting, scoring
@@ -54,10 +55,11 @@ def publish_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the test flights for scoring, and return each one's id and message."""
-    messages = as_messages(read_table(spark, data_dir, "test_flights"))
-    _new_broker(spark).publish(messages, FLIGHTS_TOPIC)
-    return messages
+    """Publish the test flights for scoring, and return the topic's messages with their ids."""
+    broker = _new_broker(spark)
+    broker.publish(as_messages(read_table(spark, data_dir, "test_flights")), FLIGHTS_TOPIC)
+    flight_id = F.get_json_object("payload", "$._id").alias("_id")
+    return broker.messages(FLIGHTS_TOPIC).select(flight_id, "payload")
 
 
 FLIGHTS_TO_MESSAGES_SQL = r"""

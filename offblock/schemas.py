@@ -78,6 +78,11 @@ IDENTIFIED = record(
 # Model input: the clock times have become continuous features.
 FLIGHT = record(*IDENTIFIED, crsdeptime=DOUBLE, crsarrtime=DOUBLE)
 
+# The model's features, in vector order. Neither delay is one, as both give the answer away.
+CATEGORY_FEATURES = ("carrier", "dest", "origin", "dofw")
+NUMERIC_FEATURES = ("crsdephour", "crselapsedtime", "crsarrtime", "crsdeptime", "dist")
+FEATURES = CATEGORY_FEATURES + NUMERIC_FEATURES
+
 # What the scoring job publishes: `label` is the outcome and `pred_dtree` the forecast.
 SCORED = record(
     *(field for field in FLIGHT if field.name not in ("depdelay", "arrdelay", "dist")),
@@ -114,5 +119,6 @@ def subset(schema: StructType, names: Iterable[str]) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType, keep: Iterable[str] = ()) -> DataFrame:
     """Select the `keep` columns and then the schema's, by name, cast to the schema's types."""
-    casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    return rows.selectExpr(*keep, *casts)
+    target = record(*subset(rows.schema, keep), *schema)
+    # `to` alone would fill a missing column with nulls; selecting first makes that an error.
+    return rows.select(target.names).to(target)

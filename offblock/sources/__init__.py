@@ -1 +1 @@
-"""Where data comes from and goes to: tables, CSV and JSON files, topics and saved models."""
+"""Where data comes from and goes to: tables, CSV and JSON files, and message topics."""

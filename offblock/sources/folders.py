@@ -6,16 +6,11 @@ Only a `Draft` can be removed, and a draft is always a new folder of this run's
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
-from typing import Any
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from offblock.functions.sql import named
-from offblock.session import run_together
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,10 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="offblock-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    temporary = tempfile.mkdtemp(prefix="offblock-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.conf.set(SHARED_FOLDER_SETTING, temporary)
+    return temporary
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if a job's output folder is already there, before any work is spent on it."""
+    if exists(spark, path):
+        raise FileExistsError(f"the output folder {path} already exists")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     system, location = _locate(spark, path)
@@ -79,6 +80,12 @@ def last_entry(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def highest_number(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The greatest N among the subfolders `<name>=N`, if there are any."""
+    numbered = entries(spark, folder, f"{name}=*")
+    return max((int(entry.removeprefix(f"{name}=")) for entry in numbered), default=None)
+
+
 class Draft:
     """A new folder in `parent` that readers skip until `publish` gives it its name.
 
@@ -113,7 +120,7 @@ class Draft:
         system, location = _locate(self._spark, self._path)
         system.delete(location, True)
 
-    def __enter__(self) -> "Draft":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -121,43 +128,7 @@ class Draft:
             self.remove()
 
 
-def measured(rows: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
-    """Have the next action on `rows` count them as `rows`, and compute `totals`, in passing."""
-    observation = Observation()
-    return rows.observe(observation, *named(rows="count(*)", **totals)), observation
-
-
-def write_once(rows: DataFrame, parent: str, name: str, **totals: str) -> dict[str, Any]:
-    """Store `rows` as the Parquet folder `parent/name`; return their count and `totals`.
-
-    An empty result stores nothing and an existing folder stays as it is, so repeating the call
-    after a crash leaves exactly one whole copy.
-    """
-    rows, observation = measured(rows, **totals)
-    with Draft(rows.sparkSession, parent) as draft:
-        rows.write.parquet(draft.path)
-        seen = observation.get
-        if seen["rows"]:
-            draft.publish(name)
-    return seen
-
-
-@contextmanager
-def scratch_tables(*tables: DataFrame) -> Iterator[list[DataFrame]]:
-    """Compute each DataFrame once, into a table in the shared folder that lasts for the block."""
-    spark = tables[0].sparkSession
-    with Draft(spark, shared_folder(spark)) as draft:
-        writes = [partial(write_table, rows, f"{draft.path}/{n}") for n, rows in enumerate(tables)]
-        yield run_together(spark, writes)
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store `rows` as a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path, mode="errorifexists")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, which PySpark has no public API for."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

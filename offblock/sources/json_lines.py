@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.functions.draws import ROW_KEY, with_row_key
 from offblock.functions.flights import is_complete
-from offblock.functions.sql import array_of
-from offblock.functions.text import decode_json, is_blank
+from offblock.functions.text import decode_json, fields_of, is_blank
 from offblock.schemas import LINE, json_schema, subset
 from offblock.sources.tables import is_table, stream_files
 
@@ -17,34 +17,33 @@ _LINE_TEXT = subset(LINE, ["line_text"])
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line_text` of text files, or of a table of lines if the path ends in `.parquet`."""
-    return spark.read.load(path, _line_format(path), LINE if is_table(path) else _LINE_TEXT)
+    if is_table(path):
+        return spark.read.schema(LINE).parquet(path)
+    return spark.read.schema(_LINE_TEXT).text(path)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line_text` of the same kinds of path, as a stream."""
-    return stream_files(spark, path, _line_format(path), _LINE_TEXT)
+    return stream_files(spark, path, "parquet" if is_table(path) else "text", _LINE_TEXT)
 
 
 def with_line_key(lines: DataFrame) -> DataFrame:
     """Key lines for sampling, by file and line number where those are known."""
     if "line_no" not in lines.columns:
         return with_row_key(lines)
-    return lines.selectExpr("*", f"xxhash64(file_name, line_no) AS {ROW_KEY}")
+    return lines.withColumn(ROW_KEY, F.xxhash64("file_name", "line_no"))
 
 
 def parse_json(
     rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = ()
 ) -> DataFrame:
     """For every row, the `keep` columns and the schema's fields of the JSON text in `column`."""
-    # Behind `inline`, a text is parsed once; as a plain column it would be parsed again for
-    # every condition of a later filter.
-    fields = f"inline(array({decode_json(column, schema)})) AS ({', '.join(schema.names)})"
-    return rows.selectExpr(*keep, fields)
+    return rows.select(*keep, fields_of(decode_json(column, schema)).alias(*schema.names))
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One record per non-blank line. A line that is no whole JSON object gives only nulls."""
-    return parse_json(lines.where(f"NOT {is_blank('line_text')}"), "line_text", schema, keep)
+    return parse_json(lines.where(~is_blank("line_text")), "line_text", schema, keep)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -68,14 +67,9 @@ def read_json_folder(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def check_json_folder(spark: SparkSession, path: str, schema: StructType) -> int:
     """Count the lines, and fail unless each has exactly the schema's fields, all well typed."""
-    names = array_of(json_schema(schema).names)
-    fits = f"{is_complete(schema)} AND json_object_keys(line_text) = {names}"
+    same_fields = F.json_object_keys("line_text") == F.lit(json_schema(schema).names)
     records = parse_json(read_lines(spark, path), "line_text", schema, keep=["line_text"])
-    lines, fitting = records.selectExpr("count(*)", f"count_if({fits})").first()
-    if fitting != lines:
-        raise ValueError(f"{lines - fitting} of {lines} lines in {path} do not fit the schema")
+    lines, sound = records.agg(F.count("*"), F.count_if(is_complete(schema) & same_fields)).first()
+    if sound != lines:
+        raise ValueError(f"{lines - sound} of {lines} lines in {path} do not fit the schema")
     return lines
-
-
-def _line_format(path: str) -> str:
-    return "parquet" if is_table(path) else "text"

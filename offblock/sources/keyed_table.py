@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.functions.sql import named
 from offblock.sources.folders import Draft, entries, stored_bytes
 from offblock.sources.tables import small_table
 
@@ -71,9 +71,12 @@ class KeyedTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         """Each task keeps one row per key before the shuffle, so a hot key is no burden."""
         others = (name for name in self._schema.names if name not in (self._key, *self._order))
-        winner = f"max(struct({', '.join([*self._order, *others])}))"
-        winners = rows.groupBy(self._key).agg(*named(winner=winner))
-        return winners.selectExpr(self._key, "winner.*").selectExpr(*self._schema.names)
+        return (
+            rows.groupBy(self._key)
+            .agg(F.max(F.struct(*self._order, *others)).alias("winner"))
+            .select(self._key, "winner.*")
+            .select(self._schema.names)
+        )
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:

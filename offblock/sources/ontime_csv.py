@@ -3,8 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from offblock.functions.text import CSV_OPTIONS, as_text, is_blank, split_csv, strict_cast
+from pyspark.sql import functions as F
+
+from offblock.functions.text import (
+    CSV_OPTIONS,
+    as_text,
+    fields_of,
+    is_blank,
+    split_csv,
+    strict_cast,
+)
 from offblock.schemas import LINE, RAW
 from offblock.sources.tables import is_table, stream_files
 
@@ -30,12 +38,9 @@ def stream_ontime(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_ontime_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed reports in a table of lines, after the `keep` columns."""
-    records = lines.where(f"line_no <> 1 AND NOT {is_blank('line_text')}")
-    # Behind `inline`, a line is split once; as a plain column it would be split again for
-    # every condition of a later filter.
-    fields = records.selectExpr(*keep, f"inline(array({split_csv('line_text', RAW)}))")
-    return _typed(fields, keep)
+    records = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
+    return _typed(records.select(*keep, fields_of(split_csv("line_text", RAW))), keep)
 
 
 def _typed(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return fields.selectExpr(*keep, *(f"{strict_cast(field)} AS {field.name}" for field in RAW))
+    return fields.select(*keep, *map(strict_cast, RAW))

@@ -1,15 +1,19 @@
-"""Parquet tables, and files as streams."""
+"""Reading and writing Parquet tables, and files as streams."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offblock.actions import measured, run_together
 from offblock.functions.draws import ROW_KEY
 from offblock.schemas import FLIGHT, LINE, MESSAGE, RAW, TEXT, record
-from offblock.sources.folders import exists, is_file
+from offblock.sources.folders import Draft, exists, is_file, shared_folder
 
 # The tables of a data folder, each stored as `<name>.parquet`.
 TABLES = {
@@ -42,10 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_keyed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_sampling(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with a key for each stored row, which makes its samples equal on any cluster."""
-    address = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
-    return read_table(spark, data_dir, name).selectExpr("*", f"xxhash64({address}) AS {ROW_KEY}")
+    address = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return read_table(spark, data_dir, name).withColumn(ROW_KEY, address)
 
 
 def read_if_stored(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -61,6 +65,36 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store `rows` as a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_once(rows: DataFrame, parent: str, name: str, **totals: Column) -> dict[str, int]:
+    """Store `rows` as the Parquet folder `parent/name`; return their count and `totals`.
+
+    An empty result stores nothing and has totals of 0. An existing folder stays as it is, so
+    repeating the call after a crash leaves exactly one whole copy.
+    """
+    rows, observation = measured(rows, **totals)
+    with Draft(rows.sparkSession, parent) as draft:
+        rows.write.parquet(draft.path)
+        seen = {total: value or 0 for total, value in observation.get.items()}
+        if seen["rows"]:
+            draft.publish(name)
+    return seen
+
+
+@contextmanager
+def scratch_tables(*tables: DataFrame) -> Iterator[list[DataFrame]]:
+    """Compute each DataFrame once, into a table in the shared folder that lasts for the block."""
+    spark = tables[0].sparkSession
+    with Draft(spark, shared_folder(spark)) as draft:
+        writes = [partial(write_table, rows, f"{draft.path}/{n}") for n, rows in enumerate(tables)]
+        yield run_together(spark, writes)
+
+
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType, **options: str
 ) -> DataFrame:

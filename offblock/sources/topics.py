@@ -10,13 +10,15 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offblock.functions.sql import is_among, literal
+from offblock.actions import measured
 from offblock.schemas import MESSAGE
-from offblock.sources.folders import Draft, last_entry, make_folder, measured
+from offblock.sources.folders import Draft, last_entry, make_folder
 from offblock.sources.tables import read_if_stored, stream_files
 
-_TOPIC_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+# What may go into a folder's name: nothing that a path or a glob pattern would interpret.
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 # A delivery's folder is named `<its last message id>-<delivery>`, so names sort in log order.
 _ID_DIGITS = 19
@@ -44,20 +46,60 @@ class Broker(MessageSource, Protocol):
 
 def topic_names(topics: str) -> list[str]:
     """The distinct names in a comma-separated list."""
-    return list(dict.fromkeys(_checked(name.strip()) for name in topics.split(",")))
+    names = [name.strip() for name in topics.split(",")]
+    if not all(names):
+        raise ValueError(f"empty text is not a topic name: {topics!r}")
+    return list(dict.fromkeys(names))
 
 
 @dataclass(frozen=True)
-class MessageLog:
-    """A Parquet table of messages. Files that are added to it arrive as new messages."""
+class KafkaBroker:
+    """Kafka, through Spark's `spark-sql-kafka-0-10` package. It publishes at least once.
+
+    `options` go to the connector as they are, for example `kafka.security.protocol`.
+    """
 
     spark: SparkSession
-    path: str
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    messages_per_task: int = 500_000
+    connector: str = "kafka"
 
     def subscribe(self, topics: str | None = None) -> DataFrame:
-        """A stream of the comma-separated topics, or of all, from the earliest message."""
-        log = stream_files(self.spark, self.path, "parquet", MESSAGE)
-        return log if topics is None else log.where(is_among("topic", topic_names(topics)))
+        """A stream of the comma-separated topics, or of all. `message_id` is the offset."""
+        if topics is None:
+            # The names of Kafka's own topics start with an underscore.
+            subscription = {"subscribePattern": "[^_].*"}
+        else:
+            subscription = {"subscribe": ",".join(topic_names(topics))}
+        cores = self.spark.sparkContext.defaultParallelism
+        reading = {
+            "startingOffsets": "earliest",
+            # Splits a busy partition over several tasks, and a backlog over several batches.
+            "maxRecordsPerPartition": str(self.messages_per_task),
+            "maxOffsetsPerTrigger": str(self.messages_per_task * cores),
+        }
+        reader = self.spark.readStream.format(self.connector)
+        return reader.load(**self._with_connection(subscription | reading)).selectExpr(
+            "`offset` AS message_id",
+            "topic",
+            "`partition` AS partition_no",
+            "`timestamp` AS sent_at",
+            "CAST(key AS STRING) AS message_key",
+            "CAST(value AS STRING) AS payload",
+        )
+
+    def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
+        """Send each row's `payload`, and return their number once all replicas have them."""
+        writing = self._with_connection({"topic": topic, "kafka.acks": "all"})
+        records = payloads.selectExpr("payload AS value")
+        records.write.save(format=self.connector, mode="append", **writing)
+        # The connector runs its write outside the query that Spark observes, so an `Observation`
+        # of it would never be filled.
+        return records.count()
+
+    def _with_connection(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 @dataclass(frozen=True)
@@ -75,33 +117,25 @@ class FolderBroker:
     def subscribe(self, topics: str | None = None) -> DataFrame:
         """A stream of the comma-separated topics, or of all, from the earliest message."""
         make_folder(self.spark, self.root)
-        path = self.root if topics is None else f"{self.root}/{{{','.join(topic_names(topics))}}}"
+        path = self.root
+        if topics is not None:
+            names = ",".join(_plain(name, "topic") for name in topic_names(topics))
+            path = f"{self.root}/{{{names}}}"
         return stream_files(self.spark, path, "parquet", MESSAGE, recursiveFileLookup="true")
 
     def messages(self, topic: str) -> DataFrame:
         """What the topic holds now, as a table."""
-        folder = f"{self.root}/{_checked(topic)}"
-        return read_if_stored(self.spark, folder, MESSAGE, recursiveFileLookup="true")
+        return read_if_stored(self.spark, self._folder(topic), MESSAGE, recursiveFileLookup="true")
 
     def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
         """Send each row's `payload`, unless `delivery` was sent before; return the number sent."""
-        folder = f"{self.root}/{_checked(topic)}"
-        delivery = _checked(delivery or uuid4().hex, "delivery")
+        folder, delivery = self._folder(topic), _plain(delivery or uuid4().hex, "delivery")
         newest = last_entry(self.spark, folder, f"{_ANY_ID}-*")
         if newest and last_entry(self.spark, folder, f"{_ANY_ID}-{delivery}"):
             return 0
         first_id = int(newest[:_ID_DIGITS]) + 1 if newest else 0
-        messages = payloads.selectExpr(
-            "payload", f"{first_id}L + monotonically_increasing_id() AS message_id"
-        ).selectExpr(
-            "message_id",
-            f"{literal(topic)} AS topic",
-            f"CAST(message_id % {self.partitions} AS INT) AS partition_no",
-            "current_timestamp() AS sent_at",
-            "CAST(NULL AS STRING) AS message_key",
-            "payload",
-        )
-        messages, observation = measured(messages, last_id="max(message_id)")
+        messages = self._as_messages(payloads, topic, first_id)
+        messages, observation = measured(messages, last_id=F.max("message_id"))
         with Draft(self.spark, folder) as draft:
             messages.write.parquet(draft.path)
             sent = observation.get
@@ -109,58 +143,36 @@ class FolderBroker:
                 draft.publish(f"{sent['last_id']:0{_ID_DIGITS}d}-{delivery}")
         return sent["rows"]
 
+    def _folder(self, topic: str) -> str:
+        return f"{self.root}/{_plain(topic, 'topic')}"
 
-@dataclass(frozen=True)
-class KafkaBroker:
-    """Kafka, through Spark's `spark-sql-kafka-0-10` package. It publishes at least once.
+    def _as_messages(self, payloads: DataFrame, topic: str, first_id: int) -> DataFrame:
+        """Each task numbers its own rows, so ids rise with gaps and need no shuffle."""
+        numbered = payloads.withColumn("message_id", F.monotonically_increasing_id() + first_id)
+        return numbered.select(
+            "message_id",
+            F.lit(topic).alias("topic"),
+            (F.col("message_id") % self.partitions).cast("int").alias("partition_no"),
+            F.current_timestamp().alias("sent_at"),
+            F.lit(None).cast("string").alias("message_key"),
+            "payload",
+        )
 
-    `options` go to the connector as they are, for example `kafka.security.protocol`.
-    """
+
+@dataclass(frozen=True)
+class MessageLog:
+    """A Parquet table of messages. Files that are added to it arrive as new messages."""
 
     spark: SparkSession
-    servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
-    messages_per_task: int = 500_000
-    connector: str = "kafka"
+    path: str
 
     def subscribe(self, topics: str | None = None) -> DataFrame:
-        """A stream of the comma-separated topics, or of all. `message_id` is the offset."""
-        if topics is None:
-            subscription = {"subscribePattern": _TOPIC_NAME.pattern}
-        else:
-            subscription = {"subscribe": ",".join(topic_names(topics))}
-        cores = self.spark.sparkContext.defaultParallelism
-        reading = {
-            "startingOffsets": "earliest",
-            # Splits a busy partition over several tasks, and a backlog over several batches.
-            "maxRecordsPerPartition": str(self.messages_per_task),
-            "maxOffsetsPerTrigger": str(self.messages_per_task * cores),
-        }
-        reader = self.spark.readStream.format(self.connector)
-        records = reader.load(**self._with_connection(subscription | reading))
-        return records.selectExpr(
-            "`offset` AS message_id",
-            "topic",
-            "`partition` AS partition_no",
-            "`timestamp` AS sent_at",
-            "CAST(key AS STRING) AS message_key",
-            "CAST(value AS STRING) AS payload",
-        )
-
-    def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
-        """Send each row's `payload`, and return their number once all replicas have them."""
-        writing = self._with_connection({"topic": _checked(topic), "kafka.acks": "all"})
-        records = payloads.selectExpr("payload AS value")
-        records.write.save(format=self.connector, mode="append", **writing)
-        # The connector runs its write outside the query that Spark observes, so an `Observation`
-        # of it would never be filled.
-        return records.count()
-
-    def _with_connection(self, defaults: Mapping[str, str]) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+        """A stream of the comma-separated topics, or of all, from the earliest message."""
+        log = stream_files(self.spark, self.path, "parquet", MESSAGE)
+        return log if topics is None else log.where(F.col("topic").isin(topic_names(topics)))
 
 
-def _checked(name: str, kind: str = "topic") -> str:
-    if not _TOPIC_NAME.fullmatch(name):
-        raise ValueError(f"not a {kind} name: {name!r}")
+def _plain(name: str, kind: str) -> str:
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"not a {kind} name that a folder can have: {name!r}")
     return name

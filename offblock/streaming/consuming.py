@@ -1,19 +1,16 @@
-"""Taking messages off a topic: raw, typed, or as a table of each flight's latest state."""
+"""Taking messages off a topic: as they are, as typed rows, or only their positions."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from offblock.functions.sql import named
-from offblock.schemas import LONG, MESSAGE, SCORED, record, subset
-from offblock.session import cached, run_together
+from offblock.schemas import LONG, MESSAGE, record, subset
 from offblock.sources.json_lines import parse_json
-from offblock.sources.keyed_table import KeyedTable
 from offblock.sources.topics import MessageSource
 from offblock.streaming.job import BatchCounts, StreamJob
 
@@ -22,13 +19,12 @@ log = logging.getLogger(__name__)
 # What identifies a message in any broker.
 MESSAGE_ADDRESS = subset(MESSAGE, ["message_id", "topic", "partition_no"])
 
-CURRENT_FLIGHT = record(*SCORED, *subset(MESSAGE, ["message_id", "sent_at"]))
 POSITION = record(
     *subset(MESSAGE, ["topic", "partition_no"]),
     messages=LONG,
     first_message_id=LONG,
     last_message_id=LONG,
-    last_sent_at=MESSAGE["sent_at"].dataType,
+    last_sent_at=TimestampType(),
 )
 
 
@@ -51,9 +47,9 @@ def drain_topic(source: MessageSource, topics: str | None, job: StreamJob) -> in
     return total
 
 
-def read_drained(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The messages that `drain_topic` has stored."""
-    return job.read_batches(spark, "messages", MESSAGE)
+def read_drained(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
+    """The messages that `drain_topic` has stored, of one batch or of all."""
+    return job.read_batches(spark, "messages", MESSAGE, batch_id)
 
 
 def start_parsing(
@@ -71,62 +67,28 @@ def read_parsed(spark: SparkSession, schema: StructType, job: StreamJob) -> Data
 
 def start_tracking(source: MessageSource, topics: str | None, job: StreamJob) -> StreamingQuery:
     """Record how far each batch has read each partition."""
-    steps = source.subscribe(topics).selectExpr(
-        "topic",
-        "partition_no",
-        "1L AS messages",
-        "message_id AS first_message_id",
-        "message_id AS last_message_id",
-        "sent_at AS last_sent_at",
-    )
 
     def track(batch: DataFrame, batch_id: int) -> BatchCounts:
-        seen = job.store(_combine_positions(batch), "positions", batch_id, n="sum(messages)")
-        return {"received": seen["n"] or 0}
+        positions = batch.groupBy("topic", "partition_no").agg(
+            F.count("*").alias("messages"),
+            F.min("message_id").alias("first_message_id"),
+            F.max("message_id").alias("last_message_id"),
+            F.max("sent_at").alias("last_sent_at"),
+        )
+        return {"received": job.store(positions, "positions", batch_id, n=F.sum("messages"))["n"]}
 
-    return job.each_batch(steps, track)
+    return job.each_batch(source.subscribe(topics).select(*MESSAGE_ADDRESS.names, "sent_at"), track)
 
 
 def read_positions(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Per topic and partition, the count and range of the messages that `start_tracking` saw."""
-    return _combine_positions(job.read_batches(spark, "positions", POSITION))
-
-
-def current_flights(spark: SparkSession, job: StreamJob) -> KeyedTable:
-    """The table that `start_upserting` keeps: for each `_id`, the message that was sent last."""
-    return KeyedTable(spark, job.path("flights"), CURRENT_FLIGHT, "_id", ["sent_at", "message_id"])
-
-
-def start_upserting(source: MessageSource, topics: str | None, job: StreamJob) -> StreamingQuery:
-    """Merge scored messages into `current_flights`. Those without an id go to `without_id`."""
-    table = current_flights(source.spark, job)
-    keep = [*MESSAGE_ADDRESS.names, "sent_at", "payload"]
-    scored = parse_messages(source.subscribe(topics), SCORED, keep).selectExpr(
-        "* EXCEPT (payload)", "CASE WHEN _id IS NULL THEN payload END AS payload"
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> BatchCounts:
-        with cached(batch):
-            received = batch.count()
-            if not received:
-                return {}
-            nameless = batch.where("_id IS NULL").selectExpr(*keep)
-            steps = [
-                partial(job.store, nameless, "without_id", batch_id),
-                partial(table.merge, batch.where("_id IS NOT NULL")),
-            ]
-            set_aside, _ = run_together(batch.sparkSession, steps)
-        return {"received": received, "without_id": set_aside["rows"]}
-
-    return job.each_batch(scored, merge)
-
-
-def _combine_positions(positions: DataFrame) -> DataFrame:
-    return positions.groupBy("topic", "partition_no").agg(
-        *named(
-            messages="sum(messages)",
-            first_message_id="min(first_message_id)",
-            last_message_id="max(last_message_id)",
-            last_sent_at="max(last_sent_at)",
+    return (
+        job.read_batches(spark, "positions", POSITION)
+        .groupBy("topic", "partition_no")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_message_id").alias("first_message_id"),
+            F.max("last_message_id").alias("last_message_id"),
+            F.max("last_sent_at").alias("last_sent_at"),
         )
     )

@@ -1,10 +1,10 @@
 """Cleaning monthly downloads as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.functions.flights import IS_DELAYED
-from offblock.functions.sql import named
+from offblock.functions.flights import is_delayed
 from offblock.operators.cleaning import AIRPORTS, CARRIERS, Codes, clean_flights
 from offblock.schemas import CLEANED, TEXT, record
 from offblock.sources.ontime_csv import stream_ontime
@@ -27,7 +27,7 @@ def start_cleaning(
     """
     raw = stream_ontime(spark, landing_path)
     flights = clean_flights(raw, airports, carriers, keep=["file_name"])
-    monthly = flights.selectExpr("*", "substring_index(fldate, '-', 2) AS flight_month")
+    monthly = flights.withColumn("flight_month", F.substring_index("fldate", "-", 2))
     return job.append(monthly, "flights", split_by="flight_month")
 
 
@@ -38,5 +38,8 @@ def read_monthly_flights(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 def download_counts(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Per source file and flight month, the stored flights and the delayed ones among them."""
-    counts = named(flights="count(*)", delayed_flights=f"count_if({IS_DELAYED})")
-    return read_monthly_flights(spark, job).groupBy("file_name", "flight_month").agg(*counts)
+    return (
+        read_monthly_flights(spark, job)
+        .groupBy("file_name", "flight_month")
+        .agg(F.count("*").alias("flights"), F.count_if(is_delayed()).alias("delayed_flights"))
+    )

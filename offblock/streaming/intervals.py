@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, TimestampType
 
-from offblock.functions.sql import named
+from offblock.functions.columns import sums_of
 from offblock.schemas import LONG, SCORED, record, subset
 from offblock.streaming.job import BATCH_INTERVAL, BatchCounts, StreamJob
 
@@ -37,25 +37,26 @@ class IntervalReport:
 
     def start(self, stream: DataFrame, job: StreamJob) -> StreamingQuery:
         """Start counting a stream that has `sent_at` and the report's `fields`."""
-        rows = stream.select(F.window("sent_at", self.width), *self.fields.names)
-        rows = rows.selectExpr("window.start AS batch_start", *self.fields.names)
-        counts = {name: f"count({column})" for name, column in self.counts.items()}
+        batch_start = F.window("sent_at", self.width)["start"].alias("batch_start")
+        rows = stream.select(batch_start, *self.fields.names)
+        counts = [F.count(column).alias(name) for name, column in self.counts.items()]
+        totals = {name: F.sum(name) for name in self.counts}
 
         def count(batch: DataFrame, batch_id: int) -> BatchCounts:
-            groups = batch.groupBy("batch_start", *self.keys).agg(*named(**counts))
+            groups = batch.groupBy("batch_start", *self.keys).agg(*counts)
             # In time order, so that a reader of one period can skip the rest of each file.
             ordered = groups.sortWithinPartitions("batch_start")
-            seen = job.store(ordered, "intervals", batch_id, **{n: f"sum({n})" for n in counts})
-            return {name: seen[name] or 0 for name in counts}
+            seen = job.store(ordered, "intervals", batch_id, **totals)
+            return {name: seen[name] for name in totals}
 
         return job.each_batch(rows, count)
 
     def read(self, spark: SparkSession, job: StreamJob) -> DataFrame:
         """One row per interval and group that has had a message."""
         groups = record(*record(batch_start=TimestampType()), *subset(SCORED, self.keys))
-        stored = record(*groups, **dict.fromkeys(self.counts, LONG))
-        sums = named(**{name: f"sum({name})" for name in self.counts})
-        return job.read_batches(spark, "intervals", stored).groupBy(*groups.names).agg(*sums)
+        layout = record(*groups, **dict.fromkeys(self.counts, LONG))
+        stored = job.read_batches(spark, "intervals", layout)
+        return stored.groupBy(groups.names).agg(*sums_of(*self.counts))
 
 
 def forecasts_by(*keys: str) -> IntervalReport:

@@ -3,15 +3,14 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from offblock.schemas import LONG, record
-from offblock.sources.folders import entries, write_once
-from offblock.sources.tables import read_if_stored
+from offblock.sources.folders import highest_number
+from offblock.sources.tables import read_if_stored, write_once
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +59,7 @@ class StreamJob:
         """Start appending the stream's rows, each exactly once, to a Parquet table."""
         return self._writer(stream).start(self.path(output), "parquet", partitionBy=split_by)
 
-    def store(self, rows: DataFrame, output: str, batch_id: int, **totals: str) -> dict[str, Any]:
+    def store(self, rows: DataFrame, output: str, batch_id: int, **totals: Column) -> BatchCounts:
         """`write_once` under the batch's number: a batch that runs twice is stored once."""
         return write_once(rows, self.path(output), f"batch_id={batch_id}", **totals)
 
@@ -68,14 +67,17 @@ class StreamJob:
         """What `append` has written so far."""
         return read_if_stored(spark, self.path(output), schema)
 
-    def read_batches(self, spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-        """What `store` has written so far, with each row's `batch_id`."""
-        return self.read(spark, output, record(*schema, batch_id=LONG))
+    def read_batches(
+        self, spark: SparkSession, output: str, schema: StructType, batch_id: int | None = None
+    ) -> DataFrame:
+        """What `store` has written for one batch or for all, with each row's `batch_id`."""
+        table = self.path(output)
+        path = table if batch_id is None else f"{table}/batch_id={batch_id}"
+        return read_if_stored(spark, path, record(*schema, batch_id=LONG), basePath=table)
 
     def last_batch(self, spark: SparkSession, output: str) -> int | None:
         """The number of the newest batch that `store` has written, if any."""
-        names = entries(spark, self.path(output), "batch_id=*")
-        return max((int(name.removeprefix("batch_id=")) for name in names), default=None)
+        return highest_number(spark, self.path(output), "batch_id")
 
     def path(self, output: str) -> str:
         """The folder of one output."""

@@ -24,5 +24,5 @@ def start_replay(path: str, broker: Broker, topic: str, job: StreamJob) -> Strea
 
 
 def as_messages(flights: DataFrame) -> DataFrame:
-    """Each flight's `_id`, and the JSON `payload` that asks for its forecast."""
-    return flights.selectExpr("_id", f"{encode_json(FLIGHT.names)} AS payload")
+    """For each flight, the JSON `payload` that asks for its forecast."""
+    return flights.select(encode_json(FLIGHT.names).alias("payload"))

@@ -1,11 +1,12 @@
 """Reports on the topic of scored flights: per batch, and as running totals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.functions.sql import named
+from offblock.functions.columns import sums_of
 from offblock.operators.evaluation import confusion
-from offblock.operators.reports import MESSAGE_REPORT_INPUTS, message_reports
+from offblock.operators.rollups import MESSAGE_REPORT_INPUTS, message_reports
 from offblock.schemas import DOUBLE, LONG, SCORED, TEXT, record, subset
 from offblock.sources.tables import small_table
 from offblock.sources.topics import MessageSource
@@ -24,32 +25,32 @@ def start_reporting(source: MessageSource, topics: str | None, job: StreamJob) -
     has none.
     """
     scored = parse_messages(source.subscribe(topics), subset(SCORED, MESSAGE_REPORT_INPUTS))
+    received = F.sum(F.when(F.col("report") == "total", F.col("messages")))
 
     def report(batch: DataFrame, batch_id: int) -> BatchCounts:
-        received = "sum(IF(report = 'total', messages, 0))"
         seen = job.store(message_reports(batch), "reports", batch_id, received=received)
-        return {"received": seen["received"] or 0}
+        return {"received": seen["received"]}
 
     return job.each_batch(scored, report)
 
 
-def read_reports(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The stored reports of each `batch_id`."""
-    return job.read_batches(spark, "reports", _REPORT)
+def read_reports(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
+    """The stored reports of one batch, or of each."""
+    return job.read_batches(spark, "reports", _REPORT, batch_id)
 
 
 def sum_reports(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The stored reports added up over all batches."""
-    sums = named(messages="sum(messages)", n="sum(n)", n_label="sum(n_label)")
-    return read_reports(spark, job).groupBy(*_REPORT_KEY.names).agg(*sums)
+    groups = read_reports(spark, job).groupBy(_REPORT_KEY.names)
+    return groups.agg(*sums_of("messages", "n", "n_label"))
 
 
 def start_evaluating(source: MessageSource, topics: str | None, job: StreamJob) -> StreamingQuery:
     """After each batch, store the `confusion` of all messages so far. The state is one row."""
     totals = confusion(parse_messages(source.subscribe(topics), _VERDICT), "pred_dtree")
+    figures = {name: F.sum(name) for name in ("counttotal", "correct", "skipped")}
 
     def refresh(row: DataFrame, batch_id: int) -> BatchCounts:
-        figures = {name: f"sum({name})" for name in ("counttotal", "correct", "skipped")}
         seen = job.store(row, "totals", batch_id, **figures)
         return {name: seen[name] for name in figures}
 
@@ -62,4 +63,4 @@ def read_evaluation(spark: SparkSession, job: StreamJob) -> DataFrame:
     newest = job.last_batch(spark, "totals")
     if newest is None:
         return nothing_yet
-    return job.read(spark, f"totals/batch_id={newest}", nothing_yet.schema)
+    return job.read_batches(spark, "totals", nothing_yet.schema, newest).drop("batch_id")

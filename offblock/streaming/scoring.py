@@ -4,15 +4,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.functions.flights import DELAY_CLASS
+from offblock.actions import cached, run_together
+from offblock.functions.flights import delay_class
 from offblock.functions.text import encode_json
-from offblock.operators.features import Categories, with_rejection
+from offblock.model.categories import Categories
+from offblock.model.screening import with_rejection
+from offblock.model.store import load_model
 from offblock.operators.reports import count_by
 from offblock.schemas import DOUBLE, FLIGHT, LONG, SCORED, TEXT, record
-from offblock.session import cached, run_together
-from offblock.sources.models import load_model
 from offblock.sources.topics import Broker, MessageSource
 from offblock.streaming.consuming import MESSAGE_ADDRESS, parse_messages
 from offblock.streaming.job import BatchCounts, StreamJob, delivery_name
@@ -37,20 +39,21 @@ def start_scoring(
     spot the repeats of a broker that delivers at least once.
     """
     model = load_model(source.spark, model_path)
-    screened = _screen(source.subscribe(topics), model.categories).selectExpr(
-        "* EXCEPT (depdelay, arrdelay, dist)",
-        f"{DELAY_CLASS} AS label",
-        f"CASE WHEN reason IS NULL THEN {model.tree.forecast()} END AS pred_dtree",
+    forecast = F.when(F.isnull("reason"), model.tree.forecast())
+    screened = (
+        _screen(source.subscribe(topics), model.categories)
+        .withColumns({"label": delay_class(), "pred_dtree": forecast})
+        .drop("depdelay", "arrdelay", "dist")
     )
-    payload = f"{encode_json([*SCORED.names, *trace])} AS payload"
+    payload = encode_json([*SCORED.names, *trace]).alias("payload")
 
     def handle(batch: DataFrame, batch_id: int) -> BatchCounts:
         with cached(batch):
             outcomes = count_by(batch, ["origin", "pred_dtree", "reason"])
-            received = job.store(outcomes, "outcomes", batch_id, n="sum(n)")["n"]
+            received = job.store(outcomes, "outcomes", batch_id, n=F.sum("n"))["n"]
             if not received:
                 return {}
-            accepted = batch.where("reason IS NULL").selectExpr(payload)
+            accepted = batch.where("reason IS NULL").select(payload)
             steps = [
                 partial(sink.publish, accepted, output_topic, delivery_name(batch, batch_id)),
                 partial(_quarantine, job, batch, batch_id),
@@ -68,24 +71,23 @@ def start_quarantine(
     return job.each_batch(_screen(source.subscribe(topics), categories), partial(_quarantine, job))
 
 
-def read_quarantine(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The rejected messages, unchanged, each with its reason."""
-    return job.read_batches(spark, "quarantine", REJECTED)
+def read_quarantine(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
+    """The rejected messages of one batch or of all, unchanged, each with its reason."""
+    return job.read_batches(spark, "quarantine", REJECTED, batch_id)
 
 
-def read_outcomes(spark: SparkSession, job: StreamJob) -> DataFrame:
+def read_outcomes(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
     """Per batch and origin, the messages of each forecast and of each reason for rejection."""
-    return job.read_batches(spark, "outcomes", OUTCOMES)
+    return job.read_batches(spark, "outcomes", OUTCOMES, batch_id)
 
 
 def _screen(messages: DataFrame, categories: Categories) -> DataFrame:
     """Typed flights with their rejection, if any. Only rejected ones keep their payload."""
     flights = parse_messages(messages, FLIGHT, [*MESSAGE_ADDRESS.names, "payload"])
-    return with_rejection(flights, categories).selectExpr(
-        "* EXCEPT (payload)", "CASE WHEN reason IS NOT NULL THEN payload END AS payload"
-    )
+    evidence = F.when(F.isnotnull("reason"), F.col("payload"))
+    return with_rejection(flights, categories).withColumn("payload", evidence)
 
 
 def _quarantine(job: StreamJob, screened: DataFrame, batch_id: int) -> BatchCounts:
-    rejected = screened.where("reason IS NOT NULL").selectExpr(*REJECTED.names)
+    rejected = screened.where("reason IS NOT NULL").select(REJECTED.names)
     return {"rejected": job.store(rejected, "quarantine", batch_id)["rows"]}

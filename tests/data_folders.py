@@ -22,7 +22,12 @@ ODD_CODES = ["", " ", "den", "DEN ", "null", "O'Hare", "a\\b", "${x}", "Zürich"
 ODD_DELAYS = [0.0, 39.9, 40.0, 40.1, -1.0, 900.0]
 
 SAVED_TREE = record(
-    node_path=TEXT, feature=TEXT, category=TEXT, threshold=DOUBLE, prediction=DOUBLE, delay_share=DOUBLE
+    node_path=TEXT,
+    feature=TEXT,
+    category=TEXT,
+    threshold=DOUBLE,
+    prediction=DOUBLE,
+    delay_share=DOUBLE,
 )
 SAVED_CATEGORIES = record(feature=TEXT, category=TEXT)
 
@@ -85,7 +90,8 @@ def write_odd_tables(folder):
     }
     for name, rows in tables.items():
         for part in (0, 1):
-            write_parquet(folder / f"{name}.parquet" / f"{part}.parquet", rows[part::2], TABLES[name])
+            file = folder / f"{name}.parquet" / f"{part}.parquet"
+            write_parquet(file, rows[part::2], TABLES[name])
     return write_model(folder)
 
 

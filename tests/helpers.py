@@ -157,7 +157,7 @@ def dicts(rows):
 
 
 def bag(rows):
-    """Dict rows as a multiset in which NaN equals NaN and the last digits of a double are blurred."""
+    """Dict rows as a multiset in which NaN equals NaN and doubles count to ten digits."""
     return Counter(tuple((k, _comparable(v)) for k, v in sorted(row.items())) for row in rows)
 
 

@@ -63,7 +63,8 @@ def test_cleaning_then_assigning_ids_gives_model_input(spark, downloads, tmp_pat
     assign_ids(spark, str(cleaned), str(identified))
 
     assert counts == {"raw_rows": 5, "complete_rows": 4, "kept_rows": 3}
-    assert [list(o)[:4] for o in written_objects(cleaned)] == [["dofM", "dofW", "carrier", "fldate"]] * 3
+    first_fields = [list(fields)[:4] for fields in written_objects(cleaned)]
+    assert first_fields == [["dofM", "dofW", "carrier", "fldate"]] * 3
     assert not {"dofM", "fldate", "flnum"} & written_objects(identified)[0].keys()
     assert flight() in dicts(read_json_folder(spark, str(identified), FLIGHT))
     with pytest.raises(AnalysisException, match="already exists"):

@@ -1,9 +1,12 @@
 """The commands, chained as a user would run them on made-up downloads."""
 
+from datetime import date
+
 import pytest
+from pyspark.ml import PipelineModel
 
 from offblock.cli import build_parser, main
-from offblock.streaming import consuming, downloads, reporting
+from offblock.streaming import downloads, reporting, upserting
 from offblock.streaming.job import StreamJob
 from tests.data_folders import HEADER
 from tests.helpers import csv_line, write_lines
@@ -13,10 +16,10 @@ from tests.helpers import csv_line, write_lines
 def run(spark, tmp_path, capsys):
     """Runs a command, in which `@` stands for the test's folder, and returns what it prints."""
     lines = [
-        csv_line(fl_date=f"2023-0{month}-{day:02}", fl_num=time, crs_dep_time=time, dep_delay_new=delay)
+        csv_line(fl_date=date(2023, month, day), fl_num=time, crs_dep_time=time, dep_delay_new=late)
         for month in (2, 3)
         for day in range(1, 26)
-        for time, delay in ((800, 0), (2000, 90))
+        for time, late in ((800, 0), (2000, 90))
     ]
     write_lines(tmp_path / "csv" / "download.csv", [HEADER, *lines, csv_line(origin="PHX")])
 
@@ -31,8 +34,9 @@ def test_from_downloads_to_reports_on_a_scored_topic(spark, run, tmp_path):
     train, test = run("prepare @/csv @/input 2023-03-01").split()
     assert "ratio_correct" in run(f"train {train} {test} @/model @/training --depths 1,2")
     run(f"publish {test} @/topics flights @/replay")
-    run("score-stream @/model @/topics flights flightp @/scoring --drain")
-    for command in ("report-stream", "evaluate-stream", "upsert"):
+    assert "DEN" in run("score-stream @/model @/topics flights flightp @/scoring --drain --show")
+    assert "origin_label" in run("report-stream @/topics flightp @/report-stream --drain --show")
+    for command in ("evaluate-stream", "upsert"):
         run(f"{command} @/topics flightp @/{command} --drain")
 
     def job(name):
@@ -42,7 +46,7 @@ def test_from_downloads_to_reports_on_a_scored_topic(spark, run, tmp_path):
     totals = reporting.sum_reports(spark, job("report-stream")).where("report = 'total'")
     assert {row.pred_dtree: row.n for row in totals.collect()} == {0.0: 25, 1.0: 25}
     assert reporting.read_evaluation(spark, job("evaluate-stream")).first().ratio_correct == 1
-    assert consuming.current_flights(spark, job("upsert")).read().count() == 50
+    assert upserting.current_flights(spark, job("upsert")).read().count() == 50
 
 
 def test_from_downloads_to_scored_files(spark, run, tmp_path):
@@ -50,7 +54,17 @@ def test_from_downloads_to_scored_files(spark, run, tmp_path):
     run("assign-ids @/cleaned @/identified")
     assert "balanced_accuracy" in run("train-csv @/csv 2023-03-01 @/model")
     assert "'unknown_category': 1" in run("score @/model @/identified @/out")
-    assert spark.read.json(str(tmp_path / "out" / "scored")).where("label = pred_dtree").count() == 100
+    scored = spark.read.json(str(tmp_path / "out" / "scored"))
+    assert scored.where("label = pred_dtree").count() == 100
+    with pytest.raises(FileExistsError):
+        run("score @/model @/identified @/out")
+
+
+def test_saving_a_model_for_plain_mllib(run):
+    train, _ = run("prepare @/csv @/input 2023-03-01").split()
+    folder = run(f"train-mllib {train} @/model --depths 1").strip()
+    assert PipelineModel.load(folder).stages[-1].depth == 1
+    assert "crsdephour" in run("show-model @/model")
 
 
 def test_watching_a_folder(spark, run, tmp_path):
@@ -67,3 +81,11 @@ def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "no_such_query", "tables"])
     assert "delayed_by_route" in capsys.readouterr().err
+
+
+def test_kafka_options_are_key_value_pairs(capsys):
+    command = ["drain", "kafka://broker.invalid:9092", "flightp", "job", "--kafka-option"]
+    assert build_parser().parse_args([*command, "a=b=c"]).kafka_option == [("a", "b=c")]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([*command, "a"])
+    assert "expected KEY=VALUE" in capsys.readouterr().err

@@ -6,15 +6,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 
-from offblock.operators.features import (
-    category_table,
-    learn_categories,
-    with_feature_array,
-    with_one_hot,
-    with_rejection,
-)
-from offblock.operators.learner import TreeLearner
-from offblock.operators.reports import with_delay_class
+from offblock.functions.flights import delay_class
+from offblock.model.categories import category_table, learn_categories
+from offblock.model.encoding import with_feature_array, with_one_hot
+from offblock.model.learner import TreeLearner
+from offblock.model.screening import with_rejection
 from tests.helpers import (
     CATEGORY_COLUMNS,
     NAN,
@@ -28,8 +24,8 @@ from tests.helpers import (
 
 def test_commoner_values_come_first_and_ties_go_by_code_point(spark):
     codes = ["b", "a", "c", "c", "B", "🛫", "￮", None]
-    flights = frame(spark, [flight(carrier=code, dofw=10 if code else 9, dist=None) for code in codes])
-    categories = learn_categories(flights)
+    flights = [flight(carrier=code, dofw=10 if code else 9, dist=None) for code in codes]
+    categories = learn_categories(frame(spark, flights))
     assert categories.values["carrier"] == ("c", "B", "a", "b", "￮", "🛫")
     assert categories.values["dofw"] == ("10", "9")
 
@@ -37,7 +33,8 @@ def test_commoner_values_come_first_and_ties_go_by_code_point(spark):
 def test_the_last_category_has_no_slot(spark):
     flights = frame(spark, [flight(carrier=code) for code in "bacc"])
     encoded = with_one_hot(flights, learn_categories(flights)).collect()
-    assert {row.carrier: row.carrier_enc for row in encoded} == {"c": [1, 0], "a": [0, 1], "b": [0, 0]}
+    slots = {row.carrier: row.carrier_enc for row in encoded}
+    assert slots == {"c": [1, 0], "a": [0, 1], "b": [0, 0]}
     assert all(row.origin_enc == [] for row in encoded)
 
 
@@ -72,10 +69,10 @@ def test_labels_and_vectors_equal_those_of_mllibs_own_stages(spark):
         return {row["_id"]: (row.label, list(row.features)) for row in rows.collect()}
 
     expected = by_id(Pipeline(stages=stages).fit(flights).transform(flights))
-    categories, labelled = learn_categories(flights), with_delay_class(flights, "label")
+    categories, labelled = learn_categories(flights), flights.withColumn("label", delay_class())
     learner = TreeLearner(categories, category_sets=False, max_bins=7000, seed=0)
     assert by_id(with_feature_array(labelled, categories)) == expected
-    assert by_id(learner.vectorize(labelled.selectExpr("*", "1 AS weight"), "_id")) == expected
+    assert by_id(learner.vectorize(labelled, "_id")) == expected
 
 
 def test_a_flight_is_rejected_for_its_first_fault(spark):

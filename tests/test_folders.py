@@ -6,10 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from offblock.schemas import LONG, TEXT, record
-from offblock.sources.folders import scratch_tables, shared_folder, work_folder, write_once
+from offblock.sources.folders import shared_folder, work_folder
 from offblock.sources.keyed_table import KeyedTable
+from offblock.sources.tables import scratch_tables, write_once
 from tests.helpers import bag, dicts, frame
 
 NOTE = record(key=TEXT, version=LONG, text=TEXT)
@@ -52,7 +54,7 @@ def test_write_once_leaves_one_whole_copy_or_nothing(spark, tmp_path):
     assert write_once(spark.range(0), folder, "out") == {"rows": 0}
     assert not list(tmp_path.iterdir())
 
-    assert write_once(spark.range(3), folder, "out", total="sum(id)") == {"rows": 3, "total": 3}
+    assert write_once(spark.range(3), folder, "out", total=F.sum("id")) == {"rows": 3, "total": 3}
     write_once(spark.range(5), folder, "out")
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     assert spark.read.parquet(f"{folder}/out").count() == 3

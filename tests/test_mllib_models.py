@@ -7,8 +7,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from offblock.operators.scoring import score_in_detail
-from offblock.sources.models import load_categories, load_model, save_model
+from offblock.model.scoring import score_in_detail
+from offblock.model.store import load_categories, load_model, save_model
 from tests.helpers import NUMERIC_COLUMNS, frame, random_flights
 
 CATEGORIES = ["carrier", "origin", "dest", "dofW"]

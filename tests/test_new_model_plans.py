@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from offblock.model.store import load_model
+from offblock.model.training import train
 from offblock.plans import new_model, preparation, streams
 from offblock.plans.sampling import balanced_training_sample
 from offblock.schemas import FLIGHT
 from offblock.sources.json_lines import parse_json_lines
-from offblock.sources.models import load_model
-from offblock.sources.tables import read_table
+from offblock.sources.tables import read_for_sampling, read_table
 from tests.helpers import (
     CATEGORY_COLUMNS,
     NUMERIC_COLUMNS,
@@ -73,10 +74,22 @@ def test_every_scorable_flight_gets_its_leafs_forecast(spark, case):
     assert bag(dicts(new_model.score_test_flights(spark, case.tables))) == bag(expected)
 
 
+def forecast_twice(model, rows):
+    forecasts = ((row["_id"], last_node(model, row).prediction) for row in rows)
+    return Counter((name, forecast, forecast) for name, forecast in forecasts)
+
+
 def test_a_reloaded_model_forecasts_the_same(spark, case):
-    forecasts = ((row["_id"], last_node(case.model, row).prediction) for row in case.scorable)
     result = new_model.model_save_and_reload(spark, case.tables).collect()
-    assert Counter(result) == Counter((name, forecast, forecast) for name, forecast in forecasts)
+    assert Counter(result) == forecast_twice(case.model, case.scorable)
+
+
+def test_the_mllib_model_is_the_usual_one_but_takes_empty_codes_as_missing(spark, case):
+    flights = read_for_sampling(spark, case.tables, "train_flights")
+    model = train(flights.replace("", None, ["carrier", "origin", "dest"])).model
+    coded = [row for row in case.scorable if all(row[name] != "" for name in CATEGORY_COLUMNS)]
+    result = new_model.mllib_model_save_and_reload(spark, case.tables).collect()
+    assert Counter(result) == forecast_twice(model, coded)
 
 
 def test_the_stream_forecasts_what_a_table_would_get(spark, case):
@@ -101,8 +114,8 @@ def test_prediction_reports_count_each_flight_once_per_dimension(spark, case):
         forecast = last_node(case.model, row).prediction
         counts.update((report, str(value), forecast) for report, value in groups.items())
     expected = {
-        (r, value, counts[r, value, 1] + counts[r, value, 0], counts[r, value, 1], counts[r, value, 0])
-        for r, value, _ in counts
+        (*group, counts[*group, 1] + counts[*group, 0], counts[*group, 1], counts[*group, 0])
+        for *group, _ in counts
     }
     result = new_model.holdout_prediction_reports(spark, case.tables).collect()
     assert sorted(result) == sorted(expected)
@@ -146,9 +159,9 @@ def test_importances_cover_the_nine_features_and_sum_to_one(spark, case):
 
 
 def test_the_model_holds_up_on_later_months(spark, data_dir):
-    forecasts = new_model.score_test_flights(spark, data_dir).select("label", "prediction").collect()
+    forecasts = new_model.score_test_flights(spark, data_dir).select("label", "prediction")
     to_match = evening_rule(usable(read_rows(data_dir, "test_flights")))
-    assert balanced_accuracy(forecasts) > to_match
+    assert balanced_accuracy(forecasts.collect()) > to_match
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])

@@ -46,6 +46,11 @@ def test_result_does_not_depend_on_session_settings(spark, odd_dir, name):
         assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*SQL, "mllib_model_save_and_reload"}))
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() <= 9
+
+
+def test_mllib_has_no_model_of_no_flights(spark, empty_dir):
+    with pytest.raises(ValueError, match="no usable flights"):
+        QUERIES["mllib_model_save_and_reload"](spark, empty_dir)

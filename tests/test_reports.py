@@ -1,7 +1,10 @@
 """The order of reports, and the meaning of their figures."""
 
+from collections import Counter
+
 import pytest
 
+from offblock.functions.flights import delay_class
 from offblock.operators import reports
 from offblock.operators.evaluation import confusion, forecast_quality
 from offblock.plans.catalog import all_queries
@@ -13,7 +16,7 @@ VERDICT = record(label=DOUBLE, prediction=DOUBLE)
 
 def test_exactly_forty_minutes_is_delayed_but_not_a_long_delay(spark):
     flights = frame(spark, [flight(depdelay=d) for d in (0.0, 39.9, 40.0, 40.1, -1.0, NAN, None)])
-    classes = [row.delayed for row in reports.with_delay_class(flights).collect()]
+    classes = [label for (label,) in flights.select(delay_class()).collect()]
     assert classes == [0.0, 0.0, 1.0, 1.0, None, None, None]
     assert reports.delayed_counts(flights, "origin").first().n == 2
     assert reports.long_delay_ranking(flights, "origin").first().n == 1
@@ -48,13 +51,14 @@ def test_rankings_put_the_worst_first_and_the_unknown_last(spark):
 
 def test_ties_at_the_cut_of_a_top_list_go_by_key(spark):
     flights = frame(spark, [flight(origin=code, depdelay=40.0) for code in "dcbaZd"])
-    assert reports.most_delayed(flights, "origin", top=3).collect() == [("d", 2), ("Z", 1), ("a", 1)]
+    top = reports.most_delayed(flights, "origin", top=3)
+    assert top.collect() == [("d", 2), ("Z", 1), ("a", 1)]
 
 
 @pytest.fixture
 def verdicts(spark):
     counts = {(0.0, 0.0): 4, (1.0, 1.0): 3, (1.0, 0.0): 2, (0.0, 1.0): 1, (None, 1.0): 5}
-    rows = [dict(zip(VERDICT.names, pair, strict=True)) for pair, n in counts.items() for _ in range(n)]
+    rows = [dict(zip(VERDICT.names, pair, strict=True)) for pair in Counter(counts).elements()]
     return frame(spark, rows, VERDICT)
 
 

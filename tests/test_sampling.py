@@ -80,7 +80,8 @@ def test_copies_of_one_flight_are_drawn_independently(spark, tmp_path):
 
 
 def test_a_stored_table_gives_the_same_sample_however_it_is_split(spark, tmp_path):
-    write_parquet(tmp_path / "train_flights.parquet", random_flights(2000), FLIGHT, row_group_size=100)
+    table = tmp_path / "train_flights.parquet"
+    write_parquet(table, random_flights(2000), FLIGHT, row_group_size=100)
     in_one_task = dicts(balanced_training_sample(spark, str(tmp_path)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         split = balanced_training_sample(spark, str(tmp_path))
@@ -96,7 +97,7 @@ def test_the_seed_picks_the_sample(spark):
 
 def test_unlisted_strata_vanish(spark):
     flights = frame(spark, [flight(carrier=code) for code in ("AA", "DL", "UA", None)] * 5)
-    sample = stratified_sample(flights, "carrier", {"AA": 1, "DL": 0, None: 1})
+    sample = stratified_sample(flights, flights.carrier, {"AA": 1, "DL": 0, None: 1})
     assert sample.columns == flights.columns
     assert Counter(row.carrier for row in sample.collect()) == {"AA": 5, None: 5}
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from offblock.plans.streams import publish_flight_files
 from offblock.schemas import SCORED
 from offblock.sources.topics import FolderBroker, MessageLog
-from offblock.streaming import consuming, downloads, intervals, reporting, scoring
+from offblock.streaming import consuming, downloads, intervals, reporting, scoring, upserting
 from offblock.streaming.job import StreamJob
 from tests.data_folders import HEADER
 from tests.helpers import (
@@ -67,8 +67,8 @@ def test_scoring_survives_a_crash_without_losing_or_repeating(spark, odd_dir, lo
 
     unlabelled = scored_flight(dofw=5, pred_dtree=1.0)
     del unlabelled["label"]
-    published = sink.messages("flightp").orderBy("message_id").collect()
-    assert [row.payload for row in published] == [as_json(scored_flight())] * 2 + [as_json(unlabelled)]
+    published = [row.payload for row in sink.messages("flightp").orderBy("message_id").collect()]
+    assert published == [as_json(scored_flight())] * 2 + [as_json(unlabelled)]
     quarantined = scoring.read_quarantine(spark, job).select("message_id", "reason", "payload")
     assert quarantined.collect() == [(3, "unreadable", "{cut")]
     assert set(scoring.read_outcomes(spark, job).collect()) == {
@@ -105,6 +105,8 @@ def test_each_batch_has_its_own_eight_reports_exactly_once(spark, log, job, repo
     stored = reporting.read_reports(spark, job).where("pred_dtree = 0").collect()
     assert sorted((row.batch_id, row.n) for row in stored) == [(0, 3)] * 8 + [(2, 1)] * 8
     assert len({row.report for row in stored}) == 8
+    assert {row.batch_id for row in reporting.read_reports(spark, job, 2).collect()} == {2}
+    assert reporting.read_reports(spark, job, 1).isEmpty()
     totals = reporting.sum_reports(spark, job).where("report = 'total'").collect()
     assert {row.pred_dtree: row.n for row in totals} == {0.0: 4, None: 1}
 
@@ -114,7 +116,8 @@ def test_running_totals_are_refreshed_after_each_batch(spark, log, job):
         return reporting.start_evaluating(log, None, job)
 
     def totals():
-        return reporting.read_evaluation(spark, job).select("counttotal", "skipped", "ratio_correct")
+        figures = reporting.read_evaluation(spark, job)
+        return figures.select("counttotal", "skipped", "ratio_correct")
 
     assert totals().collect() == [(0, 0, None)]
     deliver(log, [message(1, scored_flight())])
@@ -129,7 +132,8 @@ def test_a_late_message_counts_in_its_own_interval(spark, log, job):
     for seconds in ([0, 1.999999, 2, 86_400], [-0.5, 1]):
         deliver(log, [message(n, None, second) for n, second in enumerate(seconds)])
         intervals.RECEIVED.start(log.subscribe(), job).awaitTermination()
-    counts = {row["batch_start"]: row["received"] for row in dicts(intervals.RECEIVED.read(spark, job))}
+    stored = dicts(intervals.RECEIVED.read(spark, job))
+    counts = {row["batch_start"]: row["received"] for row in stored}
     expected = {-2: 1, 0: 3, 2: 1, 86_400: 1}
     assert counts == {START + timedelta(seconds=second): n for second, n in expected.items()}
 
@@ -142,12 +146,13 @@ def test_positions_and_parsed_rows_add_up_over_runs(spark, log, job, tmp_path):
         consuming.start_parsing(log, "flights", SCORED, parsing).awaitTermination()
     (position,) = dicts(consuming.read_positions(spark, job))
     assert list(position.values()) == ["flights", 0, 2, 3, 9, START + timedelta(seconds=50)]
-    assert sorted(r.message_id for r in consuming.read_parsed(spark, SCORED, parsing).collect()) == [3, 9]
+    parsed = consuming.read_parsed(spark, SCORED, parsing).collect()
+    assert sorted(row.message_id for row in parsed) == [3, 9]
 
 
 def test_the_latest_message_of_a_flight_wins_whole(spark, log, job, reported):
     def start(job):
-        return consuming.start_upserting(log, None, job)
+        return upserting.start_upserting(log, None, job)
 
     deliver(log, [message(n, scored_flight(_id=name), 10) for n, name in enumerate("abc")])
     crash_once(start, job)
@@ -163,8 +168,13 @@ def test_the_latest_message_of_a_flight_wins_whole(spark, log, job, reported):
     )
     start(job).awaitTermination()
 
-    current = consuming.current_flights(spark, job).read().select("_id", "message_id", "origin")
-    assert sorted(current.collect()) == [("C", 7, "DEN"), ("a", 4, None), ("b", 1, "DEN"), ("c", 6, "SFO")]
+    current = upserting.current_flights(spark, job).read().select("_id", "message_id", "origin")
+    assert sorted(current.collect()) == [
+        ("C", 7, "DEN"),
+        ("a", 4, None),
+        ("b", 1, "DEN"),
+        ("c", 6, "SFO"),
+    ]
     assert reported[1] == {"received": 5, "without_id": 1}
     assert spark.read.parquet(job.path("without_id")).first().payload == "feed resumed"
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from offblock.functions.sql import literal
+from offblock.model.sql import literal
 from offblock.schemas import FLIGHT, LINE, RAW, conform
 from offblock.sources.json_lines import (
     check_json_folder,

@@ -35,9 +35,11 @@ def test_topic_lists_are_split_at_commas():
 
 
 @pytest.mark.parametrize("topics", ["", "a,,b", "../a", "flights*"])
-def test_a_topic_name_cannot_be_a_path_or_a_pattern(topics):
+def test_a_folder_topic_cannot_be_a_path_or_a_pattern(spark, broker, topics):
     with pytest.raises(ValueError, match="not a topic name"):
-        topic_names(topics)
+        broker.subscribe(topics)
+    with pytest.raises(ValueError, match="not a topic name"):
+        broker.publish(payloads(spark, "a"), topics)
 
 
 def test_a_repeated_delivery_is_dropped_and_ids_keep_rising(spark, broker):
@@ -68,14 +70,15 @@ def test_draining_takes_each_subscribed_message_once_and_unchanged(spark, broker
 
 def test_replay_publishes_every_line_once_however_often_it_is_started(broker, tmp_path):
     lines = ["{}", "{}", "", "  ", "plain words 🛫"]
-    files, job = write_lines(tmp_path / "a.json", lines), StreamJob(str(tmp_path / "job"), drain=True)
+    files = write_lines(tmp_path / "a.json", lines)
+    job = StreamJob(str(tmp_path / "job"), drain=True)
     for _ in range(2):
         start_replay(files, broker, "flights", job).awaitTermination()
     assert sorted(row.payload for row in broker.messages("flights").collect()) == sorted(lines)
 
 
 def connector_double(folder, values):
-    """A source with Kafka's columns that serves `values`, and notes in `folder` what it is given."""
+    """A source with Kafka's columns that serves `values`, and notes its input in `folder`."""
 
     def note(name, content):
         Path(folder, name).write_text(json.dumps(content))
@@ -117,7 +120,8 @@ def connector_double(folder, values):
 
 def test_the_endless_scoring_job_runs_between_kafka_topics(spark, odd_dir, tmp_path):
     spark.dataSource.register(connector_double(str(tmp_path), [as_json(flight()), "plain words"]))
-    kafka = KafkaBroker(spark, "broker.invalid:9092", {"kafka.client.id": "a"}, connector="KafkaDouble")
+    options = {"kafka.client.id": "a"}
+    kafka = KafkaBroker(spark, "broker.invalid:9092", options, connector="KafkaDouble")
     job = StreamJob(str(tmp_path / "job"))
 
     query = start_scoring(odd_dir, kafka, "flights, flights_backfill", kafka, "flightp", job)
@@ -132,8 +136,9 @@ def test_the_endless_scoring_job_runs_between_kafka_topics(spark, odd_dir, tmp_p
 
     connection = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "a"}
     reading = {"subscribe": "flights,flights_backfill", "startingoffsets": "earliest"}
+    writing = {"topic": "flightp", "kafka.acks": "all"}
     assert (connection | reading).items() <= noted("reading").items()
-    assert (connection | {"topic": "flightp", "kafka.acks": "all"}).items() <= noted("writing").items()
+    assert (connection | writing).items() <= noted("writing").items()
     sent = [row for path in tmp_path.glob("sent-*") for row in noted(path.name)]
     assert sent == [{"value": as_json(scored_flight())}]
     rejected = read_quarantine(spark, job).select("topic", "partition_no", "message_id")

@@ -1,4 +1,4 @@
-"""Training, against an exhaustive search for the best splits and against MLlib's cross-validator."""
+"""Training, against an exhaustive search for the best splits and MLlib's cross-validator."""
 
 from collections import Counter
 
@@ -9,12 +9,12 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from offblock.functions.draws import uniform, with_row_key
-from offblock.operators import training
-from offblock.operators.learner import TreeLearner
-from offblock.operators.reports import with_delay_class
+from offblock.functions.flights import delay_class
+from offblock.model import examples
+from offblock.model.learner import TreeLearner
+from offblock.model.scoring import score, score_in_detail
+from offblock.model.training import TreeSettings, grow, train
 from offblock.operators.sampling import balanced_sample
-from offblock.operators.scoring import score, score_in_detail
-from offblock.operators.training import TreeSettings, grow, train
 from offblock.plans.new_model import grow_delay_tree, readable_delay_tree
 from offblock.plans.sampling import balanced_training_sample
 from tests.helpers import (
@@ -111,9 +111,8 @@ def test_training_equals_mllibs_cross_validator_on_the_same_folds(spark):
     settings = TreeSettings(depths=(1, 2, 6))
     trained = train(flights, settings)
 
-    sample = with_delay_class(balanced_sample(flights), "label").selectExpr(
-        "*", "1 AS weight", f"CAST({uniform(settings.seed, 'fold')} * 3 AS INT) AS fold"
-    )
+    fold = (uniform(settings.seed, "fold") * 3).cast("int")
+    sample = balanced_sample(flights).withColumns({"label": delay_class(), "fold": fold})
     learner = TreeLearner(trained.model.categories, False, settings.max_bins, settings.seed)
     vectors = learner.vectorize(sample, "_id", "fold")
     classifier = DecisionTreeClassifier(maxBins=7000)
@@ -137,8 +136,8 @@ def test_training_equals_mllibs_cross_validator_on_the_same_folds(spark):
         assert forecasts[row["_id"]].delay_share == pytest.approx(row.probability[1])
 
     by_feature = Counter()
-    for (feature, _), share in zip(learner.slots, refitted.featureImportances.toArray(), strict=True):
-        by_feature[feature] += share
+    for slot, share in zip(learner.slots, refitted.featureImportances.toArray(), strict=True):
+        by_feature[slot.feature] += share
     importances = {row.feature: row.importance for row in tree.importance_table(spark).collect()}
     assert importances == pytest.approx(dict(by_feature))
 
@@ -157,7 +156,7 @@ def test_cutting_a_deep_tree_equals_growing_a_shallow_one(spark, category_sets):
 def test_the_model_is_the_same_however_the_work_is_spread(spark, monkeypatch):
     flights = frame(spark, random_flights(1000)).selectExpr("*", "xxhash64(_id) AS row_key")
     in_one_task = train(flights)
-    monkeypatch.setattr(training, "MAX_SLOTS_PER_TASK", 500)
+    monkeypatch.setattr(examples, "MAX_SLOTS_PER_TASK", 500)
     assert train(flights.repartition(7)) == in_one_task
 
 
@@ -171,8 +170,8 @@ def test_the_smaller_depth_wins_a_tie(spark):
 @pytest.mark.parametrize("category_sets", [False, True])
 @pytest.mark.parametrize("delayed_flights", [0, 1, 2])
 def test_training_copes_with_fewer_flights_than_categories(spark, category_sets, delayed_flights):
-    rows = [flight(origin=f"A{n}", depdelay=50.0 if n < delayed_flights else None) for n in range(9)]
-    flights = frame(spark, rows)
+    delays = [50.0 if n < delayed_flights else None for n in range(9)]
+    flights = frame(spark, [flight(origin=f"A{n}", depdelay=d) for n, d in enumerate(delays)])
     model = train(flights, TreeSettings(category_sets=category_sets)).model
     forecasts = [row.prediction for row in score(flights, model).collect()]
     assert forecasts == [float(delayed_flights > 0)] * 9
@@ -181,3 +180,8 @@ def test_training_copes_with_fewer_flights_than_categories(spark, category_sets,
 def test_settings_that_cannot_be_validated_are_refused():
     with pytest.raises(ValueError, match="two folds"):
         TreeSettings(folds=1)
+
+
+def test_a_tree_too_deep_to_be_loaded_is_refused_before_it_is_trained():
+    with pytest.raises(ValueError, match="between 0 and 10"):
+        TreeSettings(depths=(6, 11))
