@@ -40,6 +40,11 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
     print(*folders.values(), sep="\n")
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a Parquet table of flights as a JSON folder."""
+    preparing.export_flights(spark, args.input, args.output)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Explore delays, train and save a model, and evaluate it."""
     reports = modelling.train_from_files(
@@ -92,6 +97,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publishing.start_replay(args.input, _broker(spark, args), args.topic, job).awaitTermination()
 
 
+def publish_table(spark: SparkSession, args: Namespace) -> None:
+    """Publish a Parquet table of flights as messages, and print their number."""
+    print(publishing.publish_flights(args.input, _broker(spark, args), args.topic))
+
+
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Score flight messages into a second topic."""
     broker = _broker(spark, args)
@@ -190,6 +200,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     clean: ("input", "output", *_SCOPE),
     assign_ids: ("input", "output"),
     prepare: ("input", "output", "split_date", *_SCOPE),
+    export: ("input", "output"),
     train: ("train", "test", "model", "reports", *_TRAINING, "--rows"),
     train_csv: ("input", "split_date", "model", "--flights", *_TRAINING),
     train_mllib: ("train", "model", *_TRAINING),
@@ -198,6 +209,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     query: ("name", "tables", "--output", "--rows"),
     watch: ("input", *_STREAM, *_SCOPE),
     publish: ("input", *_BROKER, "topic", "job_folder"),
+    publish_table: ("input", *_BROKER, "topic"),
     score_stream: ("model", *_BROKER, "topics", "output_topic", *_STREAM, *_SHOW),
     report_stream: (*_BROKER, "topics", *_STREAM, *_SHOW),
     evaluate_stream: (*_BROKER, "topics", *_STREAM),

@@ -5,7 +5,7 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from offblock.schemas import DOUBLE, INT, JSON_NAMES, TEXT, json_schema, record
 
@@ -14,6 +14,9 @@ from offblock.schemas import DOUBLE, INT, JSON_NAMES, TEXT, json_schema, record
 CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
+# The field that `decode_json` adds to a schema.
+READ_TO_END = "_end"
+
 # How a CSV value of each type must be written. A cast alone would also take `NaN` and `12d` as
 # doubles, and `2023` as a date.
 _SPELLINGS = {
@@ -49,14 +52,18 @@ def strict_cast(field: StructField) -> Column:
 
 
 def decode_json(column: str, schema: StructType) -> Column:
-    """A struct of the object's fields, or null if the text is no whole JSON object.
+    """A struct of the object's fields. A missing or wrong-typed one is null.
 
-    A missing or wrong-typed field is null and leaves the others intact.
+    Spark stops reading at the brace that closes the object and overlooks whatever follows, such as
+    a second object after a lost line break. So the field `READ_TO_END` is slipped in before the
+    text's final brace: it comes out true only if the text is one whole JSON object.
     """
-    text = F.col(column)
-    # The parser stops at the closing brace and would overlook whatever follows it.
-    closed = text.endswith("}") | text.rlike(r"\}\s+\z")
-    return F.when(closed, F.from_json(text, json_schema(schema), JSON_OPTIONS))
+    text, new_end = F.col(column), f',"{READ_TO_END}":true}}'
+    # Cut as bytes, which unlike characters need not be counted first.
+    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    padded = F.regexp_replace(text, r"\}\s+\z", new_end)
+    marked = F.when(text.endswith("}"), F.concat(opened, F.lit(new_end))).otherwise(padded)
+    return F.from_json(marked, json_schema(schema).add(READ_TO_END, BooleanType()), JSON_OPTIONS)
 
 
 def encode_json(columns: Iterable[str]) -> Column:

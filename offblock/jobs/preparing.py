@@ -51,6 +51,11 @@ def assign_ids(spark: SparkSession, input_path: str, output_path: str) -> None:
     write_json_folder(identify(cleaned), output_path)
 
 
+def export_flights(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write a Parquet table of model input as JSON lines, which loses nothing."""
+    write_json_folder(spark.read.schema(FLIGHT).parquet(input_path), output_path)
+
+
 def prepare_model_input(
     spark: SparkSession,
     csv_path: str,
@@ -67,7 +72,7 @@ def prepare_model_input(
     cleaned = clean_flights(read_ontime(spark, csv_path), airports, carriers)
     write_json_folder(split_by_date(cleaned, split_date), output_path, split_by="dataset")
 
-    folders = {dataset: f"{output_path}/dataset={dataset}" for dataset in (TRAIN, TEST)}
+    folders = {name: f"{output_path.rstrip('/')}/dataset={name}" for name in (TRAIN, TEST)}
     for folder in folders.values():
         make_folder(spark, folder)
     checks = [partial(check_json_folder, spark, folder, FLIGHT) for folder in folders.values()]

@@ -2,6 +2,7 @@
 
 import math
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,9 @@ _PRINTED_NODE = re.compile(
     r"If \(feature (?P<slot>\d+) (?:<= (?P<threshold>[^)]+)|in \{(?P<numbers>[^}]*)\})\)|Predict:"
 )
 
+# MLlib refuses infinite values. The largest finite ones fall on the same side of every test.
+_FINITE = {math.inf: sys.float_info.max, -math.inf: -sys.float_info.max}
+
 
 class Slot(NamedTuple):
     """What a position of a feature vector holds. Only a one-hot slot has a `category`."""
@@ -96,7 +100,9 @@ class TreeLearner:
             for f in self._varied
         )
         label = _nominal(F.col("label"), "label", 2)
-        return examples.select(*keep, *NUMERIC_FEATURES, label, *numbers)
+        doubles = (F.col(name).cast("double") for name in NUMERIC_FEATURES)
+        numbered = examples.select(*keep, *doubles, label, *numbers)
+        return numbered.replace(_FINITE, subset=list(NUMERIC_FEATURES))
 
     def _encoder(self, numbered: DataFrame) -> PipelineModel:
         inputs, stages = [_index_column(feature) for feature in self._varied], []

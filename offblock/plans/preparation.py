@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.jobs.preparing import assign_ids, clean_csv, prepare_model_input
+from offblock.jobs.preparing import assign_ids, clean_csv, export_flights, prepare_model_input
 from offblock.operators.cleaning import clean_network
 from offblock.plans import shared_sql as sql
 from offblock.schemas import CLEANED, FLIGHT, IDENTIFIED
 from offblock.sources.folders import work_folder
-from offblock.sources.json_lines import read_json_folder, read_json_lines, write_json_folder
+from offblock.sources.json_lines import read_json_folder, read_json_lines
 from offblock.sources.ontime_csv import read_ontime
 from offblock.sources.tables import read_table, table_path
 
@@ -98,7 +98,7 @@ CSV_TO_MODEL_INPUT_SQL = f"""
 def export_flights_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training flights as JSON lines and read them back, which loses nothing."""
     output = work_folder(spark, "export")
-    write_json_folder(read_table(spark, data_dir, "train_flights"), output)
+    export_flights(spark, table_path(data_dir, "train_flights"), output)
     return read_json_folder(spark, output, FLIGHT)
 
 

@@ -11,11 +11,11 @@ from offblock.plans import shared_sql as sql
 from offblock.plans.new_model import train_default_model
 from offblock.schemas import FLIGHT, MESSAGE, SCORED, record, subset
 from offblock.sources.folders import work_folder
-from offblock.sources.tables import read_table, table_path
+from offblock.sources.tables import table_path
 from offblock.sources.topics import FolderBroker, MessageLog
 from offblock.streaming import consuming, reporting, scoring
 from offblock.streaming.job import StreamJob
-from offblock.streaming.publishing import FLIGHTS_TOPIC, SCORED_TOPIC, as_messages, start_replay
+from offblock.streaming.publishing import FLIGHTS_TOPIC, SCORED_TOPIC, publish_flights, start_replay
 
 
 def archive(spark: SparkSession, data_dir: str, table: str) -> MessageLog:
@@ -57,7 +57,7 @@ def publish_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the test flights for scoring, and return the topic's messages with their ids."""
     broker = _new_broker(spark)
-    broker.publish(as_messages(read_table(spark, data_dir, "test_flights")), FLIGHTS_TOPIC)
+    publish_flights(table_path(data_dir, "test_flights"), broker, FLIGHTS_TOPIC)
     flight_id = F.get_json_object("payload", "$._id").alias("_id")
     return broker.messages(FLIGHTS_TOPIC).select(flight_id, "payload")
 

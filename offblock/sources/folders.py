@@ -80,12 +80,6 @@ def last_entry(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def highest_number(spark: SparkSession, folder: str, name: str) -> int | None:
-    """The greatest N among the subfolders `<name>=N`, if there are any."""
-    numbered = entries(spark, folder, f"{name}=*")
-    return max((int(entry.removeprefix(f"{name}=")) for entry in numbered), default=None)
-
-
 class Draft:
     """A new folder in `parent` that readers skip until `publish` gives it its name.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from offblock.functions.draws import ROW_KEY, with_row_key
 from offblock.functions.flights import is_complete
-from offblock.functions.text import decode_json, fields_of, is_blank
+from offblock.functions.text import READ_TO_END, decode_json, fields_of, is_blank
 from offblock.schemas import LINE, json_schema, subset
 from offblock.sources.tables import is_table, stream_files
 
@@ -37,8 +37,14 @@ def with_line_key(lines: DataFrame) -> DataFrame:
 def parse_json(
     rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """For every row, the `keep` columns and the schema's fields of the JSON text in `column`."""
-    return rows.select(*keep, fields_of(decode_json(column, schema)).alias(*schema.names))
+    """For every row, the `keep` columns and the schema's fields of the JSON text in `column`.
+
+    All fields are null unless the text is one whole JSON object.
+    """
+    decoded = rows.select(*keep, decode_json(column, schema).alias("decoded"))
+    whole = F.when(F.col("decoded")[READ_TO_END], F.col("decoded"))
+    fields = fields_of(whole).alias(*schema.names, READ_TO_END)
+    return decoded.select(*keep, fields).drop(READ_TO_END)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

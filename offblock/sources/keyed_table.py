@@ -1,7 +1,10 @@
-"""A Parquet table with one current row per key."""
+"""A Parquet table with one current row per key, for installations without a `MERGE` format."""
 
 import logging
+import time
+from collections import deque
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,9 @@ from offblock.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# How long a query that has started to read the table may take.
+READER_SECONDS = 3600
+
 
 class _Part(NamedTuple):
     """A folder with the winning rows of the merges numbered `first` to `last`."""
@@ -31,34 +37,51 @@ class KeyedTable:
     Rewriting the table for every merge would cost its whole size each time. A merge instead adds
     a part, and only parts of similar size are combined. So a table has few parts, a row is
     rewritten a logarithmic number of times, and a crash at any point leaves the table readable.
+
+    One job merges at a time. It removes the parts that it wrote itself `reader_seconds` after
+    they were combined into another.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, order: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        order: Sequence[str],
+        reader_seconds: float = READER_SECONDS,
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._key, self._order = key, order
+        self._reader_seconds = reader_seconds
         self._written: dict[_Part, Draft] = {}
+        self._expiring: deque[tuple[float, Draft]] = deque()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._combined(self._parts())
+        return self._combined(self._stored_parts())
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and replace older rows. Merging the same rows again changes nothing."""
-        parts = self._parts()
-        self._remove_superseded(parts)
-        number = parts[-1].last + 1 if parts else 0
-        similar = [self._write(self._latest(rows), _Part(number, number))]
-        size = self._size(similar[0])
-        while parts and (older_size := self._size(parts[-1])) <= 2 * size:
-            similar.insert(0, parts.pop())
-            size += older_size
+        older = list(self._sizes)
+        number = older[-1].last + 1 if older else 0
+        similar = [_Part(number, number)]
+        size = self._write(self._latest(rows), similar[0])
+        while older and self._sizes[older[-1]] <= 2 * size:
+            similar.insert(0, older.pop())
+            size += self._sizes[similar[0]]
         if len(similar) > 1:
             self._write(self._combined(similar), _Part(similar[0].first, number))
+            self._retire(similar)
             log.info("combined %d parts of %s", len(similar), self._path)
 
-    def _parts(self) -> list[_Part]:
+    @cached_property
+    def _sizes(self) -> dict[_Part, int]:
+        """The bytes of each current part, oldest first. The merging job keeps this up to date."""
+        parts = self._stored_parts()
+        return {part: stored_bytes(self._spark, f"{self._path}/{part.name}") for part in parts}
+
+    def _stored_parts(self) -> list[_Part]:
         """The parts that no wider one has absorbed, oldest first."""
         names = entries(self._spark, self._path, "merges-*-*")
         stored = (_Part(*map(int, name.split("-")[1:])) for name in names)
@@ -85,18 +108,22 @@ class KeyedTable:
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         return rows if len(parts) == 1 else self._latest(rows)
 
-    def _write(self, rows: DataFrame, part: _Part) -> _Part:
+    def _write(self, rows: DataFrame, part: _Part) -> int:
+        """Store a new part and return its size."""
         with Draft(self._spark, self._path) as draft:
             rows.write.parquet(draft.path)
             if not draft.publish(part.name):
                 raise RuntimeError(f"another job is merging into {self._path}")
         self._written[part] = draft
-        return part
-
-    def _size(self, part: _Part) -> int:
-        return stored_bytes(self._spark, f"{self._path}/{part.name}")
-
-    def _remove_superseded(self, current: Sequence[_Part]) -> None:
-        """Drop this run's own absorbed parts, one merge late so that readers can finish."""
-        for part in self._written.keys() - set(current):
-            self._written.pop(part).remove()
+        self._sizes[part] = stored_bytes(self._spark, draft.path)
+        return self._sizes[part]
+
+    def _retire(self, absorbed: Sequence[_Part]) -> None:
+        now = time.monotonic()
+        for part in absorbed:
+            del self._sizes[part]
+            if part in self._written:
+                self._expiring.append((now + self._reader_seconds, self._written.pop(part)))
+        while self._expiring and self._expiring[0][0] <= now:
+            _, draft = self._expiring.popleft()
+            draft.remove()

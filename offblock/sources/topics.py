@@ -62,7 +62,7 @@ class KafkaBroker:
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
-    messages_per_task: int = 500_000
+    messages_per_task: int = 100_000
     connector: str = "kafka"
 
     def subscribe(self, topics: str | None = None) -> DataFrame:

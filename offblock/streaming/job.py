@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from offblock.schemas import LONG, record
-from offblock.sources.folders import highest_number
+from offblock.sources.folders import exists, last_entry
 from offblock.sources.tables import read_if_stored, write_once
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,7 @@ class StreamJob:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start passing batches to `handle`. After a crash, the last one is passed again."""
+        self._check_position(stream.sparkSession)
 
         def run(batch: DataFrame, batch_id: int) -> None:
             counts = handle(batch, batch_id)
@@ -61,7 +62,7 @@ class StreamJob:
 
     def store(self, rows: DataFrame, output: str, batch_id: int, **totals: Column) -> BatchCounts:
         """`write_once` under the batch's number: a batch that runs twice is stored once."""
-        return write_once(rows, self.path(output), f"batch_id={batch_id}", **totals)
+        return write_once(rows, self.path(output), _batch_folder(batch_id), **totals)
 
     def read(self, spark: SparkSession, output: str, schema: StructType) -> DataFrame:
         """What `append` has written so far."""
@@ -72,17 +73,24 @@ class StreamJob:
     ) -> DataFrame:
         """What `store` has written for one batch or for all, with each row's `batch_id`."""
         table = self.path(output)
-        path = table if batch_id is None else f"{table}/batch_id={batch_id}"
+        path = table if batch_id is None else f"{table}/{_batch_folder(batch_id)}"
         return read_if_stored(spark, path, record(*schema, batch_id=LONG), basePath=table)
 
     def last_batch(self, spark: SparkSession, output: str) -> int | None:
         """The number of the newest batch that `store` has written, if any."""
-        return highest_number(spark, self.path(output), "batch_id")
+        newest = last_entry(spark, self.path(output), "batch_id=*")
+        return None if newest is None else int(newest.removeprefix("batch_id="))
 
     def path(self, output: str) -> str:
         """The folder of one output."""
         return f"{self.folder}/{output}"
 
+    def _check_position(self, spark: SparkSession) -> None:
+        """Without its position, a job would count batches from 0 and take them for repeats."""
+        checkpoint = self.path("checkpoint")
+        if not exists(spark, checkpoint) and last_entry(spark, self.folder, "*/batch_id=*"):
+            raise FileNotFoundError(f"{checkpoint} is gone; restore it or use a new job folder")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         writer = stream.writeStream.option("checkpointLocation", self.path("checkpoint"))
@@ -95,3 +103,8 @@ def delivery_name(batch: DataFrame, batch_id: int) -> str:
     if query_id is None:
         raise RuntimeError("a delivery can only be named on the thread that handles its batch")
     return f"{query_id}-{batch_id}"
+
+
+def _batch_folder(batch_id: int) -> str:
+    """Padded, so that the folders sort in the order of their batches."""
+    return f"batch_id={batch_id:012d}"

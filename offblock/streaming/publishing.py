@@ -26,3 +26,8 @@ def start_replay(path: str, broker: Broker, topic: str, job: StreamJob) -> Strea
 def as_messages(flights: DataFrame) -> DataFrame:
     """For each flight, the JSON `payload` that asks for its forecast."""
     return flights.select(encode_json(FLIGHT.names).alias("payload"))
+
+
+def publish_flights(path: str, broker: Broker, topic: str) -> int:
+    """Publish every flight of a Parquet table of model input; return how many were sent."""
+    return broker.publish(as_messages(broker.spark.read.schema(FLIGHT).parquet(path)), topic)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from offblock.cli import build_parser, main
+from offblock.sources.topics import FolderBroker
 from offblock.streaming import downloads, reporting, upserting
 from offblock.streaming.job import StreamJob
 from tests.data_folders import HEADER
@@ -72,6 +73,15 @@ def test_watching_a_folder(spark, run, tmp_path):
     assert downloads.read_monthly_flights(spark, StreamJob(str(tmp_path / "job"))).count() == 100
 
 
+def test_a_typed_table_goes_to_files_and_to_a_topic_as_the_same_text(spark, run, odd_dir, tmp_path):
+    run(f"export {odd_dir}/test_flights.parquet @/files")
+    sent = run(f"publish-table {odd_dir}/test_flights.parquet @/topics flights")
+    lines = spark.read.text(str(tmp_path / "files")).collect()
+    messages = FolderBroker(spark, str(tmp_path / "topics")).messages("flights")
+    assert int(sent) == len(lines) > 0
+    assert sorted(messages.select("payload").collect()) == sorted(lines)
+
+
 def test_running_a_query_by_name(spark, run, odd_dir, tmp_path):
     assert "delayed" in run(f"query delay_class_counts {odd_dir} --output @/result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3

@@ -60,8 +60,8 @@ def test_write_once_leaves_one_whole_copy_or_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/out").count() == 3
 
 
-def notes(spark, folder):
-    return KeyedTable(spark, str(folder), NOTE, "key", ["version"])
+def notes(spark, folder, **options):
+    return KeyedTable(spark, str(folder), NOTE, "key", ["version"], **options)
 
 
 def test_the_keyed_table_holds_each_keys_newest_row_after_every_merge(spark, tmp_path):
@@ -86,7 +86,7 @@ def test_small_merges_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path)
         columns = ("CAST(id AS STRING) AS key", f"{version}L AS version", "uuid() AS text")
         return spark.range(count).selectExpr(*columns)
 
-    table = notes(spark, tmp_path)
+    table = notes(spark, tmp_path, reader_seconds=0)
     table.merge(rows(5000, 0))
     (large,) = tmp_path.iterdir()
     for version in range(1, 7):
@@ -99,8 +99,25 @@ def test_parts_of_an_earlier_run_are_never_removed(spark, tmp_path):
     row = frame(spark, [{"key": "a", "version": 1}], NOTE)
     notes(spark, tmp_path).merge(row)
     (earlier,) = tmp_path.iterdir()
-    restarted = notes(spark, tmp_path)
+    restarted = notes(spark, tmp_path, reader_seconds=0)
     for _ in range(3):
         restarted.merge(row)
     assert earlier.exists()
     assert restarted.read().count() == 1
+
+
+def test_a_slow_reader_sees_the_table_as_it_was_when_it_started(spark, tmp_path):
+    table = notes(spark, tmp_path)
+    table.merge(frame(spark, [{"key": "a", "version": 0}], NOTE))
+    started = table.read()
+    for version in (1, 2, 3):
+        table.merge(frame(spark, [{"key": "a", "version": version}], NOTE))
+    assert (started.first().version, table.read().first().version) == (0, 3)
+
+
+def test_a_second_merging_job_is_noticed(spark, tmp_path):
+    row, first = frame(spark, [{"key": "a", "version": 1}], NOTE), notes(spark, tmp_path)
+    first.merge(row)
+    notes(spark, tmp_path).merge(row)
+    with pytest.raises(RuntimeError, match="another job"):
+        first.merge(row)

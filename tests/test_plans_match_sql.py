@@ -46,6 +46,21 @@ def test_result_does_not_depend_on_session_settings(spark, odd_dir, name):
         assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "batch_predicted_and_actual",
+        "evaluate_scored_stream",
+        "parse_scored_messages",
+        "replay_score_report",
+        "subscribed_topic_positions",
+    ],
+)
+def test_result_does_not_depend_on_batch_borders(spark, odd_dir, name, monkeypatch):
+    monkeypatch.setattr("offblock.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*SQL, "mllib_model_save_and_reload"}))
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() <= 9

@@ -111,6 +111,14 @@ def test_each_batch_has_its_own_eight_reports_exactly_once(spark, log, job, repo
     assert {row.pred_dtree: row.n for row in totals} == {0.0: 4, None: 1}
 
 
+def test_a_job_that_has_lost_its_position_refuses_to_start(log, job, tmp_path):
+    deliver(log, [message(1, scored_flight())])
+    reporting.start_reporting(log, None, job).awaitTermination()
+    Path(job.path("checkpoint")).rename(tmp_path / "mislaid")
+    with pytest.raises(FileNotFoundError, match="new job folder"):
+        reporting.start_reporting(log, None, job)
+
+
 def test_running_totals_are_refreshed_after_each_batch(spark, log, job):
     def start(job):
         return reporting.start_evaluating(log, None, job)

@@ -107,6 +107,7 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark, store):
     whole = as_json(flight(inbound={"gate": 4}))
     broken = [whole[:length] for length in range(1, len(whole))]
     broken += [f"[{whole}]", f"{whole} x", whole.replace('"', "'"), "feed resumed", "7", "null"]
+    broken += [whole + whole, f"{whole}, {whole} ", whole + "}"]
     path = store([*broken, "", "  "])
     assert dicts(read_json_lines(spark, path, FLIGHT)) == [NO_FLIGHT] * len(broken)
 

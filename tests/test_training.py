@@ -1,5 +1,6 @@
 """Training, against an exhaustive search for the best splits and MLlib's cross-validator."""
 
+import math
 from collections import Counter
 
 import pandas as pd
@@ -177,6 +178,12 @@ def test_training_copes_with_fewer_flights_than_categories(spark, category_sets,
     assert forecasts == [float(delayed_flights > 0)] * 9
 
 
+def test_infinite_features_are_learned_like_very_large_ones(spark):
+    delays = {-math.inf: 60.0, 500.0: 0.0, math.inf: 60.0}
+    flights = frame(spark, [flight(dist=miles, depdelay=delay) for miles, delay in delays.items()])
+    assert [row.prediction for row in score(flights, grow(flights)).collect()] == [1.0, 0.0, 1.0]
+
+
 def test_settings_that_cannot_be_validated_are_refused():
     with pytest.raises(ValueError, match="two folds"):
         TreeSettings(folds=1)
