@@ -47,9 +47,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Explore delays, train and save a model, and evaluate it."""
-    reports = modelling.train_from_files(
-        spark, args.train, args.test, args.model, args.reports, _tree_settings(args)
-    )
+    job = modelling.train_from_tables if args.typed else modelling.train_from_files
+    reports = job(spark, args.train, args.test, args.model, args.reports, _tree_settings(args))
     for name, report in reports.items():
         print(name)
         _show_sorted(report, args.rows)
@@ -167,6 +166,7 @@ _ARGUMENTS = {
     "job_folder": {"help": "folder for the read position and outputs; reuse it to resume"},
     "--output": {"help": "also store the whole result in this new Parquet folder"},
     "--flights": {"help": "new Parquet folder for the cleaned flights"},
+    "--typed": {"action": "store_true", "help": "read Parquet tables of flights, not JSON lines"},
     "--airports": {"type": _codes, "default": AIRPORTS, "help": "comma-separated codes, or all"},
     "--carriers": {"type": _codes, "default": CARRIERS, "help": "comma-separated codes, or all"},
     "--depths": {"type": _numbers, "default": DEFAULT_SETTINGS.depths, "help": "depths to try"},
@@ -201,7 +201,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     assign_ids: ("input", "output"),
     prepare: ("input", "output", "split_date", *_SCOPE),
     export: ("input", "output"),
-    train: ("train", "test", "model", "reports", *_TRAINING, "--rows"),
+    train: ("train", "test", "model", "reports", "--typed", *_TRAINING, "--rows"),
     train_csv: ("input", "split_date", "model", "--flights", *_TRAINING),
     train_mllib: ("train", "model", *_TRAINING),
     show_model: ("model", "--rows"),

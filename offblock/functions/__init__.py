@@ -1,4 +1 @@
-"""Column expressions, all built from Spark's own functions.
-
-Building a Column takes several calls into the JVM, so the larger constant ones are built once.
-"""
+"""Column expressions, all built from Spark's own functions."""

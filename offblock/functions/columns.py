@@ -1,10 +1,10 @@
-"""Shorthands for combining and naming columns."""
+"""Shorthands for combining, naming and reusing columns."""
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import cache, reduce, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,17 @@ def named(**columns: Column) -> list[Column]:
 def sums_of(*names: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Reuse a large constant expression, as each of its operators costs calls into the JVM.
+
+    A Column lives in the JVM that built it, so every Spark context gets its own.
+    """
+    per_context = cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: Hashable) -> T:
+        return per_context(SparkSession.active().sparkContext, *arguments)
+
+    return reuse

@@ -23,6 +23,12 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
+def with_stored_key(table: DataFrame) -> DataFrame:
+    """Key the rows of a Parquet table by their file and their place in it."""
+    address = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return table.withColumn(ROW_KEY, address)
+
+
 def uniform(seed: int, purpose: str) -> Column:
     """A number from 0 to below 1. Draws for different purposes are independent."""
     bits = F.xxhash64(F.lit(purpose), F.lit(seed).cast("long"), ROW_KEY)

@@ -1,12 +1,10 @@
 """What flights mean: departure hours, ids, delay classes and missing values."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from offblock.functions.columns import all_of
+from offblock.functions.columns import all_of, built_once
 from offblock.schemas import DOUBLE, FEATURES, FLIGHT, subset
 
 # A departure this many minutes late, or more, is delayed.
@@ -47,26 +45,25 @@ def known_delay() -> Column:
     return F.nanvl("depdelay", F.lit(None))
 
 
-@cache
+@built_once
 def delay_class() -> Column:
     """`DELAYED` or `ON_TIME`; null where the delay is null, NaN or negative."""
     return F.when(is_delayed(), DELAYED).when(has_valid_delay(), ON_TIME)
 
 
-@cache
 def is_present(field: StructField) -> Column:
     """Neither null nor NaN. Empty text is a value."""
     present = F.isnotnull(field.name)
     return present & ~F.isnan(field.name) if field.dataType == DOUBLE else present
 
 
-@cache
+@built_once
 def is_complete(schema: StructType) -> Column:
     """Every field of the schema is present."""
     return all_of(map(is_present, schema))
 
 
-@cache
+@built_once
 def is_all_null(schema: StructType) -> Column:
     """No field of the schema has a value, which is what unreadable text gives."""
     return all_of(map(F.isnull, schema.names))

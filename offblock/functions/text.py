@@ -1,12 +1,12 @@
 """Records to and from CSV and JSON text. Bad text gives nulls and never an error."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
+from offblock.functions.columns import built_once
 from offblock.schemas import DOUBLE, INT, JSON_NAMES, TEXT, json_schema, record
 
 # Quotes are doubled, not backslashed. The parser fails a line that has more than `maxColumns`
@@ -41,14 +41,18 @@ def split_csv(line: str, schema: StructType) -> Column:
     return F.from_csv(line, as_text(schema).simpleString(), CSV_OPTIONS)
 
 
-@cache
-def strict_cast(field: StructField) -> Column:
-    """The text column of the field's name as the field's type, or null if it is misspelled."""
-    text = F.col(field.name)
-    if field.dataType == TEXT:
-        return text
-    well_spelled = text.rlike(_SPELLINGS[field.dataType])
-    return F.when(well_spelled, text.try_cast(field.dataType)).alias(field.name)
+@built_once
+def strict_casts(schema: StructType) -> tuple[Column, ...]:
+    """The text columns of the schema's names as the schema's types, or null where misspelled."""
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        if field.dataType == TEXT:
+            return text
+        well_spelled = text.rlike(_SPELLINGS[field.dataType])
+        return F.when(well_spelled, text.try_cast(field.dataType)).alias(field.name)
+
+    return tuple(map(typed, schema))
 
 
 def decode_json(column: str, schema: StructType) -> Column:

@@ -1,5 +1,6 @@
 """Training a model on earlier flights, saving it, and judging it on later ones."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from offblock.actions import measured, run_together
 from offblock.functions.columns import named
-from offblock.functions.draws import ROW_KEY, with_row_key
+from offblock.functions.draws import ROW_KEY, with_row_key, with_stored_key
 from offblock.functions.flights import is_usable
-from offblock.model.scoring import score
+from offblock.model.categories import Categories
+from offblock.model.scoring import DelayModel, score
 from offblock.model.screening import set_aside
 from offblock.model.store import load_model, save_model, save_pipeline
 from offblock.model.training import DEFAULT_SETTINGS, TreeSettings, train, train_pipeline
+from offblock.model.tree import ROOT
 from offblock.operators import cleaning
 from offblock.operators.evaluation import confusion, forecast_quality
 from offblock.operators.rollups import delay_reports, prediction_reports
@@ -27,30 +30,19 @@ from offblock.sources.json_lines import (
     write_json_folder,
 )
 from offblock.sources.ontime_csv import read_ontime
-from offblock.sources.tables import scratch_tables, write_table
+from offblock.sources.tables import read_parquet, scratch_tables, write_table
 
+log = logging.getLogger(__name__)
 
-def train_from_files(
-    spark: SparkSession,
-    train_path: str,
-    test_path: str,
-    model_path: str,
-    report_path: str,
-    settings: TreeSettings = DEFAULT_SETTINGS,
-) -> dict[str, DataFrame]:
-    """`train_from_lines` on two sets of JSON-lines files."""
-    train_lines, test_lines = read_lines(spark, train_path), read_lines(spark, test_path)
-    return train_from_lines(train_lines, test_lines, model_path, report_path, settings)
 
-
-def train_from_lines(
-    train_lines: DataFrame,
-    test_lines: DataFrame,
+def train_and_report(
+    earlier: DataFrame,
+    later: DataFrame,
     model_path: str,
     report_path: str,
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
-    """Explore the training flights, train and save the model, and evaluate it on the test flights.
+    """Explore the `earlier` flights, train and save a model, and evaluate it on the `later` ones.
 
     Returns these reports, which are also stored as tables in the new folder `report_path`:
 
@@ -59,37 +51,76 @@ def train_from_lines(
     - `predictions`: the test forecasts along the same six dimensions
     - `evaluation`: accuracy and confusion shares
 
-    Lines that were of no use lie beside them, in `unusable_train` and `unusable_test`.
+    Flights that were of no use lie beside them, in `unusable_train` and `unusable_test`.
     """
-    spark = train_lines.sparkSession
+    spark = earlier.sparkSession
     refuse_existing(spark, report_path)
     reports: dict[str, DataFrame] = {}
 
     def report(name: str, rows: DataFrame) -> None:
         reports[name] = write_table(rows, f"{report_path}/{name}")
 
-    # The text is parsed once; all later passes read only the columns they need.
-    with scratch_tables(_parse(train_lines), _parse(test_lines)) as (earlier, later):
-        classes = sample_counts(earlier.where(is_usable()), settings.on_time_share, settings.seed)
-        on_training_set = [
-            partial(train, earlier, settings),
-            partial(set_aside, earlier, None, f"{report_path}/unusable_train", need_delay=True),
-            partial(report, "delays", delay_reports(earlier)),
-            partial(report, "classes", classes),
-        ]
-        model = run_together(spark, on_training_set)[0].model
-        scored = score(later, model)
-        unusable = f"{report_path}/unusable_test"
-        with_model = [
-            partial(save_model, spark, model, model_path),
-            partial(set_aside, later, model.categories, unusable, need_delay=True),
-            partial(report, "predictions", prediction_reports(scored)),
-            partial(report, "evaluation", confusion(scored)),
-        ]
-        run_together(spark, with_model)
+    def reject(name: str, flights: DataFrame, categories: Categories | None = None) -> None:
+        set_aside(flights.drop(ROW_KEY), categories, f"{report_path}/{name}", need_delay=True)
+
+    usable = with_row_key(earlier).where(is_usable())
+    on_training_set = [
+        partial(train, earlier, settings),
+        partial(reject, "unusable_train", earlier),
+        partial(report, "delays", delay_reports(earlier)),
+        partial(report, "classes", sample_counts(usable, settings.on_time_share, settings.seed)),
+    ]
+    model = run_together(spark, on_training_set)[0].model
+    scored = score(later, model)
+    with_model = [
+        partial(_deploy, spark, model, model_path),
+        partial(reject, "unusable_test", later, model.categories),
+        partial(report, "predictions", prediction_reports(scored)),
+        partial(report, "evaluation", confusion(scored)),
+    ]
+    run_together(spark, with_model)
     return dict(sorted(reports.items()))
 
 
+def train_from_lines(
+    train_lines: DataFrame,
+    test_lines: DataFrame,
+    model_path: str,
+    report_path: str,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> dict[str, DataFrame]:
+    """`train_and_report` on lines of JSON, which are parsed once for all its passes."""
+    refuse_existing(train_lines.sparkSession, report_path)
+    with scratch_tables(_parse(train_lines), _parse(test_lines)) as (earlier, later):
+        return train_and_report(earlier, later, model_path, report_path, settings)
+
+
+def train_from_files(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    model_path: str,
+    report_path: str,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> dict[str, DataFrame]:
+    """`train_and_report` on two sets of JSON-lines files."""
+    train_lines, test_lines = read_lines(spark, train_path), read_lines(spark, test_path)
+    return train_from_lines(train_lines, test_lines, model_path, report_path, settings)
+
+
+def train_from_tables(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    model_path: str,
+    report_path: str,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> dict[str, DataFrame]:
+    """`train_and_report` on two Parquet tables of model input, which need no parsing."""
+    earlier, later = read_parquet(spark, train_path, FLIGHT), read_parquet(spark, test_path, FLIGHT)
+    return train_and_report(with_stored_key(earlier), later, model_path, report_path, settings)
+
+
 def train_from_csv(
     spark: SparkSession,
     csv_path: str,
@@ -115,7 +146,7 @@ def train_from_csv(
     )
     flights = write_table(flights, flights_path or work_folder(spark, "model-input"))
     model = train(flights.where(earlier), settings).model
-    save_model(spark, model, model_path)
+    _deploy(spark, model, model_path)
 
     sizes = {name: F.lit(n).cast("long") for name, n in observation.get.items() if name != "rows"}
     return forecast_quality(score(flights.where(later), model)).select(*named(**sizes), "*")
@@ -165,6 +196,14 @@ def score_files(
         return run_together(spark, outputs)[0]
 
 
+def _deploy(spark: SparkSession, model: DelayModel, path: str) -> None:
+    """Save the model, unless it has seen no flight: broken input must not displace a good one."""
+    if model.tree.nodes[ROOT].flights:
+        log.info("saved the model in %s", save_model(spark, model, path))
+    else:
+        log.warning("no flight was usable for training, so %s is left as it was", path)
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Keyed flights. One that is not usable keeps its `line_text`, for whoever looks into it."""
     flights = parse_json_lines(with_line_key(lines), FLIGHT, keep=[ROW_KEY, "line_text"])

@@ -25,6 +25,7 @@ from offblock.schemas import CLEANED, FLIGHT, INT, record
 from offblock.sources.folders import make_folder
 from offblock.sources.json_lines import check_json_folder, read_json_lines, write_json_folder
 from offblock.sources.ontime_csv import read_ontime
+from offblock.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def assign_ids(spark: SparkSession, input_path: str, output_path: str) -> None:
 
 def export_flights(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write a Parquet table of model input as JSON lines, which loses nothing."""
-    write_json_folder(spark.read.schema(FLIGHT).parquet(input_path), output_path)
+    write_json_folder(read_parquet(spark, input_path, FLIGHT), output_path)
 
 
 def prepare_model_input(

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from offblock.actions import run_together
 from offblock.model.categories import MAX_CATEGORIES, Categories
-from offblock.model.pipelines import is_mllib_model, load_mllib_model
+from offblock.model.mllib_import import is_mllib_model, load_mllib_model
 from offblock.model.scoring import DelayModel
 from offblock.model.tree import MAX_NODES, NODE, Node, Split, Tree
 from offblock.schemas import FEATURES, INT, TEXT, record

@@ -5,12 +5,11 @@ by its route and by its carrier and time, and all reports are added up from thos
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.columns import named, sums_of
+from offblock.functions.columns import built_once, named, sums_of
 from offblock.functions.flights import (
     DELAYED,
     ON_TIME,
@@ -103,7 +102,7 @@ def _roll_up(
     return parts.groupBy(keys).agg(*sums_of(*sums))
 
 
-@cache
+@built_once
 def _dimension_heading(report: str, columns: tuple[str, ...]) -> Column:
     """A route reads `origin-dest`, and is null if either end is."""
     value, *rest = _as_texts(columns)
@@ -112,7 +111,7 @@ def _dimension_heading(report: str, columns: tuple[str, ...]) -> Column:
     return F.struct(named(report=F.lit(report), group_value=value))
 
 
-@cache
+@built_once
 def _message_heading(report: str, columns: tuple[str, ...]) -> Column:
     unused = F.lit(None).cast("string")
     first, second, *_ = *_as_texts(columns), unused, unused

@@ -10,7 +10,7 @@ from offblock.functions.draws import ROW_KEY, with_row_key
 from offblock.functions.flights import is_complete
 from offblock.functions.text import READ_TO_END, decode_json, fields_of, is_blank
 from offblock.schemas import LINE, json_schema, subset
-from offblock.sources.tables import is_table, stream_files
+from offblock.sources.tables import is_table, read_parquet, stream_files
 
 _LINE_TEXT = subset(LINE, ["line_text"])
 
@@ -18,7 +18,7 @@ _LINE_TEXT = subset(LINE, ["line_text"])
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line_text` of text files, or of a table of lines if the path ends in `.parquet`."""
     if is_table(path):
-        return spark.read.schema(LINE).parquet(path)
+        return read_parquet(spark, path, LINE)
     return spark.read.schema(_LINE_TEXT).text(path)
 
 

@@ -11,10 +11,10 @@ from offblock.functions.text import (
     fields_of,
     is_blank,
     split_csv,
-    strict_cast,
+    strict_casts,
 )
 from offblock.schemas import LINE, RAW
-from offblock.sources.tables import is_table, stream_files
+from offblock.sources.tables import is_table, read_parquet, stream_files
 
 
 def read_ontime(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +24,7 @@ def read_ontime(spark: SparkSession, path: str) -> DataFrame:
     null. A path that ends in `.parquet` is a table of lines; any other holds CSV files.
     """
     if is_table(path):
-        return parse_ontime_lines(spark.read.schema(LINE).parquet(path))
+        return parse_ontime_lines(read_parquet(spark, path, LINE))
     return _typed(spark.read.csv(path, as_text(RAW), header=True, **CSV_OPTIONS))
 
 
@@ -43,4 +43,4 @@ def parse_ontime_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _typed(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return fields.select(*keep, *map(strict_cast, RAW))
+    return fields.select(*keep, *strict_casts(RAW))

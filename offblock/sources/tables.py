@@ -6,13 +6,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offblock.actions import measured, run_together
-from offblock.functions.draws import ROW_KEY
-from offblock.schemas import FLIGHT, LINE, MESSAGE, RAW, TEXT, record
+from offblock.functions.draws import with_stored_key
+from offblock.schemas import FLIGHT, LINE, MESSAGE, RAW, TEXT, conform, record
 from offblock.sources.folders import Draft, exists, is_file, shared_folder
 
 # The tables of a data folder, each stored as `<name>.parquet`.
@@ -48,8 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_sampling(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with a key for each stored row, which makes its samples equal on any cluster."""
-    address = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return read_table(spark, data_dir, name).withColumn(ROW_KEY, address)
+    return with_stored_key(read_table(spark, data_dir, name))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The schema's columns of any Parquet table. A table that lacks one is refused."""
+    return conform(spark.read.parquet(path), schema)
 
 
 def read_if_stored(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

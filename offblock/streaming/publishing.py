@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.functions.text import encode_json
 from offblock.schemas import FLIGHT
 from offblock.sources.json_lines import stream_lines
+from offblock.sources.tables import read_parquet
 from offblock.sources.topics import Broker
 from offblock.streaming.job import BatchCounts, StreamJob, delivery_name
 
@@ -30,4 +31,4 @@ def as_messages(flights: DataFrame) -> DataFrame:
 
 def publish_flights(path: str, broker: Broker, topic: str) -> int:
     """Publish every flight of a Parquet table of model input; return how many were sent."""
-    return broker.publish(as_messages(broker.spark.read.schema(FLIGHT).parquet(path)), topic)
+    return broker.publish(as_messages(read_parquet(broker.spark, path, FLIGHT)), topic)

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 
 from offblock.cli import build_parser, main
@@ -82,6 +83,13 @@ def test_a_typed_table_goes_to_files_and_to_a_topic_as_the_same_text(spark, run,
     assert sorted(messages.select("payload").collect()) == sorted(lines)
 
 
+def test_a_typed_table_is_trained_on_only_when_announced(run, odd_dir):
+    command = f"train {odd_dir}/train_flights.parquet {odd_dir}/test_flights.parquet @/model @/out"
+    with pytest.raises(AnalysisException, match="file_name"):
+        run(command)
+    assert "ratio_correct" in run(f"{command} --typed")
+
+
 def test_running_a_query_by_name(spark, run, odd_dir, tmp_path):
     assert "delayed" in run(f"query delay_class_counts {odd_dir} --output @/result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3

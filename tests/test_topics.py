@@ -1,4 +1,4 @@
-"""The brokers. Kafka's connector is played by a made-up data source, so no server is needed."""
+"""The brokers. The messages, and the data source that plays Kafka's connector, are made up."""
 
 import json
 from pathlib import Path
