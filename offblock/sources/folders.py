@@ -21,15 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name it in `spark.checkpoint.dir`. A single-machine session that names none
     gets a temporary folder for the life of the process.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="offblock-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    spark.conf.set(SHARED_FOLDER_SETTING, temporary)
-    return temporary
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,12 @@
 """Work folders, write-once outputs and the keyed table."""
 
+import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -16,13 +20,16 @@ from tests.helpers import bag, dicts, frame
 
 NOTE = record(key=TEXT, version=LONG, text=TEXT)
 
+# Run in a process of its own, because a session cannot forget its shared folder.
+UNCONFIGURED_JOB = """
+from offblock.session import build_session
+from offblock.sources.folders import exists, shared_folder
 
-def session_without_shared_folder(master):
-    settings = {}
-    return SimpleNamespace(
-        conf=SimpleNamespace(get=settings.get, set=settings.__setitem__),
-        sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
-    )
+spark = build_session("local[1]")
+folder = shared_folder(spark)
+assert exists(spark, folder) and shared_folder(spark.newSession()) == folder
+print(folder)
+"""
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -31,12 +38,24 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert str(Path(first).parent) == spark.conf.get("spark.checkpoint.dir")
 
 
-def test_only_a_single_machine_may_leave_the_shared_folder_unnamed():
-    local = session_without_shared_folder("local[8]")
-    assert shared_folder(local) == shared_folder(local)
-    assert Path(shared_folder(local)).is_dir()
+def test_a_single_machine_gets_a_shared_folder_for_the_life_of_the_process(tmp_path, pytestconfig):
+    printed = subprocess.check_output(
+        [sys.executable, "-c", UNCONFIGURED_JOB],
+        cwd=pytestconfig.rootpath,
+        env=os.environ | {"SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)},
+        text=True,
+        timeout=300,
+    )
+    folder = Path(urlparse(printed.splitlines()[-1]).path)
+    if not folder.is_relative_to(tmp_path):
+        pytest.skip("this environment names a shared folder for every session")
+    assert not folder.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_shared_folder("yarn"))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_a_scratch_table_is_gone_after_its_block(spark):

@@ -172,16 +172,16 @@ def test_training_from_json_lines_evaluates_the_usable_known_flights(spark, requ
         dicts(parse_json_lines(lines.where(f"file_set = '{name}'"), FLIGHT))
         for name in ("train", "test")
     )
-    judged = usable(scorable(later, earlier))
+    rated = usable(scorable(later, earlier))
     (result,) = new_model.train_and_evaluate_model(spark, tables).collect()
 
-    assert result.counttotal == len(judged) == result.label0count + result.label1count
-    assert result.label1count == sum(map(label_of, judged))
-    assert result.truen + result.falsep == pytest.approx(result.label1count / len(judged))
+    assert result.counttotal == len(rated) == result.label0count + result.label1count
+    assert result.label1count == sum(map(label_of, rated))
+    assert result.truen + result.falsep == pytest.approx(result.label1count / len(rated))
     assert result.truep + result.truen == pytest.approx(result.ratio_correct)
     if folder == "large_dir":
         recalls = result.truep / result.label0count + result.truen / result.label1count
-        assert recalls * len(judged) / 2 > evening_rule(judged)
+        assert recalls * len(rated) / 2 > evening_rule(rated)
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
@@ -190,12 +190,12 @@ def test_training_from_csv_splits_by_flight_date(spark, request, folder):
     flights = usable(dicts(preparation.clean_ontime_csv(spark, tables)))
     earlier = [row for row in flights if row["fldate"] < "2023-03-01"]
     later = [row for row in flights if row["fldate"] >= "2023-03-01"]
-    judged = scorable(later, earlier)
+    rated = scorable(later, earlier)
     (result,) = new_model.csv_to_evaluated_model(spark, tables).collect()
 
-    assert result[:4] == (len(earlier), len(later), len(judged), sum(map(label_of, judged)))
+    assert result[:4] == (len(earlier), len(later), len(rated), sum(map(label_of, rated)))
     if folder == "large_dir":
-        assert result.balanced_accuracy > evening_rule(judged) - 0.08
+        assert result.balanced_accuracy > evening_rule(rated) - 0.08
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
@@ -203,12 +203,12 @@ def test_the_network_model_is_rated_on_every_carrier_it_knows(spark, request, fo
     tables = request.getfixturevalue(folder)
     flights = usable(dicts(preparation.clean_whole_network(spark, tables)))
     earlier = [row for row in flights if row["fldate"] < "2022-07-01"]
-    judged = scorable([row for row in flights if row["fldate"] >= "2022-07-01"], earlier)
+    rated = scorable([row for row in flights if row["fldate"] >= "2022-07-01"], earlier)
     result = new_model.network_delay_model(spark, tables).collect()
 
-    assert {row.carrier: row.flights for row in result} == Counter(r["carrier"] for r in judged)
+    assert {row.carrier: row.flights for row in result} == Counter(r["carrier"] for r in rated)
     total, delayed, predicted, caught = (sum(row[n] for row in result) for n in range(1, 5))
-    assert delayed == sum(map(label_of, judged))
+    assert delayed == sum(map(label_of, rated))
     if folder == "large_dir":
         false_alarms = (predicted - caught) / (total - delayed)
-        assert (caught / delayed + 1 - false_alarms) / 2 > evening_rule(judged)
+        assert (caught / delayed + 1 - false_alarms) / 2 > evening_rule(rated)
