@@ -1,7 +1,7 @@
 """Forecasts for tables and streams of flights.
 
-The model becomes part of the query's generated code, so scoring needs no join, shuffle, feature
-vector or Python worker.
+The model becomes an expression of the query, so scoring needs no join, shuffle, feature vector or
+Python worker.
 """
 
 from dataclasses import dataclass

@@ -1,12 +1,14 @@
 """Telling why a model can neither learn from a flight nor score it."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.actions import measured
-from offblock.functions.flights import delay_class, has_all_features, is_all_null, is_present
+from offblock.functions.columns import built_once
+from offblock.functions.flights import delay_class, is_all_null, is_present
 from offblock.model.categories import Categories
 from offblock.schemas import FLIGHT, NUMERIC_FEATURES
 
@@ -26,15 +28,21 @@ def with_rejection(
     The reasons are `unreadable` (every field is null), `missing_feature`, `unknown_category`
     (only with `categories`) and `bad_delay` (only with `need_delay`). Sound flights have none.
     """
-    reason = F.when(is_all_null(FLIGHT), "unreadable").when(~has_all_features(), "missing_feature")
-    suspects = [F.when(~is_present(FLIGHT[name]), name) for name in _CATEGORIES + NUMERIC_FEATURES]
-    if categories is not None:
-        reason = reason.when(~categories.knows_all(), "unknown_category")
-        suspects += [F.when(~categories.knows(name), name) for name in _CATEGORIES]
+    known = {name: categories.knows(name) for name in _CATEGORIES} if categories else {}
+    faults = {"missing": _first_missing(), "unknown": _first_failed(known)}
+    reason = (
+        F.when(is_all_null(FLIGHT), "unreadable")
+        .when(F.isnotnull("missing"), "missing_feature")
+        .when(F.isnotnull("unknown"), "unknown_category")
+    )
     if need_delay:
         reason = reason.when(delay_class().isNull(), "bad_delay")
-    bad_feature = F.when(F.col("reason") != "unreadable", F.coalesce(*suspects))
-    return flights.withColumn("reason", reason).withColumn("bad_feature", bad_feature)
+    return (
+        flights.withColumns(faults)
+        .withColumn("reason", reason)
+        .withColumn("bad_feature", F.when(F.col("reason") != "unreadable", F.coalesce(*faults)))
+        .drop(*faults)
+    )
 
 
 def set_aside(
@@ -48,3 +56,14 @@ def set_aside(
     counts = observation.get
     log.info("set aside %d flights in %s: %s", counts.pop("rows"), path, counts)
     return counts
+
+
+@built_once
+def _first_missing() -> Column:
+    features = _CATEGORIES + NUMERIC_FEATURES
+    return _first_failed({name: is_present(FLIGHT[name]) for name in features})
+
+
+def _first_failed(checks: Mapping[str, Column]) -> Column:
+    """The name of the first check that does not hold, if any."""
+    return F.coalesce(*(F.when(~check, name) for name, check in checks.items()), F.lit(None))

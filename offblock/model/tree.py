@@ -20,10 +20,14 @@ from offblock.sources.tables import small_table
 
 ROOT = "T"
 
-# A tree is compiled into each query that applies it, so it may not be deeper than this.
+# A tree becomes part of each query that applies it, so it may not be deeper than this.
 MAX_DEPTH = 10
 MAX_NODES = 2 ** (MAX_DEPTH + 1) - 1
 
+# The code generated for more tests can be too long for the JVM to compile, which would slow down
+# the whole stage several times. This leaves room for a second tree in the same query.
+MAX_COMPILED_TESTS = 32
+
 NODE = record(
     node_path=TEXT,
     feature=TEXT,
@@ -112,7 +116,11 @@ class Tree:
                 return right
             return f"IF({split.sql()}, {left}, {right})"
 
-        return F.expr(branch(ROOT))
+        nested = branch(ROOT)
+        if nested.count("IF(") <= MAX_COMPILED_TESTS:
+            return F.expr(nested)
+        # Spark generates no code for the body of a lambda, and evaluates only the branches taken.
+        return F.transform(F.array(F.lit(0)), lambda _: F.expr(nested))[0]
 
     def forecast(self) -> Column:
         """The flight's forecast."""

@@ -11,6 +11,7 @@ from offblock.actions import cached, run_together
 from offblock.functions.flights import delay_class
 from offblock.functions.text import encode_json
 from offblock.model.categories import Categories
+from offblock.model.scoring import DelayModel
 from offblock.model.screening import with_rejection
 from offblock.model.store import load_model
 from offblock.operators.reports import count_by
@@ -23,6 +24,16 @@ REJECTED = record(*MESSAGE_ADDRESS, reason=TEXT, bad_feature=TEXT, payload=TEXT)
 OUTCOMES = record(origin=TEXT, pred_dtree=DOUBLE, reason=TEXT, n=LONG)
 
 
+def score_messages(messages: DataFrame, model: DelayModel) -> DataFrame:
+    """Each message's address and `SCORED` fields, with a forecast or a `reason` for having none."""
+    forecast = F.when(F.isnull("reason"), model.tree.forecast())
+    return (
+        _screen(messages, model.categories)
+        .withColumns({"label": delay_class(), "pred_dtree": forecast})
+        .drop("depdelay", "arrdelay", "dist")
+    )
+
+
 def start_scoring(
     model_path: str,
     source: MessageSource,
@@ -39,12 +50,6 @@ def start_scoring(
     spot the repeats of a broker that delivers at least once.
     """
     model = load_model(source.spark, model_path)
-    forecast = F.when(F.isnull("reason"), model.tree.forecast())
-    screened = (
-        _screen(source.subscribe(topics), model.categories)
-        .withColumns({"label": delay_class(), "pred_dtree": forecast})
-        .drop("depdelay", "arrdelay", "dist")
-    )
     payload = encode_json([*SCORED.names, *trace]).alias("payload")
 
     def handle(batch: DataFrame, batch_id: int) -> BatchCounts:
@@ -61,7 +66,7 @@ def start_scoring(
             published, rejected = run_together(batch.sparkSession, steps)
         return {"received": received, "published": published, **rejected}
 
-    return job.each_batch(screened, handle)
+    return job.each_batch(score_messages(source.subscribe(topics), model), handle)
 
 
 def start_quarantine(

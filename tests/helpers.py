@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from offblock.model.tree import Node, Split, Tree
 from offblock.schemas import FLIGHT, MESSAGE
 
 NAN = float("nan")
@@ -95,6 +96,19 @@ def random_flights(count, seed=1):
     return flights
 
 
+def distance_tree(leaves):
+    """A tree with a leaf for each whole distance below `leaves`. The odd ones are delayed."""
+
+    def halves(path, low, high):
+        middle = (low + high) // 2
+        yield path, Node(Split("dist", threshold=middle) if low < high else None, low % 2.0, 0.5)
+        if low < high:
+            yield from halves(path + "L", low, middle)
+            yield from halves(path + "R", middle + 1, high)
+
+    return Tree(dict(halves("T", 0, leaves - 1)))
+
+
 def as_json(fields):
     """A record as JSON text."""
     names = {"dofw": "dofW", "dofm": "dofM"}

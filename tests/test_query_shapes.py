@@ -1,10 +1,17 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from offblock.model.scoring import score_in_detail
+from offblock.model.store import load_model
+from offblock.model.tree import MAX_COMPILED_TESTS
 from offblock.plans.catalog import all_queries
+from offblock.sources.tables import read_table
+from offblock.streaming.scoring import score_messages
+from tests.helpers import distance_tree
 
 ROW_BY_ROW = [
     "balanced_training_sample",
@@ -32,6 +39,10 @@ GROUPED = [
 JIT_LIMIT = 8000
 
 
+def longest_method(explained):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained)))
+
+
 @pytest.fixture
 def explain(spark, data_dir, capsys):
     def plan_of(name, mode="simple", then=lambda result: result):
@@ -59,8 +70,17 @@ def test_reports_scan_once_and_aggregate_before_they_shuffle(explain, name):
 
 @pytest.mark.parametrize("name", ROW_BY_ROW + GROUPED)
 def test_generated_code_is_small_enough_to_be_compiled(explain, name):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(name, "codegen"))
-    assert max(map(int, sizes)) < JIT_LIMIT
+    assert longest_method(explain(name, "codegen")) < JIT_LIMIT
+
+
+@pytest.mark.parametrize("tests", [MAX_COMPILED_TESTS, 63, 127])
+@pytest.mark.parametrize(
+    ("apply", "table"), [(score_in_detail, "test_flights"), (score_messages, "flight_messages")]
+)
+def test_no_tree_makes_the_generated_code_too_long(spark, data_dir, capsys, apply, table, tests):
+    model = replace(load_model(spark, data_dir), tree=distance_tree(tests + 1))
+    apply(read_table(spark, data_dir, table), model).explain("codegen")
+    assert longest_method(capsys.readouterr().out) < JIT_LIMIT
 
 
 def test_the_delay_filter_and_the_column_choice_reach_the_scan(explain):

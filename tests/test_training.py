@@ -15,6 +15,7 @@ from offblock.model import examples
 from offblock.model.learner import TreeLearner
 from offblock.model.scoring import score, score_in_detail
 from offblock.model.training import TreeSettings, grow, train
+from offblock.model.tree import MAX_COMPILED_TESTS
 from offblock.operators.sampling import balanced_sample
 from offblock.plans.new_model import grow_delay_tree, readable_delay_tree
 from offblock.plans.sampling import balanced_training_sample
@@ -154,6 +155,15 @@ def test_cutting_a_deep_tree_equals_growing_a_shallow_one(spark, category_sets):
     assert trees[4] != trees[6]
 
 
+def test_a_tree_too_large_to_be_compiled_is_counted_rightly(spark):
+    rows = random_flights(3000)
+    tree = grow(frame(spark, rows), TreeSettings(depths=(10,))).tree
+    nodes = {row["node_path"]: row for row in dicts(tree.node_table(spark))}
+    assert len(nodes) // 2 > MAX_COMPILED_TESTS
+    for path, flights in reach(nodes, labelled(rows)):
+        assert nodes[path]["flights"] == len(flights)
+
+
 def test_the_model_is_the_same_however_the_work_is_spread(spark, monkeypatch):
     flights = frame(spark, random_flights(1000)).selectExpr("*", "xxhash64(_id) AS row_key")
     in_one_task = train(flights)
