@@ -55,9 +55,12 @@ class Categories:
         return (F.array_position(listed, F.col(feature).cast("string")) - 1).cast("int")
 
 
-def learn_categories(training: DataFrame, limit: int = MAX_CATEGORIES) -> Categories:
-    """Number each feature's values from the commonest down; ties go by text."""
-    counts = category_counts(training).orderBy(F.desc("flights"), "category").take(limit + 1)
+def learn_categories(
+    training: DataFrame, weight: str | None = None, limit: int = MAX_CATEGORIES
+) -> Categories:
+    """Number each feature's values by their `category_counts`, commonest first; ties go by text."""
+    ranking = category_counts(training, weight).orderBy(F.desc("flights"), "category")
+    counts = ranking.take(limit + 1)
     if len(counts) > limit:
         raise ValueError(f"the training flights have more than {limit} categories")
     return Categories.from_pairs((row.feature, row.category) for row in counts)

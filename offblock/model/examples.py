@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from offblock.actions import cached, measured, run_together
 from offblock.functions.columns import named
-from offblock.functions.flights import DELAYED, delay_class
+from offblock.functions.flights import DELAYED, delay_class, is_usable
+from offblock.model.categories import Categories, learn_categories
 from offblock.model.learner import TreeLearner
 from offblock.model.tree import ROOT, Tally, Tree
-from offblock.schemas import FEATURES
-from offblock.sources.folders import Draft, shared_folder
-from offblock.sources.tables import write_table
+from offblock.schemas import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
+from offblock.sources.tables import scratch_tables
 
 # MLlib caches four bytes per row and vector slot. A task gets at most 128 MB of that, and at
 # least enough to be worth starting.
@@ -48,11 +48,15 @@ class Fit:
 
 @dataclass(frozen=True)
 class Examples:
-    """The stored examples, their cached vectors, and how many of them each weight counts."""
+    """The stored examples, their cached vectors, and how many of them each weight counts.
+
+    `usable_flights` is the number of flights that they were drawn from.
+    """
 
     table: DataFrame
     vectors: DataFrame
     sizes: Mapping[str, int]
+    usable_flights: int
     learner: TreeLearner
     fills_cluster: bool
 
@@ -87,28 +91,43 @@ class Examples:
 
 @contextmanager
 def condensed(
-    flights: DataFrame, weights: Mapping[str, Column], make_learner: Callable[[], TreeLearner]
+    flights: DataFrame,
+    drawn: Column,
+    weights: Mapping[str, Column],
+    make_learner: Callable[[Categories], TreeLearner],
 ) -> Iterator[Examples]:
-    """The usable `flights` as examples, for the block.
+    """The usable `flights` that are `drawn`, as examples for the block. Reads the flights once.
 
     `weights` names each weight column and gives the condition on the flights that it counts.
-    `make_learner` has categories to learn, and does so while the examples are being stored.
     """
-    spark = flights.sparkSession
-    counts = {name: F.count_if(condition) for name, condition in weights.items()}
-    groups = flights.groupBy(*FEATURES, delay_class().alias("label"))
-    examples, observation = measured(
-        groups.agg(*named(flights=F.count("*"), **counts)),
+    groups, observation = measured(
+        _grouped(flights, drawn, weights),
+        usable=F.sum("usable"),
         **{name: F.count_if(F.col(name) > 0) for name in weights},
     )
-    with Draft(spark, shared_folder(spark)) as scratch:
-        store = partial(write_table, examples, f"{scratch.path}/examples")
-        table, learner = run_together(spark, [store, make_learner])
-        sizes = observation.get
-        cores = spark.sparkContext.defaultParallelism
-        tasks = _task_count(sizes.pop("rows") * len(learner.slots), cores)
+    with scratch_tables(groups) as (stored,):
+        learner = make_learner(learn_categories(stored, weight="flights"))
+        table, seen = stored.where("label IS NOT NULL"), observation.get
+        sizes = {name: seen[name] for name in weights}
+        cores = flights.sparkSession.sparkContext.defaultParallelism
+        tasks = _task_count(max(sizes.values()) * len(learner.slots), cores)
         with cached(learner.vectorize(table.repartition(tasks, *FEATURES), *weights)) as vectors:
-            yield Examples(table, vectors, sizes, learner, fills_cluster=tasks > cores)
+            yield Examples(table, vectors, sizes, seen["usable"] or 0, learner, tasks > cores)
+
+
+def _grouped(flights: DataFrame, drawn: Column, weights: Mapping[str, Column]) -> DataFrame:
+    """All flights in groups. Those that are no example still count for their categories.
+
+    They lose their numbers and their `label`, so that they fall into few groups.
+    """
+    marked = flights.withColumn("usable", is_usable())
+    marked = marked.withColumn("is_example", F.col("usable") & drawn)
+    is_example = F.col("is_example")
+    details = {name: F.col(name) for name in NUMERIC_FEATURES} | {"label": delay_class()}
+    keys = named(**{name: F.when(is_example, detail) for name, detail in details.items()})
+    counts = {name: F.count_if(is_example & condition) for name, condition in weights.items()}
+    groups = marked.groupBy(*CATEGORY_FEATURES, *keys)
+    return groups.agg(*named(flights=F.count("*"), usable=F.count_if("usable"), **counts))
 
 
 def _task_count(slots: int, cores: int) -> int:

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -13,21 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from offblock.functions.draws import uniform, with_row_key
-from offblock.functions.flights import is_usable
-from offblock.model.categories import learn_categories
+from offblock.model.categories import Categories
 from offblock.model.examples import Examples, condensed
 from offblock.model.learner import TreeLearner
 from offblock.model.scoring import DelayModel
-from offblock.model.tree import MAX_DEPTH
-from offblock.operators.sampling import ON_TIME_SHARE, SEED, balanced_sample
-from offblock.schemas import DOUBLE, INT, record
+from offblock.model.tree import MAX_DEPTH, ROOT
+from offblock.operators.sampling import ON_TIME_SHARE, SEED, is_in_balanced_sample
+from offblock.schemas import DOUBLE, INT, LONG, record
 from offblock.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 # The weight of the tree that sees every flight.
 _WHOLE = "whole"
-_DEPTH_TRIAL = record(max_depth=INT, mean_accuracy=DOUBLE, chosen=BooleanType())
+_DEPTH_TRIAL = record(
+    max_depth=INT, mean_accuracy=DOUBLE, chosen=BooleanType(), usable_rows=LONG, sample_rows=LONG
+)
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,10 @@ class TreeSettings:
         if not all(0 <= depth <= MAX_DEPTH for depth in self.depths):
             raise ValueError(f"depths must lie between 0 and {MAX_DEPTH}: {self.depths}")
 
+    def learner(self, categories: Categories) -> TreeLearner:
+        """What fits trees over these categories."""
+        return TreeLearner(categories, self.category_sets, self.max_bins, self.seed)
+
 
 DEFAULT_SETTINGS = TreeSettings()
 
@@ -58,10 +62,13 @@ class Training:
     model: DelayModel
     depth: int
     mean_accuracy: Mapping[int, float | None]
+    usable_flights: int
 
     def depth_table(self, spark: SparkSession) -> DataFrame:
-        """One row per depth limit tried."""
-        rows = ((depth, mean, depth == self.depth) for depth, mean in self.mean_accuracy.items())
+        """One row per depth limit tried, with the usable flights before and after sampling."""
+        sizes = (self.usable_flights, self.model.tree.nodes[ROOT].flights)
+        trials = self.mean_accuracy.items()
+        rows = ((depth, mean, depth == self.depth, *sizes) for depth, mean in trials)
         return small_table(spark, rows, _DEPTH_TRIAL)
 
 
@@ -86,24 +93,19 @@ def train_pipeline(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS
 
 def grow(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DelayModel:
     """One tree of the greatest depth on all usable flights, without sampling or validation."""
-    usable, make_learner = flights.where(is_usable()), partial(_learner, flights, settings)
-    with condensed(usable, {_WHOLE: F.lit(True)}, make_learner) as examples:
+    everything = F.lit(True)
+    with condensed(flights, everything, {_WHOLE: everything}, settings.learner) as examples:
         tree = examples.fit_all(max(settings.depths))[_WHOLE].tree
         return DelayModel(tree, examples.learner.categories)
 
 
-def _learner(flights: DataFrame, settings: TreeSettings) -> TreeLearner:
-    categories = learn_categories(flights)
-    return TreeLearner(categories, settings.category_sets, settings.max_bins, settings.seed)
-
-
 def _folded_sample(flights: DataFrame, settings: TreeSettings) -> AbstractContextManager[Examples]:
     """The balanced sample, with a weight for all of it and one for each fold that is left out."""
-    usable = with_row_key(flights).where(is_usable())
+    drawn = is_in_balanced_sample(settings.on_time_share, settings.seed)
     fold = F.floor(uniform(settings.seed, "fold") * settings.folds)
-    sample = balanced_sample(usable, settings.on_time_share, settings.seed).withColumn("fold", fold)
+    folded = with_row_key(flights).withColumn("fold", fold)
     folds = {f"without_fold_{n}": F.col("fold") != n for n in range(settings.folds)}
-    return condensed(sample, {_WHOLE: F.lit(True), **folds}, partial(_learner, flights, settings))
+    return condensed(folded, drawn, {_WHOLE: F.lit(True), **folds}, settings.learner)
 
 
 def _cross_validate(examples: Examples, depths: tuple[int, ...]) -> Training:
@@ -121,4 +123,4 @@ def _cross_validate(examples: Examples, depths: tuple[int, ...]) -> Training:
     best = max(accuracy, key=lambda depth: accuracy[depth] or 0.0)
     log.info("chose depth %d by mean held-out accuracy: %s", best, accuracy)
     model = DelayModel(fits[_WHOLE].tree.cut(best), examples.learner.categories)
-    return Training(model, best, accuracy)
+    return Training(model, best, accuracy, examples.usable_flights)

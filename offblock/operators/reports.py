@@ -57,12 +57,16 @@ def prediction_counts(scored: DataFrame, *keys: str) -> DataFrame:
     return count_by(scored, groups).orderBy(groups)
 
 
-def category_counts(flights: DataFrame) -> DataFrame:
-    """The `flights` per `feature` and non-null `category`, for all four features in one scan."""
+def category_counts(flights: DataFrame, weight: str | None = None) -> DataFrame:
+    """The `flights` per `feature` and non-null `category`, for all four features in one scan.
+
+    A row is one flight, or as many as its `weight` column says.
+    """
+    per_row = F.col(weight) if weight else F.lit(1)
     return (
-        flights.withColumn("dofw", F.col("dofw").cast("string"))
-        .unpivot([], list(CATEGORY_FEATURES), "feature", "category")
+        flights.withColumns({"dofw": F.col("dofw").cast("string"), "flights": per_row})
+        .unpivot("flights", list(CATEGORY_FEATURES), "feature", "category")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
-        .agg(F.count("*").alias("flights"))
+        .agg(F.sum("flights").alias("flights"))
     )

@@ -33,14 +33,21 @@ def balanced_sample(
     return stratified_sample(flights, delay_class(), _class_shares(on_time_share), seed)
 
 
+def is_in_balanced_sample(on_time_share: float = ON_TIME_SHARE, seed: int = SEED) -> Column:
+    """Whether `balanced_sample` keeps the flight, which must have a row key."""
+    return _is_drawn(delay_class(), _class_shares(on_time_share), seed)
+
+
 def sample_counts(
     flights: DataFrame, on_time_share: float = ON_TIME_SHARE, seed: int = SEED
 ) -> DataFrame:
     """The size of each class before and after `balanced_sample`, from one scan."""
+    drawn = is_in_balanced_sample(on_time_share, seed)
     return (
-        _mark_sample(flights, on_time_share, seed)
-        .groupBy("delayed")
-        .agg(F.count("*").alias("input_rows"), F.count_if("drawn").alias("sampled_rows"))
+        with_row_key(flights)
+        .where(has_valid_delay())
+        .groupBy(delay_class().alias("delayed"))
+        .agg(F.count("*").alias("input_rows"), F.count_if(drawn).alias("sampled_rows"))
     )
 
 
@@ -65,13 +72,6 @@ def _class_shares(on_time_share: float) -> Shares:
     return {ON_TIME: on_time_share, DELAYED: 1.0}
 
 
-def _mark_sample(flights: DataFrame, on_time_share: float, seed: int) -> DataFrame:
-    """The flights that have a class, with that class and whether the sample has `drawn` them."""
-    drawn = _is_drawn(delay_class(), _class_shares(on_time_share), seed)
-    marks = {"delayed": delay_class(), "drawn": drawn}
-    return with_row_key(flights).where(has_valid_delay()).withColumns(marks)
-
-
 def _is_drawn(stratum: Column, shares: Shares, seed: int) -> Column:
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie between 0 and 1: {dict(shares)}")

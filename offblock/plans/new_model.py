@@ -1,19 +1,15 @@
 """Training a new model, looking into it and judging it. Every query trains afresh."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from offblock.actions import run_together
 from offblock.functions.flights import is_usable
 from offblock.jobs.modelling import evaluate_network_model, train_from_csv, train_from_lines
 from offblock.model.scoring import DelayModel, compare_models, forecast, score, score_in_detail
 from offblock.model.screening import set_aside
 from offblock.model.store import load_model, save_model, save_pipeline
 from offblock.model.training import TreeSettings, grow, train, train_pipeline
-from offblock.model.tree import ROOT
 from offblock.operators.evaluation import CELLS
 from offblock.operators.rollups import prediction_reports
 from offblock.plans.preparation import CSV_SPLIT_DATE
@@ -48,12 +44,7 @@ def readable_delay_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean held-out accuracy of depths 4, 5 and 6, and which of them was chosen."""
-    flights = read_for_sampling(spark, data_dir, "train_flights")
-    steps = [partial(train, flights), flights.where(is_usable()).count]
-    training, usable_rows = run_together(spark, steps)
-    sizes = {"usable_rows": usable_rows, "sample_rows": training.model.tree.nodes[ROOT].flights}
-    columns = {name: F.lit(size).cast("long") for name, size in sizes.items()}
-    return training.depth_table(spark).withColumns(columns)
+    return train(read_for_sampling(spark, data_dir, "train_flights")).depth_table(spark)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,17 @@ def test_the_model_is_the_same_however_the_work_is_spread(spark, monkeypatch):
     assert train(flights.repartition(7)) == in_one_task
 
 
+def test_training_reads_each_flight_once(spark):
+    flights, read = frame(spark, random_flights(300)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert train(flights.mapInArrow(counting, flights.schema)).usable_flights == read.value == 300
+
+
 def test_the_smaller_depth_wins_a_tie(spark):
     flights = [flight(crsdephour=h, depdelay=60.0 * (h > 17)) for h in (8, 20)] * 200
     trained = train(frame(spark, flights), TreeSettings(depths=(6, 5, 4)))
