@@ -1,7 +1,7 @@
 """The command line: one subcommand per job."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -12,7 +12,7 @@ from offblock.jobs import modelling, preparing
 from offblock.model.store import load_model
 from offblock.model.training import DEFAULT_SETTINGS, TreeSettings
 from offblock.operators.cleaning import AIRPORTS, CARRIERS, Codes
-from offblock.plans.catalog import all_queries
+from offblock.plans.catalog import all_queries, query_list
 from offblock.session import build_session
 from offblock.sources.tables import write_table
 from offblock.sources.topics import Broker, FolderBroker, KafkaBroker
@@ -56,8 +56,9 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def train_csv(spark: SparkSession, args: Namespace) -> None:
     """Go from CSV downloads to a saved model and its accuracy."""
+    scope = (args.airports, args.carriers)
     summary = modelling.train_from_csv(
-        spark, args.input, args.split_date, args.model, args.flights, _tree_settings(args)
+        spark, args.input, args.split_date, args.model, args.flights, _tree_settings(args), *scope
     )
     summary.show(vertical=True)
 
@@ -157,7 +158,7 @@ _ARGUMENTS = {
     "model": {"help": "folder of the saved model"},
     "reports": {"help": "folder for the reports, which must not exist"},
     "split_date": {"type": date.fromisoformat, "help": "first day of the test set, as yyyy-mm-dd"},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
     "tables": {"help": "folder of Parquet tables"},
     "broker": {"help": f"{KAFKA_PREFIX}host:port[,host:port], or a folder that stands in"},
     "topic": {"help": "topic to publish to"},
@@ -202,7 +203,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     prepare: ("input", "output", "split_date", *_SCOPE),
     export: ("input", "output"),
     train: ("train", "test", "model", "reports", "--typed", *_TRAINING, "--rows"),
-    train_csv: ("input", "split_date", "model", "--flights", *_TRAINING),
+    train_csv: ("input", "split_date", "model", "--flights", *_SCOPE, *_TRAINING),
     train_mllib: ("train", "model", *_TRAINING),
     show_model: ("model", "--rows"),
     score: ("model", "input", "output"),
@@ -228,6 +229,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if run is query:
+            command.epilog, command.formatter_class = query_list(), RawDescriptionHelpFormatter
     return parser
 
 

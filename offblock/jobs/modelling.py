@@ -1,4 +1,4 @@
-"""Training a model on earlier flights, saving it, and judging it on later ones."""
+"""Training a model on earlier flights, saving it, and rating it on later ones."""
 
 import logging
 from datetime import date
@@ -128,6 +128,8 @@ def train_from_csv(
     model_path: str,
     flights_path: str | None = None,
     settings: TreeSettings = DEFAULT_SETTINGS,
+    airports: cleaning.Codes = cleaning.AIRPORTS,
+    carriers: cleaning.Codes = cleaning.CARRIERS,
 ) -> DataFrame:
     """Clean CSV downloads, then train and save a model of the flights before `split_date`.
 
@@ -135,7 +137,7 @@ def train_from_csv(
     folder. Returns one row: the usable `train_rows` and `test_rows`, and the model's
     `forecast_quality` on the latter.
     """
-    cleaned = cleaning.clean_flights(read_ontime(spark, csv_path))
+    cleaned = cleaning.clean_flights(read_ontime(spark, csv_path), airports, carriers)
     earlier, later = (
         is_usable() & (F.col("dataset") == dataset) for dataset in (cleaning.TRAIN, cleaning.TEST)
     )

@@ -78,16 +78,28 @@ class Examples:
         if self.sizes[weight]:
             fitted = self.learner.fit(self.vectors, weight, self.sizes[weight], depth)
             splits = self.learner.read_splits(fitted)
-
-        ends = self.table.groupBy(Tree.from_splits(splits).last_node().alias("node_path"), "label")
-        per_leaf_and_class = ends.agg(F.sum(weight), F.sum("flights") - F.sum(weight)).collect()
-        seen, held_out = [], []
-        for path, label, *counts in per_leaf_and_class:
-            for tallies, flights in zip((seen, held_out), counts, strict=True):
-                if flights:
-                    tallies.append(Tally(path, flights, flights if label == DELAYED else 0))
+        seen, held_out = self._tally(Tree.from_splits(splits), weight)
         return Fit(Tree.from_splits(splits, seen), held_out)
 
+    def _tally(self, tree: Tree, weight: str) -> tuple[list[Tally], list[Tally]]:
+        """Where the flights that the weight counts, and the others, end in the tree."""
+
+        def all_and_delayed(flights: Column) -> Column:
+            delayed = F.when(F.col("label") == DELAYED, flights).otherwise(0)
+            return F.array(F.sum(flights), F.sum(delayed))
+
+        per_leaf = (
+            self.table.groupBy(tree.last_node().alias("node_path"))
+            .agg(
+                all_and_delayed(F.col(weight)).alias("seen"),
+                all_and_delayed(F.col("flights") - F.col(weight)).alias("held_out"),
+            )
+            .collect()
+        )
+        seen = [Tally(leaf.node_path, *leaf.seen) for leaf in per_leaf]
+        held_out = [Tally(leaf.node_path, *leaf.held_out) for leaf in per_leaf]
+        return seen, [tally for tally in held_out if tally.flights]
+
 
 @contextmanager
 def condensed(

@@ -29,11 +29,11 @@ def with_rejection(
     (only with `categories`) and `bad_delay` (only with `need_delay`). Sound flights have none.
     """
     known = {name: categories.knows(name) for name in _CATEGORIES} if categories else {}
-    faults = {"missing": _first_missing(), "unknown": _first_failed(known)}
+    faults = {"_missing": _first_missing(), "_unknown": _first_failed(known)}
     reason = (
         F.when(is_all_null(FLIGHT), "unreadable")
-        .when(F.isnotnull("missing"), "missing_feature")
-        .when(F.isnotnull("unknown"), "unknown_category")
+        .when(F.isnotnull("_missing"), "missing_feature")
+        .when(F.isnotnull("_unknown"), "unknown_category")
     )
     if need_delay:
         reason = reason.when(delay_class().isNull(), "bad_delay")
@@ -53,8 +53,8 @@ def set_aside(
     by_reason = {reason: F.count_if(F.col("reason") == reason) for reason in REASONS}
     rejected, observation = measured(rejected, **by_reason)
     rejected.write.parquet(path, mode="errorifexists")
-    counts = observation.get
-    log.info("set aside %d flights in %s: %s", counts.pop("rows"), path, counts)
+    counts = {reason: n for reason, n in observation.get.items() if reason in REASONS}
+    log.info("set aside %d flights in %s: %s", sum(counts.values()), path, counts)
     return counts
 
 

@@ -31,3 +31,10 @@ def all_queries() -> dict[str, Query]:
     for module in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
         found |= queries_of(import_module(module.name))
     return found
+
+
+def query_list() -> str:
+    """A line for each query, with its name and what it returns."""
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    width = max(map(len, summaries))
+    return "\n".join(f"{name:{width}}  {summary}" for name, summary in summaries.items())

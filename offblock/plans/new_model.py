@@ -1,4 +1,4 @@
-"""Training a new model, looking into it and judging it. Every query trains afresh."""
+"""Training a new model, looking into it and rating it. Every query trains afresh."""
 
 from datetime import date
 
@@ -77,7 +77,7 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mllib_model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for a model in MLlib's format: MLlib forecasts, and then this library loads it."""
+    """Each test flight's forecast by a new MLlib pipeline, and by its files as loaded here."""
     pipeline = train_pipeline(read_for_sampling(spark, data_dir, "train_flights"))
     reloaded = load_model(spark, save_pipeline(spark, pipeline, work_folder(spark, "model")))
     scored = forecast(read_table(spark, data_dir, "test_flights"), reloaded, "reloaded_prediction")

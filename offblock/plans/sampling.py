@@ -14,10 +14,10 @@ def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each class before and after that sample."""
+    """The size of each class before and after the balanced sample."""
     return sample_counts(read_for_sampling(spark, data_dir, "train_flights"))
 
 
 def sampled_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each origin's delay rate as that sample tells it, to see that no airport is distorted."""
+    """Each origin's delay rate as the balanced sample tells it, to see that none is distorted."""
     return estimated_delay_rates(read_for_sampling(spark, data_dir, "train_flights"), "origin")

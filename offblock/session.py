@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column makes building a query several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A cached batch is read twice and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

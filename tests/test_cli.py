@@ -1,5 +1,6 @@
 """The commands, chained as a user would run them on made-up downloads."""
 
+import re
 from datetime import date
 
 import pytest
@@ -101,6 +102,12 @@ def test_an_unknown_query_is_refused(capsys):
     assert "delayed_by_route" in capsys.readouterr().err
 
 
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    assert re.search(r"delayed_by_carrier +Delayed flights per carrier", capsys.readouterr().out)
+
+
 def test_kafka_options_are_key_value_pairs(capsys):
     command = ["drain", "kafka://broker.invalid:9092", "flightp", "job", "--kafka-option"]
     assert build_parser().parse_args([*command, "a=b=c"]).kafka_option == [("a", "b=c")]
