@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# Left alone, Spark splits a mid-sized scan into a few more tasks than there are cores, and most
+# cores then wait for those last ones.
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+SCAN_TASKS_PER_CORE = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,4 +28,8 @@ def build_session(
     The library works with any session: no result depends on these settings.
     """
     builder = SparkSession.builder.appName("offblock").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(SCAN_TASKS_SETTING, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(SCAN_TASKS_SETTING, SCAN_TASKS_PER_CORE * cores)
+    return spark
