@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from offblock.functions.columns import named
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order.
@@ -33,6 +35,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action of the block free its shuffle files as it ends, not at some later time."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on `rows` count them as `rows`, and compute `totals`, in passing.
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Hashable, Iterable
 from functools import cache, reduce, wraps
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,14 @@ def sums_of(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of the columns of `rows`."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Reuse a large constant expression, as each of its operators costs calls into the JVM.
 

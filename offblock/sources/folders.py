@@ -6,6 +6,7 @@ Only a `Draft` can be removed, and a draft is always a new folder of this run's
 import atexit
 import shutil
 import tempfile
+from contextlib import closing
 from typing import Self
 from uuid import uuid4
 
@@ -62,6 +63,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark assumes for it, for readers other than Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small new file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under `path`."""
     system, location = _locate(spark, path)

@@ -89,6 +89,15 @@ def write_once(rows: DataFrame, parent: str, name: str, **totals: Column) -> dic
     return seen
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, into the shared folder, where the loss of an executor cannot reach them."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_tables(*tables: DataFrame) -> Iterator[list[DataFrame]]:
     """Compute each DataFrame once, into a table in the shared folder that lasts for the block."""
