@@ -1,6 +1,7 @@
 """Records to and from CSV and JSON text. Bad text gives nulls and never an error."""
 
 from collections.abc import Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from offblock.functions.columns import built_once
 from offblock.schemas import DOUBLE, INT, JSON_NAMES, TEXT, json_schema, record
 
-# Quotes are doubled, not backslashed. The parser fails a line that has more than `maxColumns`
-# fields even if it needs only the first few, so that limit is raised far beyond any real line.
-CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Quotes are doubled, not backslashed.
+CSV_OPTIONS = {"escape": '"'}
+_CSV_FIELD = r'(?:"[^"]*+")*+[^,]*+'
 
-# The field that `decode_json` adds to a schema.
-READ_TO_END = "_end"
+# The fields that `decode_json` adds to a schema. No text can know their names, and so forge them.
+_READ_TO_END, _HAD_ERROR = ADDED_FIELDS = (f"_{token_hex(8)}", f"_{token_hex(8)}")
+JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _HAD_ERROR}
 
 # How a CSV value of each type must be written. A cast alone would also take `NaN` and `12d` as
 # doubles, and `2023` as a date.
@@ -37,8 +38,12 @@ def as_text(schema: StructType) -> StructType:
 
 
 def split_csv(line: str, schema: StructType) -> Column:
-    """A struct of the line's leading fields as text. Absent and empty fields are null."""
-    return F.from_csv(line, as_text(schema).simpleString(), CSV_OPTIONS)
+    """A struct of the line's leading fields as text. Absent and empty fields are null.
+
+    The parser fails on a line of very many fields, so it is given only those that are needed.
+    """
+    leading = F.regexp_extract(line, rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{len(schema) - 1}}}+", 0)
+    return F.from_csv(leading, as_text(schema).simpleString(), CSV_OPTIONS)
 
 
 @built_once
@@ -56,18 +61,29 @@ def strict_casts(schema: StructType) -> tuple[Column, ...]:
 
 
 def decode_json(column: str, schema: StructType) -> Column:
-    """A struct of the object's fields. A missing or wrong-typed one is null.
+    """A struct of the object's fields, null if missing or wrong-typed, and the `ADDED_FIELDS`.
 
-    Spark stops reading at the brace that closes the object and overlooks whatever follows, such as
-    a second object after a lost line break. So the field `READ_TO_END` is slipped in before the
-    text's final brace: it comes out true only if the text is one whole JSON object.
+    Every JSON function of Spark stops at the brace that closes the object and overlooks whatever
+    follows, such as a second object after a lost line break. So a field is slipped in before the
+    text's final brace, which is only read if that brace is the object's own.
     """
-    text, new_end = F.col(column), f',"{READ_TO_END}":true}}'
+    text, new_end = F.col(column), f',"{_READ_TO_END}":true}}'
     # Cut as bytes, which unlike characters need not be counted first.
     opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    padded = F.regexp_replace(text, r"\}\s+\z", new_end)
+    padded = F.regexp_replace(text, r"\}[ \t\r\n]+\z", new_end)
     marked = F.when(text.endswith("}"), F.concat(opened, F.lit(new_end))).otherwise(padded)
-    return F.from_json(marked, json_schema(schema).add(READ_TO_END, BooleanType()), JSON_OPTIONS)
+    layout = json_schema(schema).add(_READ_TO_END, BooleanType()).add(_HAD_ERROR, TEXT)
+    return F.from_json(marked, layout, JSON_OPTIONS)
+
+
+def is_whole_json(column: str, decoded: Column) -> Column:
+    """Whether the text that `decode_json` turned into `decoded` is exactly one valid object.
+
+    Spark reads on after an error in a wanted field, be it of type or of syntax. Only such a text is
+    parsed a second time, now wanting no field, so that any error of syntax ends the parse.
+    """
+    strictly = decode_json(column, record())[_READ_TO_END]
+    return decoded[_READ_TO_END] & (decoded[_HAD_ERROR].isNull() | strictly)
 
 
 def encode_json(columns: Iterable[str]) -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.functions.draws import ROW_KEY, with_row_key
 from offblock.functions.flights import is_complete
-from offblock.functions.text import READ_TO_END, decode_json, fields_of, is_blank
+from offblock.functions.text import ADDED_FIELDS, decode_json, fields_of, is_blank, is_whole_json
 from offblock.schemas import LINE, json_schema, subset
 from offblock.sources.tables import is_table, read_parquet, stream_files
 
@@ -27,13 +26,6 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return stream_files(spark, path, "parquet" if is_table(path) else "text", _LINE_TEXT)
 
 
-def with_line_key(lines: DataFrame) -> DataFrame:
-    """Key lines for sampling, by file and line number where those are known."""
-    if "line_no" not in lines.columns:
-        return with_row_key(lines)
-    return lines.withColumn(ROW_KEY, F.xxhash64("file_name", "line_no"))
-
-
 def parse_json(
     rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,10 +33,10 @@ def parse_json(
 
     All fields are null unless the text is one whole JSON object.
     """
-    decoded = rows.select(*keep, decode_json(column, schema).alias("decoded"))
-    whole = F.when(F.col("decoded")[READ_TO_END], F.col("decoded"))
-    fields = fields_of(whole).alias(*schema.names, READ_TO_END)
-    return decoded.select(*keep, fields).drop(READ_TO_END)
+    decoded = rows.withColumn("decoded", decode_json(column, schema))
+    whole = F.when(is_whole_json(column, F.col("decoded")), F.col("decoded"))
+    fields = fields_of(F.col("decoded")).alias(*schema.names, *ADDED_FIELDS)
+    return decoded.withColumn("decoded", whole).select(*keep, fields).drop(*ADDED_FIELDS)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.text import (
-    CSV_OPTIONS,
-    as_text,
-    fields_of,
-    is_blank,
-    split_csv,
-    strict_casts,
-)
-from offblock.schemas import LINE, RAW
+from offblock.functions.draws import ROW_KEY, with_line_key
+from offblock.functions.text import fields_of, is_blank, split_csv, strict_casts
+from offblock.schemas import LINE, RAW, subset
 from offblock.sources.tables import is_table, read_parquet, stream_files
 
+# Of Spark's readers only that for CSV can skip a file's header. With no quoting, and a separator
+# of characters that Unicode reserves as non-text, it hands on every other line whole.
+_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\uffff\ufdd0\uffff"}
+_LINE_TEXT = subset(LINE, ["line_text"])
+
 
 def read_ontime(spark: SparkSession, path: str) -> DataFrame:
     """One typed report per line, but for each file's header and blank lines.
@@ -23,24 +22,30 @@ def read_ontime(spark: SparkSession, path: str) -> DataFrame:
     Fields are taken by position. One that is absent, empty or not of its column's type is
     null. A path that ends in `.parquet` is a table of lines; any other holds CSV files.
     """
+    return read_keyed_ontime(spark, path).drop(ROW_KEY)
+
+
+def read_keyed_ontime(spark: SparkSession, path: str) -> DataFrame:
+    """`read_ontime`, with a row key if the lines have numbers."""
     if is_table(path):
-        return parse_ontime_lines(read_parquet(spark, path, LINE))
-    return _typed(spark.read.csv(path, as_text(RAW), header=True, **CSV_OPTIONS))
+        return parse_ontime_lines(with_line_key(read_parquet(spark, path, LINE)), [ROW_KEY])
+    return _typed(spark.read.load(path, "csv", _LINE_TEXT, **_WHOLE_LINES))
 
 
 def stream_ontime(spark: SparkSession, path: str) -> DataFrame:
     """`read_ontime` as a stream of arriving files, with each report's `file_name`."""
     if is_table(path):
         return parse_ontime_lines(stream_files(spark, path, "parquet", LINE), ["file_name"])
-    fields = stream_files(spark, path, "csv", as_text(RAW), header="true", **CSV_OPTIONS)
-    return _typed(fields, ["_metadata.file_name"])
+    lines = stream_files(spark, path, "csv", _LINE_TEXT, **_WHOLE_LINES)
+    return _typed(lines.select("_metadata.file_name", "line_text"), ["file_name"])
 
 
 def parse_ontime_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed reports in a table of lines, after the `keep` columns."""
-    records = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
-    return _typed(records.select(*keep, fields_of(split_csv("line_text", RAW))), keep)
+    return _typed(lines.where(F.col("line_no") != 1), keep)
 
 
-def _typed(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _typed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    records = lines.where(~is_blank("line_text"))
+    fields = records.select(*keep, fields_of(split_csv("line_text", RAW)))
     return fields.select(*keep, *strict_casts(RAW))

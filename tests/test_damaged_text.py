@@ -6,6 +6,9 @@ import random
 import re
 from datetime import date
 
+import pytest
+
+from offblock.model.screening import with_rejection
 from offblock.schemas import DOUBLE, FLIGHT, INT, JSON_NAMES, LINE, RAW, TEXT
 from offblock.sources.json_lines import parse_json
 from offblock.sources.ontime_csv import parse_ontime_lines
@@ -34,12 +37,9 @@ def json_value(value, kind):
 
 
 def json_record(text):
-    """None if a tab or a bad escape stands where a quote was, which has a test of its own."""
     try:
         fields = json.loads(text)
-    except json.JSONDecodeError as error:
-        if re.match(r'(\t|\\.),"', text[error.pos :]):
-            return None
+    except json.JSONDecodeError:
         fields = {}
     fields = fields if isinstance(fields, dict) else {}
     return {
@@ -83,10 +83,26 @@ def test_damaged_json_is_read_as_python_reads_it(spark):
     assert misread(parsed, json_record) == []
 
 
-def test_a_garbled_closing_quote_costs_only_its_own_field(spark):
-    lines = line_rows("a.json", [as_json(flight()).replace('DEN"', "DEN\t")])
-    parsed = parse_json(frame(spark, lines, LINE), "line_text", FLIGHT)
-    assert dicts(parsed) == [flight(origin=None)]
+@pytest.mark.parametrize(
+    "text",
+    [
+        '{"carrier":"AA","origin":"DEN\t,"dest":"ORD","dofW":1}',
+        '{"carrier":"AA","origin":"DEN\\x,"dest":"ORD","dofW":1}',
+        '{"_end":true,"carrier":"AA"} trailing words',
+        '{"_end":true,"carrier":"AA"}{"carrier":"UA"}',
+        '{"carrier":"AA"}\x0b',
+        "{}",
+    ],
+)
+def test_text_that_only_resembles_a_flight_is_unreadable(spark, text):
+    parsed = parse_json(frame(spark, line_rows("a.json", [text]), LINE), "line_text", FLIGHT)
+    assert dicts(parsed) == [dict.fromkeys(FLIGHT.names)]
+    assert with_rejection(parsed).first().reason == "unreadable"
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    lines = line_rows("a.json", ['{"carrier":"AA","dofW":"x","carrier":"UA"}'])
+    assert parse_json(frame(spark, lines, LINE), "line_text", FLIGHT).first().carrier == "UA"
 
 
 def test_damaged_csv_is_read_as_python_reads_it(spark):

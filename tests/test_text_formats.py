@@ -67,7 +67,7 @@ def test_csv_values_must_be_spelled_as_their_type(spark, store):
 
 
 def test_csv_skips_only_the_first_line_and_blank_ones(spark, store):
-    lines = [csv_line(), "", "   ", "# a remark", "6,1", HEADER, csv_line() + ",x" * 30_000]
+    lines = [csv_line(), "", "   ", "# a remark", "6,1", HEADER, csv_line() + ",x" * 2**20]
     header_texts = {name: name.upper() for name in ("carrier", "fl_num", "origin", "dest")}
     expected = [
         NO_REPORT,
