@@ -1,26 +1,45 @@
 """Repeatable random draws, one per row.
 
-A draw is a hash of the row's key, which says where the row is stored and not what it holds.
-Copies of a row therefore draw independently, and a retried task draws the same again.
+A draw is a hash of the row's key, which depends neither on the partitioning nor on the order of
+the rows. Copies of a row have different keys and draw independently, and a retried task draws the
+same again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.columns import unused_name
+
 ROW_KEY = "row_key"
 
+# One task restores at most this many copies of a row.
+COPIES_PER_TASK = 2**20
+
 # A double holds whole numbers of up to this many bits exactly.
 _EXACT_BITS = 53
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
-    """Key the rows by their position in the scan, unless their reader has keyed them.
+    """Key the rows by content and copy number, unless their reader has keyed them.
 
-    A reader's keys hold on any cluster; positions hold while the input is split the same way.
+    That takes a shuffle of the distinct rows, which a reader's keys spare.
     """
     if ROW_KEY in rows.columns:
         return rows
-    return rows.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    copies, first, copy = (unused_name(rows, stem) for stem in ("copies", "first_copy", "copy"))
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
+    runs = counted.withColumn(first, F.expr(f"explode(sequence(1, {copies}, {COPIES_PER_TASK}))"))
+    runs = runs.where(f"{first} = 1").union(runs.where(f"{first} > 1").repartition(first))
+    last = F.least(F.col(first) + (COPIES_PER_TASK - 1), copies)
+    numbered = runs.withColumn(copy, F.explode(F.sequence(first, last)))
+    # A hash skips nulls, so the same value in either of two columns would otherwise look alike.
+    gaps = F.array(*map(F.isnull, rows.columns))
+    return numbered.select(*rows.columns, F.xxhash64(*rows.columns, gaps, copy).alias(ROW_KEY))
+
+
+def with_line_key(lines: DataFrame) -> DataFrame:
+    """Key the rows of a table of lines by their file and line number."""
+    return lines.withColumn(ROW_KEY, F.xxhash64("file_name", "line_no"))
 
 
 def with_stored_key(table: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.actions import measured, run_together
 from offblock.functions.columns import named
-from offblock.functions.draws import ROW_KEY, with_row_key, with_stored_key
+from offblock.functions.draws import ROW_KEY, with_line_key, with_row_key, with_stored_key
 from offblock.functions.flights import is_usable
 from offblock.model.categories import Categories
 from offblock.model.scoring import DelayModel, score
@@ -23,13 +23,8 @@ from offblock.operators.rollups import delay_reports, prediction_reports
 from offblock.operators.sampling import sample_counts
 from offblock.schemas import FLIGHT, SCORED
 from offblock.sources.folders import refuse_existing, work_folder
-from offblock.sources.json_lines import (
-    parse_json_lines,
-    read_lines,
-    with_line_key,
-    write_json_folder,
-)
-from offblock.sources.ontime_csv import read_ontime
+from offblock.sources.json_lines import parse_json_lines, read_lines, write_json_folder
+from offblock.sources.ontime_csv import read_keyed_ontime
 from offblock.sources.tables import read_parquet, scratch_tables, write_table
 
 log = logging.getLogger(__name__)
@@ -48,6 +43,7 @@ def train_and_report(
 
     - `delays`: delayed counts and average delay by hour, origin, dest, route, weekday and carrier
     - `classes`: the size of each class before and after sampling
+    - `depths`: the held-out accuracy of each depth limit, and which was chosen
     - `predictions`: the test forecasts along the same six dimensions
     - `evaluation`: accuracy and confusion shares
 
@@ -75,6 +71,7 @@ def train_and_report(
     with_model = [
         partial(_deploy, spark, model, model_path),
         partial(reject, "unusable_test", later, model.categories),
+        partial(report, "depths", model.trial_table(spark)),
         partial(report, "predictions", prediction_reports(scored)),
         partial(report, "evaluation", confusion(scored)),
     ]
@@ -91,7 +88,7 @@ def train_from_lines(
 ) -> dict[str, DataFrame]:
     """`train_and_report` on lines of JSON, which are parsed once for all its passes."""
     refuse_existing(train_lines.sparkSession, report_path)
-    with scratch_tables(_parse(train_lines), _parse(test_lines)) as (earlier, later):
+    with scratch_tables(with_row_key(_parse(train_lines)), _parse(test_lines)) as (earlier, later):
         return train_and_report(earlier, later, model_path, report_path, settings)
 
 
@@ -137,12 +134,13 @@ def train_from_csv(
     folder. Returns one row: the usable `train_rows` and `test_rows`, and the model's
     `forecast_quality` on the latter.
     """
-    cleaned = cleaning.clean_flights(read_ontime(spark, csv_path), airports, carriers)
+    raw = read_keyed_ontime(spark, csv_path)
+    cleaned = cleaning.clean_flights(raw, airports, carriers, _key_of(raw))
     earlier, later = (
         is_usable() & (F.col("dataset") == dataset) for dataset in (cleaning.TRAIN, cleaning.TEST)
     )
     flights, observation = measured(
-        cleaning.split_by_date(cleaned, split_date),
+        cleaning.split_by_date(cleaned, split_date, _key_of(raw)),
         train_rows=F.count_if(earlier),
         test_rows=F.count_if(later),
     )
@@ -158,8 +156,13 @@ def export_pipeline(
     spark: SparkSession, train_path: str, model_path: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> str:
     """Train on JSON-lines files and save a plain MLlib pipeline; return its folder."""
-    with scratch_tables(_parse(read_lines(spark, train_path))) as (flights,):
-        return save_pipeline(spark, train_pipeline(flights, settings), model_path)
+    flights = _parse(read_lines(spark, train_path))
+    return save_pipeline(spark, train_pipeline(flights, settings), model_path)
+
+
+def train_network_model(raw: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DelayModel:
+    """A model of every airport and carrier that has usable flights among the raw reports."""
+    return train(_usable_flights(raw), settings).model
 
 
 def evaluate_network_model(
@@ -169,13 +172,8 @@ def evaluate_network_model(
 
     Later flights with a category that training lacks are set aside in the new folder `unseen_path`.
     """
-
-    def usable(period: Column) -> DataFrame:
-        cleaned = cleaning.clean_network(with_row_key(raw.where(period)), keep=[ROW_KEY])
-        return cleaning.identify(cleaned, keep=[ROW_KEY]).where(is_usable())
-
-    model = train(usable(F.col("fl_date") < split_date), settings).model
-    later = usable(F.col("fl_date") >= split_date).drop(ROW_KEY)
+    model = train_network_model(raw.where(F.col("fl_date") < split_date), settings)
+    later = _usable_flights(raw.where(F.col("fl_date") >= split_date).drop(ROW_KEY))
     set_aside(later, model.categories, unseen_path)
     return forecast_quality(score(later, model), "carrier")
 
@@ -206,7 +204,18 @@ def _deploy(spark: SparkSession, model: DelayModel, path: str) -> None:
         log.warning("no flight was usable for training, so %s is left as it was", path)
 
 
+def _key_of(rows: DataFrame) -> list[str]:
+    """The key column to carry along, if the rows have one."""
+    return [ROW_KEY] if ROW_KEY in rows.columns else []
+
+
+def _usable_flights(raw: DataFrame) -> DataFrame:
+    cleaned = cleaning.clean_network(raw, _key_of(raw))
+    return cleaning.identify(cleaned, _key_of(raw)).where(is_usable())
+
+
 def _parse(lines: DataFrame) -> DataFrame:
-    """Keyed flights. One that is not usable keeps its `line_text`, for whoever looks into it."""
-    flights = parse_json_lines(with_line_key(lines), FLIGHT, keep=[ROW_KEY, "line_text"])
+    """Flights, keyed if the lines have numbers. One that is not usable keeps its `line_text`."""
+    lines = with_line_key(lines) if "line_no" in lines.columns else lines
+    flights = parse_json_lines(lines, FLIGHT, keep=[*_key_of(lines), "line_text"])
     return flights.withColumn("line_text", F.when(is_usable(), None).otherwise(F.col("line_text")))

@@ -1,4 +1,4 @@
-"""Stratified sampling. Each row is kept or dropped where it is read, without a shuffle."""
+"""Stratified sampling. A keyed row is kept or dropped where it is read, without a shuffle."""
 
 from collections.abc import Mapping
 

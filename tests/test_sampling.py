@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from offblock.functions import draws
 from offblock.operators.sampling import balanced_sample, stratified_sample
 from offblock.plans.sampling import (
     balanced_sample_counts,
@@ -89,6 +90,16 @@ def test_a_stored_table_gives_the_same_sample_however_it_is_split(spark, tmp_pat
         assert bag(dicts(split)) == bag(in_one_task)
 
 
+def test_unkeyed_rows_get_distinct_keys_that_no_partitioning_changes(spark, monkeypatch):
+    monkeypatch.setattr(draws, "COPIES_PER_TASK", 7)
+    rows = [*random_flights(50), *[flight()] * 22, {"origin": "DEN"}, {"dest": "DEN"}, {}, {}]
+    flights = frame(spark, rows)
+    keyed = draws.with_row_key(flights)
+    assert bag(dicts(keyed.drop(draws.ROW_KEY))) == bag(dicts(flights))
+    assert keyed.select(draws.ROW_KEY).distinct().count() == len(rows)
+    assert bag(dicts(draws.with_row_key(flights.repartition(5)))) == bag(dicts(keyed))
+
+
 def test_the_seed_picks_the_sample(spark):
     flights = frame(spark, random_flights(300))
     first, again, other = (bag(dicts(balanced_sample(flights, seed=seed))) for seed in (1, 1, 2))
