@@ -1,24 +1,22 @@
 """The carriers, airports and weekdays that a model knows, and their numbers."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import all_of
 from offblock.functions.flights import has_all_features
+from offblock.model.limits import collect_model_rows
 from offblock.model.sql import array_of, reads_as
 from offblock.operators.reports import category_counts
 from offblock.schemas import CATEGORY_FEATURES
 from offblock.sources.folders import work_folder
 from offblock.sources.tables import write_table
 
-# A model holds its categories, and every one widens each flight's vector. More than this many
-# cannot be airports and carriers, so they are refused rather than loaded.
-MAX_CATEGORIES = 100_000
-
 
 @dataclass(frozen=True)
 class Categories:
@@ -55,37 +53,67 @@ class Categories:
         return (F.array_position(listed, F.col(feature).cast("string")) - 1).cast("int")
 
 
-def learn_categories(
-    training: DataFrame, weight: str | None = None, limit: int = MAX_CATEGORIES
-) -> Categories:
+def learn_categories(training: DataFrame, weight: str | None = None) -> Categories:
     """Number each feature's values by their `category_counts`, commonest first; ties go by text."""
-    ranking = category_counts(training, weight).orderBy(F.desc("flights"), "category")
-    counts = ranking.take(limit + 1)
-    if len(counts) > limit:
-        raise ValueError(f"the training flights have more than {limit} categories")
+    counts = collect_model_rows(category_counts(training, weight), "categories")
+    counts.sort(key=lambda row: (-row.flights, row.category))
     return Categories.from_pairs((row.feature, row.category) for row in counts)
 
 
-def category_table(training: DataFrame) -> DataFrame:
-    """The numbering of `learn_categories` as a table with counts, for any number of values.
+@dataclass(frozen=True)
+class Numbering:
+    """The numbers of `learn_categories` as a table with counts, for any number of values."""
+
+    table: DataFrame
+    sizes: Mapping[str, int]
+
+    def attach(self, flights: DataFrame) -> DataFrame:
+        """Add each feature's `index_column`, which is null for a value without a number.
+
+        Spark broadcasts the table if its files are small, and else joins by shuffling.
+        """
+        numbered = flights
+        for feature in CATEGORY_FEATURES:
+            numbers = self.table.where(f"feature = '{feature}'").selectExpr(
+                f"category AS {feature}_text", f"category_index AS {index_column(feature)}"
+            )
+            same = F.expr(f"CAST({feature} AS STRING) = {feature}_text")
+            numbered = numbered.join(numbers, same, "left").drop(f"{feature}_text")
+        return numbered
+
+    def knows(self, feature: str) -> Column:
+        """After `attach`: the flight's value of `feature` has a number."""
+        return F.isnotnull(index_column(feature))
+
+
+def index_column(feature: str) -> str:
+    """The name of the column for a category's number."""
+    return f"{feature}_index"
+
+
+def number_categories(training: DataFrame) -> Numbering:
+    """Number the values of the training flights without gathering them in one place.
 
     A window per feature would put all its values in one task. They are instead sorted across
-    partitions and numbered within each. Only the partitions' sizes meet in a window, to tell each
+    partitions and numbered within each. Only the partitions' sizes are collected, to tell each
     partition where its numbers start.
     """
     ordered = (
         category_counts(training)
         .orderBy("feature", F.desc("flights"), "category")
-        .withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        .selectExpr(
+            "*",
+            "concat(feature, spark_partition_id()) AS block",
+            "monotonically_increasing_id() AS place",
+        )
     )
     # Stored, because a recomputed sort could draw other partition borders.
     ordered = write_table(ordered, work_folder(training.sparkSession, "categories"))
-    earlier = F.sum("size").over(Window.partitionBy("feature").orderBy("block")) - F.col("size")
-    shifts = (
-        ordered.groupBy("feature", "block")
-        .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-        .select("feature", "block", (earlier - F.col("first_place")).alias("shift"))
-    )
-    number = (F.col("place") + F.col("shift")).cast("int").alias("category_index")
-    shifted = ordered.join(shifts, ["feature", "block"])
-    return shifted.select("feature", "category", "flights", number)
+    blocks = ordered.groupBy("feature", "block").agg(F.min("place"), F.count("*")).collect()
+    sizes, shifts = Counter(), []
+    for feature, block, first_place, size in sorted(blocks, key=lambda row: row[2]):
+        shifts.append(f"'{block}', {sizes[feature] - first_place}L")
+        sizes[feature] += size
+    shift = f"CAST(map({', '.join(shifts)}) AS MAP<STRING, LONG>)[block]"
+    number = f"int(place + {shift}) AS category_index"
+    return Numbering(ordered.selectExpr("feature", "category", "flights", number), sizes)

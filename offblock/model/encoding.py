@@ -3,27 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.model.categories import Categories
-from offblock.model.sql import array_of
+from offblock.functions.columns import all_of
+from offblock.functions.flights import has_all_features
+from offblock.model.categories import Numbering, index_column
 from offblock.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 
 
-def with_one_hot(flights: DataFrame, categories: Categories) -> DataFrame:
-    """The flights whose four categories are listed, with a `<feature>_enc` array for each."""
-    slots = {f"{feature}_enc": _one_hot(categories, feature) for feature in CATEGORY_FEATURES}
-    return flights.where(categories.knows_all()).withColumns(slots)
+def with_one_hot(flights: DataFrame, numbering: Numbering) -> DataFrame:
+    """The flights whose four categories have numbers, with a `<feature>_enc` array for each."""
+    slots = {f"{feature}_enc": _one_hot(numbering, feature) for feature in CATEGORY_FEATURES}
+    return _encoded(flights, numbering, slots)
 
 
-def with_feature_array(flights: DataFrame, categories: Categories) -> DataFrame:
+def with_feature_array(flights: DataFrame, numbering: Numbering) -> DataFrame:
     """The flights that can be encoded, with `features`: one-hot slots, then unscaled numbers."""
-    slots = (_one_hot(categories, feature) for feature in CATEGORY_FEATURES)
+    slots = (_one_hot(numbering, feature) for feature in CATEGORY_FEATURES)
     features = F.concat(*slots, F.array(*NUMERIC_FEATURES).cast("array<double>"))
-    return flights.where(categories.can_encode()).withColumn("features", features)
+    return _encoded(flights.where(has_all_features()), numbering, {"features": features})
 
 
-def _one_hot(categories: Categories, feature: str) -> Column:
+def _encoded(flights: DataFrame, numbering: Numbering, arrays: dict[str, Column]) -> DataFrame:
+    known = numbering.attach(flights).where(all_of(map(numbering.knows, CATEGORY_FEATURES)))
+    return known.withColumns(arrays).drop(*map(index_column, CATEGORY_FEATURES))
+
+
+def _one_hot(numbering: Numbering, feature: str) -> Column:
     """A slot for every category but the last, which is therefore all zeros."""
-    width = max(len(categories.values[feature]) - 1, 0)
-    # Each encoding is a window on one constant array that has a single 1 in the middle.
-    pattern = F.expr(array_of([0.0] * width + [1.0] + [0.0] * width))
-    return F.slice(pattern, width + 1 - categories.number(feature), width)
+    width = max(numbering.sizes[feature] - 1, 0)
+    with_last = f"array_insert(array_repeat(0D, {width}), {index_column(feature)} + 1, 1D)"
+    return F.expr(f"slice({with_last}, 1, {width})")

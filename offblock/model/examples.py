@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offblock.actions import cached, measured, run_together
@@ -20,8 +20,8 @@ from offblock.functions.columns import named
 from offblock.functions.flights import DELAYED, delay_class, is_usable
 from offblock.model.categories import Categories, learn_categories
 from offblock.model.learner import TreeLearner
-from offblock.model.tree import ROOT, Tally, Tree
-from offblock.schemas import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
+from offblock.model.tree import ROOT, Split, Tally, Tree
+from offblock.schemas import CATEGORY_FEATURES, FEATURES, LONG, NUMERIC_FEATURES, TEXT, record
 from offblock.sources.tables import scratch_tables
 
 # MLlib caches four bytes per row and vector slot. A task gets at most 128 MB of that, and at
@@ -29,6 +29,9 @@ from offblock.sources.tables import scratch_tables
 MAX_SLOTS_PER_TASK = 32_000_000
 MIN_SLOTS_PER_TASK = 1_000_000
 
+# Where an example ends in the tree of one weight, and how many of its flights that weight counts.
+_END = record(weight=TEXT, node_path=TEXT, counted=LONG)
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -58,47 +61,49 @@ class Examples:
     sizes: Mapping[str, int]
     usable_flights: int
     learner: TreeLearner
-    fills_cluster: bool
 
     def fit_all(self, depth: int) -> dict[str, Fit]:
-        """Grow a tree of at most this depth for every weight."""
-        fits = [partial(self._fit, weight, depth) for weight in self.sizes]
-        # Large fits gain nothing from running together, and taking turns keeps one in memory.
-        spark = self.table.sparkSession
-        results = [fit() for fit in fits] if self.fills_cluster else run_together(spark, fits)
-        return dict(zip(self.sizes, results, strict=True))
+        """Grow a tree of at most this depth for every weight, side by side."""
+        growing = [partial(self._grow, weight, depth) for weight in self.sizes]
+        grown = dict(zip(self.sizes, run_together(self.table.sparkSession, growing), strict=True))
+        tallies = self._tally({weight: Tree.from_splits(splits) for weight, splits in grown.items()})
+        fits = {}
+        for weight, splits in grown.items():
+            leaves = [leaf for leaf in tallies if leaf.weight == weight]
+            seen = (Tally(leaf.node_path, *leaf.seen) for leaf in leaves)
+            held_out = [Tally(leaf.node_path, *leaf.unseen) for leaf in leaves if any(leaf.unseen)]
+            fits[weight] = Fit(Tree.from_splits(splits, seen), held_out)
+        return fits
 
     def fit_pipeline(self, weight: str, depth: int) -> PipelineModel:
         """Grow the tree of one weight as a plain MLlib pipeline."""
         fitted = self.learner.fit(self.vectors, weight, self.sizes[weight], depth)
         return self.learner.as_pipeline(fitted, self.table)
 
-    def _fit(self, weight: str, depth: int) -> Fit:
-        splits = {ROOT: None}
-        if self.sizes[weight]:
-            fitted = self.learner.fit(self.vectors, weight, self.sizes[weight], depth)
-            splits = self.learner.read_splits(fitted)
-        seen, held_out = self._tally(Tree.from_splits(splits), weight)
-        return Fit(Tree.from_splits(splits, seen), held_out)
+    def _grow(self, weight: str, depth: int) -> dict[str, Split | None]:
+        if not self.sizes[weight]:
+            return {ROOT: None}
+        fitted = self.learner.fit(self.vectors, weight, self.sizes[weight], depth)
+        return self.learner.read_splits(fitted)
 
-    def _tally(self, tree: Tree, weight: str) -> tuple[list[Tally], list[Tally]]:
-        """Where the flights that the weight counts, and the others, end in the tree."""
+    def _tally(self, trees: Mapping[str, Tree]) -> list[Row]:
+        """From one scan, for each weight's tree and leaf, the flights it has seen and the others."""
 
         def all_and_delayed(flights: Column) -> Column:
             delayed = F.when(F.col("label") == DELAYED, flights).otherwise(0)
             return F.array(F.sum(flights), F.sum(delayed))
 
-        per_leaf = (
-            self.table.groupBy(tree.last_node().alias("node_path"))
-            .agg(
-                all_and_delayed(F.col(weight)).alias("seen"),
-                all_and_delayed(F.col("flights") - F.col(weight)).alias("held_out"),
-            )
+        walked = self.table
+        for weight, tree in trees.items():
+            walked = tree.apply(walked, **{f"{weight}_end": "node_path"})
+        ends = [F.struct(F.lit(weight), f"{weight}_end", weight).cast(_END) for weight in trees]
+        seen, unseen = F.col("counted"), F.col("flights") - F.col("counted")
+        return (
+            walked.select("label", "flights", F.inline(F.array(ends)))
+            .groupBy("weight", "node_path")
+            .agg(*named(seen=all_and_delayed(seen), unseen=all_and_delayed(unseen)))
             .collect()
         )
-        seen = [Tally(leaf.node_path, *leaf.seen) for leaf in per_leaf]
-        held_out = [Tally(leaf.node_path, *leaf.held_out) for leaf in per_leaf]
-        return seen, [tally for tally in held_out if tally.flights]
 
 
 @contextmanager
@@ -124,7 +129,7 @@ def condensed(
         cores = flights.sparkSession.sparkContext.defaultParallelism
         tasks = _task_count(max(sizes.values()) * len(learner.slots), cores)
         with cached(learner.vectorize(table.repartition(tasks, *FEATURES), *weights)) as vectors:
-            yield Examples(table, vectors, sizes, seen["usable"] or 0, learner, tasks > cores)
+            yield Examples(table, vectors, sizes, seen["usable"] or 0, learner)
 
 
 def _grouped(flights: DataFrame, drawn: Column, weights: Mapping[str, Column]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.model.categories import Categories
+from offblock.model.categories import Categories, index_column
 from offblock.model.tree import ROOT, Split
 from offblock.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 
@@ -89,14 +89,14 @@ class TreeLearner:
     ) -> PipelineModel:
         """The tree that was fitted to `examples`, behind the stages that make its vectors."""
         indexers = [
-            StringIndexerModel.from_labels(list(values), feature, _index_column(feature))
+            StringIndexerModel.from_labels(list(values), feature, index_column(feature))
             for feature, values in self.categories.values.items()
         ]
         return PipelineModel([*indexers, *self._encoder(self._numbered(examples)).stages, fitted])
 
     def _numbered(self, examples: DataFrame, *keep: str) -> DataFrame:
         numbers = (
-            _nominal(self.categories.number(f), _index_column(f), len(self.categories.values[f]))
+            _nominal(self.categories.number(f), index_column(f), len(self.categories.values[f]))
             for f in self._varied
         )
         label = _nominal(F.col("label"), "label", 2)
@@ -105,7 +105,7 @@ class TreeLearner:
         return numbered.replace(_FINITE, subset=list(NUMERIC_FEATURES))
 
     def _encoder(self, numbered: DataFrame) -> PipelineModel:
-        inputs, stages = [_index_column(feature) for feature in self._varied], []
+        inputs, stages = [index_column(feature) for feature in self._varied], []
         if inputs and not self._category_sets:
             slots = [f"{feature}_enc" for feature in self._varied]
             inputs, stages = slots, [OneHotEncoder(inputCols=inputs, outputCols=slots)]
@@ -142,10 +142,6 @@ def read_splits(
     return dict(branch(ROOT))
 
 
-def _index_column(feature: str) -> str:
-    return f"{feature}_index"
-
-
 def _nominal(number: Column, name: str, values: int) -> Column:
     """Declaring a column's number of values saves MLlib the scan that would find it."""
     described = {"ml_attr": {"type": "nominal", "num_vals": values}}

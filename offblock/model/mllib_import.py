@@ -14,8 +14,9 @@ from pyspark.sql.types import ArrayType
 
 from offblock.model.categories import Categories
 from offblock.model.learner import Slot, read_splits
+from offblock.model.limits import collect_model_rows
 from offblock.model.scoring import DelayModel
-from offblock.model.tree import MAX_NODES, Node, Tree
+from offblock.model.tree import Node, Tree
 from offblock.schemas import CATEGORY_FEATURES, DOUBLE, INT, NUMERIC_FEATURES, record
 from offblock.sources.folders import exists
 
@@ -35,8 +36,8 @@ def load_mllib_model(spark: SparkSession, path: str) -> DelayModel:
     *encoders, fitted = PipelineModel.read().session(spark).load(path).stages
     if not isinstance(fitted, DecisionTreeClassificationModel) or fitted.numClasses != 2:
         raise ValueError(f"the pipeline in {path} does not end in a tree of two classes")
-    if fitted.isSet("thresholds") or fitted.numNodes > MAX_NODES:
-        raise ValueError(f"the tree in {path} has class thresholds or over {MAX_NODES} nodes")
+    if fitted.isSet("thresholds"):
+        raise ValueError(f"the tree in {path} has class thresholds")
     categories, columns = _trace_columns(encoders)
     slots = columns.get(fitted.getFeaturesCol(), [])
     if len(slots) != fitted.numFeatures:
@@ -44,8 +45,8 @@ def load_mllib_model(spark: SparkSession, path: str) -> DelayModel:
 
     splits = read_splits(fitted, slots, categories)
     saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/stages/*_{fitted.uid}/data")
-    nodes = {}
-    for node_path, (_, prediction, weights) in zip(splits, sorted(saved.collect()), strict=True):
+    rows, nodes = sorted(collect_model_rows(saved, f"nodes in {path}")), {}
+    for node_path, (_, prediction, weights) in zip(splits, rows, strict=True):
         flights, delayed = sum(weights), weights[1]
         counts = (round(flights), round(delayed))
         nodes[node_path] = Node(splits[node_path], prediction, delayed / flights, *counts)

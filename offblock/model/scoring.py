@@ -5,14 +5,31 @@ Python worker.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from offblock.functions.flights import delay_class, has_valid_delay, is_delayed
 from offblock.model.categories import Categories
-from offblock.model.sql import array_of
 from offblock.model.tree import Tree
+from offblock.schemas import DOUBLE, INT, LONG, record
+from offblock.sources.tables import small_table
+
+DEPTH_TRIAL = record(
+    max_depth=INT, mean_accuracy=DOUBLE, chosen=BooleanType(), usable_rows=LONG, sample_rows=LONG
+)
+
+
+class DepthTrial(NamedTuple):
+    """How a depth limit did in cross-validation, with the usable flights before and after sampling."""
+
+    max_depth: int
+    mean_accuracy: float | None
+    chosen: bool
+    usable_rows: int
+    sample_rows: int
 
 
 @dataclass(frozen=True)
@@ -21,12 +38,18 @@ class DelayModel:
 
     tree: Tree
     categories: Categories
+    trials: tuple[DepthTrial, ...] = ()
+
+    def trial_table(self, spark: SparkSession) -> DataFrame:
+        """One row per depth limit that was tried. The chosen one has the actual `tree_depth`."""
+        depth = F.when(F.col("chosen"), max(map(len, self.tree.nodes)) - 1)
+        return small_table(spark, self.trials, DEPTH_TRIAL).withColumn("tree_depth", depth)
 
 
 def forecast(flights: DataFrame, model: DelayModel, prediction: str = "prediction") -> DataFrame:
     """The scorable flights with the model's forecast. They need only the nine features."""
     scorable = flights.where(model.categories.can_encode())
-    return scorable.withColumn(prediction, model.tree.forecast())
+    return model.tree.apply(scorable, **{prediction: "prediction"})
 
 
 def score(flights: DataFrame, model: DelayModel, prediction: str = "prediction") -> DataFrame:
@@ -36,21 +59,9 @@ def score(flights: DataFrame, model: DelayModel, prediction: str = "prediction")
 
 def score_in_detail(flights: DataFrame, model: DelayModel) -> DataFrame:
     """`score`, plus the `delay_share` and `node_path` of the node that gave each forecast."""
-    nodes = model.tree.nodes
-    details = {
-        "prediction": [node.prediction for node in nodes.values()],
-        "delay_share": [node.delay_share for node in nodes.values()],
-        "node_path": list(nodes),
-    }
-    # The tree is walked once, for the node's number, and each detail is looked up under that.
-    node_no = model.tree.walk({path: number for number, path in enumerate(nodes)})
-    lookups = {name: F.get(F.expr(array_of(values)), "node_no") for name, values in details.items()}
-    return (
-        flights.where(model.categories.can_encode())
-        .withColumns({"label": delay_class(), "node_no": node_no})
-        .withColumns(lookups)
-        .drop("node_no")
-    )
+    scorable = flights.where(model.categories.can_encode()).withColumn("label", delay_class())
+    details = {name: name for name in ("prediction", "delay_share", "node_path")}
+    return model.tree.apply(scorable, **details)
 
 
 def quality_by_leaf(flights: DataFrame, model: DelayModel) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offblock.actions import measured
 from offblock.functions.columns import built_once
 from offblock.functions.flights import delay_class, is_all_null, is_present
-from offblock.model.categories import Categories
+from offblock.model.categories import Categories, Numbering
 from offblock.schemas import FLIGHT, NUMERIC_FEATURES
 
 log = logging.getLogger(__name__)
@@ -21,12 +21,13 @@ _CATEGORIES = ("carrier", "origin", "dest", "dofw")
 
 
 def with_rejection(
-    flights: DataFrame, categories: Categories | None = None, need_delay: bool = False
+    flights: DataFrame, categories: Categories | Numbering | None = None, need_delay: bool = False
 ) -> DataFrame:
     """Add the first `reason` why a flight is of no use, and the `bad_feature` behind it.
 
     The reasons are `unreadable` (every field is null), `missing_feature`, `unknown_category`
     (only with `categories`) and `bad_delay` (only with `need_delay`). Sound flights have none.
+    A `Numbering` must have been attached to the flights.
     """
     known = {name: categories.knows(name) for name in _CATEGORIES} if categories else {}
     faults = {"_missing": _first_missing(), "_unknown": _first_failed(known)}
@@ -46,7 +47,10 @@ def with_rejection(
 
 
 def set_aside(
-    flights: DataFrame, categories: Categories | None, path: str, need_delay: bool = False
+    flights: DataFrame,
+    categories: Categories | Numbering | None,
+    path: str,
+    need_delay: bool = False,
 ) -> dict[str, int]:
     """Store the flights that `with_rejection` faults in a new folder; count them by reason."""
     rejected = with_rejection(flights, categories, need_delay).where("reason IS NOT NULL")

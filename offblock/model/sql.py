@@ -35,6 +35,11 @@ def array_of(values: Iterable[Scalar]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def number_array(values: Iterable[float | None], kind: str) -> str:
+    """A constant array of numbers, which stays one small expression however long it is."""
+    return f"try_cast(split('{','.join(map(str, values))}', ',') AS ARRAY<{kind}>)"
+
+
 def reads_as(feature: str, texts: Iterable[str]) -> str:
     """The condition that the feature, written as text, is exactly one of `texts`."""
     texts = tuple(texts)

@@ -1,8 +1,9 @@
-"""Saved models: three small Parquet tables that any SQL tool can read, or an MLlib pipeline.
+"""Saved models: four small Parquet tables that any SQL tool can read, or an MLlib pipeline.
 
-`saved_tree` has a row per node, `saved_categories` a row per known category, and
-`saved_features` the order of the features. Each save adds a `version=N` folder and loading takes
-the newest, so a starting job never meets half a model and an older one can still be loaded.
+`saved_tree` has a row per node, `saved_categories` a row per known category, `saved_features`
+the order of the features, and `saved_trials` a row per depth that cross-validation tried. Each save
+adds a `version=N` folder and loading takes the newest, so a starting job never meets half a model
+and an older one can still be loaded.
 """
 
 from functools import partial
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from offblock.actions import run_together
-from offblock.model.categories import MAX_CATEGORIES, Categories
+from offblock.model.categories import Categories
+from offblock.model.limits import collect_model_rows
 from offblock.model.mllib_import import is_mllib_model, load_mllib_model
-from offblock.model.scoring import DelayModel
-from offblock.model.tree import MAX_NODES, NODE, Node, Split, Tree
+from offblock.model.scoring import DEPTH_TRIAL, DelayModel, DepthTrial
+from offblock.model.tree import NODE, Node, Split, Tree
 from offblock.schemas import FEATURES, INT, TEXT, record
 from offblock.sources.folders import Draft, entries, exists
 from offblock.sources.tables import small_table, table_path
@@ -35,6 +37,7 @@ def save_model(spark: SparkSession, model: DelayModel, path: str) -> str:
         "saved_tree": model.tree.node_table(spark),
         "saved_categories": small_table(spark, categories, _CATEGORY),
         "saved_features": small_table(spark, enumerate(FEATURES), _FEATURE),
+        "saved_trials": small_table(spark, model.trials, DEPTH_TRIAL),
     }
     with Draft(spark, path) as draft:
 
@@ -57,9 +60,9 @@ def load_model(spark: SparkSession, path: str) -> DelayModel:
     folder = _model_folder(spark, path)
     if is_mllib_model(spark, folder):
         return load_mllib_model(spark, folder)
-    readers = (_read_tree, _read_categories, _check_features)
-    tree, categories, _ = run_together(spark, [partial(read, spark, folder) for read in readers])
-    return DelayModel(tree, categories)
+    readers = (_read_tree, _read_categories, _read_trials, _check_features)
+    *parts, _ = run_together(spark, [partial(read, spark, folder) for read in readers])
+    return DelayModel(*parts)
 
 
 def load_categories(spark: SparkSession, path: str) -> Categories:
@@ -88,31 +91,34 @@ def _newest_version(spark: SparkSession, path: str) -> int:
 
 
 def _read_tree(spark: SparkSession, folder: str) -> Tree:
-    rows = _read_bounded(spark, table_path(folder, "saved_tree"), NODE, MAX_NODES)
+    rows = _read_rows(spark, table_path(folder, "saved_tree"), NODE)
     rows.sort(key=lambda row: row.node_path)
     return Tree({row.node_path: _node(row) for row in rows})
 
 
 def _read_categories(spark: SparkSession, folder: str) -> Categories:
-    rows = _read_bounded(spark, table_path(folder, "saved_categories"), _CATEGORY, MAX_CATEGORIES)
+    rows = _read_rows(spark, table_path(folder, "saved_categories"), _CATEGORY)
     rows.sort(key=lambda row: (row.category_index or 0, row.category))
     return Categories.from_pairs((row.feature, row.category) for row in rows)
 
 
+def _read_trials(spark: SparkSession, folder: str) -> tuple[DepthTrial, ...]:
+    path = table_path(folder, "saved_trials")
+    rows = _read_rows(spark, path, DEPTH_TRIAL) if exists(spark, path) else []
+    return tuple(sorted(DepthTrial(*row) for row in rows))
+
+
 def _check_features(spark: SparkSession, folder: str) -> None:
     """A model that lists no features is taken to use the standard ones."""
     path = table_path(folder, "saved_features")
     if exists(spark, path):
-        saved = sorted(_read_bounded(spark, path, _FEATURE, len(FEATURES)))
+        saved = sorted(_read_rows(spark, path, _FEATURE))
         if tuple(row.feature for row in saved) != FEATURES:
             raise ValueError(f"the model in {folder} was trained on other features")
 
 
-def _read_bounded(spark: SparkSession, path: str, schema: StructType, limit: int) -> list[Row]:
-    rows = spark.read.schema(schema).parquet(path).take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"{path} has more than {limit} rows")
-    return rows
+def _read_rows(spark: SparkSession, path: str, schema: StructType) -> list[Row]:
+    return collect_model_rows(spark.read.schema(schema).parquet(path), f"rows in {path}")
 
 
 def _node(row: Row) -> Node:

@@ -7,27 +7,24 @@ from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from offblock.functions.draws import uniform, with_row_key
 from offblock.model.categories import Categories
 from offblock.model.examples import Examples, condensed
 from offblock.model.learner import TreeLearner
-from offblock.model.scoring import DelayModel
-from offblock.model.tree import MAX_DEPTH, ROOT
+from offblock.model.scoring import DelayModel, DepthTrial
+from offblock.model.tree import ROOT
 from offblock.operators.sampling import ON_TIME_SHARE, SEED, is_in_balanced_sample
-from offblock.schemas import DOUBLE, INT, LONG, record
-from offblock.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# MLlib grows no deeper tree.
+MAX_DEPTH = 30
+
 # The weight of the tree that sees every flight.
 _WHOLE = "whole"
-_DEPTH_TRIAL = record(
-    max_depth=INT, mean_accuracy=DOUBLE, chosen=BooleanType(), usable_rows=LONG, sample_rows=LONG
-)
 
 
 @dataclass(frozen=True)
@@ -64,13 +61,6 @@ class Training:
     mean_accuracy: Mapping[int, float | None]
     usable_flights: int
 
-    def depth_table(self, spark: SparkSession) -> DataFrame:
-        """One row per depth limit tried, with the usable flights before and after sampling."""
-        sizes = (self.usable_flights, self.model.tree.nodes[ROOT].flights)
-        trials = self.mean_accuracy.items()
-        rows = ((depth, mean, depth == self.depth, *sizes) for depth, mean in trials)
-        return small_table(spark, rows, _DEPTH_TRIAL)
-
 
 def train(flights: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Training:
     """Fit a tree of the best cross-validated depth to the balanced sample of usable flights.
@@ -122,5 +112,8 @@ def _cross_validate(examples: Examples, depths: tuple[int, ...]) -> Training:
     }
     best = max(accuracy, key=lambda depth: accuracy[depth] or 0.0)
     log.info("chose depth %d by mean held-out accuracy: %s", best, accuracy)
-    model = DelayModel(fits[_WHOLE].tree.cut(best), examples.learner.categories)
+    tree = fits[_WHOLE].tree.cut(best)
+    sizes = (examples.usable_flights, tree.nodes[ROOT].flights)
+    trials = (DepthTrial(depth, mean, depth == best, *sizes) for depth, mean in accuracy.items())
+    model = DelayModel(tree, examples.learner.categories, tuple(trials))
     return Training(model, best, accuracy, examples.usable_flights)

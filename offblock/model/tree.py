@@ -1,33 +1,27 @@
-"""A decision tree in flight terms, applied to flights as one column expression.
+"""A decision tree in flight terms.
 
 Nodes are named by path: `T` is the root, and a child appends `L` where its parent's test holds
 and `R` where it does not.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from offblock.functions.columns import unused_name
 from offblock.functions.flights import DELAYED, ON_TIME, is_delayed
-from offblock.model.sql import Scalar, literal, reads_as
+from offblock.model.sql import array_of
+from offblock.model.walk import Reading, Step, stop, walk
 from offblock.schemas import DOUBLE, FEATURES, INT, LONG, TEXT, record
 from offblock.sources.tables import small_table
 
 ROOT = "T"
 
-# A tree becomes part of each query that applies it, so it may not be deeper than this.
-MAX_DEPTH = 10
-MAX_NODES = 2 ** (MAX_DEPTH + 1) - 1
-
-# The code generated for more tests can be too long for the JVM to compile, which would slow down
-# the whole stage several times. This leaves room for a second tree in the same query.
-MAX_COMPILED_TESTS = 32
-
 NODE = record(
     node_path=TEXT,
     feature=TEXT,
@@ -62,14 +56,6 @@ class Split:
         if self.feature not in FEATURES:
             raise ValueError(f"a tree cannot test {self.feature!r}; its features are {FEATURES}")
 
-    def sql(self) -> str:
-        """The test as a condition. With neither categories nor a threshold it never holds."""
-        listed = reads_as(self.feature, self.categories)
-        if self.threshold is None:
-            return listed
-        at_most = f"try_cast({self.feature} AS DOUBLE) <= {literal(float(self.threshold))}"
-        return f"{listed} OR {at_most}" if self.categories else at_most
-
 
 @dataclass(frozen=True)
 class Node:
@@ -103,32 +89,19 @@ class Tree:
             nodes[path] = Node(split, majority, share, flights[path], delayed[path])
         return cls(nodes)
 
-    def walk(self, values: Mapping[str, Scalar]) -> Column:
-        """The entry of `values` under the path of the flight's last node."""
-
-        def branch(path: str) -> str:
-            left, right = (
-                branch(child) if child in self.nodes else literal(values[path])
-                for child in _children(path)
-            )
-            split = self.nodes[path].split
-            if split is None or left == right:
-                return right
-            return f"IF({split.sql()}, {left}, {right})"
-
-        nested = branch(ROOT)
-        if nested.count("IF(") <= MAX_COMPILED_TESTS:
-            return F.expr(nested)
-        # Spark generates no code for the body of a lambda, and evaluates only the branches taken.
-        return F.transform(F.array(F.lit(0)), lambda _: F.expr(nested))[0]
-
-    def forecast(self) -> Column:
-        """The flight's forecast."""
-        return self.walk({path: node.prediction for path, node in self.nodes.items()})
-
-    def last_node(self) -> Column:
-        """The path of the flight's last node."""
-        return self.walk({path: path for path in self.nodes})
+    def apply(self, flights: DataFrame, **columns: str) -> DataFrame:
+        """Add columns that describe each flight's last node.
+
+        Each keyword names a column, and its value is `prediction`, `delay_share` or `node_path`.
+        """
+        details = {
+            "prediction": [node.prediction for node in self.nodes.values()],
+            "delay_share": [node.delay_share for node in self.nodes.values()],
+            "node_path": list(self.nodes),
+        }
+        last = unused_name(flights, "last_node")
+        lookups = {name: F.get(F.expr(array_of(details[d])), last) for name, d in columns.items()}
+        return walk(flights, *self._steps(), last).withColumns(lookups).drop(last)
 
     def cut(self, depth: int) -> Self:
         """The top `depth` levels of a grown tree, without tests whose two sides agree."""
@@ -146,7 +119,7 @@ class Tree:
 
     def recount(self, flights: DataFrame) -> Self:
         """The same tests and forecasts, with the counts of these usable flights."""
-        ends = flights.groupBy(self.last_node().alias("node_path"))
+        ends = self.apply(flights, node_path="node_path").groupBy("node_path")
         per_node = ends.agg(F.count("*"), F.count_if(is_delayed())).collect()
         total, delayed = _add_up(Tally(*row) for row in per_node)
         nodes = {
@@ -180,6 +153,28 @@ class Tree:
         total = gains.total() or 1.0
         return small_table(spark, ((f, splits[f], gains[f] / total) for f in FEATURES), IMPORTANCE)
 
+    def _steps(self) -> tuple[list[Step], int]:
+        """The tree as steps, of which the n-th stops at the n-th node, and the step to start at."""
+        named: defaultdict[str, set[str]] = defaultdict(set)
+        for split in (node.split for node in self.nodes.values() if node.split):
+            named[split.feature].update(split.categories)
+        stops = {path: number for number, path in enumerate(self.nodes)}
+        steps, entry = [stop(number) for number in stops.values()], dict(stops)
+        for path in sorted(self.nodes, key=len, reverse=True):
+            if (split := self.nodes[path].split) is None:
+                continue
+            holds, otherwise = (entry.get(child, stops[path]) for child in _children(path))
+            if split.threshold is not None:
+                steps.append(Step(Reading(split.feature), split.threshold, [holds, otherwise]))
+                otherwise = len(steps) - 1
+            if split.categories:
+                reading = Reading(split.feature, tuple(sorted(named[split.feature])))
+                sides = (holds if c in split.categories else otherwise for c in reading.categories)
+                steps.append(Step(reading, None, [otherwise, *sides]))
+                otherwise = len(steps) - 1
+            entry[path] = otherwise
+        return steps, entry[ROOT]
+
 
 def _children(path: str) -> tuple[str, str]:
     return f"{path}L", f"{path}R"

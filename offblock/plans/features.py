@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.functions.flights import delay_class
-from offblock.model.categories import Categories, category_table, learn_categories
+from offblock.model.categories import Numbering, number_categories
 from offblock.model.encoding import with_feature_array, with_one_hot
 from offblock.model.screening import set_aside
 from offblock.plans import shared_sql as sql
@@ -13,7 +13,7 @@ from offblock.sources.tables import read_table
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of every carrier, airport and weekday of the training set, commonest first."""
-    return category_table(read_table(spark, data_dir, "train_flights"))
+    return number_categories(read_table(spark, data_dir, "train_flights")).table
 
 
 CATEGORY_INDEXES_SQL = f"""
@@ -48,15 +48,15 @@ def _vectors_sql(flights: str) -> str:
         FROM {_encoded_sql(flights)} WHERE NOT {sql.MISSING_FEATURE}"""
 
 
-def _labelled_vectors(flights: DataFrame, categories: Categories) -> DataFrame:
-    encoded = with_feature_array(flights, categories)
+def _labelled_vectors(flights: DataFrame, numbering: Numbering) -> DataFrame:
+    encoded = with_feature_array(flights, numbering)
     return encoded.select("_id", delay_class().alias("label"), "features")
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator slots of each training flight that has all four categories."""
     flights = read_table(spark, data_dir, "train_flights")
-    encoded = with_one_hot(flights, learn_categories(flights))
+    encoded = with_one_hot(flights, number_categories(flights))
     return encoded.select("_id", "carrier_enc", "origin_enc", "dest_enc", "dofw_enc")
 
 
@@ -67,7 +67,7 @@ ONE_HOT_CATEGORIES_SQL = f"""
 def training_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and feature vector of each training flight that has all nine features."""
     flights = read_table(spark, data_dir, "train_flights")
-    return _labelled_vectors(flights, learn_categories(flights))
+    return _labelled_vectors(flights, number_categories(flights))
 
 
 TRAINING_FEATURE_VECTORS_SQL = _vectors_sql("train_flights")
@@ -75,10 +75,10 @@ TRAINING_FEATURE_VECTORS_SQL = _vectors_sql("train_flights")
 
 def holdout_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test flights under the training set's numbering. Those that do not fit are set aside."""
-    categories = learn_categories(read_table(spark, data_dir, "train_flights"))
+    numbering = number_categories(read_table(spark, data_dir, "train_flights"))
     flights = read_table(spark, data_dir, "test_flights")
-    set_aside(flights, categories, work_folder(spark, "unencodable"))
-    return _labelled_vectors(flights, categories)
+    set_aside(numbering.attach(flights), numbering, work_folder(spark, "unencodable"))
+    return _labelled_vectors(flights, numbering)
 
 
 HOLDOUT_FEATURE_VECTORS_SQL = _vectors_sql("test_flights")

@@ -44,7 +44,17 @@ def readable_delay_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean held-out accuracy of depths 4, 5 and 6, and which of them was chosen."""
-    return train(read_for_sampling(spark, data_dir, "train_flights")).depth_table(spark)
+    return train_default_model(spark, data_dir).trial_table(spark).drop("tree_depth")
+
+
+def saved_model_depth_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth trials that a saved model's files tell, beside those that training reported."""
+    model, path = train_default_model(spark, data_dir), work_folder(spark, "model")
+    save_model(spark, model, path)
+    trained = model.trial_table(spark).selectExpr("max_depth", "mean_accuracy AS trained_accuracy")
+    both = trained.join(load_model(spark, path).trial_table(spark), "max_depth")
+    saved = ("mean_accuracy", "chosen", "tree_depth", "usable_rows", "sample_rows")
+    return both.select(*trained.columns, *saved)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

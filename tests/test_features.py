@@ -7,9 +7,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 
 from offblock.functions.flights import delay_class
-from offblock.model.categories import category_table, learn_categories
+from offblock.model.categories import learn_categories, number_categories
 from offblock.model.encoding import with_feature_array, with_one_hot
 from offblock.model.learner import TreeLearner
+from offblock.model.limits import MODEL_ROWS_SETTING
 from offblock.model.screening import with_rejection
 from tests.helpers import (
     CATEGORY_COLUMNS,
@@ -32,7 +33,7 @@ def test_commoner_values_come_first_and_ties_go_by_code_point(spark):
 
 def test_the_last_category_has_no_slot(spark):
     flights = frame(spark, [flight(carrier=code) for code in "bacc"])
-    encoded = with_one_hot(flights, learn_categories(flights)).collect()
+    encoded = with_one_hot(flights, number_categories(flights)).collect()
     slots = {row.carrier: row.carrier_enc for row in encoded}
     assert slots == {"c": [1, 0], "a": [0, 1], "b": [0, 0]}
     assert all(row.origin_enc == [] for row in encoded)
@@ -42,7 +43,7 @@ def test_the_category_table_numbers_values_across_partitions(spark):
     draw = random.Random(3)
     flights = frame(spark, [flight(origin=f"A{draw.randrange(900)}") for _ in range(3000)])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        table = category_table(flights).collect()
+        table = number_categories(flights).table.collect()
     assert {(row.feature, row.category, row.category_index) for row in table} == {
         (feature, category, number)
         for feature, values in learn_categories(flights).values.items()
@@ -50,9 +51,14 @@ def test_the_category_table_numbers_values_across_partitions(spark):
     }
 
 
-def test_a_model_refuses_more_categories_than_it_can_hold(spark):
-    with pytest.raises(ValueError, match="more than 10 categories"):
-        learn_categories(frame(spark, random_flights(100)), limit=10)
+def test_only_a_model_and_not_the_encoding_has_a_limit_on_categories(spark):
+    flights = frame(spark, random_flights(100))
+    settings = {MODEL_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        with pytest.raises(ValueError, match="more than 10 categories"):
+            learn_categories(flights)
+        encoded = with_feature_array(flights, number_categories(flights)).collect()
+    assert [len(row.features) for row in encoded] == [2 + 4 + 4 + 6 + 5] * 100
 
 
 def test_labels_and_vectors_equal_those_of_mllibs_own_stages(spark):
@@ -71,7 +77,7 @@ def test_labels_and_vectors_equal_those_of_mllibs_own_stages(spark):
     expected = by_id(Pipeline(stages=stages).fit(flights).transform(flights))
     categories, labelled = learn_categories(flights), flights.withColumn("label", delay_class())
     learner = TreeLearner(categories, category_sets=False, max_bins=7000, seed=0)
-    assert by_id(with_feature_array(labelled, categories)) == expected
+    assert by_id(with_feature_array(labelled, number_categories(flights))) == expected
     assert by_id(learner.vectorize(labelled, "_id")) == expected
 
 

@@ -7,7 +7,6 @@ import pytest
 
 from offblock.model.scoring import score_in_detail
 from offblock.model.store import load_model
-from offblock.model.tree import MAX_COMPILED_TESTS
 from offblock.plans.catalog import all_queries
 from offblock.sources.tables import read_table
 from offblock.streaming.scoring import score_messages
@@ -20,7 +19,6 @@ ROW_BY_ROW = [
     "read_flight_json",
     "read_ontime_csv",
     "score_with_saved_tree",
-    "training_feature_vectors",
 ]
 GROUPED = [
     "cleaning_funnel_counts",
@@ -30,10 +28,10 @@ GROUPED = [
     "model_quality_by_route",
     "network_delay_reports",
     "predictions_by_route",
-    "repeated_flight_ids",
     "sampled_delay_rates",
     "top_delayed_routes",
 ]
+JOINING = ["repeated_flight_ids", "training_feature_vectors"]
 
 # The JVM does not compile a method with more bytecode than this to machine code.
 JIT_LIMIT = 8000
@@ -57,7 +55,7 @@ def explain(spark, data_dir, capsys):
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_by_row_work_has_no_shuffle_join_or_python(explain, name):
-    assert not re.search("Exchange|Join|Python|UDF", explain(name))
+    assert not re.search("Exchange|Join|Python|UDF|lambdafunction", explain(name))
 
 
 @pytest.mark.parametrize("name", GROUPED)
@@ -65,22 +63,37 @@ def test_reports_scan_once_and_aggregate_before_they_shuffle(explain, name):
     plan = explain(name)
     assert plan.count("FileScan") == 1
     assert "partial_" in plan.rpartition("Exchange")[2]
-    assert not re.search("Join|Window|Python|UDF", plan)
+    assert not re.search("Join|Window|Python|UDF|lambdafunction", plan)
 
 
-@pytest.mark.parametrize("name", ROW_BY_ROW + GROUPED)
+@pytest.mark.parametrize("name", ROW_BY_ROW + GROUPED + JOINING)
 def test_generated_code_is_small_enough_to_be_compiled(explain, name):
     assert longest_method(explain(name, "codegen")) < JIT_LIMIT
 
 
-@pytest.mark.parametrize("tests", [MAX_COMPILED_TESTS, 63, 127])
+@pytest.mark.parametrize("tests", [1, 43, 63, 1023, 4095])
 @pytest.mark.parametrize(
     ("apply", "table"), [(score_in_detail, "test_flights"), (score_messages, "flight_messages")]
 )
 def test_no_tree_makes_the_generated_code_too_long(spark, data_dir, capsys, apply, table, tests):
     model = replace(load_model(spark, data_dir), tree=distance_tree(tests + 1))
     apply(read_table(spark, data_dir, table), model).explain("codegen")
-    assert longest_method(capsys.readouterr().out) < JIT_LIMIT
+    explained = capsys.readouterr().out
+    assert longest_method(explained) < JIT_LIMIT
+    assert "lambdafunction" not in explained
+
+
+def test_a_small_numbering_is_joined_without_shuffling_the_flights(explain):
+    plan = explain("training_feature_vectors")
+    assert plan.count("BroadcastHashJoin") == 4
+    assert not re.search(r"\bExchange|Python|UDF", plan)
+
+
+def test_whole_reports_are_shuffled_only_if_their_id_may_repeat(explain):
+    above_filter, _, below_filter = explain("repeated_flight_ids").partition("BroadcastHashJoin")
+    assert "partial_count" in above_filter.rpartition("Exchange")[2]
+    assert below_filter.count("Exchange hashpartitioning") == below_filter.count("[partial_")
+    assert "dep_delay_new" not in below_filter.partition("BroadcastExchange")[2]
 
 
 def test_the_delay_filter_and_the_column_choice_reach_the_scan(explain):
@@ -98,4 +111,6 @@ def test_a_top_list_is_not_a_full_sort(explain):
 )
 def test_a_filter_on_parsed_fields_does_not_parse_again(explain, name, parser):
     plan = explain(name, then=lambda rows: rows.where("origin = 'ATL' AND dest = 'BOS'"))
-    assert plan.count(parser) == 1
+    # JSON has a second, strict parse for the few texts in which the first met an error.
+    assert plan.count(parser) - plan.count(f"OR {parser}") == 1
+    assert plan.count(parser) == explain(name).count(parser)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -11,23 +12,32 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from offblock.functions.draws import uniform, with_row_key
 from offblock.functions.flights import delay_class
+from offblock.jobs.modelling import train_from_csv, train_from_files
 from offblock.model import examples
 from offblock.model.learner import TreeLearner
 from offblock.model.scoring import score, score_in_detail
+from offblock.model.store import load_model
 from offblock.model.training import TreeSettings, grow, train
-from offblock.model.tree import MAX_COMPILED_TESTS
 from offblock.operators.sampling import balanced_sample
 from offblock.plans.new_model import grow_delay_tree, readable_delay_tree
 from offblock.plans.sampling import balanced_training_sample
+from offblock.schemas import LINE
+from tests.data_folders import HEADER
 from tests.helpers import (
     CATEGORY_COLUMNS,
     NUMERIC_COLUMNS,
+    as_json,
+    csv_line,
     dicts,
     flight,
     frame,
+    line_rows,
     random_flights,
     read_rows,
+    session_settings,
     usable,
+    write_lines,
+    write_parquet,
 )
 
 
@@ -155,11 +165,11 @@ def test_cutting_a_deep_tree_equals_growing_a_shallow_one(spark, category_sets):
     assert trees[4] != trees[6]
 
 
-def test_a_tree_too_large_to_be_compiled_is_counted_rightly(spark):
+def test_a_large_and_deep_tree_is_counted_rightly(spark):
     rows = random_flights(3000)
-    tree = grow(frame(spark, rows), TreeSettings(depths=(10,))).tree
+    tree = grow(frame(spark, rows), TreeSettings(depths=(12,))).tree
     nodes = {row["node_path"]: row for row in dicts(tree.node_table(spark))}
-    assert len(nodes) // 2 > MAX_COMPILED_TESTS
+    assert len(nodes) > 255 and max(map(len, nodes)) == 13
     for path, flights in reach(nodes, labelled(rows)):
         assert nodes[path]["flights"] == len(flights)
 
@@ -171,6 +181,30 @@ def test_the_model_is_the_same_however_the_work_is_spread(spark, monkeypatch):
     assert train(flights.repartition(7)) == in_one_task
 
 
+@pytest.mark.parametrize("form", ["CSV file", "table of CSV lines", "JSON file"])
+def test_the_model_is_the_same_however_the_input_is_split(spark, tmp_path, form):
+    flights = random_flights(1500) + [flight()] * 300
+    lines = [HEADER] + [
+        csv_line(origin=f["origin"], crs_dep_time=int(f["crsdeptime"]), dep_delay_new=f["depdelay"])
+        for f in flights
+    ]
+    if form == "table of CSV lines":
+        path = write_parquet(tmp_path / "a.parquet", line_rows("a", lines), LINE, row_group_size=100)
+    else:
+        path = write_lines(tmp_path / "a.txt", lines if form == "CSV file" else map(as_json, flights))
+
+    models = []
+    for split in ("128m", "9k"):
+        model_path, settings = str(tmp_path / split / "model"), TreeSettings(depths=(2, 3))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+            if form == "JSON file":
+                train_from_files(spark, path, path, model_path, f"{model_path}-reports", settings)
+            else:
+                train_from_csv(spark, path, date(2023, 3, 1), model_path, settings=settings)
+        models.append(load_model(spark, model_path))
+    assert models[0] == models[1]
+
+
 def test_training_reads_each_flight_once(spark):
     flights, read = frame(spark, random_flights(300)), spark.sparkContext.accumulator(0)
 
@@ -210,6 +244,6 @@ def test_settings_that_cannot_be_validated_are_refused():
         TreeSettings(folds=1)
 
 
-def test_a_tree_too_deep_to_be_loaded_is_refused_before_it_is_trained():
-    with pytest.raises(ValueError, match="between 0 and 10"):
-        TreeSettings(depths=(6, 11))
+def test_a_tree_too_deep_for_mllib_is_refused_before_it_is_trained():
+    with pytest.raises(ValueError, match="between 0 and 30"):
+        TreeSettings(depths=(6, 31))
