@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import named
 from offblock.functions.flights import delay_class, flight_id, has_all_features, is_present
 from offblock.operators.cleaning import AIRPORTS, CARRIERS, Codes, cleaning_rules, funnel_measures
+from offblock.operators.joins import KeyFilter
 from offblock.operators.reports import category_counts
 from offblock.schemas import RAW
 
@@ -51,10 +52,15 @@ def missing_values(raw: DataFrame) -> DataFrame:
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """The ids that several reports share: their `copies`, and how many `versions` differ.
 
-    Both groupings combine before they shuffle, so one flight may be reported any number of times.
+    Few ids repeat, so a first scan counts hashes of ids, and only reports whose id may repeat are
+    shuffled whole. Every grouping combines before it shuffles, so one flight may be reported any
+    number of times.
     """
+    id_hash = F.xxhash64(flight_id("fl_date", "fl_num"))
+    repeated = raw.groupBy(id_hash.alias("id_hash")).count().where("count > 1")
+    suspects, _ = KeyFilter(repeated, F.col("id_hash")).split(raw, id_hash)
     return (
-        raw.groupBy(RAW.names)
+        suspects.groupBy(RAW.names)
         .count()
         .groupBy(flight_id("fl_date", "fl_num").alias("_id"))
         .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
