@@ -16,7 +16,15 @@ from offblock.plans.catalog import all_queries, query_list
 from offblock.session import build_session
 from offblock.sources.tables import write_table
 from offblock.sources.topics import Broker, FolderBroker, KafkaBroker
-from offblock.streaming import consuming, downloads, publishing, reporting, scoring, upserting
+from offblock.streaming import (
+    consuming,
+    downloads,
+    publishing,
+    reporting,
+    retrying,
+    scoring,
+    upserting,
+)
 from offblock.streaming.job import BATCH_INTERVAL, BatchCounts, StreamJob, log_batch
 
 KAFKA_PREFIX = "kafka://"
@@ -69,8 +77,11 @@ def train_mllib(spark: SparkSession, args: Namespace) -> None:
 
 
 def show_model(spark: SparkSession, args: Namespace) -> None:
-    """Print the nodes of a saved model's tree."""
-    _show_sorted(load_model(spark, args.model).tree.node_table(spark).drop("category"), args.rows)
+    """Print the nodes of a saved model's tree, and the depth trials that chose it."""
+    model = load_model(spark, args.model)
+    _show_sorted(model.tree.node_table(spark).drop("category"), args.rows)
+    if model.trials:
+        _show_sorted(model.trial_table(spark), args.rows)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -104,12 +115,33 @@ def publish_table(spark: SparkSession, args: Namespace) -> None:
 
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Score flight messages into a second topic."""
+
+    def scored(spark: SparkSession, job: StreamJob, batch_id: int) -> DataFrame:
+        return scoring.read_sent(spark, job, batch_id).drop("sent_payload")
+
+    def two_sent(spark: SparkSession, job: StreamJob, batch_id: int) -> DataFrame:
+        return scoring.read_sent(spark, job, batch_id).select("sent_payload").limit(2)
+
     broker = _broker(spark, args)
-    job = _showing(spark, args, _stream_job(args), scoring.read_outcomes)
-    scorer = scoring.start_scoring(args.model, broker, args.topics, broker, args.output_topic, job)
+    job = _showing(spark, args, _stream_job(args), scored, scoring.read_outcomes, two_sent)
+    scorer = scoring.start_scoring(
+        args.model, broker, args.topics, broker, args.output_topic, job, keep_sent=args.show
+    )
     scorer.awaitTermination()
 
 
+def retry(spark: SparkSession, args: Namespace) -> None:
+    """Publish the quarantined messages that another model can score, and print their number."""
+    job, broker = StreamJob(args.job_folder), _broker(spark, args)
+    print(retrying.retry_quarantine(job, args.model, broker, args.output_topic))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a job's batches into few files, and print the superseded folders, which may be deleted."""
+    for folder in StreamJob(args.job_folder).compact(spark, upserting.FOLDS):
+        print(folder)
+
+
 def report_stream(spark: SparkSession, args: Namespace) -> None:
     """Store the eight reports for each batch of scored messages."""
     job = _showing(spark, args, _stream_job(args), reporting.read_reports)
@@ -212,6 +244,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     publish: ("input", *_BROKER, "topic", "job_folder"),
     publish_table: ("input", *_BROKER, "topic"),
     score_stream: ("model", *_BROKER, "topics", "output_topic", *_STREAM, *_SHOW),
+    retry: ("job_folder", "model", *_BROKER, "output_topic"),
+    compact: ("job_folder",),
     report_stream: (*_BROKER, "topics", *_STREAM, *_SHOW),
     evaluate_stream: (*_BROKER, "topics", *_STREAM),
     upsert: (*_BROKER, "topics", *_STREAM),
@@ -257,13 +291,14 @@ def _showing(
     spark: SparkSession,
     args: Namespace,
     job: StreamJob,
-    read_batch: Callable[[SparkSession, StreamJob, int], DataFrame],
+    *readers: Callable[[SparkSession, StreamJob, int], DataFrame],
 ) -> StreamJob:
-    """The job, which with `--show` also prints what `read_batch` finds of each batch."""
+    """The job, which with `--show` also prints what the `readers` find of each batch."""
 
     def show(batch_id: int, counts: BatchCounts) -> None:
         log_batch(batch_id, counts)
-        _show_sorted(read_batch(spark, job, batch_id), args.rows)
+        for read in readers:
+            _show_sorted(read(spark, job, batch_id), args.rows)
 
     return replace(job, on_batch=show) if args.show else job
 

@@ -4,7 +4,7 @@ Grouping for each report would update six or eight sums per row. Instead a row i
 by its route and by its carrier and time, and all reports are added up from those few groups.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,14 +67,14 @@ def prediction_reports(scored: DataFrame) -> DataFrame:
     return _roll_up(scored, DIMENSIONS, _dimension_heading, sums)
 
 
-def message_reports(scored: DataFrame) -> DataFrame:
-    """The `MESSAGE_REPORTS` per `report`, `group_1`, `group_2`, `label` and `pred_dtree`.
+def message_reports(scored: DataFrame, *keys: str) -> DataFrame:
+    """The `MESSAGE_REPORTS` per `keys`, `report`, `group_1`, `group_2`, `label` and `pred_dtree`.
 
     `messages` counts a group's messages. `n` counts those with a forecast, except in `total`,
     where it counts all. `n_label` counts those with an outcome, in `origin_label` only.
     """
     sums, verdict = {"messages": F.count("*")}, ("label", "pred_dtree")
-    return _roll_up(scored, MESSAGE_REPORTS, _message_heading, sums, verdict).selectExpr(
+    return _roll_up(scored, MESSAGE_REPORTS, _message_heading, sums, verdict, keys).selectExpr(
         "*",
         "IF(report = 'total' OR pred_dtree IS NOT NULL, messages, 0) AS n",
         "CASE WHEN report = 'origin_label' THEN IF(label IS NULL, 0, messages) END AS n_label",
@@ -86,9 +86,11 @@ def _roll_up(
     reports: Mapping[str, tuple[str, ...]],
     heading: Heading,
     sums: Mapping[str, Column],
-    also_by: Iterable[str] = (),
+    also_by: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """The `sums` under each report's heading, which may use the `also_by` columns as well."""
+    """The `sums` per `within` group and report heading, which may use the `also_by` columns."""
+    also_by = [*within, *also_by]
     of_route, of_schedule = [], []
     for report, columns in reports.items():
         source = of_route if set(columns) <= set(_ROUTE) else of_schedule
@@ -97,7 +99,8 @@ def _roll_up(
 
     both = [[*_ROUTE, *also_by], [*_SCHEDULE, *also_by]]
     groups = rows.groupingSets(both, *_ROUTE, *_SCHEDULE, *also_by)
-    parts = groups.agg(*named(headings=headings, **sums)).select(F.inline("headings"), *sums)
+    parts = groups.agg(*named(headings=headings, **sums))
+    parts = parts.select(*within, F.inline("headings"), *sums)
     keys = [name for name in parts.columns if name not in sums]
     return parts.groupBy(keys).agg(*sums_of(*sums))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.model.scoring import forecast
 from offblock.model.store import load_model
 from offblock.plans import shared_sql as sql
-from offblock.plans.streams import archive, single_run
+from offblock.plans.streams import archive, new_broker, single_run
 from offblock.schemas import FEATURES, FLIGHT, subset
 from offblock.streaming.consuming import parse_messages
 from offblock.streaming.intervals import (
@@ -15,8 +15,8 @@ from offblock.streaming.intervals import (
     IntervalReport,
     forecasts_by,
 )
-
-_BATCH_START = "time_bucket(INTERVAL 2 SECOND, make_timestamp(epoch_us(sent_at))) AS batch_start"
+from offblock.streaming.publishing import SCORED_TOPIC
+from offblock.streaming.scoring import read_sent, start_scoring
 
 
 def _run(report: IntervalReport, stream: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _on_scored_topic(spark: SparkSession, data_dir: str, report: IntervalReport)
 
 def _forecasts_by_sql(keys: str, messages: str = sql.SCORED_MESSAGES) -> str:
     return f"""
-        SELECT {_BATCH_START}, {keys}, pred_dtree, count(pred_dtree) AS n
+        SELECT {sql.BATCH_START}, {keys}, pred_dtree, count(pred_dtree) AS n
         FROM {messages} GROUP BY ALL"""
 
 
@@ -42,7 +42,7 @@ def batch_received_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BATCH_RECEIVED_COUNTS_SQL = f"""
-    SELECT {_BATCH_START}, count(*) AS received FROM flight_messages GROUP BY ALL"""
+    SELECT {sql.BATCH_START}, count(*) AS received FROM flight_messages GROUP BY ALL"""
 
 
 def batch_scores_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +56,31 @@ def batch_scores_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_SCORES_BY_ORIGIN_SQL = _forecasts_by_sql("origin", sql.scored(sql.FLIGHT_MESSAGES))
 
 
+def batch_scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight that each batch scored, with its forecast and the message sent for it."""
+    source, job = archive(spark, data_dir, "flight_messages"), single_run(spark, "scoring")
+    sink = new_broker(spark)
+    start_scoring(data_dir, source, None, sink, SCORED_TOPIC, job, keep_sent=True).awaitTermination()
+    return read_sent(spark, job).drop("batch_id")
+
+
+BATCH_SCORED_FLIGHTS_SQL = f"""
+    SELECT {sql.BATCH_START}, message_id, _id, label, delay_share, pred_dtree,
+        CAST(json_merge_patch('{{}}', json_object(
+            '_id', _id, 'dofW', dofw, 'carrier', carrier, 'origin', origin, 'dest', dest,
+            'crsdephour', crsdephour, 'crsdeptime', crsdeptime, 'crsarrtime', crsarrtime,
+            'crselapsedtime', crselapsedtime, 'label', label, 'pred_dtree', pred_dtree
+        )) AS VARCHAR) AS sent_payload
+    FROM {sql.scored(sql.FLIGHT_MESSAGES)}"""
+
+
 def batch_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored messages of each batch by forecast. Unreadable ones form the null group."""
     return _on_scored_topic(spark, data_dir, FORECASTS)
 
 
 BATCH_PREDICTION_COUNTS_SQL = f"""
-    SELECT {_BATCH_START}, pred_dtree, count(*) AS n FROM {sql.SCORED_MESSAGES} GROUP BY ALL"""
+    SELECT {sql.BATCH_START}, pred_dtree, count(*) AS n FROM {sql.SCORED_MESSAGES} GROUP BY ALL"""
 
 
 def batch_predicted_and_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +89,7 @@ def batch_predicted_and_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BATCH_PREDICTED_AND_ACTUAL_SQL = f"""
-    SELECT {_BATCH_START}, origin, label, pred_dtree,
+    SELECT {sql.BATCH_START}, origin, label, pred_dtree,
         count(pred_dtree) AS n_pred, count(label) AS n_label
     FROM {sql.SCORED_MESSAGES} GROUP BY ALL"""
 

@@ -7,6 +7,8 @@ MISSING_FEATURE = """(carrier IS NULL OR origin IS NULL OR dest IS NULL OR dofw
     OR crsdephour IS NULL OR isnan(crselapsedtime) IS NOT FALSE OR isnan(crsarrtime) IS NOT FALSE
     OR isnan(crsdeptime) IS NOT FALSE OR isnan(dist) IS NOT FALSE)"""
 
+BATCH_START = "time_bucket(INTERVAL 2 SECOND, make_timestamp(epoch_us(sent_at))) AS batch_start"
+
 AIRPORT_LIST = "('ORD', 'JKF', 'LGA', 'EWR', 'BOS', 'IAH', 'ATL', 'DEN', 'SFO', 'MIA')"
 CARRIER_LIST = "('AA', 'UA', 'DL', 'WN')"
 IN_SCOPE = f"(origin IN {AIRPORT_LIST} AND dest IN {AIRPORT_LIST} AND carrier IN {CARRIER_LIST})"
@@ -173,3 +175,34 @@ def confusion(forecasts: str) -> str:
             FROM {forecasts}
         )
     )"""
+
+
+_REPORT_GROUPS = {
+    "total": ("NULL", "NULL", "NULL"),
+    "hour": ("crsdephour", "NULL", "NULL"),
+    "origin": ("origin", "NULL", "NULL"),
+    "dest": ("dest", "NULL", "NULL"),
+    "weekday": ("dofw", "NULL", "NULL"),
+    "carrier": ("carrier", "NULL", "NULL"),
+    "route": ("origin", "dest", "NULL"),
+    "origin_label": ("origin", "NULL", "label"),
+}
+
+
+def message_reports(leading_keys: str = "") -> str:
+    """The eight reports on the scored messages, after keys that each end in a comma."""
+    rows = " UNION ALL ".join(
+        f"""SELECT {leading_keys} '{report}' AS report, CAST({first} AS VARCHAR) AS group_1,
+            CAST({second} AS VARCHAR) AS group_2, CAST({label} AS DOUBLE) AS label, pred_dtree
+        FROM messages"""
+        for report, (first, second, label) in _REPORT_GROUPS.items()
+    )
+    return f"""
+        WITH messages AS {SCORED_MESSAGES}
+        SELECT * EXCLUDE (every, forecast, labelled),
+            CASE WHEN report = 'total' THEN every ELSE forecast END AS n,
+            CASE WHEN report = 'origin_label' THEN labelled END AS n_label
+        FROM (
+            SELECT *, count(*) AS every, count(pred_dtree) AS forecast, count(label) AS labelled
+            FROM ({rows}) GROUP BY ALL
+        )"""

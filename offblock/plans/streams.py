@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offblock.jobs.modelling import train_network_model
 from offblock.model.store import load_categories, save_model
 from offblock.plans import shared_sql as sql
 from offblock.plans.new_model import train_default_model
 from offblock.schemas import FLIGHT, MESSAGE, SCORED, record, subset
 from offblock.sources.folders import work_folder
-from offblock.sources.tables import table_path
+from offblock.sources.tables import read_for_sampling, table_path
 from offblock.sources.topics import FolderBroker, MessageLog
-from offblock.streaming import consuming, reporting, scoring
+from offblock.streaming import consuming, reporting, retrying, scoring
 from offblock.streaming.job import StreamJob
 from offblock.streaming.publishing import FLIGHTS_TOPIC, SCORED_TOPIC, publish_flights, start_replay
 
@@ -28,7 +29,7 @@ def single_run(spark: SparkSession, purpose: str) -> StreamJob:
     return StreamJob(work_folder(spark, purpose), drain=True)
 
 
-def _new_broker(spark: SparkSession) -> FolderBroker:
+def new_broker(spark: SparkSession) -> FolderBroker:
     return FolderBroker(spark, work_folder(spark, "topics"))
 
 
@@ -40,7 +41,7 @@ def _parse_archive(source: MessageLog, schema: StructType) -> DataFrame:
 
 def _score_archive(source: MessageLog, model_path: str, trace: Sequence[str] = ()) -> DataFrame:
     """Score all messages into a new topic, and return what was published there."""
-    broker, job = _new_broker(source.spark), single_run(source.spark, "scoring")
+    broker, job = new_broker(source.spark), single_run(source.spark, "scoring")
     query = scoring.start_scoring(model_path, source, None, broker, SCORED_TOPIC, job, trace)
     query.awaitTermination()
     published = record(*subset(MESSAGE, trace), *SCORED)
@@ -49,14 +50,14 @@ def _score_archive(source: MessageLog, model_path: str, trace: Sequence[str] = (
 
 def publish_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the flight files into the flights topic, a message per line, and return the topic."""
-    broker, files = _new_broker(spark), table_path(data_dir, "flight_lines")
+    broker, files = new_broker(spark), table_path(data_dir, "flight_lines")
     start_replay(files, broker, FLIGHTS_TOPIC, single_run(spark, "replay")).awaitTermination()
     return broker.messages(FLIGHTS_TOPIC).drop("message_id", "sent_at")
 
 
 def flights_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the test flights for scoring, and return the topic's messages with their ids."""
-    broker = _new_broker(spark)
+    broker = new_broker(spark)
     publish_flights(table_path(data_dir, "test_flights"), broker, FLIGHTS_TOPIC)
     flight_id = F.get_json_object("payload", "$._id").alias("_id")
     return broker.messages(FLIGHTS_TOPIC).select(flight_id, "payload")
@@ -148,6 +149,16 @@ QUARANTINE_FLIGHT_MESSAGES_SQL = f"""
     WHERE coalesce(missing, unlisted) IS NOT NULL"""
 
 
+def rescore_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the deployed model's quarantine with a model of the whole network."""
+    source, job = archive(spark, data_dir, "flight_messages"), single_run(spark, "quarantine")
+    scoring.start_quarantine(load_categories(spark, data_dir), source, None, job).awaitTermination()
+    wider = train_network_model(read_for_sampling(spark, data_dir, "ontime_flights"))
+    model_path = save_model(spark, wider, work_folder(spark, "model"))
+    retrying.retry_quarantine(job, model_path, new_broker(spark), SCORED_TOPIC)
+    return retrying.retry_outcomes(spark, job).drop("topic", "partition_no")
+
+
 def score_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the flight messages with the deployed model, and return what that publishes."""
     return _score_archive(archive(spark, data_dir, "flight_messages"), model_path=data_dir)
@@ -172,27 +183,7 @@ def report_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.sum_reports(spark, job).drop("messages")
 
 
-_REPORT_GROUPS = {
-    "total": ("NULL", "NULL", "NULL"),
-    "hour": ("crsdephour", "NULL", "NULL"),
-    "origin": ("origin", "NULL", "NULL"),
-    "dest": ("dest", "NULL", "NULL"),
-    "weekday": ("dofw", "NULL", "NULL"),
-    "carrier": ("carrier", "NULL", "NULL"),
-    "route": ("origin", "dest", "NULL"),
-    "origin_label": ("origin", "NULL", "label"),
-}
-_REPORT_ROWS = " UNION ALL ".join(
-    f"""SELECT '{report}' AS report, CAST({first} AS VARCHAR) AS group_1,
-        CAST({second} AS VARCHAR) AS group_2, CAST({label} AS DOUBLE) AS label, pred_dtree
-    FROM messages"""
-    for report, (first, second, label) in _REPORT_GROUPS.items()
-)
-REPORT_SCORED_STREAM_SQL = f"""
-    WITH messages AS {sql.SCORED_MESSAGES}
-    SELECT *, CASE WHEN report = 'total' THEN count(*) ELSE count(pred_dtree) END AS n,
-        CASE WHEN report = 'origin_label' THEN count(label) END AS n_label
-    FROM ({_REPORT_ROWS}) GROUP BY report, group_1, group_2, label, pred_dtree"""
+REPORT_SCORED_STREAM_SQL = sql.message_reports()
 
 
 def evaluate_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +201,7 @@ def replay_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The three jobs share nothing but the two topics between them.
     """
-    broker, files = _new_broker(spark), table_path(data_dir, "flight_lines")
+    broker, files = new_broker(spark), table_path(data_dir, "flight_lines")
     replay, score, report = (single_run(spark, job) for job in ("replay", "scoring", "reporting"))
     start_replay(files, broker, FLIGHTS_TOPIC, replay).awaitTermination()
     scorer = scoring.start_scoring(data_dir, broker, FLIGHTS_TOPIC, broker, SCORED_TOPIC, score)

@@ -76,6 +76,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under `path`."""
     system, location = _locate(spark, path)
@@ -88,13 +95,6 @@ def entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
-def last_entry(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of the `entries`, if any, without fetching the names of all the others."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 class Draft:
     """A new folder in `parent` that readers skip until `publish` gives it its name.
 
@@ -119,6 +119,7 @@ class Draft:
         system, location = _locate(self._spark, target)
         if system.exists(location):
             return False
+        system.mkdirs(location.getParent())
         if not system.rename(_locate(self._spark, self._path)[1], location):
             raise OSError(f"could not rename {self._path} to {target}")
         self._path, self._published = target, True

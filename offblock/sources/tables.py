@@ -74,23 +74,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_once(rows: DataFrame, parent: str, name: str, **totals: Column) -> dict[str, int]:
-    """Store `rows` as the Parquet folder `parent/name`; return their count and `totals`.
-
-    An empty result stores nothing and has totals of 0. An existing folder stays as it is, so
-    repeating the call after a crash leaves exactly one whole copy.
-    """
+def write_measured(rows: DataFrame, path: str, **totals: Column) -> dict[str, int]:
+    """Store `rows` as a new Parquet folder; return their count and `totals`, 0 in place of null."""
     rows, observation = measured(rows, **totals)
-    with Draft(rows.sparkSession, parent) as draft:
-        rows.write.parquet(draft.path)
-        seen = {total: value or 0 for total, value in observation.get.items()}
-        if seen["rows"]:
-            draft.publish(name)
-    return seen
+    rows.write.parquet(path)
+    return {total: value or 0 for total, value in observation.get.items()}
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, into the shared folder, where the loss of an executor cannot reach them."""
+    """Compute `rows` now, into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:

@@ -3,26 +3,35 @@
 All three deliver the `MESSAGE` columns, so every streaming job runs on any of them unchanged.
 """
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
-from uuid import uuid4
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.actions import measured
+from offblock.actions import cached
 from offblock.schemas import MESSAGE
-from offblock.sources.folders import Draft, last_entry, make_folder
-from offblock.sources.tables import read_if_stored, stream_files
+from offblock.sources.folders import Draft, exists, make_folder, read_file, write_file
+from offblock.sources.tables import read_if_stored, stream_files, write_measured
 
 # What may go into a folder's name: nothing that a path or a glob pattern would interpret.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
-# A delivery's folder is named `<its last message id>-<delivery>`, so names sort in log order.
-_ID_DIGITS = 19
-_ANY_ID = "[0-9]" * _ID_DIGITS
+DELIVERIES_PER_FOLDER = 1000
+
+# Beside a delivery's messages: the topic's next message id, and each publisher's last number.
+_RECEIPT = "_receipt.json"
+
+
+class Delivery(NamedTuple):
+    """Names a set of messages. A publisher's numbers rise, except when it repeats itself."""
+
+    publisher: str
+    number: int
 
 
 class MessageSource(Protocol):
@@ -37,7 +46,7 @@ class MessageSource(Protocol):
 class Broker(MessageSource, Protocol):
     """Topics that can also be written."""
 
-    def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
+    def publish(self, payloads: DataFrame, topic: str, delivery: Delivery | None = None) -> int:
         """Send each row's `payload` as a keyless message; return how many were sent.
 
         `delivery` names this set of messages, so that a broker can tell a retry from news.
@@ -89,14 +98,14 @@ class KafkaBroker:
             "CAST(value AS STRING) AS payload",
         )
 
-    def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
+    def publish(self, payloads: DataFrame, topic: str, delivery: Delivery | None = None) -> int:
         """Send each row's `payload`, and return their number once all replicas have them."""
         writing = self._with_connection({"topic": topic, "kafka.acks": "all"})
-        records = payloads.selectExpr("payload AS value")
-        records.write.save(format=self.connector, mode="append", **writing)
         # The connector runs its write outside the query that Spark observes, so an `Observation`
         # of it would never be filled.
-        return records.count()
+        with cached(payloads.selectExpr("payload AS value")) as records:
+            records.write.save(format=self.connector, mode="append", **writing)
+            return records.count()
 
     def _with_connection(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -107,7 +116,8 @@ class FolderBroker:
     """A folder per topic under `root`, for one publisher per topic at a time.
 
     A delivery appears at once and as a whole, and a repeated one is dropped: each message is
-    published exactly once.
+    published exactly once. Deliveries lie in consecutively numbered folders, so publishing finds
+    the newest without listing any.
     """
 
     spark: SparkSession
@@ -119,32 +129,48 @@ class FolderBroker:
         make_folder(self.spark, self.root)
         path = self.root
         if topics is not None:
-            names = ",".join(_plain(name, "topic") for name in topic_names(topics))
+            names = ",".join(map(_plain, topic_names(topics)))
             path = f"{self.root}/{{{names}}}"
-        return stream_files(self.spark, path, "parquet", MESSAGE, recursiveFileLookup="true")
+        # No delivery is much older than one before it, so a subscriber may forget old files.
+        options = {"recursiveFileLookup": "true", "maxFileAge": "7d"}
+        return stream_files(self.spark, path, "parquet", MESSAGE, **options)
 
     def messages(self, topic: str) -> DataFrame:
         """What the topic holds now, as a table."""
         return read_if_stored(self.spark, self._folder(topic), MESSAGE, recursiveFileLookup="true")
 
-    def publish(self, payloads: DataFrame, topic: str, delivery: str | None = None) -> int:
+    def publish(self, payloads: DataFrame, topic: str, delivery: Delivery | None = None) -> int:
         """Send each row's `payload`, unless `delivery` was sent before; return the number sent."""
-        folder, delivery = self._folder(topic), _plain(delivery or uuid4().hex, "delivery")
-        newest = last_entry(self.spark, folder, f"{_ANY_ID}-*")
-        if newest and last_entry(self.spark, folder, f"{_ANY_ID}-{delivery}"):
-            return 0
-        first_id = int(newest[:_ID_DIGITS]) + 1 if newest else 0
-        messages = self._as_messages(payloads, topic, first_id)
-        messages, observation = measured(messages, last_id=F.max("message_id"))
-        with Draft(self.spark, folder) as draft:
-            messages.write.parquet(draft.path)
-            sent = observation.get
-            if sent["rows"]:
-                draft.publish(f"{sent['last_id']:0{_ID_DIGITS}d}-{delivery}")
+        stored, receipt = self._deliveries(topic), {"next_id": 0, "publishers": {}}
+        if stored:
+            newest = f"{self._folder(topic)}/{_delivery_folder(stored - 1)}"
+            receipt = json.loads(read_file(self.spark, f"{newest}/{_RECEIPT}"))
+        if delivery:
+            if delivery.number <= receipt["publishers"].get(delivery.publisher, -1):
+                return 0
+            receipt["publishers"][delivery.publisher] = delivery.number
+        messages = self._as_messages(payloads, topic, receipt["next_id"])
+        with Draft(self.spark, self._folder(topic)) as draft:
+            sent = write_measured(messages, draft.path, last_id=F.max("message_id"))
+            receipt["next_id"] = sent["last_id"] + 1
+            write_file(self.spark, f"{draft.path}/{_RECEIPT}", json.dumps(receipt).encode())
+            if sent["rows"] and not draft.publish(_delivery_folder(stored)):
+                raise RuntimeError(f"another job is publishing to {topic}")
         return sent["rows"]
 
     def _folder(self, topic: str) -> str:
-        return f"{self.root}/{_plain(topic, 'topic')}"
+        return f"{self.root}/{_plain(topic)}"
+
+    def _deliveries(self, topic: str) -> int:
+        """How many deliveries the topic has, by doubling and then halving a guess."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self.spark, f"{self._folder(topic)}/{_delivery_folder(number)}")
+
+        limit = 1
+        while not is_unused(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=is_unused)
 
     def _as_messages(self, payloads: DataFrame, topic: str, first_id: int) -> DataFrame:
         """Each task numbers its own rows, so ids rise with gaps and need no shuffle."""
@@ -172,7 +198,11 @@ class MessageLog:
         return log if topics is None else log.where(F.col("topic").isin(topic_names(topics)))
 
 
-def _plain(name: str, kind: str) -> str:
-    if not _PLAIN_NAME.fullmatch(name):
-        raise ValueError(f"not a {kind} name that a folder can have: {name!r}")
-    return name
+def _delivery_folder(number: int) -> str:
+    return f"{number // DELIVERIES_PER_FOLDER:09}/{number:012}"
+
+
+def _plain(topic: str) -> str:
+    if not _PLAIN_NAME.fullmatch(topic):
+        raise ValueError(f"not a topic name that a folder can have: {topic!r}")
+    return topic

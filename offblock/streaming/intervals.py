@@ -8,16 +8,21 @@ forever. These reports keep no state: each micro-batch stores its counts under t
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, TimestampType
 
-from offblock.functions.columns import sums_of
+from offblock.functions.columns import named, sums_of
 from offblock.schemas import LONG, SCORED, record, subset
 from offblock.streaming.job import BATCH_INTERVAL, BatchCounts, StreamJob
 
 
+def batch_start(width: str = BATCH_INTERVAL) -> Column:
+    """The start of the interval in which a message was sent."""
+    return F.window("sent_at", width)["start"].alias("batch_start")
+
+
 @dataclass(frozen=True)
 class IntervalReport:
     """Counts per interval of `sent_at` and per group of `keys`, which are scored fields.
@@ -37,17 +42,15 @@ class IntervalReport:
 
     def start(self, stream: DataFrame, job: StreamJob) -> StreamingQuery:
         """Start counting a stream that has `sent_at` and the report's `fields`."""
-        batch_start = F.window("sent_at", self.width)["start"].alias("batch_start")
-        rows = stream.select(batch_start, *self.fields.names)
-        counts = [F.count(column).alias(name) for name, column in self.counts.items()]
-        totals = {name: F.sum(name) for name in self.counts}
+        rows = stream.select(batch_start(self.width), *self.fields.names)
+        counts = {name: F.count(column) for name, column in {**self.counts, "received": "*"}.items()}
 
         def count(batch: DataFrame, batch_id: int) -> BatchCounts:
-            groups = batch.groupBy("batch_start", *self.keys).agg(*counts)
+            groups = batch.groupBy("batch_start", *self.keys).agg(*named(**counts))
             # In time order, so that a reader of one period can skip the rest of each file.
             ordered = groups.sortWithinPartitions("batch_start")
-            seen = job.store(ordered, "intervals", batch_id, **totals)
-            return {name: seen[name] for name in totals}
+            seen = job.store(ordered, "intervals", batch_id, **{name: F.sum(name) for name in counts})
+            return {name: seen[name] for name in counts}
 
         return job.each_batch(rows, count)
 

@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from offblock.schemas import LONG, record
-from offblock.sources.folders import exists, last_entry
-from offblock.sources.tables import read_if_stored, write_once
+from offblock.sources.folders import entries, exists
+from offblock.sources.tables import read_if_stored
+from offblock.sources.topics import Delivery
+from offblock.streaming.history import BATCHES_PER_PERIOD, History
 
 log = logging.getLogger(__name__)
 
 BATCH_INTERVAL = "2 seconds"
 
-# What a batch did, such as {"received": 120, "rejected": 3}.
+# What a batch did, such as {"received": 120, "rejected": 3}. It always tells what it `received`.
 BatchCounts = Mapping[str, int]
 
+# The outputs that compaction reduces to one current version, each with the function that does so.
+Folds = Mapping[str, Callable[[DataFrame], DataFrame]]
+
 
 def log_batch(batch_id: int, counts: BatchCounts) -> None:
     """The default way to report a batch."""
@@ -32,27 +36,32 @@ class StreamJob:
     `folder` holds the read position and the outputs, so starting again with the same folder
     resumes the job. It runs a batch every `interval` without end or, with `drain`, stops once it
     has read what was there at its start. `on_batch` gets the number and counts of each non-empty
-    batch, after its outputs are stored and before it is marked done.
+    batch, after its outputs are stored and before it is marked done. The job compacts its outputs
+    after every `compact_every` batches; 0 leaves that to calls of `compact`.
     """
 
     folder: str
     drain: bool = False
     interval: str = BATCH_INTERVAL
     on_batch: Callable[[int, BatchCounts], None] = log_batch
+    compact_every: int = BATCHES_PER_PERIOD
 
     def each_batch(
         self,
         stream: DataFrame,
         handle: Callable[[DataFrame, int], BatchCounts],
         output_mode: str = "append",
+        folds: Folds | None = None,
     ) -> StreamingQuery:
         """Start passing batches to `handle`. After a crash, the last one is passed again."""
         self._check_position(stream.sparkSession)
 
         def run(batch: DataFrame, batch_id: int) -> None:
             counts = handle(batch, batch_id)
-            if any(counts.values()):
+            if counts["received"]:
                 self.on_batch(batch_id, counts)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact(batch.sparkSession, folds)
 
         return self._writer(stream).outputMode(output_mode).foreachBatch(run).start()
 
@@ -61,8 +70,20 @@ class StreamJob:
         return self._writer(stream).start(self.path(output), "parquet", partitionBy=split_by)
 
     def store(self, rows: DataFrame, output: str, batch_id: int, **totals: Column) -> BatchCounts:
-        """`write_once` under the batch's number: a batch that runs twice is stored once."""
-        return write_once(rows, self.path(output), _batch_folder(batch_id), **totals)
+        """Store the rows, once even if the batch runs twice; return their count and `totals`."""
+        return History(rows.sparkSession, self.path(output)).store(rows, batch_id, **totals)
+
+    def compact(self, spark: SparkSession, folds: Folds | None = None) -> list[str]:
+        """Merge each output's batches into few files, which changes nothing that a reader sees.
+
+        Returns the superseded folders that another process made. They are no longer read and may be
+        deleted, but the library removes only what it made itself.
+        """
+        left = []
+        for output in self._outputs(spark):
+            left += History(spark, self.path(output)).compact((folds or {}).get(output))
+        log.info("compacted %s; %d superseded folders are left", self.folder, len(left))
+        return left
 
     def read(self, spark: SparkSession, output: str, schema: StructType) -> DataFrame:
         """What `append` has written so far."""
@@ -72,23 +93,25 @@ class StreamJob:
         self, spark: SparkSession, output: str, schema: StructType, batch_id: int | None = None
     ) -> DataFrame:
         """What `store` has written for one batch or for all, with each row's `batch_id`."""
-        table = self.path(output)
-        path = table if batch_id is None else f"{table}/{_batch_folder(batch_id)}"
-        return read_if_stored(spark, path, record(*schema, batch_id=LONG), basePath=table)
+        return History(spark, self.path(output)).read(schema, batch_id)
 
     def last_batch(self, spark: SparkSession, output: str) -> int | None:
         """The number of the newest batch that `store` has written, if any."""
-        newest = last_entry(spark, self.path(output), "batch_id=*")
-        return None if newest is None else int(newest.removeprefix("batch_id="))
+        return History(spark, self.path(output)).last_batch()
 
     def path(self, output: str) -> str:
         """The folder of one output."""
         return f"{self.folder}/{output}"
 
+    def _outputs(self, spark: SparkSession) -> list[str]:
+        """The outputs that `store` has written to."""
+        names = entries(spark, self.folder, "*")
+        return [name for name in names if exists(spark, f"{self.path(name)}/batches")]
+
     def _check_position(self, spark: SparkSession) -> None:
         """Without its position, a job would count batches from 0 and take them for repeats."""
         checkpoint = self.path("checkpoint")
-        if not exists(spark, checkpoint) and last_entry(spark, self.folder, "*/batch_id=*"):
+        if not exists(spark, checkpoint) and self._outputs(spark):
             raise FileNotFoundError(f"{checkpoint} is gone; restore it or use a new job folder")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -97,14 +120,9 @@ class StreamJob:
         return writer.trigger(**trigger)
 
 
-def delivery_name(batch: DataFrame, batch_id: int) -> str:
+def delivery_name(batch: DataFrame, batch_id: int) -> Delivery:
     """A name for the running batch that stays the same when a restart repeats it."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query_id is None:
         raise RuntimeError("a delivery can only be named on the thread that handles its batch")
-    return f"{query_id}-{batch_id}"
-
-
-def _batch_folder(batch_id: int) -> str:
-    """Padded, so that the folders sort in the order of their batches."""
-    return f"batch_id={batch_id:012d}"
+    return Delivery(query_id, batch_id)

@@ -19,7 +19,8 @@ def start_replay(path: str, broker: Broker, topic: str, job: StreamJob) -> Strea
     """Publish every line of the files at `path` as it is, blank and broken lines included."""
 
     def send(payloads: DataFrame, batch_id: int) -> BatchCounts:
-        return {"published": broker.publish(payloads, topic, delivery_name(payloads, batch_id))}
+        sent = broker.publish(payloads, topic, delivery_name(payloads, batch_id))
+        return {"received": sent, "published": sent}
 
     return job.each_batch(stream_lines(broker.spark, path).toDF("payload"), send)
 

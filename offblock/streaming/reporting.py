@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from offblock.functions.columns import sums_of
 from offblock.operators.evaluation import confusion
@@ -11,10 +12,12 @@ from offblock.schemas import DOUBLE, LONG, SCORED, TEXT, record, subset
 from offblock.sources.tables import small_table
 from offblock.sources.topics import MessageSource
 from offblock.streaming.consuming import parse_messages
+from offblock.streaming.intervals import batch_start
 from offblock.streaming.job import BatchCounts, StreamJob
 
 _REPORT_KEY = record(report=TEXT, group_1=TEXT, group_2=TEXT, label=DOUBLE, pred_dtree=DOUBLE)
 _REPORT = record(*_REPORT_KEY, messages=LONG, n=LONG, n_label=LONG)
+_INPUTS = subset(SCORED, MESSAGE_REPORT_INPUTS)
 _VERDICT = subset(SCORED, ["label", "pred_dtree"])
 
 
@@ -24,14 +27,24 @@ def start_reporting(source: MessageSource, topics: str | None, job: StreamJob) -
     A batch is parsed once for all eight. Its reports cover no other batch, and an empty batch
     has none.
     """
-    scored = parse_messages(source.subscribe(topics), subset(SCORED, MESSAGE_REPORT_INPUTS))
-    received = F.sum(F.when(F.col("report") == "total", F.col("messages")))
+    return _store_reports(parse_messages(source.subscribe(topics), _INPUTS), job, "reports")
 
-    def report(batch: DataFrame, batch_id: int) -> BatchCounts:
-        seen = job.store(message_reports(batch), "reports", batch_id, received=received)
-        return {"received": seen["received"]}
 
-    return job.each_batch(scored, report)
+def start_interval_reporting(
+    source: MessageSource, topics: str | None, job: StreamJob
+) -> StreamingQuery:
+    """Store the eight reports for every two seconds of sending time, however late a message is."""
+    scored = parse_messages(source.subscribe(topics), _INPUTS, keep=["sent_at"])
+    timed = scored.select(batch_start(), *_INPUTS.names)
+    return _store_reports(timed, job, "interval_reports", "batch_start")
+
+
+def read_interval_reports(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """The reports of each `batch_start`, added up over the batches that brought its messages."""
+    layout = record(*_REPORT, batch_start=TimestampType())
+    stored = job.read_batches(spark, "interval_reports", layout)
+    groups = stored.groupBy("batch_start", *_REPORT_KEY.names)
+    return groups.agg(*sums_of("messages", "n", "n_label"))
 
 
 def read_reports(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
@@ -46,13 +59,14 @@ def sum_reports(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 
 def start_evaluating(source: MessageSource, topics: str | None, job: StreamJob) -> StreamingQuery:
-    """After each batch, store the `confusion` of all messages so far. The state is one row."""
+    """After each batch, store and report the `confusion` of all messages so far, which is one row."""
     totals = confusion(parse_messages(source.subscribe(topics), _VERDICT), "pred_dtree")
     figures = {name: F.sum(name) for name in ("counttotal", "correct", "skipped")}
 
     def refresh(row: DataFrame, batch_id: int) -> BatchCounts:
         seen = job.store(row, "totals", batch_id, **figures)
-        return {name: seen[name] for name in figures}
+        so_far = {name: seen[name] for name in figures}
+        return {"received": seen["counttotal"] + seen["skipped"], **so_far}
 
     return job.each_batch(totals, refresh, output_mode="complete")
 
@@ -64,3 +78,13 @@ def read_evaluation(spark: SparkSession, job: StreamJob) -> DataFrame:
     if newest is None:
         return nothing_yet
     return job.read_batches(spark, "totals", nothing_yet.schema, newest).drop("batch_id")
+
+
+def _store_reports(scored: DataFrame, job: StreamJob, output: str, *keys: str) -> StreamingQuery:
+    received = F.sum(F.when(F.col("report") == "total", F.col("messages")))
+
+    def report(batch: DataFrame, batch_id: int) -> BatchCounts:
+        seen = job.store(message_reports(batch, *keys), output, batch_id, received=received)
+        return {"received": seen["received"]}
+
+    return job.each_batch(scored, report)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from offblock.actions import cached, run_together
 from offblock.functions.flights import delay_class
@@ -18,18 +19,29 @@ from offblock.operators.reports import count_by
 from offblock.schemas import DOUBLE, FLIGHT, LONG, SCORED, TEXT, record
 from offblock.sources.topics import Broker, MessageSource
 from offblock.streaming.consuming import MESSAGE_ADDRESS, parse_messages
+from offblock.streaming.intervals import batch_start
 from offblock.streaming.job import BatchCounts, StreamJob, delivery_name
 
 REJECTED = record(*MESSAGE_ADDRESS, reason=TEXT, bad_feature=TEXT, payload=TEXT)
 OUTCOMES = record(origin=TEXT, pred_dtree=DOUBLE, reason=TEXT, n=LONG)
+SENT = record(
+    batch_start=TimestampType(),
+    message_id=LONG,
+    _id=TEXT,
+    label=DOUBLE,
+    delay_share=DOUBLE,
+    pred_dtree=DOUBLE,
+    sent_payload=TEXT,
+)
 
 
 def score_messages(messages: DataFrame, model: DelayModel) -> DataFrame:
-    """Each message's address and `SCORED` fields, with a forecast or a `reason` for having none."""
-    forecast = F.when(F.isnull("reason"), model.tree.forecast())
+    """Each message with its `SCORED` fields, and a forecast or a `reason` for having none."""
+    details = {"pred_dtree": "prediction", "delay_share": "delay_share"}
+    if_sound = {name: F.when(F.isnull("reason"), F.col(name)) for name in details}
     return (
-        _screen(messages, model.categories)
-        .withColumns({"label": delay_class(), "pred_dtree": forecast})
+        model.tree.apply(_screen(messages, model.categories), **details)
+        .withColumns({"label": delay_class(), **if_sound})
         .drop("depdelay", "arrdelay", "dist")
     )
 
@@ -42,29 +54,34 @@ def start_scoring(
     output_topic: str,
     job: StreamJob,
     trace: Sequence[str] = (),
+    keep_sent: bool = False,
 ) -> StreamingQuery:
     """Load the model, then publish a scored JSON message for each scorable one that arrives.
 
     The others go to the quarantine, and each batch's outcomes are counted by origin. `trace`
     names parts of the incoming message's address to publish as well, by which a consumer can
-    spot the repeats of a broker that delivers at least once.
+    spot the repeats of a broker that delivers at least once. With `keep_sent`, every scored
+    flight is also stored with the message sent for it.
     """
     model = load_model(source.spark, model_path)
-    payload = encode_json([*SCORED.names, *trace]).alias("payload")
+    payload = encode_json([*SCORED.names, *trace])
 
     def handle(batch: DataFrame, batch_id: int) -> BatchCounts:
         with cached(batch):
             outcomes = count_by(batch, ["origin", "pred_dtree", "reason"])
             received = job.store(outcomes, "outcomes", batch_id, n=F.sum("n"))["n"]
             if not received:
-                return {}
-            accepted = batch.where("reason IS NULL").select(payload)
+                return {"received": 0}
+            accepted = batch.where("reason IS NULL").withColumn("payload", payload)
             steps = [
                 partial(sink.publish, accepted, output_topic, delivery_name(batch, batch_id)),
                 partial(_quarantine, job, batch, batch_id),
             ]
-            published, rejected = run_together(batch.sparkSession, steps)
-        return {"received": received, "published": published, **rejected}
+            if keep_sent:
+                sent = accepted.select(batch_start(), "*").withColumnRenamed("payload", "sent_payload")
+                steps.append(partial(job.store, sent.select(SENT.names), "sent", batch_id))
+            published, rejected, *_ = run_together(batch.sparkSession, steps)
+        return {"received": received, "published": published, "rejected": rejected}
 
     return job.each_batch(score_messages(source.subscribe(topics), model), handle)
 
@@ -73,7 +90,18 @@ def start_quarantine(
     categories: Categories, source: MessageSource, topics: str | None, job: StreamJob
 ) -> StreamingQuery:
     """Only divert what a model of these categories could not score, and publish nothing."""
-    return job.each_batch(_screen(source.subscribe(topics), categories), partial(_quarantine, job))
+
+    def divert(batch: DataFrame, batch_id: int) -> BatchCounts:
+        with cached(batch):
+            return {"received": batch.count(), "rejected": _quarantine(job, batch, batch_id)}
+
+    screened = _screen(source.subscribe(topics), categories)
+    return job.each_batch(screened.select(REJECTED.names), divert)
+
+
+def read_sent(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
+    """The flights of one batch or of all that a job with `keep_sent` has scored and published."""
+    return job.read_batches(spark, "sent", SENT, batch_id)
 
 
 def read_quarantine(spark: SparkSession, job: StreamJob, batch_id: int | None = None) -> DataFrame:
@@ -88,11 +116,11 @@ def read_outcomes(spark: SparkSession, job: StreamJob, batch_id: int | None = No
 
 def _screen(messages: DataFrame, categories: Categories) -> DataFrame:
     """Typed flights with their rejection, if any. Only rejected ones keep their payload."""
-    flights = parse_messages(messages, FLIGHT, [*MESSAGE_ADDRESS.names, "payload"])
+    flights = parse_messages(messages, FLIGHT, messages.columns)
     evidence = F.when(F.isnotnull("reason"), F.col("payload"))
     return with_rejection(flights, categories).withColumn("payload", evidence)
 
 
-def _quarantine(job: StreamJob, screened: DataFrame, batch_id: int) -> BatchCounts:
+def _quarantine(job: StreamJob, screened: DataFrame, batch_id: int) -> int:
     rejected = screened.where("reason IS NOT NULL").select(REJECTED.names)
-    return {"rejected": job.store(rejected, "quarantine", batch_id)["rows"]}
+    return job.store(rejected, "quarantine", batch_id)["rows"]

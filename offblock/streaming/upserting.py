@@ -1,4 +1,8 @@
-"""A table of each flight's latest scored message, however repeated or late the messages are."""
+"""A table of each flight's latest scored message, however repeated or late the messages are.
+
+Each batch stores its own winners, so its cost does not depend on the table's size. Reading resolves
+between the batches, and compaction stores the outcome as the one current version.
+"""
 
 from functools import partial
 
@@ -8,24 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offblock.actions import cached, run_together
 from offblock.schemas import MESSAGE, SCORED, record, subset
-from offblock.sources.keyed_table import KeyedTable
 from offblock.sources.topics import MessageSource
 from offblock.streaming.consuming import MESSAGE_ADDRESS, parse_messages
-from offblock.streaming.job import BatchCounts, StreamJob
+from offblock.streaming.job import BatchCounts, Folds, StreamJob
 
 CURRENT_FLIGHT = record(*SCORED, *subset(MESSAGE, ["message_id", "sent_at"]))
+WITHOUT_ID = record(*MESSAGE_ADDRESS, *subset(MESSAGE, ["sent_at", "payload"]))
+
+_RECENCY = ("sent_at", "message_id")
+
+
+def latest_per_flight(rows: DataFrame) -> DataFrame:
+    """For each `_id`, the row sent last. A task keeps one row per id before the shuffle."""
+    others = (name for name in rows.columns if name not in ("_id", *_RECENCY))
+    winners = rows.groupBy("_id").agg(F.max(F.struct(*_RECENCY, *others)).alias("winner"))
+    return winners.select("_id", "winner.*").select(rows.columns)
 
 
-def current_flights(spark: SparkSession, job: StreamJob) -> KeyedTable:
-    """The table that `start_upserting` keeps: for each `_id`, the message that was sent last."""
-    return KeyedTable(spark, job.path("flights"), CURRENT_FLIGHT, "_id", ["sent_at", "message_id"])
+FOLDS: Folds = {"current_flights": latest_per_flight}
 
 
 def start_upserting(source: MessageSource, topics: str | None, job: StreamJob) -> StreamingQuery:
-    """Merge scored messages into `current_flights`. Those without an id go to `without_id`."""
-    table = current_flights(source.spark, job)
-    keep = [*MESSAGE_ADDRESS.names, "sent_at", "payload"]
-    scored = parse_messages(source.subscribe(topics), SCORED, keep)
+    """Merge scored messages into `current_flights`, and set aside those without an id."""
+    scored = parse_messages(source.subscribe(topics), SCORED, WITHOUT_ID.names)
     # Only a message that is set aside needs its text once it has been parsed.
     scored = scored.withColumn("payload", F.when(F.isnull("_id"), F.col("payload")))
 
@@ -33,13 +42,25 @@ def start_upserting(source: MessageSource, topics: str | None, job: StreamJob) -
         with cached(batch):
             received = batch.count()
             if not received:
-                return {}
-            nameless = batch.where("_id IS NULL").select(keep)
+                return {"received": 0}
+            nameless = batch.where("_id IS NULL").select(WITHOUT_ID.names)
+            winners = latest_per_flight(batch.where("_id IS NOT NULL").select(CURRENT_FLIGHT.names))
             steps = [
                 partial(job.store, nameless, "without_id", batch_id),
-                partial(table.merge, batch.where("_id IS NOT NULL")),
+                partial(job.store, winners, "current_flights", batch_id),
             ]
             set_aside, _ = run_together(batch.sparkSession, steps)
         return {"received": received, "without_id": set_aside["rows"]}
 
-    return job.each_batch(scored, merge)
+    return job.each_batch(scored, merge, folds=FOLDS)
+
+
+def current_flights(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """For each `_id`, the message that was sent last; ties go to the greater `message_id`."""
+    stored = job.read_batches(spark, "current_flights", CURRENT_FLIGHT)
+    return latest_per_flight(stored.drop("batch_id"))
+
+
+def read_without_id(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """The messages that `start_upserting` set aside, unchanged."""
+    return job.read_batches(spark, "without_id", WITHOUT_ID)

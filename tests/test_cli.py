@@ -37,10 +37,15 @@ def test_from_downloads_to_reports_on_a_scored_topic(spark, run, tmp_path):
     train, test = run("prepare @/csv @/input 2023-03-01").split()
     assert "ratio_correct" in run(f"train {train} {test} @/model @/training --depths 1,2")
     run(f"publish {test} @/topics flights @/replay")
-    assert "DEN" in run("score-stream @/model @/topics flights flightp @/scoring --drain --show")
+    assert "mean_accuracy" in run("show-model @/model")
+    shown = run("score-stream @/model @/topics flights flightp @/scoring --drain --show")
+    assert (shown.count("|UA_2023-03"), shown.count('{"_id":')) == (50, 2)
+    assert run("retry @/scoring @/model @/topics flightp") == "0\n"
     assert "origin_label" in run("report-stream @/topics flightp @/report-stream --drain --show")
     for command in ("evaluate-stream", "upsert"):
         run(f"{command} @/topics flightp @/{command} --drain")
+    for folder in ("report-stream", "evaluate-stream", "upsert"):
+        assert run(f"compact @/{folder}") == ""
 
     def job(name):
         return StreamJob(str(tmp_path / name))
@@ -49,7 +54,7 @@ def test_from_downloads_to_reports_on_a_scored_topic(spark, run, tmp_path):
     totals = reporting.sum_reports(spark, job("report-stream")).where("report = 'total'")
     assert {row.pred_dtree: row.n for row in totals.collect()} == {0.0: 25, 1.0: 25}
     assert reporting.read_evaluation(spark, job("evaluate-stream")).first().ratio_correct == 1
-    assert upserting.current_flights(spark, job("upsert")).read().count() == 50
+    assert upserting.current_flights(spark, job("upsert")).count() == 50
 
 
 def test_from_downloads_to_scored_files(spark, run, tmp_path):

@@ -1,7 +1,6 @@
-"""Work folders, write-once outputs and the keyed table."""
+"""The shared folder, and work folders in it."""
 
 import os
-import random
 import subprocess
 import sys
 from pathlib import Path
@@ -9,16 +8,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
-from offblock.schemas import LONG, TEXT, record
 from offblock.sources.folders import shared_folder, work_folder
-from offblock.sources.keyed_table import KeyedTable
-from offblock.sources.tables import scratch_tables, write_once
-from tests.helpers import bag, dicts, frame
-
-NOTE = record(key=TEXT, version=LONG, text=TEXT)
+from offblock.sources.tables import scratch_tables
 
 # Run in a process of its own, because a session cannot forget its shared folder.
 UNCONFIGURED_JOB = """
@@ -64,79 +56,3 @@ def test_a_scratch_table_is_gone_after_its_block(spark):
     with scratch_tables(spark.range(3)) as (table,):
         assert table.count() == 3
     assert set(shared.iterdir()) == before
-
-
-def test_write_once_leaves_one_whole_copy_or_nothing(spark, tmp_path):
-    folder = str(tmp_path)
-    with pytest.raises(SparkRuntimeException):
-        write_once(spark.range(9).where("assert_true(id < 8) IS NULL"), folder, "out")
-    assert write_once(spark.range(0), folder, "out") == {"rows": 0}
-    assert not list(tmp_path.iterdir())
-
-    assert write_once(spark.range(3), folder, "out", total=F.sum("id")) == {"rows": 3, "total": 3}
-    write_once(spark.range(5), folder, "out")
-    assert [path.name for path in tmp_path.iterdir()] == ["out"]
-    assert spark.read.parquet(f"{folder}/out").count() == 3
-
-
-def notes(spark, folder, **options):
-    return KeyedTable(spark, str(folder), NOTE, "key", ["version"], **options)
-
-
-def test_the_keyed_table_holds_each_keys_newest_row_after_every_merge(spark, tmp_path):
-    draw, table, newest = random.Random(5), notes(spark, tmp_path), {}
-    versions = iter(draw.sample(range(10**6), 10**4))
-    assert table.read().count() == 0
-    for size in (4000, 5, 5, 0, 5, 3000):
-        rows = [
-            {"key": str(draw.randrange(size)), "version": v, "text": draw.choice([None, f"v{v}"])}
-            for _, v in zip(range(size), versions, strict=False)
-        ]
-        for row in rows:
-            newest[row["key"]] = max(row, newest.get(row["key"], row), key=lambda r: r["version"])
-        table.merge(frame(spark, rows, NOTE))
-        assert bag(dicts(notes(spark, tmp_path).read())) == bag(newest.values())
-    table.merge(frame(spark, rows, NOTE))
-    assert bag(dicts(table.read())) == bag(newest.values())
-
-
-def test_small_merges_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
-    def rows(count, version):
-        columns = ("CAST(id AS STRING) AS key", f"{version}L AS version", "uuid() AS text")
-        return spark.range(count).selectExpr(*columns)
-
-    table = notes(spark, tmp_path, reader_seconds=0)
-    table.merge(rows(5000, 0))
-    (large,) = tmp_path.iterdir()
-    for version in range(1, 7):
-        table.merge(rows(3, version))
-    assert any(large.name in file for file in table.read().inputFiles())
-    assert len(list(tmp_path.iterdir())) <= 4
-
-
-def test_parts_of_an_earlier_run_are_never_removed(spark, tmp_path):
-    row = frame(spark, [{"key": "a", "version": 1}], NOTE)
-    notes(spark, tmp_path).merge(row)
-    (earlier,) = tmp_path.iterdir()
-    restarted = notes(spark, tmp_path, reader_seconds=0)
-    for _ in range(3):
-        restarted.merge(row)
-    assert earlier.exists()
-    assert restarted.read().count() == 1
-
-
-def test_a_slow_reader_sees_the_table_as_it_was_when_it_started(spark, tmp_path):
-    table = notes(spark, tmp_path)
-    table.merge(frame(spark, [{"key": "a", "version": 0}], NOTE))
-    started = table.read()
-    for version in (1, 2, 3):
-        table.merge(frame(spark, [{"key": "a", "version": version}], NOTE))
-    assert (started.first().version, table.read().first().version) == (0, 3)
-
-
-def test_a_second_merging_job_is_noticed(spark, tmp_path):
-    row, first = frame(spark, [{"key": "a", "version": 1}], NOTE), notes(spark, tmp_path)
-    first.merge(row)
-    notes(spark, tmp_path).merge(row)
-    with pytest.raises(RuntimeError, match="another job"):
-        first.merge(row)

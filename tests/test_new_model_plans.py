@@ -150,6 +150,14 @@ def test_cross_validation_chooses_the_most_accurate_depth(spark, case):
     assert (best.usable_rows, best.sample_rows) == (len(usable(case.training_rows)), len(sample))
 
 
+def test_a_saved_model_tells_its_depth_trials(spark, case):
+    depth = max(map(len, case.model.tree.nodes)) - 1
+    assert sorted(new_model.saved_model_depth_trials(spark, case.tables).collect()) == [
+        (limit, mean, mean, chosen, depth if chosen else None, *sizes)
+        for limit, mean, chosen, *sizes in case.model.trials
+    ]
+
+
 def test_importances_cover_the_nine_features_and_sum_to_one(spark, case):
     rows = new_model.feature_importances(spark, case.tables).collect()
     tested = Counter(node.split.feature for node in case.model.tree.nodes.values() if node.split)
@@ -212,3 +220,17 @@ def test_the_network_model_is_rated_on_every_carrier_it_knows(spark, request, fo
     if folder == "large_dir":
         false_alarms = (predicted - caught) / (total - delayed)
         assert (caught / delayed + 1 - false_alarms) / 2 > evening_rule(rated)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_the_wider_model_recovers_the_quarantined_flights_that_it_knows(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    reasons = {row[0]: row.reason for row in streams.quarantine_flight_messages(spark, tables).collect()}
+    network = usable(dicts(preparation.clean_whole_network(spark, tables)))
+    known = scorable(dicts(streams.parse_flight_messages(spark, tables)), network)
+    labels = {row["message_id"]: label_of(row) for row in known}
+    result = streams.rescore_quarantined_messages(spark, tables).collect()
+
+    expected = [(n, reason, n in labels, labels.get(n)) for n, reason in reasons.items()]
+    assert sorted(row[:4] for row in result) == sorted(expected)
+    assert all((row.pred_dtree in (0.0, 1.0)) == row.recovered for row in result)

@@ -7,10 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offblock.model.categories import Categories
+from offblock.model.store import load_categories, load_model, save_model
 from offblock.plans.streams import publish_flight_files
 from offblock.schemas import SCORED
 from offblock.sources.topics import FolderBroker, MessageLog
-from offblock.streaming import consuming, downloads, intervals, reporting, scoring, upserting
+from offblock.streaming import (
+    consuming,
+    downloads,
+    intervals,
+    reporting,
+    retrying,
+    scoring,
+    upserting,
+)
 from offblock.streaming.job import StreamJob
 from tests.data_folders import HEADER
 from tests.helpers import (
@@ -90,6 +100,63 @@ def test_an_empty_batch_publishes_and_reports_nothing(spark, odd_dir, log, job,
     assert reported == {1: {"received": 2, "published": 1, "rejected": 1}}
 
 
+def test_a_batch_without_rejections_is_reported_but_an_empty_one_is_not(
+    spark, odd_dir, log, job, reported
+):
+    categories = load_categories(spark, odd_dir)
+    for batch in ([message(1, flight())], [], [message(2, "{cut")]):
+        deliver(log, batch)
+        scoring.start_quarantine(categories, log, None, job).awaitTermination()
+    assert reported == {0: {"received": 1, "rejected": 0}, 2: {"received": 1, "rejected": 1}}
+
+
+def test_a_batch_without_forecasts_is_reported(log, job, reported):
+    deliver(log, [message(1, scored_flight(pred_dtree=None))])
+    report = intervals.forecasts_by("origin")
+    stream = consuming.parse_messages(log.subscribe(), report.fields, ["sent_at"])
+    report.start(stream, job).awaitTermination()
+    assert reported == {0: {"received": 1, "n": 0}}
+
+
+def test_a_retry_publishes_what_a_wider_model_recovers_exactly_once(
+    spark, odd_dir, log, job, tmp_path, monkeypatch
+):
+    deployed, sink = load_model(spark, odd_dir), FolderBroker(spark, str(tmp_path / "topics"))
+    wider = replace(deployed, categories=Categories(deployed.categories.values | {"origin": ("PHX",)}))
+    model_path = save_model(spark, wider, str(tmp_path / "wider"))
+
+    def quarantine(*messages):
+        deliver(log, messages)
+        scoring.start_quarantine(deployed.categories, log, None, job).awaitTermination()
+
+    def retry():
+        return retrying.retry_quarantine(job, model_path, sink, "flightp")
+
+    def crash(*_):
+        raise OSError("power cut")
+
+    quarantine(message(1, flight(origin="PHX")), message(2, flight(origin="XYZ")), message(3, "{cut"))
+    for owner, step in ((FolderBroker, "publish"), (retrying, "make_folder")):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(owner, step, crash)
+            retry()
+    quarantine(message(4, flight(origin="PHX", dofw=5)))
+    assert [retry(), retry()] == [1, 0]
+
+    published = [row.payload for row in sink.messages("flightp").orderBy("message_id").collect()]
+    expected = [scored_flight(origin="PHX"), scored_flight(origin="PHX", dofw=5, pred_dtree=1.0)]
+    assert published == list(map(as_json, expected))
+    waiting = retrying.still_quarantined(spark, job).select("message_id", "payload")
+    assert dict(waiting.collect()) == {2: as_json(flight(origin="XYZ")), 3: "{cut"}
+    outcomes = retrying.retry_outcomes(spark, job).drop("topic", "partition_no")
+    assert sorted(outcomes.collect()) == [
+        (1, "unknown_category", True, 0.0, 0.0),
+        (2, "unknown_category", False, None, None),
+        (3, "unreadable", False, None, None),
+        (4, "unknown_category", True, 0.0, 1.0),
+    ]
+
+
 def test_each_batch_has_its_own_eight_reports_exactly_once(spark, log, job, reported):
     def start(job):
         return reporting.start_reporting(log, None, job)
@@ -176,7 +243,7 @@ def test_the_latest_message_of_a_flight_wins_whole(spark, log, job, reported):
     )
     start(job).awaitTermination()
 
-    current = upserting.current_flights(spark, job).read().select("_id", "message_id", "origin")
+    current = upserting.current_flights(spark, job).select("_id", "message_id", "origin")
     assert sorted(current.collect()) == [
         ("C", 7, "DEN"),
         ("a", 4, None),
@@ -184,7 +251,7 @@ def test_the_latest_message_of_a_flight_wins_whole(spark, log, job, reported):
         ("c", 6, "SFO"),
     ]
     assert reported[1] == {"received": 5, "without_id": 1}
-    assert spark.read.parquet(job.path("without_id")).first().payload == "feed resumed"
+    assert upserting.read_without_id(spark, job).first().payload == "feed resumed"
 
 
 def test_each_download_is_cleaned_once_into_the_months_of_its_flights(spark, job, tmp_path):

@@ -13,7 +13,8 @@ from pyspark.sql.datasource import (
 )
 
 from offblock.schemas import TEXT, record
-from offblock.sources.topics import FolderBroker, KafkaBroker, topic_names
+from offblock.sources import folders
+from offblock.sources.topics import Delivery, FolderBroker, KafkaBroker, topic_names
 from offblock.streaming.consuming import drain_topic, read_drained
 from offblock.streaming.job import StreamJob
 from offblock.streaming.publishing import start_replay
@@ -44,10 +45,10 @@ def test_a_folder_topic_cannot_be_a_path_or_a_pattern(spark, broker, topics):
 
 def test_a_repeated_delivery_is_dropped_and_ids_keep_rising(spark, broker):
     assert broker.messages("flights").count() == 0
-    assert broker.publish(payloads(spark, "a", "a", "a"), "flights", "job-1") == 3
-    assert broker.publish(payloads(spark, "again"), "flights", "job-1") == 0
-    assert broker.publish(payloads(spark), "flights", "job-2") == 0
-    assert broker.publish(payloads(spark, "b"), "flights", "job-11") == 1
+    assert broker.publish(payloads(spark, "a", "a", "a"), "flights", Delivery("job", 1)) == 3
+    assert broker.publish(payloads(spark, "again"), "flights", Delivery("job", 1)) == 0
+    assert broker.publish(payloads(spark), "flights", Delivery("job", 2)) == 0
+    assert broker.publish(payloads(spark, "b"), "flights", Delivery("job", 11)) == 1
 
     log = broker.messages("flights").orderBy("message_id").collect()
     assert [row.payload for row in log] == ["a", "a", "a", "b"]
@@ -55,6 +56,41 @@ def test_a_repeated_delivery_is_dropped_and_ids_keep_rising(spark, broker):
     assert all(row.message_key is None and row.partition_no in (0, 1, 2) for row in log)
 
 
+def test_a_repeat_is_noticed_after_others_have_published(spark, broker):
+    deliveries = [Delivery("a", 0), None, Delivery("b", 0), Delivery("a", 0), Delivery("a", 1)]
+    sent = [broker.publish(payloads(spark, "x"), "flights", one) for one in deliveries]
+    assert sent == [1, 1, 1, 0, 1]
+
+
+def test_publishing_lists_no_earlier_delivery(spark, broker, monkeypatch):
+    broker.publish(payloads(spark, "first"), "flights")
+    (receipt,) = Path(broker.root).rglob("_receipt.json")
+    for number in range(1, 3000):
+        folder = Path(broker.root, "flights", f"{number // 1000:09}", f"{number:012}")
+        folder.mkdir(parents=True)
+        (folder / receipt.name).write_bytes(receipt.read_bytes())
+
+    calls, locate = [], folders._locate
+
+    class Watched:
+        def __init__(self, system):
+            self.system = system
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.system, name)
+
+    def watched_locate(spark, path):
+        system, location = locate(spark, path)
+        return Watched(system), location
+
+    monkeypatch.setattr(folders, "_locate", watched_locate)
+    assert broker.publish(payloads(spark, "last"), "flights") == 1
+    assert not {"globStatus", "listStatus"} & set(calls)
+    assert len(calls) < 40
+    assert Path(broker.root, "flights", f"{3:09}", f"{3000:012}").exists()
+
+
 def test_draining_takes_each_subscribed_message_once_and_unchanged(spark, broker, tmp_path):
     job = StreamJob(str(tmp_path / "job"))
     assert drain_topic(broker, "flights,other", job) == 0
@@ -118,6 +154,19 @@ def connector_double(folder, values):
     return KafkaDouble
 
 
+def test_publishing_to_kafka_computes_its_input_once(spark, tmp_path):
+    spark.dataSource.register(connector_double(str(tmp_path), []))
+    kafka = KafkaBroker(spark, "broker.invalid:9092", connector="KafkaDouble")
+    rows, computed = payloads(spark, "a", "b"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    assert kafka.publish(rows.mapInArrow(counting, rows.schema), "flights") == computed.value == 2
+
+
 def test_the_endless_scoring_job_runs_between_kafka_topics(spark, odd_dir, tmp_path):
     spark.dataSource.register(connector_double(str(tmp_path), [as_json(flight()), "plain words"]))
     options = {"kafka.client.id": "a"}
