@@ -5,6 +5,7 @@ import sys
 import pytest
 
 from offblock.plans.catalog import all_queries
+from offblock.schemas import FEATURES
 from tests.helpers import assert_matches_sql, session_settings
 
 QUERIES = all_queries()
@@ -63,7 +64,20 @@ def test_result_does_not_depend_on_batch_borders(spark, odd_dir, name, monkeypat
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*SQL, "mllib_model_save_and_reload"}))
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() <= 9
+    lone_root = [("T", None, None, None, 0, 0, 0.0)]
+    expected = {
+        "compare_new_and_saved_model": [(0,) * 7],
+        "cross_validate_tree_depth": [(depth, None, depth == 4, 0, 0) for depth in (4, 5, 6)],
+        "csv_to_evaluated_model": [(0, 0, 0, 0, None, None)],
+        "feature_importances": [(feature, 0, 0.0) for feature in FEATURES],
+        "grow_delay_tree": lone_root,
+        "readable_delay_tree": lone_root,
+        "saved_model_depth_trials": [
+            (depth, None, None, depth == 4, 0 if depth == 4 else None, 0, 0) for depth in (4, 5, 6)
+        ],
+        "train_and_evaluate_model": [(0, 0, 0, *[None] * 5)],
+    }
+    assert sorted(QUERIES[name](spark, empty_dir).collect()) == sorted(expected.get(name, []))
 
 
 def test_mllib_has_no_model_of_no_flights(spark, empty_dir):
