@@ -32,6 +32,10 @@ STEM_CHARACTERS = 4
 # The log-odds, before any evidence, that an expression's share differs from its backoff's.
 DIFFERENT_LOGIT = -7.0
 
+# Words of one text or language come together, so however often an expression occurs, it is worth no
+# more than this many independent observations.
+INDEPENDENT_CONTEXTS = 50
+
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 
 # ASCII punctuation separates words; these other marks are trimmed off their ends.
@@ -145,7 +149,8 @@ def _shares(contexts: np.ndarray, positive: np.ndarray, backoff: np.ndarray | fl
     own = (positive + backoff) / (contexts + 1)
     own = np.clip(own, 1e-6, 1 - 1e-6)
     fit = positive * np.log(own / backoff) + (contexts - positive) * np.log((1 - own) / (1 - backoff))
-    different = sigmoid(DIFFERENT_LOGIT + fit - 0.5 * np.log1p(contexts))
+    worth = 1 / (1 + contexts / INDEPENDENT_CONTEXTS)
+    different = sigmoid(DIFFERENT_LOGIT + worth * fit - 0.5 * np.log1p(worth * contexts))
     return backoff + different * (own - backoff)
 
 
