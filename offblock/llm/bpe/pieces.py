@@ -21,7 +21,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 def split_pieces(texts: pa.Array, special: Collection[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The pieces of all texts in order, and how many each text has. A special token is one piece."""
+    """The pieces of all texts in order, and how many each has. A special token is one piece."""
     data, offsets = bytes_of(texts)
     content = data.tobytes()
     points = np.frombuffer(content.decode().encode("utf-32-le"), np.uint32)

@@ -51,7 +51,7 @@ class SuffixMatcher:
                 waiting.append(child)
 
     def advance(self, state: int, byte: int) -> int:
-        """The state after one more byte. Every byte is a token, so the root has a way on for all."""
+        """The state after one more byte. Every byte is a token, so the root takes any."""
         while (following := self._children[state].get(byte)) is None:
             state = self._fallbacks[state]
         return following
@@ -83,7 +83,8 @@ class PrefixEncoder:
 
     def _extend(self, states: list[int], last_tokens: list[int], more: bytes) -> None:
         """Add the automaton's state and the last token for each further prefix."""
-        advance, matches, compatible = self._matcher.advance, self._matcher.matches, self._compatible
+        advance, matches = self._matcher.advance, self._matcher.matches
+        compatible = self._compatible
         state = states[-1]
         for byte in more:
             state = advance(state, byte)
@@ -104,7 +105,7 @@ class PrefixEncoder:
 
 
 def _shared_with_previous(pieces: np.ndarray) -> list[int]:
-    """How many leading bytes, up to `SHARED_BYTES`, each piece has in common with the one before."""
+    """How many leading bytes, up to `SHARED_BYTES`, each piece shares with the one before."""
     heads = pieces.astype(f"S{SHARED_BYTES}").view(np.uint8).reshape(-1, SHARED_BYTES)
     # Zero pads the short pieces, so a zero byte is never taken as shared.
     equal = (heads[1:] == heads[:-1]) & (heads[1:] != 0)

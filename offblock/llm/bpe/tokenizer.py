@@ -84,7 +84,7 @@ class Tokenizer:
         )
 
     def decode(self, ids: Column) -> Column:
-        """The text of an array of ids. Null and unknown ids are skipped; broken UTF-8 gives U+FFFD."""
+        """The text of an array of ids, without null and unknown ones. Broken UTF-8 gives U+FFFD."""
         present = F.coalesce(ids.cast("array<int>"), F.array())
         return map_column(present, lambda lists: self.codec.decode(lists), "string")
 

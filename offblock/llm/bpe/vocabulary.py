@@ -17,7 +17,8 @@ class Vocabulary:
         settings = json.loads(definition)
         _refuse_other_kinds(settings)
         ids = settings["model"]["vocab"]
-        self.special = {added["content"].encode(): added["id"] for added in settings["added_tokens"]}
+        added = settings["added_tokens"]
+        self.special = {token["content"].encode(): token["id"] for token in added}
 
         unprintable = sorted(set(range(256)) - set(PRINTABLE_BYTES))
         to_bytes = {0x100 + number: byte for number, byte in enumerate(unprintable)}

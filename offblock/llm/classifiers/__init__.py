@@ -1 +1 @@
-"""Document classifiers that learn from a bounded sample of labelled rows and then score any text."""
+"""Classifiers that learn from a bounded sample of labelled documents and then score any text."""

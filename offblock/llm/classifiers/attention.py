@@ -1,7 +1,7 @@
 """Multiple-instance learning with gated attention (Ilse, Tomczak and Welling, 2018).
 
-Only bags have labels. The network encodes every instance, weighs the instances of a bag by a learned
-gate, and scores their weighted mean. Instances are the rows of one matrix, bag after bag.
+Only bags have labels. The network encodes every instance, weighs the instances of a bag by a
+learned gate, and scores their weighted mean. Instances are the rows of one matrix, bag after bag.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ class NetworkSettings:
 
 
 class Activations(NamedTuple):
-    """What the network computes on its way; `pooled` and `logits` per bag, the rest per instance."""
+    """What the network computes on its way: `pooled` and `logits` per bag, all else per row."""
 
     encodings: np.ndarray
     content: np.ndarray
@@ -74,7 +74,8 @@ class Network(NamedTuple):
         encodings = np.tanh(instances @ self.encoder + self.encoder_bias)
         content, gate = np.tanh(encodings @ self.content), sigmoid(encodings @ self.gate)
         relevance = (content * gate) @ self.relevance
-        attention = np.exp(relevance - np.maximum.reduceat(relevance, offsets_of(sizes)[:-1])[bag_of])
+        peaks = np.maximum.reduceat(relevance, offsets_of(sizes)[:-1])
+        attention = np.exp(relevance - peaks[bag_of])
         attention /= run_sums(attention, sizes)[bag_of]
         pooled = run_sums(attention[:, None] * encodings, sizes)
         logits = pooled @ self.output + self.output_bias
@@ -91,7 +92,8 @@ class Network(NamedTuple):
         by_product = np.outer(by_relevance, self.relevance)
         by_content = by_product * seen.gate * (1 - seen.content**2)
         by_gate = by_product * seen.content * seen.gate * (1 - seen.gate)
-        by_encoding = np.outer(pull, self.output) + by_content @ self.content.T + by_gate @ self.gate.T
+        by_encoding = np.outer(pull, self.output)
+        by_encoding += by_content @ self.content.T + by_gate @ self.gate.T
         by_encoding *= 1 - seen.encodings**2
         return type(self)(
             encoder=instances.T @ by_encoding,

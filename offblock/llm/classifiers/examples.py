@@ -1,4 +1,4 @@
-"""A sample of labelled texts that is small enough to fit a classifier on, however large the corpus."""
+"""A sample of labelled texts, small enough to fit a classifier on however large the corpus is."""
 
 from dataclasses import dataclass
 from typing import Self

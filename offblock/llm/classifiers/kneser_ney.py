@@ -1,10 +1,10 @@
-"""A pair of interpolated Kneser-Ney word models, one for each class, that share their backoff counts.
+"""Interpolated Kneser-Ney word models, one for each of two classes, with shared backoff counts.
 
 Two models fitted apart would differ mostly by chance, in the rare expressions that only one of them
 has seen. So expressions are counted in both classes together, and each count is divided between the
 classes by the expression's *share*. A rare expression takes the share of what it backs off to: an
-n-gram that of its tail, a word that of its stem, a stem that of the whole sample. It gets its own to
-the extent that the evidence, counted in distinct contexts, shows it to be different.
+n-gram that of its tail, a word that of its stem, a stem that of the whole sample. It gets its own
+to the extent that the evidence, counted in distinct contexts, shows it to be different.
 """
 
 import string
@@ -47,7 +47,7 @@ _PUNCTUATION_TO_SPACE = np.frombuffer(
 
 @dataclass(frozen=True)
 class Order:
-    """The n-grams of one length. Probabilities have a row per n-gram or context, a column per class."""
+    """The n-grams of one length. Tables have a row per n-gram or context, a column per class."""
 
     keys: np.ndarray  # sorted; the context's number times the size of the vocabulary, plus the word
     own: np.ndarray
@@ -67,7 +67,8 @@ class ClassModels:
         """Estimate both models from texts of both classes."""
         spellings, indices, lengths = _words(texts)
         hashes, first, ids = np.unique(hashes_of(spellings), return_index=True, return_inverse=True)
-        stems = pc.utf8_slice_codeunits(spellings.take(first), 0, STEM_CHARACTERS).dictionary_encode()
+        stems = pc.utf8_slice_codeunits(spellings.take(first), 0, STEM_CHARACTERS)
+        stems = stems.dictionary_encode()
         stems = np.concatenate([np.arange(FIRST_WORD), FIRST_WORD + stems.indices.to_numpy()])
         tokens = framed((FIRST_WORD + ids).astype(np.int32)[indices], lengths, BEGIN, END)
         grams = _count_grams(tokens, np.repeat(labels == 1, lengths + 2), len(stems), order + 1)
@@ -89,14 +90,16 @@ class ClassModels:
             # Below the highest order an n-gram counts once per context, unless it starts a text.
             counts = np.where((length < order) & (contexts > 0), contexts, current.counts)
             heads = current.keys // len(stems)
-            orders.append(Order(current.keys, *_discounted(heads, len(shorter.keys), counts, shares, prior)))
+            own, backoff = _discounted(heads, len(shorter.keys), counts, shares, prior)
+            orders.append(Order(current.keys, own, backoff))
         return cls(hashes, unigrams / unigrams.sum(axis=0), orders)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's natural log-probability under each class, and its number of tokens."""
         spellings, indices, lengths = _words(texts)
         found = index_in(self.word_hashes, hashes_of(spellings))
-        tokens = framed(np.where(found < 0, UNKNOWN, FIRST_WORD + found)[indices], lengths, BEGIN, END)
+        ids = np.where(found < 0, UNKNOWN, FIRST_WORD + found)
+        tokens = framed(ids[indices], lengths, BEGIN, END)
         logs = np.log(self.probabilities(tokens)[tokens != BEGIN])
         return run_sums(logs, lengths + 1), lengths + 1
 
@@ -124,7 +127,8 @@ class _Grams:
 
     def evidence_for_tails(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """In how many distinct contexts each shorter n-gram occurs, and how many are of class 1."""
-        return np.bincount(self.tails, None, size), np.bincount(self.tails, self.positive_part, size)
+        contexts = np.bincount(self.tails, minlength=size)
+        return contexts, np.bincount(self.tails, self.positive_part, size)
 
 
 def _count_grams(tokens: np.ndarray, positive: np.ndarray, size: int, longest: int) -> list[_Grams]:
@@ -145,10 +149,11 @@ def _count_grams(tokens: np.ndarray, positive: np.ndarray, size: int, longest: i
 
 
 def _shares(contexts: np.ndarray, positive: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
-    """The expected share of class 1: the backoff's or an own one, weighted by how likely each is."""
+    """The expected share of class 1: the backoff's or an own one, by how likely each is."""
     own = (positive + backoff) / (contexts + 1)
     own = np.clip(own, 1e-6, 1 - 1e-6)
-    fit = positive * np.log(own / backoff) + (contexts - positive) * np.log((1 - own) / (1 - backoff))
+    fit = positive * np.log(own / backoff)
+    fit += (contexts - positive) * np.log((1 - own) / (1 - backoff))
     worth = 1 / (1 + contexts / INDEPENDENT_CONTEXTS)
     different = sigmoid(DIFFERENT_LOGIT + worth * fit - 0.5 * np.log1p(worth * contexts))
     return backoff + different * (own - backoff)

@@ -1,4 +1,4 @@
-"""Cutting texts into passages, and describing each by numbers that need no knowledge of its language."""
+"""Cutting texts into passages, and describing each by numbers that suit any language."""
 
 import string
 
@@ -77,12 +77,15 @@ def _character_counts(words: pa.Array) -> np.ndarray:
     for kind, characters in enumerate(CHARACTER_KINDS):
         kind_of_byte[list(characters.encode())] = kind
     data, offsets = bytes_of(words)
-    counts = _histogram(owners_of(np.diff(offsets)), len(words), kind_of_byte[data], _CONTINUATION + 1)
+    word_of_byte = owners_of(np.diff(offsets))
+    counts = _histogram(word_of_byte, len(words), kind_of_byte[data], _CONTINUATION + 1)
     return counts[:, :_CONTINUATION].astype(np.float32)
 
 
-def _repetitions(hashes: np.ndarray, passage_of: np.ndarray, text_of: np.ndarray) -> list[np.ndarray]:
-    """Whether each word repeats the one before, one of its passage, or a three-word run of its text."""
+def _repetitions(
+    hashes: np.ndarray, passage_of: np.ndarray, text_of: np.ndarray
+) -> list[np.ndarray]:
+    """Whether each word repeats the one before, one of its passage, or a trigram of its text."""
     before = np.where(np.diff(text_of, prepend=-1) == 0, np.roll(hashes, 1), 0)
     two_before = np.where(before != 0, np.roll(before, 1), 0)
     runs = hashes + 3 * before + 9 * two_before

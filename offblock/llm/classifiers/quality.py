@@ -1,9 +1,9 @@
 """Document quality, learned from document labels by attending to the passages that matter.
 
-Scoring is a projection over all passages of a text, however long: every row is kept, repeated or not,
-and nothing is shuffled. A null text is scored as the empty one, a single passage without words.
-Without examples of both classes, every text gets the smoothed share of good examples, which is 0.5
-if there are none at all.
+Scoring is a projection over all passages of a text, however long: every row is kept, repeated or
+not, and nothing is shuffled. A null text is scored as the empty one, a single passage without
+words. Without examples of both classes, every text gets the smoothed share of good examples, which
+is 0.5 if there are none at all.
 """
 
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ class QualityModel:
         return map_column(decodable(text), self.score_array, "double", PASSAGE_SLICE_BYTES)
 
     def attention(self, text: Column) -> Column:
-        """How much each passage of the text, in order, counts in its score. The weights sum to 1."""
+        """How much each passage of the text, in order, counts in its score; 1 in all."""
 
         def weigh(texts: pa.Array) -> pa.ListArray:
             seen, sizes = self._read(texts)
@@ -64,7 +64,9 @@ def train_quality_model(
     return fit_quality_model(sample_examples(documents, labels, bound), settings)
 
 
-def fit_quality_model(examples: Examples, settings: NetworkSettings = NetworkSettings()) -> QualityModel:
+def fit_quality_model(
+    examples: Examples, settings: NetworkSettings = NetworkSettings()
+) -> QualityModel:
     """`train_quality_model` for examples at hand."""
     (blank,), _ = describe_passages(pa.array([""]))
     network = Network.untrained(len(blank), examples.prior_logit(), settings)

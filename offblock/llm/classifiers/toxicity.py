@@ -1,8 +1,9 @@
 """Toxicity, from how much better a model of toxic texts predicts a text than one of ordinary texts.
 
 Scoring is a projection: every row is kept, repeated or not, and nothing is shuffled. A null text is
-scored as the empty one, by how likely each class is to end at once. Without examples of both classes,
-every text gets the smoothed share of toxic examples, which is 0.5 if there are none at all.
+scored as the empty one, by how likely each class is to end at once. Without examples of both
+classes, every text gets the smoothed share of toxic examples, which is 0.5 if there are none at
+all.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ MARGIN_SCALE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their margin into a probability."""
+    """The two language models, and the logistic curve that makes their margin a probability."""
 
     models: ClassModels | None
     slope: float
@@ -64,7 +65,8 @@ def fit_toxicity_model(examples: Examples, order: int = 2) -> ToxicityModel:
     for fold in np.unique(folds):
         seen, unseen = examples.where(folds != fold), examples.where(folds == fold)
         if seen.has_both_classes():
-            margins[folds == fold] = _margins(ClassModels.fit(seen.texts, seen.labels, order), unseen.texts)
+            models = ClassModels.fit(seen.texts, seen.labels, order)
+            margins[folds == fold] = _margins(models, unseen.texts)
     models = ClassModels.fit(examples.texts, examples.labels, order)
     return ToxicityModel(models, *_logistic_curve(margins, examples))
 

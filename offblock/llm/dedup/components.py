@@ -73,7 +73,8 @@ def _small_star(links: DataFrame) -> DataFrame:
         nodes = np.repeat(rows["node"].to_numpy(), pc.list_value_length(parents).to_numpy())
         return star_links(nodes, parents.flatten().to_numpy())
 
-    return map_rows(links.groupBy("node").agg(F.collect_set("parent").alias("parents")), resolve, LINK)
+    nodes = links.groupBy("node").agg(F.collect_set("parent").alias("parents"))
+    return map_rows(nodes, resolve, LINK)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ their bytes, so a hash collision never merges different texts. Copies are combin
 before any shuffle, however large their group.
 
 Of equal texts, the one with the most code points before normalising stays, and then the one with
-the smallest id. A null text is empty, a null id comes after all others, and of repeated rows exactly
-one stays. An empty table gives an empty result.
+the smallest id. A null text is empty, a null id comes after all others, and of repeated rows
+exactly one stays. An empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -32,7 +32,7 @@ def duplicate_groups(
     normalise: TextFunction = without_whitespace,
     digest: TextFunction = md5_digest,
 ) -> DataFrame:
-    """For every row: `doc_id`, `keep_id` of the row that stays, `group_size`, `kept`, `text_sha256`.
+    """For every row: `doc_id`, its group's `keep_id` and `group_size`, `kept`, and `text_sha256`.
 
     Texts are equal if `normalise` makes them so; `text_sha256` is that of the normalised text, and
     names the group.
@@ -72,7 +72,7 @@ def drop_exact_duplicates(
     normalise: TextFunction = without_whitespace,
     digest: TextFunction = md5_digest,
 ) -> DataFrame:
-    """The rows that stay, with all their columns. Rows that surely have no copy are not shuffled."""
+    """The rows that stay, with all their columns. One that surely has no copy is not shuffled."""
     contents = _contents(documents, normalise, digest)
     suspects, singles = _shared_digests(contents).split(contents, F.col("digest"))
     keepers = suspects.groupBy("digest", "content").agg(

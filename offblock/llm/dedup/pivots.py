@@ -1,8 +1,9 @@
 """All 64-bit fingerprints within a Hamming distance of each other, by pivot distance tables.
 
-Each fingerprint gets a row of distances to fixed reference fingerprints, the pivots. By the triangle
-inequality, two fingerprints are at least as far apart as their rows differ in any coordinate. Pairs
-whose largest difference exceeds the limit are discarded, and the survivors are verified.
+Each fingerprint gets a row of distances to fixed reference fingerprints, the pivots. By the
+triangle inequality, two fingerprints are at least as far apart as their rows differ in any
+coordinate. Pairs whose largest difference exceeds the limit are discarded, and the survivors are
+verified.
 
 One table of all fingerprints would not fit a task, so there is one per *cell*: the fingerprints
 that agree on the bits of a mask. The masks are chosen so that every close pair shares a cell, and
@@ -44,7 +45,9 @@ STRANGERS_PER_CELL = 64
 SEARCH_BYTES = 2**18
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, cell_limit: int = CELL_LIMIT) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, max_distance: int, cell_limit: int = CELL_LIMIT
+) -> DataFrame:
     """Links that connect, directly or through others, all fingerprints within `max_distance` bits.
 
     `fingerprints` has one column of distinct longs, and is read several times. A cell of n
@@ -99,17 +102,20 @@ def _bounded_cells(members: DataFrame, max_distance: int, limit: int) -> Iterato
 
 def _finer_masks(varying: Column, parts: int) -> Column:
     """Masks that each add one part of a cell's varying bits; a close pair agrees on some part."""
-    positions = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda at: F.getbit(varying, at) == 1)
+    every_position = F.sequence(F.lit(0), F.lit(BITS - 1))
+    positions = F.filter(every_position, lambda at: F.getbit(varying, at) == 1)
 
     def mask(part: Column) -> Column:
         own = F.filter(positions, lambda _, number: number % parts == part)
-        return F.aggregate(own, F.bitwise_not(varying), lambda bits, at: bits.bitwiseOR(single_bit(at)))
+        settled = F.bitwise_not(varying)
+        return F.aggregate(own, settled, lambda bits, at: bits.bitwiseOR(single_bit(at)))
 
     return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), mask)
 
 
 def _gathered(members: DataFrame) -> DataFrame:
-    cells = members.groupBy("mask", "value").agg(F.collect_list("fingerprint").alias("fingerprints"))
+    fingerprints = F.collect_list("fingerprint").alias("fingerprints")
+    cells = members.groupBy("mask", "value").agg(fingerprints)
     return cells.where(F.size("fingerprints") > 1).select("fingerprints")
 
 

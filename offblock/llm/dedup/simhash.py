@@ -1,9 +1,9 @@
 """Near duplicates by SimHash: texts belong together if a chain of close fingerprints links them.
 
-Only distinct fingerprints are searched, so a group of copies costs as much as one text. A null text,
-like any without words, has the fingerprint 0 and is linked like every other. Repeated rows fall in
-one group. A null id comes after all others, so `component_id` is null only if all ids of the group
-are. An empty table gives an empty result.
+Only distinct fingerprints are searched, so a group of copies costs as much as one text. A null
+text, like any without words, has the fingerprint 0 and is linked like every other. Repeated rows
+fall in one group. A null id comes after all others, so `component_id` is null only if all ids of
+the group are. An empty table gives an empty result.
 """
 
 import numpy as np
@@ -33,8 +33,8 @@ VOTE_BYTES = 2**19
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A long whose bits are those set in over half of the XXH64 hashes of the text's shingles.
 
-    A shingle is a run of words joined by spaces, with A to Z lowered; repeats count. A text of fewer
-    words has one shingle of them all.
+    A shingle is a run of words joined by spaces, with A to Z lowered; repeats count. A text of
+    fewer words has one shingle of them all.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -46,7 +46,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every row: `doc_id`, `fingerprint`, its group's smallest id `component_id`, `group_size`."""
+    """Each row's `doc_id`, `fingerprint`, `component_id` (its group's least id), `group_size`."""
     return _memberships(documents, shingle_words, max_distance).select(
         F.col("key.doc.id").alias("doc_id"),
         "fingerprint",
@@ -62,7 +62,9 @@ def drop_near_duplicates(
     key = F.col("key")
     memberships = _memberships(documents, shingle_words, max_distance)
     grouped = checkpointed(
-        memberships.where(F.col("group_size") > 1).select(key, (key != F.col("leader")).alias("goes"))
+        memberships.where(F.col("group_size") > 1).select(
+            key, (key != F.col("leader")).alias("goes")
+        )
     )
     rows = documents.select(*named(key=_row_key(), row=F.struct("*")))
     suspects, singles = KeyFilter(grouped, key).split(rows, key)
@@ -80,7 +82,7 @@ def _row_key() -> Column:
 
 
 def _memberships(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, with its group's smallest key `leader` and `group_size`."""
+    """Each row's `key` and `fingerprint`, and its group's least key `leader` and `group_size`."""
     fingerprint = simhash(F.col("text"), shingle_words)
     rows = checkpointed(documents.select(*named(key=_row_key(), fingerprint=fingerprint)))
     distinct = checkpointed(

@@ -4,9 +4,9 @@ A sketch keeps every shingle hash in the lowest fraction of the hash range. Unli
 size it grows with its text, so a paragraph can be compared with a book, and the sketch of several
 texts together is the union of theirs (Irber et al., 2022, "FracMinHash").
 
-All functions are Column expressions of built-in functions: they keep every row, repeated or not, and
-need no shuffle. A null text, like one without words, has the empty sketch. So may a text of only a
-few words; a larger fraction tells more about short texts.
+All functions are Column expressions of built-in functions: they keep every row, repeated or not,
+and need no shuffle. A null text, like one without words, has the empty sketch. So may a text of
+only a few words; a larger fraction tells more about short texts.
 """
 
 from pyspark.sql import Column
@@ -21,7 +21,7 @@ HEX_DIGITS = 16
 
 
 def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The sorted, distinct hashes of the text's lower-case shingles that lie below the threshold."""
+    """The sorted, distinct hashes of the text's lower-case shingles below the threshold."""
     hashes = _shingle_hashes(F.lower(or_empty(text)), shingle_words)
     return F.sort_array(F.array_distinct(downsample(hashes, fraction)))
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes-or-no question, small enough to apply inside the task that parses.
+"""Gradient-boosted trees for a yes-or-no question, applied inside the task that parses a page.
 
 A task has all nodes of a page at hand and must decide on them together, which a model that scores
 one DataFrame row at a time would turn into a shuffle of every node. Features are the rows of a
@@ -54,7 +54,7 @@ def boost(matrix: np.ndarray, labels: np.ndarray, settings: BoostingSettings) ->
     """
     random = np.random.default_rng(settings.seed)
     borders = np.array([_borders(row, settings.bins) for row in matrix])
-    binned = np.array([np.searchsorted(*pair) for pair in zip(borders, matrix, strict=True)], np.uint8)
+    binned = np.array(list(map(np.searchsorted, borders, matrix)), np.uint8)
     trees, logits = [], np.zeros(len(labels))
     for _ in range(settings.trees):
         predicted = sigmoid(logits)
@@ -62,7 +62,8 @@ def boost(matrix: np.ndarray, labels: np.ndarray, settings: BoostingSettings) ->
         interest = np.abs(derivatives[0]) + np.abs(derivatives[0]).mean() + 1e-9
         chance = np.minimum(settings.examples_per_tree * interest / interest.sum(), 1)
         drawn = np.flatnonzero(random.random(len(labels)) < chance)
-        trees.append(_grow(binned[:, drawn], derivatives[:, drawn] / chance[drawn], borders, settings))
+        weighted = derivatives[:, drawn] / chance[drawn]
+        trees.append(_grow(binned[:, drawn], weighted, borders, settings))
         logits += trees[-1].predict(matrix)
     return trees
 
@@ -84,9 +85,10 @@ def _grow(
     nodes = np.ones_like(examples)
     for width in 2 ** np.arange(settings.depth):
         cells = (nodes - width) * bins + binned
-        sums = np.array([[np.bincount(row, part, width * bins) for row in cells] for part in derivatives])
+        sums = np.array([np.bincount(c, part, width * bins) for part in derivatives for c in cells])
         left = sums.reshape(2, len(binned), width, bins).cumsum(axis=-1)
-        gain = sum(side[0] ** 2 / (side[1] + settings.leaf_penalty) for side in (left, left[..., -1:] - left))
+        sides = (left, left[..., -1:] - left)
+        gain = sum(slope**2 / (curvature + settings.leaf_penalty) for slope, curvature in sides)
         best = gain.transpose(1, 0, 2).reshape(width, -1).argmax(axis=1)
         features[width : 2 * width], last_left_bins[width : 2 * width] = np.divmod(best, bins)
         nodes = 2 * nodes + (binned[features[nodes], examples] > last_left_bins[nodes])

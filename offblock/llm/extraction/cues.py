@@ -33,7 +33,9 @@ BOILERPLATE = (1 << len(CUES)) - 1 - CONTENT
 HIDDEN, LINK = 1 << len(CUES), 2 << len(CUES)
 
 # Elements whose text is a control or a fallback, not something to read.
-HIDDEN_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
+HIDDEN_TAGS = frozenset(
+    "audio button canvas datalist label object select svg template video".split()
+)
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -59,4 +61,5 @@ def cues_of(tag: str, attributes: str) -> int:
 @lru_cache(maxsize=2**12)
 def _word_bits(text: str) -> int:
     words = map(str.lower, _WORD.findall(text))
-    return sum({_BIT_OF_WORD.get(word) or _BIT_OF_WORD.get(word.removesuffix("s"), 0) for word in words})
+    forms = (form for word in words for form in (word, word.removesuffix("s")))
+    return sum({_BIT_OF_WORD.get(form, 0) for form in forms})

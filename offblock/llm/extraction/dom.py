@@ -13,9 +13,9 @@ from offblock.llm.extraction.cues import BOILERPLATE, CONTENT, HIDDEN, LINK, cue
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup legend li main menu nav ol p pre search section summary table
-    tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form header hgroup legend li main menu nav ol p pre search section
+    summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements without content, and those that the root stands for.
 IGNORED_TAGS = frozenset(
@@ -46,7 +46,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Node(NamedTuple):
-    """An element or, if it has `text`, a text block, which bears the tag of the element around it."""
+    """An element or, if it has `text`, a text block that bears the tag of the element around it."""
 
     parent: int
     depth: int
@@ -81,7 +81,7 @@ def parse(page: str) -> list[Node]:
 
 
 class _Open(NamedTuple):
-    """An element that has not ended, the block it is or lies in, and the cues for text inside it."""
+    """An element that has not ended, the block it is or lies in, and the cues for its text."""
 
     tag: str
     block: int
@@ -152,7 +152,8 @@ class _TreeBuilder:
         parent = self.nodes[place]
         above = parent.cues_above | parent.cues
         within = cues & BOILERPLATE | (0 if cues & CONTENT else parent.cues_within_content)
-        self.nodes.append(Node(place, parent.depth + 1, tag, cues, above, within, link_characters, text))
+        node = Node(place, parent.depth + 1, tag, cues, above, within, link_characters, text)
+        self.nodes.append(node)
 
     def _push(self, element: _Open) -> None:
         self._places[element.tag].append(len(self._open))

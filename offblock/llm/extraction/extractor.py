@@ -1,12 +1,12 @@
 """Extracting a page's article, without its menus, adverts, notices, forms and reader comments.
 
-Boosted trees estimate for every node whether it holds main text. Decoding then takes the most likely
-choice that does not contradict itself: a kept node has a kept parent, and a kept element has a kept
-child. So a fluent reader comment goes with its section, and a one-word paragraph stays with its
-article.
+Boosted trees estimate for every node whether it holds main text. Decoding then takes the most
+likely choice that does not contradict itself: a kept node has a kept parent, and a kept element has
+a kept child. So a fluent reader comment goes with its section, and a one-word paragraph stays with
+its article.
 
-Extraction is a projection: every row is kept, repeated or not, and nothing is shuffled. A null page,
-like one without main text, gives the empty text. Broken markup is read as far as it goes.
+Extraction is a projection: every row is kept, repeated or not, and nothing is shuffled. A null
+page, like one without main text, gives the empty text. Broken markup is read as far as it goes.
 """
 
 from collections.abc import Iterable, Sequence
@@ -61,7 +61,7 @@ class Extractor:
 
 
 def decode(nodes: list[Node], logits: list[float]) -> list[Node]:
-    """The consistent choice of nodes with the largest sum of log-odds, by one pass up and one down."""
+    """The consistent choice of nodes with the largest sum of log-odds: a pass up, and one down."""
     gains, from_children = list(logits), [0.0] * len(nodes)
     best_child: dict[int, int] = {}
     for place in reversed(range(len(nodes))):
@@ -105,7 +105,7 @@ def default_extractor() -> Extractor:
 def train_extractor(
     annotated: DataFrame, max_pages: int = 2000, settings: BoostingSettings = BoostingSettings()
 ) -> Extractor:
-    """Learn from the composed layouts and from a sample of `max_pages` rows of `html` and `main_text`.
+    """Learn from the composed layouts and a sample of `max_pages` rows of `html` and `main_text`.
 
     Rows where either is null are left out, and repeated rows count once.
     """

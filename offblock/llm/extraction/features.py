@@ -1,4 +1,4 @@
-"""Numbers that describe each node by its subtree, its cues, its siblings and its place on the page."""
+"""Numbers that describe each node by its subtree, cues, siblings and place on the page."""
 
 from collections.abc import Sequence
 from itertools import chain
@@ -123,7 +123,8 @@ def describe_nodes(pages: Sequence[list[Node]]) -> dict[str, np.ndarray]:
         features[f"{name}_is_paragraph"] = (sibling >= 0) & paragraphs[sibling]
     for bit, cue in enumerate(CUES):
         # 3 on the node itself, 2 above it with no content cue between, 1 further above.
-        nearness = [cues >> bit & 1 > 0 for cues in (forest.cues, forest.cues_within_content, all_cues)]
+        scopes = (forest.cues, forest.cues_within_content, all_cues)
+        nearness = [cues >> bit & 1 > 0 for cues in scopes]
         features[f"cue_{cue}"] = np.select(nearness, [3, 2, 1])
     return features | {f"is_{group}": flags for group, flags in forest.is_a.items()}
 

@@ -58,7 +58,8 @@ class _Composer:
         columns = [self._maybe("main", column), self._some(self._sidebar, chance=0.45)]
         self._random.shuffle(columns)
         if not self._semantic and self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            cells = (f"<td>{column}</td>" for column in columns)
+            columns = ["<table><tr>", *cells, "</tr></table>"]
         body = (
             self._some(self._notice, chance=0.25)
             + self._some(self._header, self._menu, chance=0.6)
@@ -71,7 +72,7 @@ class _Composer:
         return f"<html><body>{self._maybe('wrapper', body)}</body></html>"
 
     def _article(self) -> str:
-        title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), 45) if self._chance(0.85) else ""
+        title = self._main("h2" if self._chance(1 / 6) else "h1", 45) if self._chance(0.85) else ""
         title = self._maybe("headline", title + self._some(self._byline, chance=0.25), chance=0.25)
         body = "".join(self._section() for _ in range(self._random.choice([1, 1, 1, 2, 4])))
         ending = self._some(self._related, self._comments, self._footer, self._form, chance=0.08)
@@ -89,7 +90,8 @@ class _Composer:
         for _ in range(count):
             blocks.append(self._main(tag, self._paragraph_length))
             blocks.append(self._exhibit() if self._chance(0.15) else "")
-            blocks.append(self._some(self._advert, self._related, self._sidebar, self._notice, chance=0.02))
+            intruders = (self._advert, self._related, self._sidebar, self._notice)
+            blocks.append(self._some(*intruders, chance=0.02))
         wrapper = self._random.choice(["section", "div", "", "", "", "", ""])
         return f"<{wrapper}>{''.join(blocks)}</{wrapper}>" if wrapper else "".join(blocks)
 
@@ -117,7 +119,8 @@ class _Composer:
         return self._part("header", name + motto + self._some(self._menu, self._form, chance=0.4))
 
     def _footer(self) -> str:
-        return self._part("footer", self._remark(70) + (self._links(9) if self._chance(0.4) else ""))
+        links = self._links(9) if self._chance(0.4) else ""
+        return self._part("footer", self._remark(70) + links)
 
     def _sidebar(self) -> str:
         about = self._block("h3", 14) + self._remark(140) if self._chance(0.6) else self._links(30)
@@ -138,7 +141,8 @@ class _Composer:
     def _related(self) -> str:
         heading = self._block("h3", 14) if self._chance(0.6) else ""
         teasers = (self._block("h4", 40, linked=True) + self._block("p", 70) for _ in range(3))
-        items = "".join(f"<div>{one}</div>" for one in teasers) if self._chance(0.3) else self._links(30)
+        cards = (f"<div>{teaser}</div>" for teaser in teasers)
+        items = "".join(cards) if self._chance(0.3) else self._links(30)
         return self._part("related", heading + items)
 
     def _comments(self) -> str:
@@ -146,12 +150,14 @@ class _Composer:
         signed = not self._named or self._chance(0.6)
         for _ in range(self._random.choice([1, 2, 3, 6])):
             name = self._block("div", 14, linked=self._chance(0.5)) if signed else ""
-            words = self._maybe("body", self._block("p", self._random.choice([80, 250])), chance=0.2)
+            words = self._block("p", self._random.choice([80, 250]))
+            words = self._maybe("body", words, chance=0.2)
             comments.append(self._maybe("comment", name + words, chance=0.8))
         return self._part("comments", "".join(comments))
 
     def _links(self, length: int) -> str:
-        links = [self._block("span", length, linked=True) for _ in range(self._random.randint(2, 6))]
+        several = range(self._random.randint(2, 6))
+        links = [self._block("span", length, linked=True) for _ in several]
         if self._chance(0.3):
             return " | ".join(links)
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
@@ -195,7 +201,8 @@ class _Composer:
     def _text(self, typical_length: int) -> str:
         """Filler that no other block of the page has."""
         self._texts += 1
-        length = int(typical_length * self._random.lognormvariate(0, 0.9 if typical_length > 50 else 0.5))
+        spread = 0.9 if typical_length > 50 else 0.5
+        length = int(typical_length * self._random.lognormvariate(0, spread))
         return f"{self._texts} {FILLER[:length]}".strip()
 
     def _chance(self, probability: float) -> bool:

@@ -1,10 +1,10 @@
 """Best-fit decreasing, planned from how many items there are of each length.
 
-Items are placed from the longest down, each in the open bin with the least room that still holds it;
-a segment tree over the remaining capacities finds that bin in logarithmic time (Ding et al., 2024).
-Equal items fill equal bins alike, so whole runs of them are placed in one step. The packing is that
-of placing them one by one, but the plan's size depends on the capacity alone: every length adds at
-most two runs of bins, and a run takes fewer than `sqrt(2 * capacity)` different lengths.
+Items are placed from the longest down, each in the open bin with the least room that still holds
+it; a segment tree over the remaining capacities finds that bin in logarithmic time (Ding et al.,
+2024). Equal items fill equal bins alike, so whole runs of them are placed in one step. The packing
+is that of placing them one by one, but the plan's size depends on the capacity alone: every length
+adds at most two runs of bins, and a run takes fewer than `sqrt(2 * capacity)` different lengths.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 
 class Placement(NamedTuple):
-    """`items` items of a length, from the `first_item`-th on, go `per_bin` each to consecutive bins."""
+    """`items` of one length, from the `first_item`-th on, go `per_bin` each to consecutive bins."""
 
     length: int
     first_item: int
@@ -37,7 +37,7 @@ class OpenBins:
             self._update(room)
 
     def take_tightest(self, length: int) -> tuple[int, range] | None:
-        """Remove and return a run of bins with the least room that holds `length`, and that room."""
+        """The least room that holds `length`, and a run of bins with it, which is taken out."""
         if self._largest[1] < length:
             return None
         node = 1

@@ -29,7 +29,8 @@ ID_TYPE = np.dtype("<u4")
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 PLAN = StructType([StructField(name, LongType()) for name in Placement._fields])
 
-# The pieces of one length are numbered in this many parts, as most of them may have the full length.
+# The pieces of one length are numbered in this many parts, as most of them may have the full
+# length.
 SALTS = 1024
 
 
@@ -38,8 +39,8 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise each document, append `end_id`, and cut it if it is longer than `capacity`.
 
-    Only a document's first piece may be short. A row has `doc_id`, `piece` from 0, the number of ids
-    before it as `start`, its `length`, and its `ids` as little-endian unsigned 32-bit numbers.
+    Only a document's first piece may be short. A row has `doc_id`, `piece` from 0, the number of
+    ids before it as `start`, its `length`, and its `ids` as little-endian unsigned 32-bit numbers.
     """
     if capacity < 1 or end_id not in range(tokenizer.size):
         raise ValueError("the capacity must be positive, and the end id one of the tokenizer's")
@@ -70,8 +71,8 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each piece a `sequence_id` from 0 and its `offset` there, by best-fit decreasing.
 
-    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`. It is computed once, into the
-    shared folder. All its columns are passed on, except older ones of those two names.
+    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`. It is computed once, into
+    the shared folder. All its columns are passed on, except older ones of those two names.
     """
     spark = pieces.sparkSession
     stored = write_table(pieces.drop("sequence_id", "offset"), work_folder(spark, "pieces"))
@@ -79,34 +80,36 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     plan = small_table(spark, best_fit_decreasing(counts, capacity), PLAN)
 
     place = F.col("number") - F.col("first_item")
+    bins_before = F.call_function("div", place, F.col("per_bin"))
     return (
         _numbered(stored)
         .join(F.broadcast(plan), "length")
         .where((place >= 0) & (place < F.col("items")))
         .select(
             "row.*",
-            (F.col("first_bin") + F.call_function("div", place, F.col("per_bin"))).alias("sequence_id"),
+            (F.col("first_bin") + bins_before).alias("sequence_id"),
             (F.col("first_offset") + place % F.col("per_bin") * F.col("length")).alias("offset"),
         )
     )
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, unpadded, and the `doc_ids` and `offsets` of its pieces."""
+    """Per `sequence_id`: its `ids`, unpadded, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda earlier, more: F.concat(earlier, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             *named(doc_ids=F.col("parts.doc_id"), offsets=F.col("parts.offset")),
         )
     )
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Each whole `row` with its `length` and its `number`, from 0, among the pieces of that length."""
+    """Each whole `row` with its `length`, and its `number` from 0 among those of that length."""
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS))
     rows = pieces.select("length", *named(salt=salt, row=F.struct("*")))
     up_to_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))

@@ -3,8 +3,8 @@
 A rule with mandatory trigrams is verified only on the candidates that the trigram index names. A
 rule without any is run on every text. Texts that surely are no candidates are not shuffled.
 
-Every row is scanned for itself, even if its id is null or repeated, and gives one row of the result.
-A null text has no secrets. An empty table gives an empty result.
+Every row is scanned for itself, even if its id is null or repeated, and gives one row of the
+result. A null text has no secrets. An empty table gives an empty result.
 """
 
 from codecs import BOM_UTF32_BE
@@ -46,8 +46,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with `mask` in place of each secret or run of overlapping secrets.
 
-    A row without secrets stays as it is, also one whose text is null. In the others, `length_column`
-    is set to the code points of the masked text.
+    A row without secrets stays as it is, also one whose text is null. In the others,
+    `length_column` is set to the code points of the masked text.
     """
     name = unused_name(documents, "spans")
     text, spans = F.col("text"), F.col(name)
@@ -102,12 +102,12 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of non-negative numbers, in as many passes as their count has bits."""
+    """The running sum or maximum of non-negative numbers, in logarithmically many passes."""
 
     def double_reach(values: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(
-            values, lambda value, at: combine(value, F.coalesce(F.get(values, at - reach), F.lit(0)))
+            values, lambda own, at: combine(own, F.coalesce(F.get(values, at - reach), F.lit(0)))
         )
 
     def scan(values: Column) -> Column:

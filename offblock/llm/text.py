@@ -26,7 +26,8 @@ def without_whitespace(text: Column) -> Column:
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
     """`expression(value)` with the value computed once.
 
-    Spark would otherwise compute it anew for every element of an array that the expression loops over.
+    Spark would otherwise compute it anew for every element of an array that the expression loops
+    over.
     """
     return F.transform(F.array(value), expression)[0]
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 SYLLABLES = "ka lo mi ren tus ab ek or un is pel dra".split()
 
 # Names that the operators give to columns of their own, and names that need quoting.
-CLASHING_NAMES = """row key hash word bits salt rank content digest count size slot spans meets score
-    label fingerprint mask value length start offset ids block shard Data a.b""".split()
+CLASHING_NAMES = """row key hash word bits salt rank content digest count size slot spans meets
+    score label fingerprint mask value length start offset ids block shard Data a.b""".split()
 
 
 def prose(seed: int, words: int) -> str:

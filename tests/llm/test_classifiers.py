@@ -11,7 +11,11 @@ from offblock.llm.classifiers.attention import Network, NetworkSettings
 from offblock.llm.classifiers.examples import Examples, SampleBound, sample_examples
 from offblock.llm.classifiers.kneser_ney import BEGIN, FIRST_WORD, UNKNOWN, ClassModels
 from offblock.llm.classifiers.passages import describe_passages
-from offblock.llm.classifiers.quality import drop_poor_documents, fit_quality_model, train_quality_model
+from offblock.llm.classifiers.quality import (
+    drop_poor_documents,
+    fit_quality_model,
+    train_quality_model,
+)
 from offblock.llm.classifiers.toxicity import fit_toxicity_model, train_toxicity_model
 from tests.llm.corpora import ODD_ROWS, bag, documents, labels, prose
 
@@ -57,7 +61,8 @@ def quality_model():
 
 def test_the_sample_is_bounded_weighted_and_independent_of_partitions(spark):
     rows = [(n, prose(n % 300, 20)) for n in range(600)] + [(600, "x" * 5000)]
-    marks = labels(spark, [*((n, int(n % 30 == 0)) for n in range(601)), (5, None), (None, 1), (6, 7)])
+    unusable = [(5, None), (None, 1), (6, 7)]
+    marks = labels(spark, [(n, int(n % 30 == 0)) for n in range(601)] + unusable)
     first, second = (
         sample_examples(documents(spark, rows, partitions), marks, SampleBound(40, 3000))
         for partitions in (1, 5)
@@ -72,7 +77,8 @@ def test_the_sample_is_bounded_weighted_and_independent_of_partitions(spark):
 def test_each_class_model_is_a_probability_distribution(toxic_examples, order):
     models = ClassModels.fit(toxic_examples.texts, toxic_examples.labels, order)
     words = np.setdiff1d(np.arange(len(models.unigrams)), [BEGIN])
-    seen = [divmod(int(key), len(models.unigrams)) for one in models.orders[:1] for key in one.keys[::3000]]
+    bigrams = (int(key) for one in models.orders[:1] for key in one.keys[::3000])
+    seen = [divmod(key, len(models.unigrams)) for key in bigrams]
     for context in [(UNKNOWN, BEGIN), (FIRST_WORD, UNKNOWN), *seen]:
         tokens = np.column_stack([np.tile(context, (len(words), 1)), words]).ravel()
         assert models.probabilities(tokens)[2::3].sum(axis=0) == pytest.approx([1, 1], abs=1e-5)
@@ -89,7 +95,8 @@ def test_an_expression_of_harmless_words_is_learned():
     def texts(seeds, expression):
         return [insulting(seed, [expression]) for seed in seeds]
 
-    model = fit_toxicity_model(examples_of(texts(range(200), "away go"), texts(range(200, 260), "go away")))
+    examples = examples_of(texts(range(200), "away go"), texts(range(200, 260), "go away"))
+    model = fit_toxicity_model(examples)
     assert scores(model, texts(range(300, 330), "away go")).max() < 0.3
     assert scores(model, texts(range(330, 360), "go away")).min() > 0.7
 
@@ -141,11 +148,13 @@ def test_a_text_is_described_alike_whatever_its_neighbours():
 class TestOddInput:
     def test_every_odd_row_is_learned_from_and_scored(self, spark, train):
         given = documents(spark, ODD_ROWS)
-        model = train(given, labels(spark, [(1, 0), (4, 1), (4, 0), (7, 1), (7, 1), (11, 0), (12, None)]))
+        marks = [(1, 0), (4, 1), (4, 0), (7, 1), (7, 1), (11, 0), (12, None)]
+        model = train(given, labels(spark, marks))
         rows = given.select("text", model.score(F.col("text"))).collect()
         by_text = dict(rows)
         assert len(rows) == len(ODD_ROWS)
-        assert all(0 <= score <= 1 and score == pytest.approx(by_text[text]) for text, score in rows)
+        assert all(0 <= score <= 1 for _, score in rows)
+        assert all(score == pytest.approx(by_text[text]) for text, score in rows)
         assert by_text[None] == pytest.approx(by_text[""])
 
     def test_one_class_alone_gives_its_smoothed_share(self, spark, train):

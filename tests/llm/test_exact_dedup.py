@@ -48,7 +48,8 @@ def test_one_whole_row_of_each_group_stays(spark, digest):
     given = documents(spark, ROWS)
     kept = drop_exact_duplicates(given, digest=digest)
     assert kept.dtypes == given.dtypes
-    assert bag(kept, "doc_id", "text") == Counter(group[0] for group in ranked_groups(ROWS).values())
+    best = Counter(group[0] for group in ranked_groups(ROWS).values())
+    assert bag(kept, "doc_id", "text") == best
 
 
 def test_equality_can_be_defined_otherwise(spark):

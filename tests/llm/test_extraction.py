@@ -19,9 +19,11 @@ MAIN_TEXT = f"{TITLE}\n\n{FIRST}\n\nYes.\n\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "World news", "Contact"))
 PAGES = {
     "bare": STORY,
-    "semantic": f"""<header><p>Daily paper</p><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}
+    "semantic": f"""<header><p>Daily paper</p><nav><ul>{LINKS}</ul></nav></header>
+        <main><article>{STORY}
         </article><aside><h2>About</h2><p>{OTHER}</p></aside></main><footer>© us</footer>""",
-    "classes": f"""<div id="cookieBanner">We use cookies. {OTHER}</div><div class="top-menu"><ul>{LINKS}
+    "classes": f"""<div id="cookieBanner">We use cookies. {OTHER}</div>
+        <div class="top-menu"><ul>{LINKS}
         </ul></div><div class="post">{STORY}</div><div class="sidebar"><p>{OTHER}</p></div>""",
     "no cues": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{STORY}</div>
         <div class="x3">© us <a href="/terms">Terms</a> <a href="/privacy">Privacy</a></div>""",
@@ -57,14 +59,16 @@ def test_the_blocks_of_a_page(page, blocks):
 def test_random_markup_never_fails():
     draw = random.Random(0)
     tags = "p li td tr h1 h2 a b div br hr table svg script x-y".split()
-    parts = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), *"<>&\"'= ", "text", "<!--"]
+    parts = [f"<{slash}{tag}>" for slash in ("", "/") for tag in tags]
+    parts += [*"<>&\"'= ", "text", "<!--"]
     pages = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(3000)]
     assert len(default_extractor().extract(pages)) == len(pages)
 
 
 def test_decoding_finds_the_best_consistent_choice():
     nodes, draw = parse("<div><p>a<p>b</div><div>c<p>d</p><div></div></div>"), random.Random(0)
-    children = [[n for n in range(1, len(nodes)) if nodes[n].parent == m] for m in range(len(nodes))]
+    places = range(len(nodes))
+    children = [[n for n in places[1:] if nodes[n].parent == parent] for parent in places]
     consistent = [
         keep
         for keep in product([False, True], repeat=len(nodes))
@@ -104,7 +108,7 @@ def test_accuracy_on_layouts_not_trained_on():
 def test_odd_rows_and_a_very_long_page(spark):
     paragraphs = [prose(n, 30) for n in range(8000)]
     long_page = f"<nav><ul>{LINKS}</ul></nav><article><p>{'<p>'.join(paragraphs)}"
-    rows = [(1, None), (2, ""), (3, "<script>x()</script>"), (None, STORY), (None, STORY), (5, long_page)]
+    rows = [(1, None), (2, ""), (3, "<script>x()</script>"), *[(None, STORY)] * 2, (5, long_page)]
     text = default_extractor().main_text(F.col("text"))
     assert bag(documents(spark, rows).withColumn("text", text), "doc_id", "text") == {
         **{(n, ""): 1 for n in (1, 2, 3)},
@@ -120,7 +124,8 @@ def test_annotated_pages_teach_a_site_s_own_convention(spark):
         html = f'<div class="promo alert">{summary}</div><article><p>{body}</p></article>'
         return html, f"{summary}\n\n{body}"
 
-    annotated = spark.createDataFrame([*map(page, range(150)), (None, "x")], "html string, main_text string")
+    rows = [*map(page, range(150)), (None, "x")]
+    annotated = spark.createDataFrame(rows, "html string, main_text string")
     html, main_text = page(999)
     assert default_extractor().extract([html]) != [main_text]
     assert train_extractor(annotated).extract([html]) == [main_text]

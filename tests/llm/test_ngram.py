@@ -25,7 +25,7 @@ def rounded(probability):
 
 
 class PlainModel:
-    """Interpolated absolute discounting. `store` is applied to each number that a trie would hold."""
+    """Interpolated absolute discounting. `store` is applied to each number that a trie holds."""
 
     def __init__(self, rows, order, store):
         self.order, self.store, self.counts = order, store, Counter()
@@ -105,7 +105,8 @@ def test_scores_are_those_of_plain_counts(spark, tmp_path, order, lexicon_size):
 def test_empty_tables_train_and_score(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path / "model"))
     rows = [(1, "never seen"), (2, None)]
-    assert_scores_equal(score_documents(documents(spark, rows), model), PlainModel([], 3, float), rows)
+    untrained = PlainModel([], 3, float)
+    assert_scores_equal(score_documents(documents(spark, rows), model), untrained, rows)
     assert score_documents(documents(spark, []), model).collect() == []
 
 

@@ -51,9 +51,9 @@ def test_the_plan_equals_placing_items_one_by_one(capacity):
         kinds = [draw.randint(1, capacity) for _ in range(draw.randint(1, 60))]
         lengths = draw.choices(kinds, k=draw.randint(0, 200))
         places = [
-            (run.first_bin + n // run.per_bin, run.first_offset + n % run.per_bin * run.length, run.length)
+            (run.first_bin + bins, run.first_offset + items * run.length, run.length)
             for run in best_fit_decreasing(Counter(lengths), capacity)
-            for n in range(run.items)
+            for bins, items in (divmod(n, run.per_bin) for n in range(run.items))
         ]
         assert gapless_loads(places) == plain_bin_loads(lengths, capacity)
 
@@ -72,7 +72,8 @@ def test_pieces_hold_each_document_with_the_short_one_first(packed, library_toke
         ids = [*library_tokenizer.encode(text or "", add_special_tokens=False).ids, END]
         for piece, end in enumerate(reversed(range(len(ids), 0, -CAPACITY))):
             start = max(end - CAPACITY, 0)
-            expected[doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()] += 1
+            content = np.array(ids[start:end], "<u4").tobytes()
+            expected[doc_id, piece, start, end - start, content] += 1
     assert bag(packed, "doc_id", "piece", "start", "length", "ids") == expected
 
 
@@ -91,7 +92,8 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(packed):
 
 def test_places_depend_neither_on_the_partitioning_nor_on_other_columns(spark, packed):
     columns = ("doc_id", "piece", "length", "sequence_id", "offset")
-    again = pack(packed.repartition(7).selectExpr("*", "1 AS row", "2 AS salt", "3 AS items"), CAPACITY)
+    clashing = packed.repartition(7).selectExpr("*", "1 AS row", "2 AS salt", "3 AS items")
+    again = pack(clashing, CAPACITY)
     assert bag(again, *columns) == bag(packed, *columns)
     assert set(bag(again, "row", "salt", "items")) == {(1, 2, 3)}
 

@@ -52,7 +52,7 @@ def expected():
     assert max(map(len, component.values())) > 5
     rows = []
     for (doc_id, _), own in zip(ROWS, fingerprints):
-        group = [other for (other, _), theirs in zip(ROWS, fingerprints) if theirs in component[own]]
+        group = [row[0] for row, theirs in zip(ROWS, fingerprints) if theirs in component[own]]
         rows.append((doc_id, own, min(group, key=null_last), len(group), min(component[own])))
     return rows
 
