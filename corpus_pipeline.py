@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept. All but the last return the columns they were given,
-whatever those are. Null texts count as empty, and of repeated rows only one outlives deduplication.
-An empty table gives an empty result.
+Each stage takes all that the one before it kept. All but the last return the columns they were
+given, whatever those are. Null texts count as empty, and of repeated rows only one outlives
+deduplication. An empty table gives an empty result.
 
 Run it with `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
@@ -40,12 +40,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct `n_chars` of the texts that had one. No document is dropped."""
+    """Mask every secret, and correct `n_chars` of the texts that had one. Every document stays."""
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum, its place in a sequence."""
     pieces = cut_pieces(docs, Tokenizer(spark), END_OF_DOCUMENT_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
