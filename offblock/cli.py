@@ -137,7 +137,7 @@ def retry(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a job's batches into few files, and print the superseded folders, which may be deleted."""
+    """Merge a job's batches into few files, and print the superseded folders that may now go."""
     for folder in StreamJob(args.job_folder).compact(spark, upserting.FOLDS):
         print(folder)
 

@@ -66,7 +66,7 @@ class Examples:
         """Grow a tree of at most this depth for every weight, side by side."""
         growing = [partial(self._grow, weight, depth) for weight in self.sizes]
         grown = dict(zip(self.sizes, run_together(self.table.sparkSession, growing), strict=True))
-        tallies = self._tally({weight: Tree.from_splits(splits) for weight, splits in grown.items()})
+        tallies = self._tally({name: Tree.from_splits(splits) for name, splits in grown.items()})
         fits = {}
         for weight, splits in grown.items():
             leaves = [leaf for leaf in tallies if leaf.weight == weight]
@@ -87,7 +87,7 @@ class Examples:
         return self.learner.read_splits(fitted)
 
     def _tally(self, trees: Mapping[str, Tree]) -> list[Row]:
-        """From one scan, for each weight's tree and leaf, the flights it has seen and the others."""
+        """From one scan, for each weight's tree and leaf, the flights it saw and the others."""
 
         def all_and_delayed(flights: Column) -> Column:
             delayed = F.when(F.col("label") == DELAYED, flights).otherwise(0)

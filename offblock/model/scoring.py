@@ -23,7 +23,7 @@ DEPTH_TRIAL = record(
 
 
 class DepthTrial(NamedTuple):
-    """How a depth limit did in cross-validation, with the usable flights before and after sampling."""
+    """How a depth limit did in cross-validation, and the flights before and after sampling."""
 
     max_depth: int
     mean_accuracy: float | None

@@ -31,7 +31,7 @@ class Reading(NamedTuple):
 
 
 class Step(NamedTuple):
-    """Where a flight goes next: by whether its reading exceeds `threshold`, or else by the reading."""
+    """The next step, by whether the reading exceeds `threshold`, or else by the reading itself."""
 
     reading: Reading | None
     threshold: float | None

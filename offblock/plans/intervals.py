@@ -60,7 +60,8 @@ def batch_scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight that each batch scored, with its forecast and the message sent for it."""
     source, job = archive(spark, data_dir, "flight_messages"), single_run(spark, "scoring")
     sink = new_broker(spark)
-    start_scoring(data_dir, source, None, sink, SCORED_TOPIC, job, keep_sent=True).awaitTermination()
+    query = start_scoring(data_dir, source, None, sink, SCORED_TOPIC, job, keep_sent=True)
+    query.awaitTermination()
     return read_sent(spark, job).drop("batch_id")
 
 

@@ -3,9 +3,9 @@
     batches/period=P/batch_id=N/    what one batch stored; a period is 1,800 consecutive batches
     merged/FIRST-LAST/              the batches FIRST to LAST in few files
 
-Storing a batch lists nothing, so its cost does not depend on the history. A merged folder appears by
-one rename, and from then on readers skip all that it covers. Nothing is therefore lost or doubled
-wherever compaction is interrupted, or if a restarted job stores a merged batch again.
+Storing a batch lists nothing, so its cost does not depend on the history. A merged folder appears
+by one rename, and from then on readers skip all that it covers. Nothing is therefore lost or
+doubled wherever compaction is interrupted, or if a restarted job stores a merged batch again.
 """
 
 from collections.abc import Callable
@@ -53,7 +53,8 @@ class History:
         if batch_id is None:
             return self._rows(merged, self._batches_from(_end_of(merged)), layout)
         merged = [span for span in merged if batch_id in span]
-        loose = [batch_id] if not merged and exists(self.spark, self._batch_folder(batch_id)) else []
+        is_loose = not merged and exists(self.spark, self._batch_folder(batch_id))
+        loose = [batch_id] if is_loose else []
         return self._rows(merged, loose, layout).where(F.col("batch_id") == batch_id)
 
     def last_batch(self) -> int | None:
@@ -91,7 +92,7 @@ class History:
         parts = [read([*map(self._merged_folder, merged)])] if merged else []
         if loose:
             parts.append(read([*map(self._batch_folder, loose)], basePath=f"{self.folder}/batches"))
-        return reduce(DataFrame.unionByName, parts) if parts else small_table(self.spark, [], layout)
+        return reduce(DataFrame.unionByName, parts or [small_table(self.spark, [], layout)])
 
     def _all_merged(self) -> list[range]:
         names = entries(self.spark, f"{self.folder}/merged", "*-*")
@@ -123,7 +124,8 @@ class History:
         left = sorted(folder for folder in superseded if not _remove_if_own(folder))
         for period in self._periods():
             folder = self._period_folder(period)
-            if period < _end_of(current) // BATCHES_PER_PERIOD and not entries(self.spark, folder, "*"):
+            is_closed = period < _end_of(current) // BATCHES_PER_PERIOD
+            if is_closed and not entries(self.spark, folder, "*"):
                 _remove_if_own(folder)
         return left
 

@@ -43,13 +43,15 @@ class IntervalReport:
     def start(self, stream: DataFrame, job: StreamJob) -> StreamingQuery:
         """Start counting a stream that has `sent_at` and the report's `fields`."""
         rows = stream.select(batch_start(self.width), *self.fields.names)
-        counts = {name: F.count(column) for name, column in {**self.counts, "received": "*"}.items()}
+        counted = {**self.counts, "received": "*"}
+        counts = {name: F.count(column) for name, column in counted.items()}
+        totals = {name: F.sum(name) for name in counted}
 
         def count(batch: DataFrame, batch_id: int) -> BatchCounts:
             groups = batch.groupBy("batch_start", *self.keys).agg(*named(**counts))
             # In time order, so that a reader of one period can skip the rest of each file.
             ordered = groups.sortWithinPartitions("batch_start")
-            seen = job.store(ordered, "intervals", batch_id, **{name: F.sum(name) for name in counts})
+            seen = job.store(ordered, "intervals", batch_id, **totals)
             return {name: seen[name] for name in counts}
 
         return job.each_batch(rows, count)

@@ -59,7 +59,7 @@ def sum_reports(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 
 def start_evaluating(source: MessageSource, topics: str | None, job: StreamJob) -> StreamingQuery:
-    """After each batch, store and report the `confusion` of all messages so far, which is one row."""
+    """After each batch, store and report the one-row `confusion` of all messages so far."""
     totals = confusion(parse_messages(source.subscribe(topics), _VERDICT), "pred_dtree")
     figures = {name: F.sum(name) for name in ("counttotal", "correct", "skipped")}
 

@@ -61,6 +61,7 @@ def _publish_last_retry(job: StreamJob, sink: Broker, topic: str) -> int:
     mark = f"{folder}/published/{retry}"
     if retry is None or exists(spark, mark):
         return 0
-    sent = sink.publish(_recovered(spark, job, retry), topic, Delivery(full_uri(spark, folder), retry))
+    delivery = Delivery(full_uri(spark, folder), retry)
+    sent = sink.publish(_recovered(spark, job, retry), topic, delivery)
     make_folder(spark, mark)
     return sent

@@ -78,7 +78,7 @@ def start_scoring(
                 partial(_quarantine, job, batch, batch_id),
             ]
             if keep_sent:
-                sent = accepted.select(batch_start(), "*").withColumnRenamed("payload", "sent_payload")
+                sent = accepted.select(batch_start(), "*", F.col("payload").alias("sent_payload"))
                 steps.append(partial(job.store, sent.select(SENT.names), "sent", batch_id))
             published, rejected, *_ = run_together(batch.sparkSession, steps)
         return {"received": received, "published": published, "rejected": rejected}

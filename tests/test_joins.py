@@ -9,7 +9,8 @@ from offblock.operators.joins import KeyFilter, salted_lookup
 @pytest.mark.parametrize("index_bits", [0, 4, 20])
 def test_a_filter_splits_rows_without_losing_a_match(spark, index_bits):
     keys = spark.range(0, 5000, 10)
-    possible, others = KeyFilter(keys, F.col("id"), index_bits).split(spark.range(5000), F.col("id"))
+    key = F.col("id")
+    possible, others = KeyFilter(keys, key, index_bits).split(spark.range(5000), key)
     possible, others = ([row.id for row in part.collect()] for part in (possible, others))
     assert sorted(possible + others) == list(range(5000))
     assert set(possible) >= set(range(0, 5000, 10))
@@ -30,7 +31,7 @@ def test_a_filter_takes_null_keys_and_leaves_columns_as_they_are(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    rows = spark.range(3000).withColumn("key", F.expr("CASE WHEN id % 3 > 0 THEN id % 50 ELSE 0 END"))
+    rows = spark.range(3000).withColumn("key", F.expr("IF(id % 3 > 0, id % 50, 0)"))
     table = spark.range(40).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     found = salted_lookup(rows, table, "key", how=how)
     assert sorted(found.collect()) == sorted(rows.join(table, "key", how).collect())

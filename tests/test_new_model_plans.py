@@ -225,7 +225,8 @@ def test_the_network_model_is_rated_on_every_carrier_it_knows(spark, request, fo
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_the_wider_model_recovers_the_quarantined_flights_that_it_knows(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    reasons = {row[0]: row.reason for row in streams.quarantine_flight_messages(spark, tables).collect()}
+    quarantined = streams.quarantine_flight_messages(spark, tables)
+    reasons = dict(quarantined.select("message_id", "reason").collect())
     network = usable(dicts(preparation.clean_whole_network(spark, tables)))
     known = scorable(dicts(streams.parse_flight_messages(spark, tables)), network)
     labels = {row["message_id"]: label_of(row) for row in known}

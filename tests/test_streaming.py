@@ -122,7 +122,8 @@ def test_a_retry_publishes_what_a_wider_model_recovers_exactly_once(
     spark, odd_dir, log, job, tmp_path, monkeypatch
 ):
     deployed, sink = load_model(spark, odd_dir), FolderBroker(spark, str(tmp_path / "topics"))
-    wider = replace(deployed, categories=Categories(deployed.categories.values | {"origin": ("PHX",)}))
+    categories = Categories(deployed.categories.values | {"origin": ("PHX",)})
+    wider = replace(deployed, categories=categories)
     model_path = save_model(spark, wider, str(tmp_path / "wider"))
 
     def quarantine(*messages):
@@ -135,7 +136,8 @@ def test_a_retry_publishes_what_a_wider_model_recovers_exactly_once(
     def crash(*_):
         raise OSError("power cut")
 
-    quarantine(message(1, flight(origin="PHX")), message(2, flight(origin="XYZ")), message(3, "{cut"))
+    payloads = [flight(origin="PHX"), flight(origin="XYZ"), "{cut"]
+    quarantine(*(message(n, payload) for n, payload in enumerate(payloads, 1)))
     for owner, step in ((FolderBroker, "publish"), (retrying, "make_folder")):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
             patch.setattr(owner, step, crash)

@@ -189,9 +189,11 @@ def test_the_model_is_the_same_however_the_input_is_split(spark, tmp_path, form)
         for f in flights
     ]
     if form == "table of CSV lines":
-        path = write_parquet(tmp_path / "a.parquet", line_rows("a", lines), LINE, row_group_size=100)
+        rows = line_rows("a", lines)
+        path = write_parquet(tmp_path / "a.parquet", rows, LINE, row_group_size=100)
     else:
-        path = write_lines(tmp_path / "a.txt", lines if form == "CSV file" else map(as_json, flights))
+        texts = lines if form == "CSV file" else map(as_json, flights)
+        path = write_lines(tmp_path / "a.txt", texts)
 
     models = []
     for split in ("128m", "9k"):
