@@ -2,6 +2,7 @@
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 # Tag names, and words of class, id and role attributes, by the role that they suggest.
 CONTENT_WORDS = {
@@ -37,6 +38,19 @@ HIDDEN_TAGS = frozenset(
     "audio button canvas datalist label object select svg template video".split()
 )
 
+# Wording that is typical of short boilerplate blocks, in English, German, French and Spanish.
+STOCK_PHRASE = re.compile(
+    r"©|\b(?:copyright|rights reserved|cookie|privacy|advertis|sponsor|newsletter|subscri|sign up"
+    r"|log in|comments?\b|repl(?:y|ies)|wrote:|says:|posted by|related|read more|share this"
+    r"|kommentar|anzeige|werbung|impressum|datenschutz|commentaire|publicité|abonne|comentario"
+    r"|publicidad|suscr)"
+)
+
+# Words that are also recognised as the start or end of a compound, such as `topnav`.
+_TELLING = "|".join(["nav", "menu", *(word for word in _BIT_OF_WORD if len(word) > 5)])
+_IN_COMPOUND = re.compile(rf"\A(?:{_TELLING})|(?:{_TELLING})(?=s?\Z)")
+# Class names that tell a state or a topic rather than a role, such as `has-comments`.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|is|with|without|tag|category)-\S*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,6 +74,6 @@ def cues_of(tag: str, attributes: str) -> int:
 
 @lru_cache(maxsize=2**12)
 def _word_bits(text: str) -> int:
-    words = map(str.lower, _WORD.findall(text))
-    forms = (form for word in words for form in (word, word.removesuffix("s")))
-    return sum({_BIT_OF_WORD.get(form, 0) for form in forms})
+    words = map(str.lower, _WORD.findall(_MODIFIER.sub("", text)))
+    forms = ((word, word.removesuffix("s"), *_IN_COMPOUND.findall(word)) for word in words)
+    return sum({_BIT_OF_WORD.get(form, 0) for form in chain.from_iterable(forms)})

@@ -21,6 +21,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
 IGNORED_TAGS = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
+CONTROL_TAGS = frozenset("button input select textarea".split())
 # Elements whose content is no markup, and is not shown.
 RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
 # The open elements that a start tag ends, beside a paragraph, which any block ends.
@@ -67,6 +68,8 @@ def parse(page: str) -> list[Node]:
         position = markup.end()
         slash, name, attributes = markup.groups()
         tag = (name or "").lower()
+        if tag in CONTROL_TAGS and not slash:
+            builder.add_node(tag, 0)
         if slash:
             builder.end(tag)
         elif tag in _RAW_ENDS:
@@ -110,7 +113,7 @@ class _TreeBuilder:
             while (current := self.nodes[self._open[-1].block].tag) == "p" or current in ended:
                 self.end(current)
             cues = cues_of(tag, attributes) | self._open[-1].cues
-            self._add_node(tag, cues)
+            self.add_node(tag, cues)
             self._push(_Open(tag, len(self.nodes) - 1, cues & (HIDDEN | LINK)))
         else:
             cues = cues_of(tag, attributes)
@@ -144,10 +147,10 @@ class _TreeBuilder:
             return
         if text := " ".join("".join(self._parts).split()):
             tag = self.nodes[self._open[-1].block].tag
-            self._add_node(tag, self._common_cues, min(self._link_characters, len(text)), text)
+            self.add_node(tag, self._common_cues, min(self._link_characters, len(text)), text)
         self._parts, self._link_characters, self._common_cues = [], 0, BOILERPLATE
 
-    def _add_node(self, tag: str, cues: int, link_characters: int = 0, text: str = "") -> None:
+    def add_node(self, tag: str, cues: int, link_characters: int = 0, text: str = "") -> None:
         place = self._open[-1].block
         parent = self.nodes[place]
         above = parent.cues_above | parent.cues

@@ -6,8 +6,8 @@ from itertools import chain
 import numpy as np
 
 from offblock.llm.arrays import offsets_of
-from offblock.llm.extraction.cues import BOILERPLATE, CONTENT, CUES
-from offblock.llm.extraction.dom import HEADINGS, Node
+from offblock.llm.extraction.cues import BOILERPLATE, CONTENT, CUES, STOCK_PHRASE
+from offblock.llm.extraction.dom import CONTROL_TAGS, HEADINGS, Node
 
 TAG_GROUPS = {
     "paragraph": {"p"},
@@ -18,9 +18,13 @@ TAG_GROUPS = {
     "table": {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"},
     "figure": {"figure", "figcaption"},
     "article": {"article"},
+    "control": CONTROL_TAGS,
 }
 _GROUP_OF_TAG = {tag: number for number, tags in enumerate(TAG_GROUPS.values()) for tag in tags}
 
+# In a longer block, a stock phrase is more likely a topic than boilerplate.
+SHORT_BLOCK = 200
+
 # These cues are as often found on a wrapper of the whole page as on boilerplate.
 _WEAK_CUES = sum(1 << CUES.index(cue) for cue in ("form", "sidebar", "related", "byline"))
 
@@ -40,6 +44,7 @@ class _Forest:
         self.cues_within_content = np.array(columns.cues_within_content)
         self.linked = np.array(columns.link_characters)
         self.characters = np.fromiter(map(len, columns.text), int)
+        self.stock = np.fromiter(map(_is_stock, columns.text), bool)
         groups = np.array([_GROUP_OF_TAG.get(tag, -1) for tag in columns.tag])
         self.is_a = {name: groups == number for number, name in enumerate(TAG_GROUPS)}
 
@@ -84,6 +89,8 @@ def describe_nodes(pages: Sequence[list[Node]]) -> dict[str, np.ndarray]:
     following = np.where(forest.end < forest.end[parent], forest.end, -1)
     preceding = np.full(len(parent), -1)
     preceding[following[following >= 0]] = forest.row[following >= 0]
+    # Whether the first text block of each subtree is a stock phrase, such as a heading `Comments`.
+    stock_lead = (blocks > 0) & np.append(forest.stock[is_text], False)[offsets_of(is_text)[:-1]]
 
     features = {
         "is_text": is_text,
@@ -98,6 +105,9 @@ def describe_nodes(pages: Sequence[list[Node]]) -> dict[str, np.ndarray]:
         "share_of_trusted": _share(trusted, trusted[forest.root]),
         "paragraph_share": _share(forest.in_subtree(unlinked * forest.is_a["paragraph"]), plain),
         "doubtful": doubtful,
+        "stock_share": _share(forest.in_subtree(forest.stock), blocks),
+        "stock_lead": stock_lead,
+        "controls_per_block": _share(forest.in_subtree(forest.is_a["control"]), blocks),
         "content_below": forest.in_subtree(forest.cues & CONTENT > 0),
         "articles_below": forest.in_subtree(articles),
         "articles_on_page": forest.in_subtree(articles)[forest.root],
@@ -117,6 +127,7 @@ def describe_nodes(pages: Sequence[list[Node]]) -> dict[str, np.ndarray]:
     for name, relative in (("parent", parent), ("grandparent", grandparent)):
         features[f"{name}_link_density"] = link_density[relative]
         features[f"{name}_share"] = features["share_of_trusted"][relative]
+        features[f"{name}_stock_lead"] = stock_lead[relative]
         features[f"{name}_holds"] = _share(held[relative], held[core])
     for name, sibling in (("preceding", preceding), ("following", following)):
         features[f"{name}_link_density"] = np.where(sibling >= 0, link_density[sibling], -1)
@@ -129,6 +140,10 @@ def describe_nodes(pages: Sequence[list[Node]]) -> dict[str, np.ndarray]:
     return features | {f"is_{group}": flags for group, flags in forest.is_a.items()}
 
 
+def _is_stock(text: str) -> bool:
+    return 0 < len(text) <= SHORT_BLOCK and STOCK_PHRASE.search(text.lower()) is not None
+
+
 def _subtree_ends(parents: list[int]) -> np.ndarray:
     ends = list(range(1, len(parents) + 1))
     for row in reversed(range(len(parents))):

@@ -1,7 +1,8 @@
 """Annotated pages to learn from when there are no others: common page layouts around filler text.
 
-The features of a node do not depend on its words, so the filler needs only realistic lengths. Some
-pages use semantic tags, some name their parts by class, and some give no cue at all.
+Apart from stock phrases, the features of a node do not depend on its words, so the filler needs
+only realistic lengths. Some pages use semantic tags, some name their parts by class, and some give
+no cue at all.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ PARTS = {
     "article": ("article", "post entry story article-body post-content main-content articleBody"),
     "body": ("div", "entry-content article-text story-body content prose"),
     "main": ("main", "main content primary container page"),
-    "wrapper": ("div", "wrapper container page row layout has-sidebar site"),
+    "wrapper": ("div", "wrapper container page row layout sidebar-right site"),
     "headline": ("header", "entry-header post-title headline article-header"),
     "menu": ("nav", "nav menu navbar main-menu top-nav breadcrumbs pagination"),
     "header": ("header", "header masthead site-header topbar"),
@@ -29,7 +30,7 @@ PARTS = {
 FILLER = "lorem ipsum dolor sit amet, consectetur elit sed do eiusmod tempor ut labore. " * 120
 
 
-def composed_pages(count: int = 1200, seed: int = 0) -> Iterator[tuple[str, str]]:
+def composed_pages(count: int = 1500, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     for _ in range(count):
@@ -47,13 +48,15 @@ class _Composer:
         self._semantic = random.choice([0, 0, 0.6, 1, 1])
         self._named = random.choice([0, 0.7, 1, 1, 1])
         self._paragraph_length = random.choice([15, 80, 200, 300, 600])
+        self._phrased = random.choice([0, 0.8, 0.8])
         self._texts = 0
 
     def page(self) -> str:
         column = (
             self._some(self._advert, self._menu, self._notice, chance=0.2)
             + self._article()
-            + self._some(self._related, self._advert, self._comments, self._form, chance=0.3)
+            + self._some(self._related, self._advert, self._form, chance=0.25)
+            + self._some(self._comments, chance=0.45)
         )
         columns = [self._maybe("main", column), self._some(self._sidebar, chance=0.45)]
         self._random.shuffle(columns)
@@ -74,26 +77,28 @@ class _Composer:
     def _article(self) -> str:
         title = self._main("h2" if self._chance(1 / 6) else "h1", 45) if self._chance(0.85) else ""
         title = self._maybe("headline", title + self._some(self._byline, chance=0.25), chance=0.25)
-        body = "".join(self._section() for _ in range(self._random.choice([1, 1, 1, 2, 4])))
+        tag = self._random.choice(["p"] * 10 + ["div", "br"])
+        wrapper = self._random.choice(["section", "div", "", "", "", "", ""])
+        body = self._section(tag, wrapper)
+        for _ in range(self._random.choice([0, 0, 0, 1, 1, 3])):
+            body += self._some(self._advert, chance=0.25) + self._section(tag, wrapper)
         ending = self._some(self._related, self._comments, self._footer, self._form, chance=0.08)
         if self._chance(0.12):
             return title + self._part("article", body + ending)
-        return self._maybe("article", title + self._maybe("body", body, 0.3) + ending, chance=0.9)
+        return self._maybe("article", title + self._maybe("body", body, 0.3) + ending, chance=0.82)
 
-    def _section(self) -> str:
+    def _section(self, tag: str, wrapper: str) -> str:
         count = self._random.choice([1, 1, 2, 3, 5, 9])
-        if self._chance(0.06):
+        if tag == "br":
             lines = [self._main_text(self._paragraph_length) for _ in range(count)]
-            return f"<div>{'<br><br>'.join(lines)}</div>"
-        tag = "div" if self._chance(0.08) else "p"
+            return _wrapped(wrapper, "".join(f"{line}<br><br>" for line in lines))
         blocks = [self._main("h2", 30) if self._chance(0.25) else ""]
         for _ in range(count):
             blocks.append(self._main(tag, self._paragraph_length))
             blocks.append(self._exhibit() if self._chance(0.15) else "")
             intruders = (self._advert, self._related, self._sidebar, self._notice)
             blocks.append(self._some(*intruders, chance=0.02))
-        wrapper = self._random.choice(["section", "div", "", "", "", "", ""])
-        return f"<{wrapper}>{''.join(blocks)}</{wrapper}>" if wrapper else "".join(blocks)
+        return _wrapped(wrapper, "".join(blocks))
 
     def _exhibit(self) -> str:
         several = range(self._random.randint(2, 5))
@@ -120,40 +125,42 @@ class _Composer:
 
     def _footer(self) -> str:
         links = self._links(9) if self._chance(0.4) else ""
-        return self._part("footer", self._remark(70) + links)
+        return self._part("footer", self._remark(70, "©") + links)
 
     def _sidebar(self) -> str:
         about = self._block("h3", 14) + self._remark(140) if self._chance(0.6) else self._links(30)
         return self._part("sidebar", about + self._some(self._related, self._advert, chance=0.3))
 
     def _advert(self) -> str:
-        return self._marked("advert", self._remark(60))
+        return self._marked("advert", self._remark(60, "Sponsored"))
 
     def _notice(self) -> str:
-        return self._marked("notice", self._remark(110))
+        return self._marked("notice", self._remark(110, "Cookies") + self._control(0.6))
 
     def _byline(self) -> str:
         return self._marked("byline", self._text(25))
 
     def _form(self) -> str:
-        return self._marked("form", f"{self._remark(50)}<input>")
+        return self._marked("form", self._remark(50, "Subscribe") + self._control(1))
 
     def _related(self) -> str:
-        heading = self._block("h3", 14) if self._chance(0.6) else ""
+        heading = self._block("h3", 14, phrase="Related") if self._chance(0.6) else ""
         teasers = (self._block("h4", 40, linked=True) + self._block("p", 70) for _ in range(3))
         cards = (f"<div>{teaser}</div>" for teaser in teasers)
         items = "".join(cards) if self._chance(0.3) else self._links(30)
         return self._part("related", heading + items)
 
     def _comments(self) -> str:
-        comments = [self._block("h3", 12) if self._chance(0.6) else ""]
-        signed = not self._named or self._chance(0.6)
+        comments = [self._block("h3", 12, phrase="Comments") if self._chance(0.7) else ""]
+        signed, answerable = not self._named or self._chance(0.6), self._chance(0.4)
+        name_tag, linked = self._random.choice(["div", "b"]), self._chance(0.4)
         for _ in range(self._random.choice([1, 2, 3, 6])):
-            name = self._block("div", 14, linked=self._chance(0.5)) if signed else ""
+            name = self._block(name_tag, 14, linked, phrase="says:") if signed else ""
             words = self._block("p", self._random.choice([80, 250]))
             words = self._maybe("body", words, chance=0.2)
-            comments.append(self._maybe("comment", name + words, chance=0.8))
-        return self._part("comments", "".join(comments))
+            answer = self._block("span", 4, linked=True, phrase="Reply") if answerable else ""
+            comments.append(self._maybe("comment", name + words + answer, chance=0.8))
+        return self._part("comments", "".join(comments) + self._some(self._form, chance=0.3))
 
     def _links(self, length: int) -> str:
         several = range(self._random.randint(2, 6))
@@ -162,8 +169,11 @@ class _Composer:
             return " | ".join(links)
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
 
-    def _remark(self, length: int) -> str:
-        return self._block(self._random.choice(["p", "span"]), length)
+    def _remark(self, length: int, phrase: str = "") -> str:
+        return self._block(self._random.choice(["p", "span"]), length, phrase=phrase)
+
+    def _control(self, chance: float) -> str:
+        return "<input>" if self._chance(chance) else ""
 
     def _marked(self, part: str, content: str) -> str:
         """A part that would look like prose without a cue, unless it ends in a link."""
@@ -188,22 +198,27 @@ class _Composer:
         if tag == "p" and self._chance(0.25):
             cut = self._random.randint(0, min(len(text) // 2, 60))
             text = f'<a href="/">{text[:cut]}</a>{text[cut:]}'
-        return f"<{tag}>{text}</{tag}>"
+        return _wrapped(tag, text)
 
     def _main_text(self, length: int) -> str:
-        self.main_blocks.append(self._text(length))
+        self.main_blocks.append(self._text(length, "copyright" if self._chance(0.06) else ""))
         return self.main_blocks[-1]
 
-    def _block(self, tag: str, length: int, linked: bool = False) -> str:
-        text = f'<a href="/">{self._text(length)}</a>' if linked else self._text(length)
-        return f"<{tag}>{text}</{tag}>"
+    def _block(self, tag: str, length: int, linked: bool = False, phrase: str = "") -> str:
+        text = self._text(length, phrase)
+        return _wrapped(tag, f'<a href="/">{text}</a>' if linked else text)
 
-    def _text(self, typical_length: int) -> str:
+    def _text(self, typical_length: int, phrase: str = "") -> str:
         """Filler that no other block of the page has."""
         self._texts += 1
         spread = 0.9 if typical_length > 50 else 0.5
         length = int(typical_length * self._random.lognormvariate(0, spread))
-        return f"{self._texts} {FILLER[:length]}".strip()
+        lead = phrase if self._chance(self._phrased) else ""
+        return f"{lead} {self._texts} {FILLER[:length]}".strip()
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
+
+
+def _wrapped(tag: str, content: str) -> str:
+    return f"<{tag}>{content}</{tag}>" if tag else content

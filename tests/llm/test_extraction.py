@@ -32,6 +32,10 @@ PAGES = {
         {f'<article class="comment"><p>{prose(4, 200)}</p></article>' * 3}</section>""",
     "clutter inside": f"""<article><h1>{TITLE}</h1><p>{FIRST}<div class="ad">{OTHER}</div><p>Yes.
         <p>{SECOND}<form><p>Join our list</p><input><button>Go</button></form></article>""",
+    "no container": f"""{STORY}<div><h3>Comments</h3><div><b>Kim</b> wrote:<p>{OTHER}</p>
+        <a href="#">Reply</a></div></div><div>© us. All rights reserved.</div>""",
+    "compound names": f"""<div class="maincontent">{STORY}<div class="usercomments"><p>{OTHER}""",
+    "topics as classes": f'<article class="post tag-advertising has-comments">{STORY}</article>',
     "wrapped in a form": f"<form><nav><ul>{LINKS}</ul></nav><div id=content>{STORY}</div></form>",
 }
 
