@@ -1,7 +1,7 @@
 """Connected components of a graph too large for one machine.
 
 Small-star and large-star steps alternate until every component is a star around its smallest node
-(Kiveris et al., 2014). A task resolves all links it sees at once, which saves most rounds.
+(Kiveris et al., 2014). A task resolves all links it sees at once, which saves most steps.
 """
 
 from itertools import count

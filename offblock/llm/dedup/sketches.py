@@ -4,12 +4,12 @@ A sketch keeps every shingle hash in the lowest fraction of the hash range. Unli
 size it grows with its text, so a paragraph can be compared with a book, and the sketch of several
 texts together is the union of theirs (Irber et al., 2022, "FracMinHash").
 
-All functions are Column expressions of built-in functions: they keep every row, repeated or not,
-and need no shuffle. A null text, like one without words, has the empty sketch. So may a text of
-only a few words; a larger fraction tells more about short texts.
+Everything here is a projection of built-in functions: it keeps every row, repeated or not, and needs
+no shuffle. A null text, like one without words, has the empty sketch. So may a text of only a few
+words; a larger fraction tells more about short texts. An empty table gives an empty result.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.text import or_empty, using
@@ -20,6 +20,25 @@ FRACTION = 1 / 8
 HEX_DIGITS = 16
 
 
+def compare_texts(
+    rows: DataFrame,
+    text: str,
+    *others: str,
+    fraction: float = FRACTION,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Fingerprint the named text columns, and estimate how much of the first each other contains.
+
+    Adds `<name>_sketch` for all of them and `in_<name>` for the others, in place of any older
+    columns of those names.
+    """
+    names = (text, *others)
+    sketches = {f"{name}_sketch": sketch(F.col(name), fraction, shingle_words) for name in names}
+    own = F.col(f"{text}_sketch")
+    shares = {f"in_{name}": containment(own, F.col(f"{name}_sketch")) for name in others}
+    return rows.withColumns(sketches).withColumns(shares)
+
+
 def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted, distinct hashes of the text's lower-case shingles below the threshold."""
     hashes = _shingle_hashes(F.lower(or_empty(text)), shingle_words)
