@@ -47,7 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, its place in a sequence."""
     pieces = cut_pieces(docs, Tokenizer(spark), END_OF_DOCUMENT_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
