@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from offblock.llm import plans
+from offblock.llm.__main__ import main
 from offblock.llm.secrets.rules import BASE_RULES
 from tests.helpers import assert_matches_sql, read_rows
 from tests.llm.test_ngram import PlainModel
@@ -117,3 +118,11 @@ def test_secret_digests(spark, data_dir):
 def test_exact_duplicates_match_their_sql(spark, data_dir):
     result = plans.exact_duplicates(spark, data_dir)
     assert_matches_sql(result, plans.EXACT_DUPLICATES_SQL, data_dir)
+
+
+def test_the_command_line_stores_a_result_once(spark, small_dir, texts, tmp_path):
+    command = ["exact_duplicates", small_dir, str(tmp_path / "result")]
+    main(command)
+    assert spark.read.parquet(command[-1]).count() == len(texts)
+    with pytest.raises(FileExistsError):
+        main(command)
