@@ -45,7 +45,9 @@ def index_in(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted table, or -1."""
     if not len(table):
         return np.full(len(wanted), -1)
-    found = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    # Searching in sorted order repays the sort, as it misses the processor's cache far less often.
+    order, found = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    found[order] = np.minimum(np.searchsorted(table, wanted[order]), len(table) - 1)
     return np.where(table[found] == wanted, found, -1)
 
 

@@ -13,6 +13,9 @@ from offblock.llm.arrays import offsets_of
 
 HEADER_WORDS = 3
 
+# Low bits are fetched by one 8-byte read that may start up to seven bits early.
+MAX_WIDTH = 56
+
 # For each byte value, the positions of its set bits, followed by those of the others.
 _BIT_POSITIONS = np.argsort(~(np.arange(256)[:, None] >> np.arange(8)) & 1, kind="stable")
 
@@ -23,13 +26,14 @@ class EliasFano:
     def __init__(self, words: np.ndarray):
         self.words = words
         self._size, self._width, self._last = words[:HEADER_WORDS].tolist()
-        self._low, self._high = np.split(words[HEADER_WORDS:], [_words_for(self._size * self._width)])
+        low, self._high = np.split(words[HEADER_WORDS:], [_words_for(self._size * self._width)])
+        self._low_at_byte = np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
 
     @classmethod
     def encode(cls, values: np.ndarray) -> Self:
         """Compress a sorted array."""
         size, last = len(values), int(values[-1]) if len(values) else 0
-        width = max((last // max(size, 1)).bit_length() - 1, 0)
+        width = min(max((last // max(size, 1)).bit_length() - 1, 0), MAX_WIDTH)
         values, index = values.astype(np.uint64), np.arange(size, dtype=np.uint64)
         low = _packed(values & np.uint64(2**width - 1), index * width, size * width)
         high = _packed(np.ones_like(values), (values >> width) + index, (last >> width) + size)
@@ -48,22 +52,25 @@ class EliasFano:
         # The n-th zero of the bit vector follows the values whose high bits are at most n.
         end = self._zeros.select(high) - high
         begin = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - (high - 1), 0)
-        equal = np.zeros(len(targets), bool)
-        open_ = np.arange(len(targets))
-        while len(open_ := open_[begin[open_] < end[open_]]):
-            middle = (begin[open_] + end[open_]) >> 1
-            excess = self._low_bits(middle) - low[open_]
-            below = excess < 0
-            begin[open_[below]] = middle[below] + 1
-            end[open_[~below]] = middle[~below]
-            equal[open_[excess == 0]] = True
-        return begin, equal
+        found = self._search_low_bits(begin, end, low)
+        return found, (found < end) & (self._low_bits(found) == low)
+
+    def _search_low_bits(self, begin: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Binary searches side by side. The longest come first, and the others join in later."""
+        steps = np.frexp(end - begin)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        at, last, wanted = begin[order], end[order] - 1, low[order]
+        for step in range(steps.max(initial=0), 0, -1):
+            active = slice(np.count_nonzero(steps >= step))
+            probe = np.minimum(at[active] + (2 ** (step - 1) - 1), last[active])
+            at[active] = np.where(self._low_bits(probe) < wanted[active], probe + 1, at[active])
+        found = np.empty_like(at)
+        found[order] = at
+        return found
 
     def _low_bits(self, index: np.ndarray) -> np.ndarray:
         position = index * self._width
-        word, shift = position >> 6, (position & 63).astype(np.uint64)
-        bits = self._low[word] >> shift | self._low[word + 1] << 1 << (63 - shift)
-        return bits.view(np.int64) & (2**self._width - 1)
+        return self._low_at_byte[position >> 3] >> (position & 7) & (2**self._width - 1)
 
     @cached_property
     def _ones(self) -> "_BitDirectory":

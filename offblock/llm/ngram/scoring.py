@@ -23,7 +23,6 @@ from offblock.llm.ngram.trie import PROBABILITIES, Trie
 from offblock.llm.ngram.windows import (
     END,
     RARE,
-    by_shard,
     distinct_windows,
     pack_windows,
     unpack_windows,
@@ -56,7 +55,7 @@ def score_documents(
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
         windows, _ = distinct_windows(_windows_in(block, summary.order))
-        groups = by_shard(windows, summary.shards)
+        groups = shared.value.lexicon.by_shard(windows, summary.shards)
         return pa.record_batch(
             {
                 "shard": pa.array(groups, pa.int32()),
@@ -98,7 +97,7 @@ def _scores(model: LanguageModel, block: pa.Table, messages: pa.Table) -> pa.Tab
     """Score one block. The n-th token to be scored is the second of the block's n-th window."""
     summary = model.summary
     windows = _windows_in(block, summary.order)
-    answers = _answers_to(windows, messages, summary.shards)
+    answers = _answers_to(windows, messages, model)
     previous, tokens = windows[:2]
     lengths = np.diff(np.flatnonzero(tokens == END), prepend=-1)
 
@@ -123,10 +122,10 @@ def _scores(model: LanguageModel, block: pa.Table, messages: pa.Table) -> pa.Tab
     )
 
 
-def _answers_to(windows: np.ndarray, messages: pa.Table, shards: int) -> np.ndarray:
+def _answers_to(windows: np.ndarray, messages: pa.Table, model: LanguageModel) -> np.ndarray:
     """The shards' answers, one column per window, by retracing how the questions were dealt out."""
     distinct, positions = distinct_windows(windows)
-    asked = np.concatenate(list(by_shard(distinct, shards).values()))
+    asked = np.concatenate(list(model.lexicon.by_shard(distinct, model.summary.shards).values()))
     arrival = np.empty_like(asked)
     arrival[asked] = np.arange(len(asked))
     received = [from_message(message.as_py()) for message in messages.sort_by("shard")["message"]]

@@ -1,16 +1,21 @@
 """Arrays as files that can be memory-mapped, and as compact messages between tasks."""
 
 import posixpath
+import struct
 from collections.abc import Mapping
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 
 Arrays = Mapping[str, np.ndarray]
 
-_SHAPE_BYTES = 16
+_SHAPE = struct.Struct("<II")
+
+# A message has three bytes for a value. This one stands for any that needs more, and follows in full.
+_WIDTH, _ESCAPE = 3, 2**24 - 1
 
 
 def write_arrays(uri: str, arrays: Arrays) -> None:
@@ -38,17 +43,26 @@ def map_arrays(uri: str) -> Arrays:
 
 
 def to_message(matrix: np.ndarray) -> bytes:
-    """Compress rows of integers. Bytes of equal weight are put together, as most high ones are 0."""
-    values = np.ascontiguousarray(matrix, "<i8")
-    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return np.array(values.shape, "<i8").tobytes() + pa.compress(planes, "zstd", asbytes=True)
+    """Compress rows of non-negative integers, each row's bytes of equal weight as a block of their own."""
+    short = np.minimum(matrix, _ESCAPE).astype(np.uint32)
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), [_SHAPE.pack(*matrix.shape)]
+    for row in short:
+        for place in range(_WIDTH):
+            parts.append(compressor.compress((row >> 8 * place).astype(np.uint8)))
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    parts += [compressor.compress(matrix[short == _ESCAPE].astype("<i8")), compressor.flush()]
+    return b"".join(parts)
 
 
 def from_message(message: bytes) -> np.ndarray:
     """The matrix that `to_message` was given."""
-    rows, columns = np.frombuffer(message[:_SHAPE_BYTES], "<i8").tolist()
-    planes = pa.decompress(message[_SHAPE_BYTES:], 8 * rows * columns, "zstd", asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(rows, columns)
+    rows, columns = _SHAPE.unpack_from(message)
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(message[_SHAPE.size :])
+    planes = np.frombuffer(content, np.uint8, rows * _WIDTH * columns).reshape(rows, _WIDTH, columns)
+    short = sum(planes[:, place].astype(np.uint32) << 8 * place for place in range(_WIDTH))
+    matrix = short.astype(np.int64)
+    matrix[short == _ESCAPE] = np.frombuffer(content, "<i8", offset=planes.size)
+    return matrix
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

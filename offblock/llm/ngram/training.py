@@ -24,7 +24,6 @@ from offblock.llm.ngram.windows import (
     FIRST_WORD,
     RARE,
     Lexicon,
-    by_shard,
     distinct_windows,
     hashed_words,
     pack_windows,
@@ -104,7 +103,7 @@ def _build_shards(
         tokens = shared.value.encode(rows["text"])
         windows, positions = distinct_windows(windows_of(tokens, summary.order))
         counted = np.vstack([windows, np.bincount(positions)])
-        groups = by_shard(windows, summary.shards)
+        groups = shared.value.by_shard(windows, summary.shards)
         messages = [pack_windows(counted.take(group, axis=1)) for group in groups.values()]
         return pa.record_batch({"shard": pa.array(groups, pa.int32()), "windows": messages})
 

@@ -4,8 +4,8 @@ A frequent word's code is its rank in the lexicon, which keeps messages short. A
 is its 62-bit hash, so the lexicon stays bounded without a word being lost.
 
 Windows are the columns of a matrix with one row per place. A window's shard follows from its first
-token if that is rare, else from its first two. That spreads each frequent word over all shards, and
-puts every other context in one shard together with all its continuations.
+token. A very frequent token has several shards, among which the second token chooses. So no shard is
+hot, and every longer context lies in one shard together with all its continuations.
 """
 
 from dataclasses import dataclass
@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offblock.llm.arrays import Words, framed, hashes_of, index_in, offsets_of, split_words
+from offblock.llm.arrays import Words, framed, hashes_of, index_in, split_words
 from offblock.llm.ngram.storage import from_message, to_message
 
 PADDING, BEGIN, END, FIRST_WORD = range(4)
 RARE = 2**62
 
+# A word gets one more shard whenever its count reaches this share of the tokens of a shard.
+SHARD_SHARE = 1 / 32
+
 # Odd multipliers that scatter neighbouring codes, from the SplitMix64 generator.
 _SCATTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -39,6 +42,17 @@ class Lexicon:
         codes[position >= 0] = self.codes[position[position >= 0]]
         return framed(codes[words.indices], words.per_text, BEGIN, END)
 
+    def by_shard(self, windows: np.ndarray, shards: int) -> dict[int, np.ndarray]:
+        """For each shard that has any, in ascending order, the positions of its windows."""
+        first, second = windows[:2].astype(np.uint64)
+        per_slot = max(int(SHARD_SHARE * self.counts.sum() / shards), 1)
+        slots = self.counts[np.where(windows[0] < RARE, windows[0], PADDING)] // per_slot + 1
+        homes = (_scattered(first) + _scattered(second) % slots.astype(np.uint64)) % shards
+        homes = homes.astype(np.min_scalar_type(shards))
+        order = np.argsort(homes, kind="stable")
+        starts = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
+        return dict(zip(homes[order[starts]].tolist(), np.split(order, starts[1:])))
+
 
 def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of the texts with A to Z lowered, and a hash of `RARE` or more for each distinct one."""
@@ -74,29 +88,38 @@ def distinct_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows.take(examples, axis=1), positions
 
 
-def by_shard(windows: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """For each shard that has any, in ascending order, the positions of its windows."""
-    second = np.where(windows[0] >= RARE, 0, windows[1])
-    mixed = windows[0].astype(np.uint64) * _SCATTER[0] + second.astype(np.uint64)
-    mixed = (mixed ^ mixed >> 32) * _SCATTER[1] >> 32
-    homes = (mixed % shards).astype(np.min_scalar_type(shards))
-    used, sizes = np.unique(homes, return_counts=True)
-    groups = np.split(np.argsort(homes, kind="stable"), offsets_of(sizes)[1:-1])
-    return dict(zip(used.tolist(), groups))
-
-
 def pack_windows(windows: np.ndarray) -> bytes:
-    """A message of sorted windows, and of any further rows, with the first tokens as differences."""
-    return to_message(np.vstack([np.diff(windows[0], prepend=0), windows[1:]]))
+    """A message of sorted, distinct windows and of any further rows.
+
+    A token that follows the same tokens as in the window before is sent as the difference.
+    """
+    gaps = np.diff(windows, prepend=0)
+    same_start = np.logical_and.accumulate(gaps[:-1] == 0)
+    gaps[1:] = np.where(same_start, gaps[1:], windows[1:])
+    return to_message(gaps)
 
 
 def unpack_windows(messages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The matrices of `pack_windows` side by side, and how many windows each message held."""
-    matrices = [from_message(message.as_py()) for message in messages]
-    for matrix in matrices:
-        np.cumsum(matrix[0], out=matrix[0])
+    matrices = [_add_up_gaps(from_message(message.as_py())) for message in messages]
     return np.hstack(matrices), np.array([matrix.shape[1] for matrix in matrices])
 
 
+def _add_up_gaps(gaps: np.ndarray) -> np.ndarray:
+    columns = np.arange(gaps.shape[1])
+    run_starts = np.zeros_like(columns)
+    for row in gaps:
+        # These sums may wrap around, but their differences are right.
+        running, changed = np.cumsum(row), row != 0
+        row[:] = running - (running - row)[run_starts]
+        run_starts = np.maximum.accumulate(np.where(changed, columns, run_starts))
+    return gaps
+
+
+def _scattered(codes: np.ndarray) -> np.ndarray:
+    mixed = codes * _SCATTER[0]
+    return (mixed ^ mixed >> 32) * _SCATTER[1] >> 32
+
+
 def _ranks(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
