@@ -73,7 +73,7 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, arranged so that work on a word is done once however often it occurs."""
+    """The words of some texts, such that work on a word is done once however often it occurs."""
 
     distinct: pa.Array
     indices: np.ndarray  # into `distinct`, for every word of every text in order

@@ -46,7 +46,7 @@ class EliasFano:
         return (self._ones.select(index) - index) << self._width | self._low_bits(index)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each target, the index of the first value at least as large, and whether it is equal."""
+        """For each target, the index of the first value not below it, and whether that is equal."""
         high = np.minimum(targets, self._last) >> self._width
         low = targets - (high << self._width)
         # The n-th zero of the bit vector follows the values whose high bits are at most n.

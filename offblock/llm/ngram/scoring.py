@@ -1,43 +1,45 @@
 """Scoring texts with a sharded model, which no executor ever holds whole.
 
-Texts are stored as blocks of token codes. Each block sends its distinct windows to their shards, so
-even the most common phrase is asked once per block. Each shard answers from its memory-mapped trie,
-and the block combines the answers into probabilities.
+Texts are stored as blocks of token codes. Each block sends its distinct windows towards their
+shards, each shard answers from its memory-mapped trie, and the answers come back the same way. A
+shard is read by as many tasks as its questions take, so a small model can score a large corpus.
 
 Every row is scored for itself, even if its id is null or repeated. A null or empty text has one
 token, the end. An empty table gives an empty result.
 """
 
-from uuid import uuid4
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import named
 from offblock.llm.arrays import offsets_of, places_in, run_sums
 from offblock.llm.ngram.model import LanguageModel, shard_uri
+from offblock.llm.ngram.routing import FAN_OUT, MESSAGE, Hop
 from offblock.llm.ngram.storage import from_message, map_arrays, to_message
 from offblock.llm.ngram.trie import PROBABILITIES, Trie
-from offblock.llm.ngram.windows import (
-    END,
-    RARE,
-    distinct_windows,
-    pack_windows,
-    unpack_windows,
-    windows_of,
-)
+from offblock.llm.ngram.windows import END, RARE, distinct_windows, unpack_windows, windows_of
 from offblock.llm.tasks import SLICE_BYTES, map_rows
 from offblock.llm.text import or_empty
 from offblock.sources.tables import checkpointed
 
-BLOCK = "block string, doc_ids array<long>, tokens binary"
+BLOCK = "doc_ids array<long>, tokens binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+# An inbox gets at most about as many windows as this many blocks have.
+BLOCKS_PER_INBOX = 3
+
 
 def score_documents(
-    documents: DataFrame, model: LanguageModel, block_bytes: int = SLICE_BYTES
+    documents: DataFrame,
+    model: LanguageModel,
+    block_bytes: int = SLICE_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
@@ -45,60 +47,84 @@ def score_documents(
     lowest order alone, where a token seen c times among N, of V kinds, has the probability
     `(c + 0.5) / (N + 0.5 * (V + 1))`. `n_known` counts the tokens that were seen at all.
     """
-    summary, uri = model.summary, model.uri
+    order, hop = model.summary.order, Hop.first(model.summary.shards, fan_out)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
         tokens = to_message(shared.value.lexicon.encode(rows["text"])[None])
         doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
-        return pa.record_batch({"block": [uuid4().hex], "doc_ids": doc_ids, "tokens": [tokens]})
+        return pa.record_batch({"doc_ids": doc_ids, "tokens": [tokens]})
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
-        windows, _ = distinct_windows(_windows_in(block, summary.order))
-        groups = shared.value.lexicon.by_shard(windows, summary.shards)
-        return pa.record_batch(
-            {
-                "shard": pa.array(groups, pa.int32()),
-                "block": pa.repeat(block["block"][0], len(groups)),
-                "message": [pack_windows(windows.take(group, axis=1)) for group in groups.values()],
-            }
-        )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        trie = Trie(map_arrays(shard_uri(uri, questions["shard"][0].as_py())))
-        windows, sizes = unpack_windows(questions["message"])
-        windows, positions = distinct_windows(windows)
-        found = trie.look_up(windows)
-        groups = np.split(positions, offsets_of(sizes)[1:-1])
-        messages = [to_message(found.take(group, axis=1)) for group in groups]
-        return questions.drop_columns("message").append_column("message", [messages])
-
-    def combine(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scores(shared.value, block, answers)
+        distinct, _ = distinct_windows(_windows_in(block, order))
+        return hop.send(distinct, shared.value.lexicon, block["block"][0].as_py())
+
+    def combine(block: pa.Table, replies: pa.Table) -> pa.Table:
+        windows = _windows_in(block, order)
+        distinct, positions = distinct_windows(windows)
+        places = hop.sending_order(distinct, shared.value.lexicon)[positions]
+        scores = _scores(shared.value, windows, _side_by_side(replies).take(places, axis=1))
+        return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
 
     texts = documents.select(*named(doc_id=F.col("doc_id").cast("long"), text=or_empty()))
-    # Stored, so that a task that is run again finds the same blocks as the ones already asked about.
-    blocks = checkpointed(map_rows(texts, encode, BLOCK, block_bytes))
-    questions = map_rows(blocks, ask, "shard int, block string, message binary", max_bytes=1)
-    answers = (
-        questions.repartitionById(summary.shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(answer, questions.schema)
-    )
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combine, SCORES)
-    return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+    blocks = map_rows(texts, encode, BLOCK, block_bytes)
+    # Stored, so that a task that is run again finds the very blocks that were asked about.
+    blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
+    questions = map_rows(blocks, ask, MESSAGE, max_bytes=1)
+    replies = _replies(questions, shared, hop, math.ceil(blocks.count() / BLOCKS_PER_INBOX))
+    scored = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+    perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
+    return scored.applyInArrow(combine, SCORES).withColumn("perplexity", perplexity)
+
+
+def _replies(
+    questions: DataFrame, shared: Broadcast[LanguageModel], hop: Hop, inboxes: int
+) -> DataFrame:
+    """The `questions`, each with the answers in place of its windows."""
+    delivered, onward = hop.deliver(questions, inboxes), hop.following()
+
+    def look_up(inbox: pa.Table) -> pa.Table:
+        trie = Trie(map_arrays(shard_uri(shared.value.uri, inbox["target"][0].as_py())))
+        return _answered(inbox, trie.look_up)
+
+    def pass_on(inbox: pa.Table) -> pa.Table:
+        distinct, _ = distinct_windows(unpack_windows(inbox["message"])[0])
+        return pa.table(onward.send(distinct, shared.value.lexicon, inbox["inbox"][0].as_py()))
+
+    def pass_back(inbox: pa.Table, replies: pa.Table) -> pa.Table:
+        def answer(distinct: np.ndarray) -> np.ndarray:
+            places = onward.sending_order(distinct, shared.value.lexicon)
+            return _side_by_side(replies).take(places, axis=1)
+
+        return _answered(inbox, answer)
+
+    if onward is None:
+        return delivered.applyInArrow(look_up, MESSAGE)
+    further = _replies(delivered.applyInArrow(pass_on, MESSAGE), shared, onward, inboxes)
+    returning = further.withColumn("inbox", F.col("sender").cast("int")).groupBy("inbox")
+    return delivered.cogroup(returning).applyInArrow(pass_back, MESSAGE)
+
+
+def _answered(inbox: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """The replies to an inbox, given the function that answers its distinct windows."""
+    windows, sizes = unpack_windows(inbox["message"])
+    windows, positions = distinct_windows(windows)
+    found, groups = answer(windows), np.split(positions, offsets_of(sizes)[1:-1])
+    messages = [to_message(found.take(group, axis=1)) for group in groups]
+    return inbox.select(["target", "sender"]).append_column("message", [messages])
+
+
+def _side_by_side(replies: pa.Table) -> np.ndarray:
+    return np.hstack([from_message(one.as_py()) for one in replies.sort_by("target")["message"]])
 
 
 def _windows_in(block: pa.RecordBatch | pa.Table, order: int) -> np.ndarray:
     return windows_of(from_message(block["tokens"][0].as_py())[0], order)
 
 
-def _scores(model: LanguageModel, block: pa.Table, messages: pa.Table) -> pa.Table:
-    """Score one block. The n-th token to be scored is the second of the block's n-th window."""
-    summary = model.summary
-    windows = _windows_in(block, summary.order)
-    answers = _answers_to(windows, messages, model)
-    previous, tokens = windows[:2]
+def _scores(model: LanguageModel, windows: np.ndarray, answers: np.ndarray) -> dict:
+    """The columns for one block. Its n-th token to be scored is the second of its n-th window."""
+    summary, (previous, tokens) = model.summary, windows[:2]
     lengths = np.diff(np.flatnonzero(tokens == END), prepend=-1)
 
     # What concerns a frequent word alone is in the lexicon; a rare one's shard has told.
@@ -106,27 +132,14 @@ def _scores(model: LanguageModel, block: pa.Table, messages: pa.Table) -> pa.Tab
     counts[tokens < RARE] = model.lexicon.counts[tokens[tokens < RARE]]
     answers[1, previous < RARE] = model.backoffs[previous[previous < RARE]]
 
-    probability = base = (counts + 0.5) / (summary.train_tokens + 0.5 * (summary.distinct_tokens + 1))
-    places = places_in(lengths)
-    for earlier in range(summary.order - 1):
-        backoff, own = PROBABILITIES[np.roll(answers[2 * earlier + 1 : 2 * earlier + 3], earlier, 1)]
+    base = (counts + 0.5) / (summary.train_tokens + 0.5 * (summary.distinct_tokens + 1))
+    probability, places = base, places_in(lengths)
+    for earlier, codes in enumerate(np.split(answers[1:], summary.order - 1)):
+        backoff, own = PROBABILITIES[np.roll(codes, earlier, axis=1)]
         probability = np.where(places >= earlier, own + backoff * probability, probability)
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "n_tokens": lengths,
-            "n_known": run_sums(counts > 0, lengths),
-            "base_score": run_sums(np.log10(base), lengths),
-            "score": run_sums(np.log10(np.minimum(probability, 1)), lengths),
-        }
-    )
-
-
-def _answers_to(windows: np.ndarray, messages: pa.Table, model: LanguageModel) -> np.ndarray:
-    """The shards' answers, one column per window, by retracing how the questions were dealt out."""
-    distinct, positions = distinct_windows(windows)
-    asked = np.concatenate(list(model.lexicon.by_shard(distinct, model.summary.shards).values()))
-    arrival = np.empty_like(asked)
-    arrival[asked] = np.arange(len(asked))
-    received = [from_message(message.as_py()) for message in messages.sort_by("shard")["message"]]
-    return np.hstack(received).take(arrival[positions], axis=1)
+    return {
+        "n_tokens": lengths,
+        "n_known": run_sums(counts > 0, lengths),
+        "base_score": run_sums(np.log10(base), lengths),
+        "score": run_sums(np.log10(np.minimum(probability, 1)), lengths),
+    }

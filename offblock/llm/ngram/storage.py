@@ -14,7 +14,8 @@ Arrays = Mapping[str, np.ndarray]
 
 _SHAPE = struct.Struct("<II")
 
-# A message has three bytes for a value. This one stands for any that needs more, and follows in full.
+# A message has three bytes for a value. This one stands for any that needs more, and follows in
+# full.
 _WIDTH, _ESCAPE = 3, 2**24 - 1
 
 
@@ -35,7 +36,7 @@ def write_arrays(uri: str, arrays: Arrays) -> None:
 
 
 def map_arrays(uri: str) -> Arrays:
-    """The arrays of a file: memory-mapped if its file system is mounted, else fetched in one read."""
+    """The arrays of a file: memory-mapped if its file system is mounted, else read whole."""
     system, path = _locate(uri)
     with system.open_input_file(path) as source:
         row = pa.ipc.open_file(source.read_buffer()).get_batch(0)
@@ -43,9 +44,10 @@ def map_arrays(uri: str) -> Arrays:
 
 
 def to_message(matrix: np.ndarray) -> bytes:
-    """Compress rows of non-negative integers, each row's bytes of equal weight as a block of their own."""
+    """Compress rows of non-negative integers. A row's bytes of equal weight are coded together."""
     short = np.minimum(matrix, _ESCAPE).astype(np.uint32)
-    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), [_SHAPE.pack(*matrix.shape)]
+    compressor = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [_SHAPE.pack(*matrix.shape)]
     for row in short:
         for place in range(_WIDTH):
             parts.append(compressor.compress((row >> 8 * place).astype(np.uint8)))
@@ -58,7 +60,7 @@ def from_message(message: bytes) -> np.ndarray:
     """The matrix that `to_message` was given."""
     rows, columns = _SHAPE.unpack_from(message)
     content = zstandard.ZstdDecompressor().decompressobj().decompress(message[_SHAPE.size :])
-    planes = np.frombuffer(content, np.uint8, rows * _WIDTH * columns).reshape(rows, _WIDTH, columns)
+    planes = np.ndarray((rows, _WIDTH, columns), np.uint8, content)
     short = sum(planes[:, place].astype(np.uint32) << 8 * place for place in range(_WIDTH))
     matrix = short.astype(np.int64)
     matrix[short == _ESCAPE] = np.frombuffer(content, "<i8", offset=planes.size)

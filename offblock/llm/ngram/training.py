@@ -3,19 +3,23 @@
 One scan counts words and another counts windows, each adding up within a task before it shuffles.
 Only the lexicon and a histogram of word counts leave the executors.
 
-A null text is an empty one, which consists of the end token. Repeated rows count each time. An empty
-table gives a model that knows no token.
+A null text is an empty one, which consists of the end token. Repeated rows count each time. An
+empty table gives a model that knows no token.
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.actions import dropping_shuffles
 from offblock.llm.ngram.model import LanguageModel, Summary, shard_uri
+from offblock.llm.ngram.routing import FAN_OUT, MESSAGE, Hop
 from offblock.llm.ngram.storage import write_arrays
 from offblock.llm.ngram.trie import build_trie, quantise
 from offblock.llm.ngram.windows import (
@@ -38,52 +42,55 @@ from offblock.sources.tables import scratch_tables
 WORD_COUNT_BYTES = 16 * 2**20
 
 
-def train_language_model(
-    documents: DataFrame,
-    path: str,
-    order: int = 3,
-    discount: float = 0.8,
-    lexicon_size: int = 2**20,
-    tokens_per_shard: int = 2**20,
-    block_bytes: int = SLICE_BYTES,
-) -> LanguageModel:
-    """Learn from all texts, and store the model in the new folder `path`.
+@dataclass(frozen=True)
+class NgramSettings:
+    """The model's order and discount, and sizes that bound memory but have no effect on scores.
 
-    The last three arguments trade memory for larger messages, and have no effect on scores. A task
-    needs about 200 bytes per token of a shard, and 30 times the text of a block.
+    A task needs about 200 bytes per token of a shard, or 30 times the text of a block. The lexicon
+    is broadcast, at 21 bytes a word.
     """
-    if order < 2 or not 0 < discount < 1:
-        raise ValueError("the order must be at least 2, and the discount between 0 and 1")
+
+    order: int = 3
+    discount: float = 0.8
+    lexicon_size: int = 2**20
+    tokens_per_shard: int = 2**20
+    block_bytes: int = SLICE_BYTES
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.order < 2 or not 0 < self.discount < 1:
+            raise ValueError("the order must be at least 2, and the discount between 0 and 1")
+
+
+def train_language_model(
+    documents: DataFrame, path: str, settings: NgramSettings = NgramSettings()
+) -> LanguageModel:
+    """Learn from all texts, and store the model in a new folder that every executor can reach."""
     spark = documents.sparkSession
     refuse_existing(spark, path)
     uri, texts = full_uri(spark, path), documents.select(or_empty().alias("text"))
     with dropping_shuffles(spark):
-        lexicon, train_tokens, distinct_tokens = _survey_words(texts, lexicon_size)
-        shards = max(math.ceil(train_tokens / tokens_per_shard), spark.sparkContext.defaultParallelism)
-        summary = Summary(order, shards, train_tokens, distinct_tokens)
-        followers = _build_shards(texts, uri, summary, lexicon, discount, block_bytes)
-    backoffs = np.where(followers > 0, discount * followers / np.maximum(lexicon.counts, 1), 1)
-    model = LanguageModel(uri, summary, lexicon, quantise(backoffs))
+        lexicon, tokens, distinct_tokens = _learn_words(texts, settings.lexicon_size)
+        cores = spark.sparkContext.defaultParallelism
+        shards = max(math.ceil(tokens / settings.tokens_per_shard), cores)
+        followers = _build_shards(texts, uri, shards, lexicon, settings)
+    given_away = settings.discount * followers / np.maximum(lexicon.counts, 1)
+    summary = Summary(settings.order, shards, tokens, distinct_tokens)
+    model = LanguageModel(uri, summary, lexicon, quantise(np.where(followers > 0, given_away, 1)))
     model.save()
     return model
 
 
-def _survey_words(texts: DataFrame, lexicon_size: int) -> tuple[Lexicon, int, int]:
+def _learn_words(texts: DataFrame, lexicon_size: int) -> tuple[Lexicon, int, int]:
     """The lexicon, the number of tokens, and the number of distinct ones."""
-    partial = map_rows(texts, _count_words, "word long, count long", WORD_COUNT_BYTES)
-    with scratch_tables(partial.groupBy("word").agg(F.sum("count").alias("n"))) as (words,):
+    counted = map_rows(texts, _count_words, "word long, count long", WORD_COUNT_BYTES)
+    with scratch_tables(counted.groupBy("word").agg(F.sum("count").alias("n"))) as (words,):
         # Distinct counts that sum to N are fewer than sqrt(2 * N).
         histogram = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
         counts, sizes = histogram["n"].to_numpy(), histogram["count"].to_numpy()
         too_low = counts[np.cumsum(sizes) > lexicon_size].max(initial=0)
         frequent = words.where((F.col("n") > int(too_low)) | (F.col("word") == END)).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    hashes, occurrences = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    by_code = np.concatenate([np.zeros(FIRST_WORD, np.int64), occurrences[hashes != END]])
-    by_code[[BEGIN, END]] = occurrences[hashes == END].sum()
-    hashes = hashes[hashes != END]
-    ranks = np.argsort(hashes).astype(np.int32)
-    return Lexicon(hashes[ranks], FIRST_WORD + ranks, by_code), int(counts @ sizes), int(sizes.sum())
+    return _lexicon_of(frequent), int(counts @ sizes), int(sizes.sum())
 
 
 def _count_words(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -92,36 +99,51 @@ def _count_words(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": np.append(hashes, END), "count": np.append(counts, len(rows))})
 
 
+def _lexicon_of(frequent: pa.Table) -> Lexicon:
+    ranked = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    words, counts = ranked["word"].to_numpy(), ranked["n"].to_numpy()
+    by_code = np.concatenate([np.zeros(FIRST_WORD, np.int64), counts[words != END]])
+    by_code[[BEGIN, END]] = counts[words == END].sum()
+    hashes = words[words != END]
+    ranks = np.argsort(hashes).astype(np.int32)
+    return Lexicon(hashes[ranks], FIRST_WORD + ranks, by_code)
+
+
 def _build_shards(
-    texts: DataFrame, uri: str, summary: Summary, lexicon: Lexicon, discount: float, block_bytes: int
+    texts: DataFrame, uri: str, shards: int, lexicon: Lexicon, settings: NgramSettings
 ) -> np.ndarray:
     """Write every shard's trie, and return how many distinct tokens follow each frequent word."""
     spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(lexicon)
+    shared, first_hop = spark.sparkContext.broadcast(lexicon), Hop.first(shards, settings.fan_out)
 
     def count_windows(rows: pa.RecordBatch) -> pa.RecordBatch:
         tokens = shared.value.encode(rows["text"])
-        windows, positions = distinct_windows(windows_of(tokens, summary.order))
-        counted = np.vstack([windows, np.bincount(positions)])
-        groups = shared.value.by_shard(windows, summary.shards)
-        messages = [pack_windows(counted.take(group, axis=1)) for group in groups.values()]
-        return pa.record_batch({"shard": pa.array(groups, pa.int32()), "windows": messages})
-
-    def build_shard(messages: pa.Table) -> pa.Table:
-        windows, counts = _added_up(messages["windows"])
-        trie = build_trie(windows, counts, shared.value.counts, discount)
-        write_arrays(shard_uri(uri, messages["shard"][0].as_py()), trie)
-        firsts = windows[0, np.diff(windows[:2], prepend=-1).any(axis=0)]
+        windows, positions = distinct_windows(windows_of(tokens, settings.order))
+        # As the sender is the partition, a second attempt may form other blocks without harm.
+        sender = TaskContext.get().partitionId()
+        return first_hop.send(np.vstack([windows, np.bincount(positions)]), shared.value, sender)
+
+    def passing_on(onward: Hop) -> Callable[[pa.Table], pa.Table]:
+        return lambda inbox: pa.table(
+            onward.send(_added_up(inbox), shared.value, inbox["inbox"][0].as_py())
+        )
+
+    def build_shard(inbox: pa.Table) -> pa.Table:
+        counted = _added_up(inbox)
+        trie = build_trie(counted[:-1], counted[-1], shared.value.counts, settings.discount)
+        write_arrays(shard_uri(uri, inbox["target"][0].as_py()), trie)
+        firsts = counted[0, np.diff(counted[:2], prepend=-1).any(axis=0)]
         codes, followers = np.unique(firsts[firsts < RARE], return_counts=True)
         return pa.table({"code": codes, "followers": followers})
 
-    nothing = F.lit(pack_windows(np.empty((summary.order + 1, 0), np.int64)))
-    every_shard = spark.range(summary.shards, numPartitions=1).select(F.col("id").cast("int"), nothing)
+    hop, messages = first_hop, map_rows(texts, count_windows, MESSAGE, settings.block_bytes)
+    while onward := hop.following():
+        messages = hop.deliver(messages, shards).applyInArrow(passing_on(onward), MESSAGE)
+        hop = onward
+    nothing = F.lit(pack_windows(np.empty((settings.order + 1, 0), np.int64)))
+    to_all = spark.range(shards, numPartitions=1).select(F.col("id").cast("int"), "id", nothing)
     totals = (
-        map_rows(texts, count_windows, "shard int, windows binary", block_bytes)
-        .union(every_shard)
-        .repartitionById(summary.shards, "shard")
-        .groupBy("shard")
+        hop.deliver(messages.union(to_all), shards)
         .applyInArrow(build_shard, "code long, followers long")
         .groupBy("code")
         .agg(F.sum("followers").alias("followers"))
@@ -133,9 +155,10 @@ def _build_shards(
     return followers
 
 
-def _added_up(messages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    counted, _ = unpack_windows(messages)
+def _added_up(inbox: pa.Table) -> np.ndarray:
+    """The inbox's distinct windows, with their total counts as a last row."""
+    counted, _ = unpack_windows(inbox["message"])
     windows, positions = distinct_windows(counted[:-1])
     counts = np.zeros(windows.shape[1], np.int64)
     np.add.at(counts, positions, counted[-1])
-    return windows, counts
+    return np.vstack([windows, counts])

@@ -1,11 +1,11 @@
-"""Texts as numbers, and the windows of consecutive tokens that shards are trained on and asked about.
+"""Texts as numbers, and the windows of consecutive tokens that shards learn and are asked about.
 
 A frequent word's code is its rank in the lexicon, which keeps messages short. Any other word's code
 is its 62-bit hash, so the lexicon stays bounded without a word being lost.
 
 Windows are the columns of a matrix with one row per place. A window's shard follows from its first
-token. A very frequent token has several shards, among which the second token chooses. So no shard is
-hot, and every longer context lies in one shard together with all its continuations.
+token. A very frequent token has several shards, among which the second token chooses. So no shard
+is hot, and every longer context lies in one shard together with all its continuations.
 """
 
 from dataclasses import dataclass
@@ -42,20 +42,16 @@ class Lexicon:
         codes[position >= 0] = self.codes[position[position >= 0]]
         return framed(codes[words.indices], words.per_text, BEGIN, END)
 
-    def by_shard(self, windows: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-        """For each shard that has any, in ascending order, the positions of its windows."""
-        first, second = windows[:2].astype(np.uint64)
+    def shards_of(self, windows: np.ndarray, shards: int) -> np.ndarray:
+        """The shard of each window."""
+        first, second = windows[:2]
         per_slot = max(int(SHARD_SHARE * self.counts.sum() / shards), 1)
-        slots = self.counts[np.where(windows[0] < RARE, windows[0], PADDING)] // per_slot + 1
-        homes = (_scattered(first) + _scattered(second) % slots.astype(np.uint64)) % shards
-        homes = homes.astype(np.min_scalar_type(shards))
-        order = np.argsort(homes, kind="stable")
-        starts = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
-        return dict(zip(homes[order[starts]].tolist(), np.split(order, starts[1:])))
+        slots = self.counts[np.where(first < RARE, first, PADDING)] // per_slot + 1
+        return (_scattered(first) + _scattered(second) % slots) % shards
 
 
 def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of the texts with A to Z lowered, and a hash of `RARE` or more for each distinct one."""
+    """The texts' words with A to Z lowered, and a hash of `RARE` or more for each distinct one."""
     words = split_words(pc.ascii_lower(texts))
     return words, (hashes_of(words.distinct) >> 2).view(np.int64) | RARE
 
@@ -117,8 +113,8 @@ def _add_up_gaps(gaps: np.ndarray) -> np.ndarray:
 
 
 def _scattered(codes: np.ndarray) -> np.ndarray:
-    mixed = codes * _SCATTER[0]
-    return (mixed ^ mixed >> 32) * _SCATTER[1] >> 32
+    mixed = codes.view(np.uint64) * _SCATTER[0]
+    return ((mixed ^ mixed >> 32) * _SCATTER[1] >> 32).view(np.int64)
 
 
 def _ranks(values: np.ndarray) -> np.ndarray:

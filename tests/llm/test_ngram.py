@@ -11,7 +11,7 @@ from offblock.llm.ngram.elias_fano import EliasFano
 from offblock.llm.ngram.model import LanguageModel, shard_uri
 from offblock.llm.ngram.scoring import score_documents
 from offblock.llm.ngram.storage import map_arrays
-from offblock.llm.ngram.training import train_language_model
+from offblock.llm.ngram.training import NgramSettings, train_language_model
 from offblock.llm.ngram.trie import PROBABILITIES, quantise
 from tests.llm.corpora import ODD_ROWS, ascii_words, documents, null_last, prose
 
@@ -91,14 +91,19 @@ def test_the_smoothed_probabilities_sum_to_one_and_survive_quantising():
     assert stored.row(prose(999, 500))[3] == pytest.approx(exact.row(prose(999, 500))[3], rel=0.005)
 
 
-@pytest.mark.parametrize(("order", "lexicon_size"), [(2, 0), (3, 20), (3, 2**20), (5, 200)])
-def test_scores_are_those_of_plain_counts(spark, tmp_path, order, lexicon_size):
-    path, sizes = str(tmp_path / "a model"), {"tokens_per_shard": 6000, "block_bytes": 2000}
-    train_language_model(documents(spark, TRAINING), path, order, DISCOUNT, lexicon_size, **sizes)
+@pytest.mark.parametrize(
+    ("order", "lexicon_size", "fan_out"), [(2, 0, 512), (3, 20, 3), (3, 2**20, 512), (5, 200, 4)]
+)
+def test_scores_are_those_of_plain_counts(spark, tmp_path, order, lexicon_size, fan_out):
+    path = str(tmp_path / "a model")
+    sizes = {"tokens_per_shard": 6000, "block_bytes": 2000, "fan_out": fan_out}
+    settings = NgramSettings(order, DISCOUNT, lexicon_size, **sizes)
+    train_language_model(documents(spark, TRAINING), path, settings)
     model, plain = LanguageModel.load(spark, path), PlainModel(TRAINING, order, cache(rounded))
     assert model.summary.train_tokens == plain.total
     assert len(model.lexicon.hashes) <= lexicon_size
-    assert_scores_equal(score_documents(documents(spark, SCORED), model, 3000), plain, SCORED)
+    scores = score_documents(documents(spark, SCORED), model, block_bytes=600, fan_out=fan_out)
+    assert_scores_equal(scores, plain, SCORED)
     assert not any(array.flags.owndata for array in map_arrays(shard_uri(model.uri, 0)).values())
 
 
