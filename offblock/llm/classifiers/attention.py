@@ -1,7 +1,7 @@
 """Multiple-instance learning with gated attention (Ilse, Tomczak and Welling, 2018).
 
-Only bags have labels. The network encodes every instance, weighs the instances of a bag by a
-learned gate, and scores their weighted mean. Instances are the rows of one matrix, bag after bag.
+Only bags have labels. The network encodes every instance from its features and the embeddings of
+its words, weighs the instances of a bag by a learned gate, and scores their weighted mean.
 """
 
 from dataclasses import dataclass
@@ -12,24 +12,50 @@ import numpy as np
 from offblock.llm.arrays import offsets_of, owners_of, places_in, run_sums
 from offblock.llm.classifiers.examples import sigmoid
 
+# An instance's word embeddings are summed and then scaled by this, to weigh about like a feature.
+EMBEDDING_SCALE = 1 / 4
+
+# Far larger than usual, so that a word seen once in a well-predicted bag hardly moves.
+ADAM_EPSILON = 1e-5
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """The network's size, and how it is trained by Adam."""
 
+    word_buckets: int = 2**16
+    embedding_size: int = 2
     encoding_size: int = 32
     attention_size: int = 16
-    steps: int = 1200
+    steps: int = 1000
     bags_per_step: int = 48
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     weight_decay: float = 1e-4
+    word_penalty: float = 1.0  # an embedding must save this much total loss per unit of its size
+    word_dropout: float = 0.25
     input_noise: float = 0.03
     seed: int = 0
 
 
+class Bags(NamedTuple):
+    """Bags of one or more instances, one after another."""
+
+    sizes: np.ndarray  # instances per bag
+    features: np.ndarray  # a row per instance
+    lengths: np.ndarray  # words per instance
+    words: np.ndarray  # non-negative hashes
+
+    def take(self, chosen: np.ndarray) -> Self:
+        """The bags at these positions."""
+        instances = _members(self.sizes, chosen)
+        lengths, words = self.lengths[instances], self.words[_members(self.lengths, instances)]
+        return type(self)(self.sizes[chosen], self.features[instances], lengths, words)
+
+
 class Activations(NamedTuple):
     """What the network computes on its way: `pooled` and `logits` per bag, all else per row."""
 
+    inputs: np.ndarray
     encodings: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -41,6 +67,7 @@ class Activations(NamedTuple):
 class Network(NamedTuple):
     """The weights. A gradient has the same shape."""
 
+    embedding: np.ndarray
     encoder: np.ndarray
     encoder_bias: np.ndarray
     content: np.ndarray
@@ -59,7 +86,8 @@ class Network(NamedTuple):
             return random.normal(0, shape[0] ** -0.5, shape)
 
         return cls(
-            encoder=weights(features, size),
+            embedding=np.zeros((settings.embedding_size, settings.word_buckets), np.float32),
+            encoder=weights(settings.embedding_size + features, size),
             encoder_bias=np.zeros(size),
             content=weights(size, attention),
             gate=weights(size, attention),
@@ -68,10 +96,12 @@ class Network(NamedTuple):
             output_bias=np.array([logit]),
         )
 
-    def forward(self, instances: np.ndarray, sizes: np.ndarray) -> Activations:
-        """Run the network on bags of `sizes` instances, none of them empty."""
-        bag_of = owners_of(sizes)
-        encodings = np.tanh(instances @ self.encoder + self.encoder_bias)
+    def forward(self, bags: Bags) -> Activations:
+        """Run the network."""
+        sizes, bag_of = bags.sizes, owners_of(bags.sizes)
+        embedded = run_sums(self.embedding.take(self._buckets(bags), axis=1).T, bags.lengths)
+        inputs = np.hstack([EMBEDDING_SCALE * embedded, bags.features])
+        encodings = np.tanh(inputs @ self.encoder + self.encoder_bias)
         content, gate = np.tanh(encodings @ self.content), sigmoid(encodings @ self.gate)
         relevance = (content * gate) @ self.relevance
         peaks = np.maximum.reduceat(relevance, offsets_of(sizes)[:-1])
@@ -79,13 +109,11 @@ class Network(NamedTuple):
         attention /= run_sums(attention, sizes)[bag_of]
         pooled = run_sums(attention[:, None] * encodings, sizes)
         logits = pooled @ self.output + self.output_bias
-        return Activations(encodings, content, gate, attention, pooled, logits)
+        return Activations(inputs, encodings, content, gate, attention, pooled, logits)
 
-    def gradient(
-        self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray
-    ) -> Self:
+    def gradient(self, bags: Bags, labels: np.ndarray, weights: np.ndarray) -> Self:
         """The gradient of the weighted mean of the bags' logistic losses."""
-        seen, bag_of = self.forward(instances, sizes), owners_of(sizes)
+        seen, bag_of = self.forward(bags), owners_of(bags.sizes)
         by_logit = (sigmoid(seen.logits) - labels) * weights / weights.sum()
         pull = by_logit[bag_of] * seen.attention
         by_relevance = pull * ((seen.encodings - seen.pooled[bag_of]) @ self.output)
@@ -95,8 +123,13 @@ class Network(NamedTuple):
         by_encoding = np.outer(pull, self.output)
         by_encoding += by_content @ self.content.T + by_gate @ self.gate.T
         by_encoding *= 1 - seen.encodings**2
+        (dimensions, n_buckets), buckets = self.embedding.shape, self._buckets(bags)
+        by_embedded = EMBEDDING_SCALE * self.encoder[:dimensions] @ by_encoding.T
+        by_word = np.repeat(by_embedded, bags.lengths, axis=1)
+        by_bucket = [np.bincount(buckets, row, n_buckets) for row in by_word]
         return type(self)(
-            encoder=instances.T @ by_encoding,
+            embedding=np.array(by_bucket, self.embedding.dtype),
+            encoder=seen.inputs.T @ by_encoding,
             encoder_bias=by_encoding.sum(axis=0),
             content=seen.encodings.T @ by_content,
             gate=seen.encodings.T @ by_gate,
@@ -106,28 +139,41 @@ class Network(NamedTuple):
         )
 
     def trained(
-        self,
-        instances: np.ndarray,
-        sizes: np.ndarray,
-        labels: np.ndarray,
-        weights: np.ndarray,
-        settings: NetworkSettings,
+        self, bags: Bags, labels: np.ndarray, weights: np.ndarray, settings: NetworkSettings
     ) -> Self:
         """The network after Adam's steps on bags drawn in proportion to their `weights`."""
-        random, starts = np.random.default_rng(settings.seed), offsets_of(sizes)
+        random = np.random.default_rng(settings.seed)
         network = self._make(values.copy() for values in self)
-        moments = [np.zeros((2, *values.shape)) for values in self]
-        shape = (settings.steps, settings.bags_per_step)
-        for step, draw in enumerate(random.choice(len(sizes), shape, p=weights / weights.sum()), 1):
-            bags, times = np.unique(draw, return_counts=True)
-            batch = instances[np.repeat(starts[bags], sizes[bags]) + places_in(sizes[bags])]
-            batch = batch + settings.input_noise * random.standard_normal(batch.shape, np.float32)
-            gradient = network.gradient(batch, sizes[bags], labels[bags], times)
-            rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
-            rate *= np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        moments = [np.zeros((2, *values.shape), values.dtype) for values in self]
+        shape, chances = (settings.steps, settings.bags_per_step), weights / weights.sum()
+        for step, draw in enumerate(random.choice(len(labels), shape, p=chances), 1):
+            chosen, times = np.unique(draw, return_counts=True)
+            batch = _disturbed(bags.take(chosen), settings, random)
+            gradient = network.gradient(batch, labels[chosen], times)
+            # The penalty sets in gradually, as at first no embedding can have any effect.
+            progress = (step - 1) / settings.steps
+            penalty = settings.word_penalty / len(labels) * min(2 * progress, 1) ** 2
+            gradient.embedding[:] += penalty * np.sign(network.embedding)
+            rate = settings.learning_rate * (1 - progress)
+            rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for values, slope, (mean, square) in zip(network, gradient, moments, strict=True):
                 slope += settings.weight_decay * values
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
-                values -= rate * mean / (np.sqrt(square) + 1e-8)
+                values -= rate * mean / (np.sqrt(square) + ADAM_EPSILON)
         return network
+
+    def _buckets(self, bags: Bags) -> np.ndarray:
+        return bags.words % self.embedding.shape[1]
+
+
+def _disturbed(bags: Bags, settings: NetworkSettings, random: np.random.Generator) -> Bags:
+    """The bags with noisy features and without some words, so that none can be learned by heart."""
+    noise = random.normal(0, settings.input_noise, bags.features.shape)
+    kept = random.random(len(bags.words)) >= settings.word_dropout
+    return Bags(bags.sizes, bags.features + noise, run_sums(kept, bags.lengths), bags.words[kept])
+
+
+def _members(lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The positions of all values of the chosen runs."""
+    return np.repeat(offsets_of(lengths)[chosen], lengths[chosen]) + places_in(lengths[chosen])

@@ -15,10 +15,10 @@ from offblock.llm.arrays import (
     run_sums,
     split_words,
 )
+from offblock.llm.classifiers.attention import Bags
 
 PASSAGE_WORDS = 64
-WORD_BUCKETS = 64
-WORD_LENGTH_BORDERS = (2, 3, 4, 6, 9, 13, 20)
+LENGTH_BORDERS = (2, 3, 4, 6, 9, 13, 20)
 
 # Shares are taken as if a passage had this many more words, so that a few words are weak evidence.
 DAMPING_WORDS = 4
@@ -37,8 +37,8 @@ CHARACTER_KINDS = (
 _OTHER_KIND, _CONTINUATION = len(CHARACTER_KINDS), len(CHARACTER_KINDS) + 1
 
 
-def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features for every passage of every text, and the number of passages of each text.
+def describe_passages(texts: pa.Array) -> Bags:
+    """Each text as a bag of passages, with their words, word lengths, repetitions and characters.
 
     A text is divided evenly into passages of at most `PASSAGE_WORDS` words. One without words has a
     single passage, whose features are all 0.
@@ -51,16 +51,12 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
     sizes = np.bincount(passage_of, minlength=per_text.sum())
 
-    def histogram(kind_of_distinct: np.ndarray, kinds: int) -> np.ndarray:
-        return _histogram(passage_of, len(sizes), kind_of_distinct[words.indices], kinds)
-
-    hashes = hashes_of(pc.utf8_lower(words.distinct))
-    lengths = np.digitize(pc.utf8_length(words.distinct).to_numpy(), WORD_LENGTH_BORDERS)
-    repeats = _repetitions(hashes[words.indices], passage_of, text_of)
+    hashes = hashes_of(pc.utf8_trim(pc.utf8_lower(words.distinct), ".,"))[words.indices]
+    lengths = np.digitize(pc.utf8_length(words.distinct).to_numpy(), LENGTH_BORDERS)
+    repeats = _repetitions(hashes, passage_of, text_of)
     word_counts = np.hstack(
         [
-            histogram((hashes % WORD_BUCKETS).astype(int), WORD_BUCKETS),
-            histogram(lengths, len(WORD_LENGTH_BORDERS) + 1),
+            _histogram(passage_of, len(sizes), lengths[words.indices], len(LENGTH_BORDERS) + 1),
             np.column_stack([run_sums(flags, sizes) for flags in repeats]),
             sizes[:, None],
         ]
@@ -68,7 +64,7 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     characters = run_sums(_character_counts(words.distinct)[words.indices], sizes)
     damped = (sizes + DAMPING_WORDS)[:, None]
     features = np.hstack([word_counts / damped, np.log1p(characters / damped)])
-    return features.astype(np.float32), per_text
+    return Bags(per_text, features.astype(np.float32), sizes, (hashes >> 33).astype(np.int32))
 
 
 def _character_counts(words: pa.Array) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import offsets_of
-from offblock.llm.classifiers.attention import Activations, Network, NetworkSettings
+from offblock.llm.classifiers.attention import Activations, Bags, Network, NetworkSettings
 from offblock.llm.classifiers.examples import Examples, SampleBound, sample_examples, sigmoid
 from offblock.llm.classifiers.passages import describe_passages
 from offblock.llm.tasks import map_column, slices
@@ -50,8 +50,8 @@ class QualityModel:
         return pa.array(sigmoid(seen.logits))
 
     def _read(self, texts: pa.Array) -> tuple[Activations, np.ndarray]:
-        features, sizes = describe_passages(texts)
-        return self.network.forward(features - self.centre, sizes), sizes
+        bags = describe_passages(texts)
+        return self.network.forward(bags._replace(features=bags.features - self.centre)), bags.sizes
 
 
 def train_quality_model(
@@ -68,15 +68,15 @@ def fit_quality_model(
     examples: Examples, settings: NetworkSettings = NetworkSettings()
 ) -> QualityModel:
     """`train_quality_model` for examples at hand."""
-    (blank,), _ = describe_passages(pa.array([""]))
+    (blank,) = describe_passages(pa.array([""])).features
     network = Network.untrained(len(blank), examples.prior_logit(), settings)
     if not examples.has_both_classes():
         return QualityModel(network, blank)
     described = map(describe_passages, slices(examples.texts, PASSAGE_SLICE_BYTES))
-    features, sizes = map(np.concatenate, zip(*described, strict=True))
-    centre = features.mean(axis=0)
-    network = network.trained(features - centre, sizes, examples.labels, examples.weights, settings)
-    return QualityModel(network, centre)
+    bags = Bags(*map(np.concatenate, zip(*described, strict=True)))
+    centre = bags.features.mean(axis=0)
+    bags = bags._replace(features=bags.features - centre)
+    return QualityModel(network.trained(bags, examples.labels, examples.weights, settings), centre)
 
 
 def drop_poor_documents(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

@@ -1,13 +1,14 @@
 """The sample, the two classifiers' mathematics, and their accuracy on texts they have not seen."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offblock.llm.classifiers.attention import Network, NetworkSettings
+from offblock.llm.classifiers.attention import Bags, Network, NetworkSettings
 from offblock.llm.classifiers.examples import Examples, SampleBound, sample_examples
 from offblock.llm.classifiers.kneser_ney import BEGIN, FIRST_WORD, UNKNOWN, ClassModels
 from offblock.llm.classifiers.passages import describe_passages
@@ -69,7 +70,7 @@ def test_the_sample_is_bounded_weighted_and_independent_of_partitions(spark):
     )
     assert first.texts == second.texts
     assert 20 < (first.labels == 0).sum() < 40
-    assert sum(map(len, first.where(first.labels == 0).texts.to_pylist())) <= 3000
+    assert sum(map(len, first.texts.filter(first.labels == 0).to_pylist())) <= 3000
     assert np.bincount(first.labels, first.weights) == pytest.approx([290, 11])
 
 
@@ -103,16 +104,16 @@ def test_an_expression_of_harmless_words_is_learned():
 
 def test_the_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
-    shapes = Network.untrained(5, 0, NetworkSettings(encoding_size=4, attention_size=3))
+    shapes = Network.untrained(5, 0, NetworkSettings(6, 2, encoding_size=4, attention_size=3))
     network = Network(*(draw.normal(size=values.shape) for values in shapes))
-    instances, sizes, classes = draw.normal(size=(8, 5)), np.array([1, 3, 4]), np.array([1, 0, 1])
-    weights = np.array([2, 1, 3])
+    bags = Bags(np.array([1, 3, 4]), draw.normal(size=(8, 5)), np.arange(8), draw.permutation(28))
+    classes, weights = np.array([1, 0, 1]), np.array([2, 1, 3])
 
     def loss():
-        logits = network.forward(instances, sizes).logits
+        logits = network.forward(bags).logits
         return np.average(np.logaddexp(0, logits) - classes * logits, weights=weights)
 
-    gradient = network.gradient(instances, sizes, classes, weights)
+    gradient = network.gradient(bags, classes, weights)
     for values, slopes in zip(network, gradient, strict=True):
         for place in np.ndindex(values.shape):
             before = loss()
@@ -131,6 +132,12 @@ def test_attention_finds_the_one_passage_that_spoils_a_text(spark, quality_model
         assert sum(weights) == pytest.approx(1)
 
 
+def test_quality_can_also_rest_on_a_few_words(toxic_examples):
+    model = fit_quality_model(replace(toxic_examples, labels=1 - toxic_examples.labels))
+    assert scores(model, [prose(n, 200) for n in range(1000, 1100)]).min() > 0.3
+    assert scores(model, [insulting(n) for n in range(1100, 1200)]).max() < 0.3
+
+
 def test_the_filter_keeps_whole_good_rows(spark, quality_model):
     given = documents(spark, [(1, prose(900, 300)), (None, prose(901, 300)), (3, spoiled(902))] * 2)
     kept = drop_poor_documents(given, quality_model, 0.3)
@@ -140,8 +147,9 @@ def test_the_filter_keeps_whole_good_rows(spark, quality_model):
 
 def test_a_text_is_described_alike_whatever_its_neighbours():
     texts = [text or "" for _, text in ODD_ROWS] + ["ka ka", "ka ka ka"]
-    together, _ = describe_passages(pa.array(texts))
-    assert np.array_equal(together, np.vstack([describe_passages(pa.array([t]))[0] for t in texts]))
+    alone = zip(*(describe_passages(pa.array([text])) for text in texts), strict=True)
+    for together, parts in zip(describe_passages(pa.array(texts)), alone, strict=True):
+        assert np.array_equal(together, np.concatenate(parts))
 
 
 @pytest.mark.parametrize("train", [train_toxicity_model, train_quality_model])
