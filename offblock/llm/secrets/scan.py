@@ -27,11 +27,12 @@ MASK = "[REDACTED]"
 def find_secrets(
     documents: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """For every row: `doc_id` and its `spans`, each with `kind`, `start` and `end`.
+    """For every row: `doc_id` and its `spans`, each with `start`, `end`, `kind` and `secret_start`.
 
-    Positions count code points from 0 and the end is exclusive. Spans are ordered by start, then as
-    the rules are; those of different rules may overlap. `index` is a stored `build_index` of the
-    documents, if there is one.
+    A span is a whole match, of which the secret itself may be only the last part. Positions count
+    code points from 0 and the end is exclusive. Spans are ordered by start, then as the rules are;
+    those of different rules may overlap. `index` is a stored `build_index` of the documents, if
+    there is one.
     """
     spans = F.transform("spans", lambda span: span.dropFields("rule"))
     return _scan(documents, rules, index).select("row.doc_id", spans.alias("spans"))
@@ -86,17 +87,19 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     of the stretches between them.
     """
 
-    def span(secret: Column, end: Column) -> Column:
-        start = end - F.length(secret)
-        return F.struct(*named(start=start, rule=F.lit(number), end=end, kind=F.lit(rule.kind)))
+    def span(found: Column, end: Column) -> Column:
+        start, secret_start = (end - F.length(found[part]) for part in ("match", "secret"))
+        order = named(start=start, rule=F.lit(number))
+        return F.struct(*order, *named(end=end, kind=F.lit(rule.kind), secret_start=secret_start))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-        spans = F.zip_with(secrets, _running(steps, F.try_add), span)
-        long_enough = F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length)
-        return F.when(F.size(matches) > 0, long_enough)
+        found = F.arrays_zip(matches.alias("match"), secrets.alias("secret"))
+        spans = F.zip_with(found, _running(steps, F.try_add), span)
+        kept = F.filter(spans, lambda one: one["end"] - one["secret_start"] >= rule.min_length)
+        return F.when(F.size(matches) > 0, kept)
 
     return using(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 
@@ -118,13 +121,13 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """The stretches of text that no span covers, joined by the mask.
+    """The stretches of text that no secret covers, joined by the mask.
 
     They are cut from UTF-32, where finding a code point does not take a walk through the text.
     """
-    covered = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    begins = F.concat(F.array(F.lit(0)), covered)
-    ends = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.length(text)))
+    secrets = F.array_sort(spans, lambda one, other: one["secret_start"] - other["secret_start"])
+    begins = F.concat(F.array(F.lit(0)), _running(secrets["end"], F.greatest))
+    ends = F.concat(secrets["secret_start"], F.array(F.length(text)))
     stretches = F.filter(
         F.zip_with(begins, ends, lambda begin, end: F.struct(*named(at=begin, size=end - begin))),
         lambda stretch, n: (stretch["size"] > 0) | (n == 0) | (n == F.size(spans)),

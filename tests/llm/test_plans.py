@@ -104,7 +104,7 @@ def test_packing_covers_every_token_with_little_padding(spark, small_dir, texts,
 
 def test_secret_digests(spark, data_dir):
     def listed(spans):
-        return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        return ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans)
 
     texts = {row["doc_id"]: row["text"] for row in read_rows(data_dir, "documents")}
     rows = one_row_each(plans.secret_spans(spark, data_dir), texts)

@@ -38,17 +38,17 @@ ROWS = [
 
 def plain_spans(text, rules=RULES):
     found = [
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(), number, match.end(), rule.kind, match.start(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
-    return tuple((start, end, kind) for start, _, end, kind in sorted(found))
+    return tuple((start, *rest) for start, _, *rest in sorted(found))
 
 
 def plain_redaction(text):
     characters = list(text or "")
-    for start, end, _ in plain_spans(text):
+    for _, end, _, start in plain_spans(text):
         characters[start:end] = "\x01" * (end - start)
     return text and re.sub("\x01+", MASK, "".join(characters))
 
@@ -92,7 +92,7 @@ def test_a_stored_index_serves_new_patterns(spark, tmp_path):
 
 def test_rules_without_trigrams_scan_every_text(spark):
     found = find_secrets(documents(spark, [(1, "a 1234"), (2, None)]), [Rule("pin", r"\d{4}")])
-    assert spans_by_row(found) == Counter([(1, ((2, 6, "pin"),)), (2, ())])
+    assert spans_by_row(found) == Counter([(1, ((2, 6, "pin", 2),)), (2, ())])
 
 
 def test_an_empty_table_gives_no_rows(spark):
