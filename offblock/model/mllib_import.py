@@ -5,18 +5,20 @@ them with numeric features for a decision tree. Once loaded it scores like any o
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import Bucketizer, OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType
 
 from offblock.model.categories import Categories
 from offblock.model.learner import Slot, read_splits
 from offblock.model.limits import collect_model_rows
-from offblock.model.scoring import DelayModel
-from offblock.model.tree import Node, Tree
+from offblock.model.scoring import DelayModel, DepthTrial
+from offblock.model.tree import ROOT, Node, Tree
 from offblock.schemas import CATEGORY_FEATURES, DOUBLE, INT, NUMERIC_FEATURES, record
 from offblock.sources.folders import exists
 
@@ -32,8 +34,26 @@ def is_mllib_model(spark: SparkSession, path: str) -> bool:
 def load_mllib_model(spark: SparkSession, path: str) -> DelayModel:
     """The pipeline at `path`, or the best one of the cross-validation that was saved there."""
     if exists(spark, f"{path}/bestModel"):
-        path = f"{path}/bestModel"
-    *encoders, fitted = PipelineModel.read().session(spark).load(path).stages
+        validated = CrossValidatorModel.read().session(spark).load(path)
+        model = _converted(spark, validated.bestModel, f"{path}/bestModel")
+        return replace(model, trials=_depth_trials(validated, model.tree.nodes[ROOT].flights))
+    return _converted(spark, PipelineModel.read().session(spark).load(path), path)
+
+
+def _depth_trials(validated: CrossValidatorModel, flights: int) -> tuple[DepthTrial, ...]:
+    """The trials, if the cross-validation compared the accuracy of depths and nothing else."""
+    grid = [{p.name: v for p, v in one.items()} for one in validated.getEstimatorParamMaps()]
+    by_accuracy = validated.getEvaluator().getMetricName() == "accuracy"
+    if not by_accuracy or any(one.keys() != {"maxDepth"} for one in grid):
+        return ()
+    best = validated.bestModel.stages[-1].getMaxDepth()
+    means = sorted(zip((one["maxDepth"] for one in grid), validated.avgMetrics, strict=True))
+    return tuple(DepthTrial(depth, mean, depth == best, None, flights) for depth, mean in means)
+
+
+def _converted(spark: SparkSession, pipeline: PipelineModel, path: str) -> DelayModel:
+    """The model of a pipeline that was loaded from `path`."""
+    *encoders, fitted = pipeline.stages
     if not isinstance(fitted, DecisionTreeClassificationModel) or fitted.numClasses != 2:
         raise ValueError(f"the pipeline in {path} does not end in a tree of two classes")
     if fitted.isSet("thresholds"):

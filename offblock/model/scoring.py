@@ -28,7 +28,7 @@ class DepthTrial(NamedTuple):
     max_depth: int
     mean_accuracy: float | None
     chosen: bool
-    usable_rows: int
+    usable_rows: int | None
     sample_rows: int
 
 

@@ -53,6 +53,7 @@ def test_a_cross_validated_pipeline_forecasts_as_it_does_in_mllib(spark, flights
 
     model = load_model(spark, str(tmp_path / "mllib"))
     assert_scores_like(fitted, model, flights)
+    assert model.trials == ((6, fitted.avgMetrics[0], True, None, 1500),)
     assert load_categories(spark, str(tmp_path / "mllib")) == model.categories
     save_model(spark, model, str(tmp_path / "tables"))
     assert load_model(spark, str(tmp_path / "tables")) == model
