@@ -1,7 +1,6 @@
 """A sample of labelled texts, small enough to fit a classifier on however large the corpus is."""
 
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +30,6 @@ class Examples:
     labels: np.ndarray
     weights: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> Self:
-        """The examples that a Boolean array selects."""
-        return type(self)(self.texts.filter(chosen), self.labels[chosen], self.weights[chosen])
-
     def prior_logit(self) -> float:
         """The log-odds of label 1 before reading a text; 0 without any example."""
         negative, positive = np.bincount(self.labels, self.weights, len(CLASSES)) + 1

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from offblock.llm.arrays import (
+    Words,
     bytes_of,
     cut_bytes,
     framed,
@@ -25,6 +26,7 @@ from offblock.llm.arrays import (
     split_words,
 )
 from offblock.llm.classifiers.examples import sigmoid
+from offblock.llm.tasks import slices
 
 DISCOUNT = 0.75
 STEM_CHARACTERS = 4
@@ -37,6 +39,7 @@ DIFFERENT_LOGIT = -7.0
 INDEPENDENT_CONTEXTS = 50
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
+SPLIT_BYTES = 2**20
 
 # ASCII punctuation separates words; these other marks are trimmed off their ends.
 OUTER_MARKS = "‘’‚“”„«»‹›¡¿…–—"
@@ -45,6 +48,39 @@ _PUNCTUATION_TO_SPACE = np.frombuffer(
 )
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Texts as numbered words, each text between `BEGIN` and `END`."""
+
+    spellings: pa.Array  # of the words numbered from `FIRST_WORD`
+    tokens: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """Split one or more texts into lower-case words without punctuation."""
+        parts = [_split(part) for part in slices(texts, SPLIT_BYTES)]
+        spelled = pa.concat_arrays([part.distinct for part in parts])
+        merged = pc.utf8_trim(pc.utf8_lower(spelled), OUTER_MARKS).dictionary_encode()
+        ends = np.cumsum([len(part.distinct) for part in parts])
+        numbers = np.split(FIRST_WORD + merged.indices.to_numpy(), ends[:-1])
+        tokens = [
+            framed(own[part.indices], part.per_text, BEGIN, END)
+            for part, own in zip(parts, numbers, strict=True)
+        ]
+        sizes = np.concatenate([part.per_text for part in parts]) + 2
+        return cls(merged.dictionary, np.concatenate(tokens), sizes)
+
+    def where(self, chosen: np.ndarray) -> Self:
+        """The texts that a Boolean array selects, with only their own words."""
+        tokens = self.tokens[np.repeat(chosen, self.sizes)]
+        used = np.arange(FIRST_WORD + len(self.spellings)) < FIRST_WORD
+        used[tokens] = True
+        numbers = np.cumsum(used, dtype=np.int32) - 1
+        spellings = self.spellings.filter(used[FIRST_WORD:])
+        return type(self)(spellings, numbers[tokens], self.sizes[chosen])
+
+
 @dataclass(frozen=True)
 class Order:
     """The n-grams of one length. Tables have a row per n-gram or context, a column per class."""
@@ -58,50 +94,51 @@ class Order:
 class ClassModels:
     """The models of the classes 0 and 1."""
 
-    word_hashes: np.ndarray
+    word_hashes: np.ndarray  # sorted
+    word_numbers: np.ndarray  # for each hash, and at last for an unknown word
     unigrams: np.ndarray
     orders: list[Order]
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, order: int) -> Self:
+    def fit(cls, corpus: Corpus, labels: np.ndarray, order: int) -> Self:
         """Estimate both models from texts of both classes."""
-        spellings, indices, lengths = _words(texts)
-        hashes, first, ids = np.unique(hashes_of(spellings), return_index=True, return_inverse=True)
-        stems = pc.utf8_slice_codeunits(spellings.take(first), 0, STEM_CHARACTERS)
-        stems = stems.dictionary_encode()
-        stems = np.concatenate([np.arange(FIRST_WORD), FIRST_WORD + stems.indices.to_numpy()])
-        tokens = framed((FIRST_WORD + ids).astype(np.int32)[indices], lengths, BEGIN, END)
-        grams = _count_grams(tokens, np.repeat(labels == 1, lengths + 2), len(stems), order + 1)
-
-        contexts, positive = grams[1].evidence_for_tails(len(stems))
+        size = FIRST_WORD + len(corpus.spellings)
+        in_class_1 = np.repeat(labels == 1, corpus.sizes)
+        contexts, positive = _evidence(corpus.tokens, corpus.tokens, 1, in_class_1, size)
         prior = positive.sum() / contexts.sum()
+        stems = pc.utf8_slice_codeunits(corpus.spellings, 0, STEM_CHARACTERS).dictionary_encode()
+        stems = np.concatenate([np.arange(FIRST_WORD), FIRST_WORD + stems.indices.to_numpy()])
         stem_shares = _shares(np.bincount(stems, contexts), np.bincount(stems, positive), prior)
         shares = _shares(contexts, positive, stem_shares[stems])
         # What the discount takes from known words goes to the unknown one.
         weights = np.maximum(contexts - DISCOUNT, 0)
         weights[UNKNOWN] = DISCOUNT * np.count_nonzero(contexts)
-        unigrams = weights[:, None] * _by_class(shares)
+        unigrams = weights[:, None] * np.column_stack([1 - shares, shares])
 
-        orders = []
+        orders, grams = [], corpus.tokens
         for length in range(2, order + 1):
-            shorter, current, longer = grams[length - 2 : length + 1]
-            contexts, positive = longer.evidence_for_tails(len(current.keys))
-            shares = _shares(contexts, positive, shares[current.tails])
-            # Below the highest order an n-gram counts once per context, unless it starts a text.
-            counts = np.where((length < order) & (contexts > 0), contexts, current.counts)
-            heads = current.keys // len(stems)
-            own, backoff = _discounted(heads, len(shorter.keys), counts, shares, prior)
-            orders.append(Order(current.keys, own, backoff))
-        return cls(hashes, unigrams / unigrams.sum(axis=0), orders)
-
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's natural log-probability under each class, and its number of tokens."""
-        spellings, indices, lengths = _words(texts)
-        found = index_in(self.word_hashes, hashes_of(spellings))
-        ids = np.where(found < 0, UNKNOWN, FIRST_WORD + found)
-        tokens = framed(ids[indices], lengths, BEGIN, END)
-        logs = np.log(self.probabilities(tokens)[tokens != BEGIN])
-        return run_sums(logs, lengths + 1), lengths + 1
+            n_contexts = len(shares)
+            keys, tails, counts, grams = _extended(grams, corpus.tokens, size)
+            shares, repeated = shares[tails], counts > 1
+            # An n-gram that occurs once has one context, and keeps the share of its tail.
+            numbers = np.where(repeated, np.cumsum(repeated, dtype=np.int32) - 1, -1)
+            numbers = np.where(grams >= 0, numbers[grams], -1)
+            contexts, positive = _evidence(numbers, corpus.tokens, length, in_class_1, size)
+            shares[repeated] = _shares(contexts, positive, shares[repeated])
+            if length < order:
+                # Here an n-gram counts once per context, unless it starts a text and has none.
+                counts[repeated] = np.where(contexts > 0, contexts, counts[repeated])
+            own, backoff = _discounted(keys // size, n_contexts, counts, shares, prior)
+            orders.append(Order(keys, own, backoff))
+        hashes = hashes_of(corpus.spellings)
+        by_hash = np.append(FIRST_WORD + np.argsort(hashes), UNKNOWN)
+        return cls(np.sort(hashes), by_hash, unigrams / unigrams.sum(axis=0), orders)
+
+    def log_likelihoods(self, corpus: Corpus) -> np.ndarray:
+        """The natural log-probability of each text's words and end under each class."""
+        known = self.word_numbers[index_in(self.word_hashes, hashes_of(corpus.spellings))]
+        tokens = np.concatenate([np.arange(FIRST_WORD), known])[corpus.tokens]
+        return run_sums(np.log(self.probabilities(tokens)[tokens != BEGIN]), corpus.sizes - 1)
 
     def probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """For each token and class, its probability after the tokens before it."""
@@ -116,42 +153,43 @@ class ClassModels:
         return result
 
 
-@dataclass(frozen=True)
-class _Grams:
-    """The distinct n-grams of one length, with the number of each one's tail among the shorter."""
-
-    keys: np.ndarray
-    tails: np.ndarray
-    counts: np.ndarray
-    positive_part: np.ndarray
-
-    def evidence_for_tails(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """In how many distinct contexts each shorter n-gram occurs, and how many are of class 1."""
-        contexts = np.bincount(self.tails, minlength=size)
-        return contexts, np.bincount(self.tails, self.positive_part, size)
-
-
-def _count_grams(tokens: np.ndarray, positive: np.ndarray, size: int, longest: int) -> list[_Grams]:
-    nothing = np.empty(0)
-    grams, numbers = [_Grams(np.arange(size), nothing, nothing, nothing)], tokens
-    for _ in range(1, longest):
-        whole = (numbers[:-1] >= 0) & (tokens[1:] != BEGIN)
-        occurrences = numbers[:-1][whole] * np.int64(size) + tokens[1:][whole]
-        keys, counts = np.unique(occurrences, return_counts=True)
-        which = np.searchsorted(keys, occurrences)
-        tails = np.empty(len(keys), np.int32)
-        tails[which] = numbers[1:][whole]
-        part = np.bincount(which[positive[1:][whole]], minlength=len(keys)) / counts
-        grams.append(_Grams(keys, tails, counts.astype(np.int32), part.astype(np.float32)))
-        numbers = np.full(len(tokens), -1, np.int32)
-        numbers[1:][whole] = which
-    return grams
+def _extended(grams: np.ndarray, tokens: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """From the number of the n-gram that ends at each token, or -1, to the n-grams one word longer.
+
+    Returns their sorted keys, the number of each one's tail, their counts, and the new `grams`.
+    """
+    whole = np.append(False, (grams[:-1] >= 0) & (tokens[1:] != BEGIN))
+    keys, which = _ranked(np.roll(grams, 1)[whole] * np.int64(size) + tokens[whole])
+    tails, longer = np.empty(len(keys), np.int32), np.full(len(tokens), -1, np.int32)
+    tails[which], longer[whole] = grams[whole], which
+    return keys, tails, np.bincount(which).astype(np.int32), longer
+
+
+def _evidence(
+    grams: np.ndarray, tokens: np.ndarray, length: int, in_class_1: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """After how many distinct tokens each n-gram occurs, and how much of that is in class 1."""
+    preceded = (grams >= 0) & (np.roll(tokens, length - 1) != BEGIN)
+    keys, which = _ranked(grams[preceded] * np.int64(size) + np.roll(tokens, length)[preceded])
+    positive = np.bincount(which[in_class_1[preceded]], minlength=len(keys)) / np.bincount(which)
+    keys //= size
+    return np.bincount(keys, None, grams.max() + 1), np.bincount(keys, positive, grams.max() + 1)
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse, in half the memory. It sorts `values` in place."""
+    order = np.argsort(values)
+    values.sort()
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    ranks = np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[is_new], ranks
 
 
 def _shares(contexts: np.ndarray, positive: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
     """The expected share of class 1: the backoff's or an own one, by how likely each is."""
-    own = (positive + backoff) / (contexts + 1)
-    own = np.clip(own, 1e-6, 1 - 1e-6)
+    own = np.clip((positive + backoff) / (contexts + 1), 1e-6, 1 - 1e-6)
     fit = positive * np.log(own / backoff)
     fit += (contexts - positive) * np.log((1 - own) / (1 - backoff))
     worth = 1 / (1 + contexts / INDEPENDENT_CONTEXTS)
@@ -175,12 +213,6 @@ def _discounted(
     return own, backoff
 
 
-def _by_class(shares: np.ndarray) -> np.ndarray:
-    return np.column_stack([1 - shares, shares])
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Lower-case spellings, which of them each word of the texts has, and the words per text."""
+def _split(texts: pa.Array) -> Words:
     data, offsets = bytes_of(texts)
-    words = split_words(cut_bytes(_PUNCTUATION_TO_SPACE[data], offsets).view(pa.string()))
-    return pc.utf8_trim(pc.utf8_lower(words.distinct), OUTER_MARKS), words.indices, words.per_text
+    return split_words(cut_bytes(_PUNCTUATION_TO_SPACE[data], offsets).view(pa.string()))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from offblock.llm.classifiers.examples import Examples, SampleBound, sample_examples, sigmoid
-from offblock.llm.classifiers.kneser_ney import ClassModels
+from offblock.llm.classifiers.kneser_ney import ClassModels, Corpus
 from offblock.llm.tasks import map_column
 from offblock.llm.text import decodable
 
@@ -41,7 +41,7 @@ class ToxicityModel:
 
     def score_array(self, texts: pa.Array) -> pa.Array:
         """`score` for texts at hand."""
-        margins = _margins(self.models, texts) if self.models else np.zeros(len(texts))
+        margins = _margins(self.models, Corpus.of(texts)) if self.models else np.zeros(len(texts))
         return pa.array(sigmoid(self.slope * margins + self.intercept))
 
 
@@ -59,21 +59,25 @@ def fit_toxicity_model(examples: Examples, order: int = 2) -> ToxicityModel:
     """`train_toxicity_model` for examples at hand."""
     if not examples.has_both_classes():
         return ToxicityModel(None, 0.0, examples.prior_logit())
-    folds = np.empty(len(examples.labels), int)
-    folds[np.argsort(examples.labels, kind="stable")] = np.arange(len(folds)) % FOLDS
-    margins = np.zeros(len(folds))
-    for fold in np.unique(folds):
-        seen, unseen = examples.where(folds != fold), examples.where(folds == fold)
-        if seen.has_both_classes():
-            models = ClassModels.fit(seen.texts, seen.labels, order)
-            margins[folds == fold] = _margins(models, unseen.texts)
-    models = ClassModels.fit(examples.texts, examples.labels, order)
-    return ToxicityModel(models, *_logistic_curve(margins, examples))
-
-
-def _margins(models: ClassModels, texts: pa.Array) -> np.ndarray:
-    likelihoods, tokens = models.log_likelihoods(texts)
-    ordinary, toxic = likelihoods.T / (tokens + NEUTRAL_TOKENS)
+    corpus = Corpus.of(examples.texts)
+    curve = _logistic_curve(_held_out_margins(corpus, examples.labels, order), examples)
+    return ToxicityModel(ClassModels.fit(corpus, examples.labels, order), *curve)
+
+
+def _held_out_margins(corpus: Corpus, labels: np.ndarray, order: int) -> np.ndarray:
+    """Each text's margin under models of the other folds; 0 if those lack a class."""
+    folds, margins = np.empty(len(labels), int), np.zeros(len(labels))
+    folds[np.argsort(labels, kind="stable")] = np.arange(len(folds)) % FOLDS
+    for seen in (folds != fold for fold in np.unique(folds)):
+        if labels[seen].min() < labels[seen].max():
+            margins[~seen] = _margins(
+                ClassModels.fit(corpus.where(seen), labels[seen], order), corpus.where(~seen)
+            )
+    return margins
+
+
+def _margins(models: ClassModels, corpus: Corpus) -> np.ndarray:
+    ordinary, toxic = models.log_likelihoods(corpus).T / (corpus.sizes - 1 + NEUTRAL_TOKENS)
     return np.arcsinh((toxic - ordinary) / MARGIN_SCALE)
 
 

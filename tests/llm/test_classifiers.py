@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm.classifiers.attention import Bags, Network, NetworkSettings
 from offblock.llm.classifiers.examples import Examples, SampleBound, sample_examples
-from offblock.llm.classifiers.kneser_ney import BEGIN, FIRST_WORD, UNKNOWN, ClassModels
+from offblock.llm.classifiers.kneser_ney import BEGIN, FIRST_WORD, UNKNOWN, ClassModels, Corpus
 from offblock.llm.classifiers.passages import describe_passages
 from offblock.llm.classifiers.quality import (
     drop_poor_documents,
@@ -76,7 +76,7 @@ def test_the_sample_is_bounded_weighted_and_independent_of_partitions(spark):
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_each_class_model_is_a_probability_distribution(toxic_examples, order):
-    models = ClassModels.fit(toxic_examples.texts, toxic_examples.labels, order)
+    models = ClassModels.fit(Corpus.of(toxic_examples.texts), toxic_examples.labels, order)
     words = np.setdiff1d(np.arange(len(models.unigrams)), [BEGIN])
     bigrams = (int(key) for one in models.orders[:1] for key in one.keys[::3000])
     seen = [divmod(key, len(models.unigrams)) for key in bigrams]
@@ -125,8 +125,8 @@ def test_attention_finds_the_one_passage_that_spoils_a_text(spark, quality_model
     assert scores(quality_model, [prose(n, 512) for n in range(1000, 1100)]).min() > 0.7
     text = F.col("text")
     rows = documents(spark, [(n, spoiled(n)) for n in range(2000, 2040)])
-    judged = rows.select("doc_id", quality_model.score(text), quality_model.attention(text))
-    for doc_id, score, weights in judged.collect():
+    scored = rows.select("doc_id", quality_model.score(text), quality_model.attention(text))
+    for doc_id, score, weights in scored.collect():
         assert score < 0.3
         assert np.argmax(weights) == doc_id % 8
         assert sum(weights) == pytest.approx(1)
