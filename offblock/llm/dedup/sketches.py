@@ -4,9 +4,9 @@ A sketch keeps every shingle hash in the lowest fraction of the hash range. Unli
 size it grows with its text, so a paragraph can be compared with a book, and the sketch of several
 texts together is the union of theirs (Irber et al., 2022, "FracMinHash").
 
-Everything here is a projection of built-in functions: it keeps every row, repeated or not, and needs
-no shuffle. A null text, like one without words, has the empty sketch. So may a text of only a few
-words; a larger fraction tells more about short texts. An empty table gives an empty result.
+Everything here is a projection of built-in functions: it keeps every row, repeated or not, and
+needs no shuffle. A null text, like one without words, has the empty sketch. So may a text of only a
+few words; a larger fraction tells more about short texts. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
