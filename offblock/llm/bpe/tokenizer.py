@@ -24,9 +24,11 @@ from offblock.llm.text import decodable
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A piece is encoded once for this much text, which is cut into pieces in much smaller steps.
-ENCODE_BYTES = 16 * 2**20
-STEP_BYTES = 2**20
+# Cutting and decoding are fastest in steps that stay in the processor's cache.
+STEP_BYTES = 2**18
+
+# A worker keeps the ids of the first so many pieces that it meets, which include the common ones.
+REMEMBERED_PIECES = 400_000
 
 
 class Codec:
@@ -37,13 +39,19 @@ class Codec:
         self._special = vocabulary.special
         self._spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
         self._encoder = PrefixEncoder(vocabulary)
+        self._known_pieces = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of one or more texts."""
         steps = (split_pieces(part, self._special) for part in slices(texts, STEP_BYTES))
         parts, counts = zip(*steps, strict=True)
-        pieces = pa.concat_arrays(parts).dictionary_encode()
-        ids = self._encoder.encode(pieces.dictionary).take(pieces.indices)
+        known = len(self._known_pieces)
+        pieces = pa.concat_arrays([self._known_pieces, *parts]).dictionary_encode()
+        table = pa.concat_arrays([self._known_ids, self._encoder.encode(pieces.dictionary[known:])])
+        if len(table) <= REMEMBERED_PIECES:
+            self._known_pieces, self._known_ids = pieces.dictionary, table
+        ids = table.take(pieces.indices[known:])
         first_pieces = offsets_of(np.concatenate(counts))
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
@@ -79,9 +87,7 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The text's ids, as an array of int."""
-        return map_column(
-            decodable(text), lambda texts: self.codec.encode(texts), "array<int>", ENCODE_BYTES
-        )
+        return map_column(decodable(text), lambda texts: self.codec.encode(texts), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, without null and unknown ones. Broken UTF-8 gives U+FFFD."""
@@ -96,7 +102,7 @@ class Tokenizer:
             return pa.StructArray.from_arrays([ids, self.codec.decode(ids)], ["ids", "decoded"])
 
         result_type = "struct<ids: array<int>, decoded: string>"
-        return map_column(decodable(text), both, result_type, ENCODE_BYTES)
+        return map_column(decodable(text), both, result_type)
 
 
 @lru_cache(maxsize=2)

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from offblock.functions.columns import named
 from offblock.llm.arrays import cut_bytes, offsets_of, owners_of, places_in
-from offblock.llm.bpe.tokenizer import ENCODE_BYTES, Tokenizer
+from offblock.llm.bpe.tokenizer import Tokenizer
 from offblock.llm.packing.best_fit import Placement, best_fit_decreasing
 from offblock.llm.tasks import map_rows
 from offblock.llm.text import decodable
@@ -65,7 +65,7 @@ def cut_pieces(
         )
 
     texts = documents.select(*named(doc_id=F.col("doc_id").cast("long"), text=decodable()))
-    return map_rows(texts, cut, PIECE, ENCODE_BYTES)
+    return map_rows(texts, cut, PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

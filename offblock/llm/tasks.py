@@ -38,8 +38,7 @@ def map_column(
     """Apply `function`, which returns one value per row, to slices of `column`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, slices(batch, max_bytes))
+        return _apply_in_slices(function, batches, max_bytes)
 
     _ship_package(SparkSession.active().sparkContext)
     return F.arrow_udf(apply, result_type)(column)
@@ -54,13 +53,23 @@ def map_rows(
     """Apply `function`, which returns any number of rows, to slices of `rows`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(function, slices(batch, max_bytes))
+        return _apply_in_slices(function, batches, max_bytes)
 
     _ship_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(apply, schema)
 
 
+def _apply_in_slices[T: (pa.Array, pa.RecordBatch)](
+    function: Callable[[T], T], batches: Iterator[T], max_bytes: int
+) -> Iterator[T]:
+    for batch in batches:
+        yield from map(function, slices(batch, max_bytes))
+        del batch
+        # Workers outlive their tasks, and would otherwise each hold on to their largest footprint.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Let the executors import the library. An archive given to `--py-files` is there already."""
