@@ -19,6 +19,9 @@ from offblock.llm.ngram.windows import Lexicon, pack_windows
 
 MESSAGE = "target int, sender long, message binary"
 
+# The more text a block has, the more of its windows are repeats that need not be sent.
+BLOCK_BYTES = 8 * 2**20
+
 # One hop reaches half a billion tokens' worth of shards, and three hops over a hundred trillion.
 FAN_OUT = 512
 

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import named
 from offblock.llm.arrays import offsets_of, places_in, run_sums
 from offblock.llm.ngram.model import LanguageModel, shard_uri
-from offblock.llm.ngram.routing import FAN_OUT, MESSAGE, Hop
+from offblock.llm.ngram.routing import BLOCK_BYTES, FAN_OUT, MESSAGE, Hop
 from offblock.llm.ngram.storage import from_message, map_arrays, to_message
 from offblock.llm.ngram.trie import PROBABILITIES, Trie
 from offblock.llm.ngram.windows import END, RARE, distinct_windows, unpack_windows, windows_of
-from offblock.llm.tasks import SLICE_BYTES, map_rows
+from offblock.llm.tasks import map_rows
 from offblock.llm.text import or_empty
 from offblock.sources.tables import checkpointed
 
@@ -32,13 +32,13 @@ BLOCK = "doc_ids array<long>, tokens binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # An inbox gets at most about as many windows as this many blocks have.
-BLOCKS_PER_INBOX = 3
+BLOCKS_PER_INBOX = 1.5
 
 
 def score_documents(
     documents: DataFrame,
     model: LanguageModel,
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offblock.actions import dropping_shuffles
 from offblock.llm.ngram.model import LanguageModel, Summary, shard_uri
-from offblock.llm.ngram.routing import FAN_OUT, MESSAGE, Hop
+from offblock.llm.ngram.routing import BLOCK_BYTES, FAN_OUT, MESSAGE, Hop
 from offblock.llm.ngram.storage import write_arrays
 from offblock.llm.ngram.trie import build_trie, quantise
 from offblock.llm.ngram.windows import (
@@ -34,13 +34,11 @@ from offblock.llm.ngram.windows import (
     unpack_windows,
     windows_of,
 )
-from offblock.llm.tasks import SLICE_BYTES, map_rows
+from offblock.llm.tasks import map_rows
 from offblock.llm.text import or_empty
 from offblock.sources.folders import full_uri, refuse_existing
 from offblock.sources.tables import scratch_tables
 
-WORD_COUNT_BYTES = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -54,7 +52,7 @@ class NgramSettings:
     discount: float = 0.8
     lexicon_size: int = 2**20
     tokens_per_shard: int = 2**20
-    block_bytes: int = SLICE_BYTES
+    block_bytes: int = BLOCK_BYTES
     fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
@@ -83,7 +81,7 @@ def train_language_model(
 
 def _learn_words(texts: DataFrame, lexicon_size: int) -> tuple[Lexicon, int, int]:
     """The lexicon, the number of tokens, and the number of distinct ones."""
-    counted = map_rows(texts, _count_words, "word long, count long", WORD_COUNT_BYTES)
+    counted = map_rows(texts, _count_words, "word long, count long", BLOCK_BYTES)
     with scratch_tables(counted.groupBy("word").agg(F.sum("count").alias("n"))) as (words,):
         # Distinct counts that sum to N are fewer than sqrt(2 * N).
         histogram = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])

@@ -100,8 +100,9 @@ class Trie:
     def look_up(self, windows: np.ndarray) -> np.ndarray:
         """A column of answers for each of some sorted windows.
 
-        Row 0 is the count of the first token if that is rare. Rows 2k - 1 and 2k are the bytes for
-        `backoff` of the first k tokens, and for `own` of the token that follows them.
+        Row 0 is the count of the first token. Rows 2k - 1 and 2k are the bytes for `backoff` of the
+        first k tokens, and for `own` of the token that follows them. Rows 0 and 1 are 0 for a
+        frequent token, of which a shard may have seen only a part.
         """
         ids = self._word_ids(windows)
         answers = np.zeros((2 * len(ids) - 1, ids.shape[1]), np.int64)
@@ -117,6 +118,7 @@ class Trie:
                 rare = (windows[0] >= RARE) & (grams != ABSENT)
                 answers[0, rare] = running[grams[rare] + 1] - running[grams[rare]]
             contexts = grams
+        answers[1, windows[0] < RARE] = 0
         return answers
 
     def _word_ids(self, windows: np.ndarray) -> np.ndarray:
