@@ -70,16 +70,17 @@ class Numbering:
     def attach(self, flights: DataFrame) -> DataFrame:
         """Add each feature's `index_column`, which is null for a value without a number.
 
-        Spark broadcasts the table if its files are small, and else joins by shuffling.
+        If its files are small, Spark broadcasts the table once for all four joins.
         """
         numbered = flights
         for feature in CATEGORY_FEATURES:
-            numbers = self.table.where(f"feature = '{feature}'").selectExpr(
-                f"category AS {feature}_text", f"category_index AS {index_column(feature)}"
+            numbers = self.table.selectExpr(
+                f"concat(feature, category) AS {feature}_key",
+                f"category_index AS {index_column(feature)}",
             )
-            same = F.expr(f"CAST({feature} AS STRING) = {feature}_text")
-            numbered = numbered.join(numbers, same, "left").drop(f"{feature}_text")
-        return numbered
+            same = F.expr(f"concat('{feature}', CAST({feature} AS STRING)) = {feature}_key")
+            numbered = numbered.join(numbers, same, "left")
+        return numbered.drop(*(f"{feature}_key" for feature in CATEGORY_FEATURES))
 
     def knows(self, feature: str) -> Column:
         """After `attach`: the flight's value of `feature` has a number."""

@@ -20,7 +20,7 @@ from offblock.functions.columns import named
 from offblock.functions.flights import DELAYED, delay_class, is_usable
 from offblock.model.categories import Categories, learn_categories
 from offblock.model.learner import TreeLearner
-from offblock.model.tree import ROOT, Split, Tally, Tree
+from offblock.model.tree import ROOT, Split, Tally, Tree, with_last_node
 from offblock.schemas import CATEGORY_FEATURES, FEATURES, LONG, NUMERIC_FEATURES, TEXT, record
 from offblock.sources.tables import scratch_tables
 
@@ -29,8 +29,8 @@ from offblock.sources.tables import scratch_tables
 MAX_SLOTS_PER_TASK = 32_000_000
 MIN_SLOTS_PER_TASK = 1_000_000
 
-# Where an example ends in the tree of one weight, and how many of its flights that weight counts.
-_END = record(weight=TEXT, node_path=TEXT, counted=LONG)
+# How many of an example's flights one weight counts.
+_COUNT = record(weight=TEXT, n=LONG)
 
 
 @dataclass(frozen=True)
@@ -93,14 +93,12 @@ class Examples:
             delayed = F.when(F.col("label") == DELAYED, flights).otherwise(0)
             return F.array(F.sum(flights), F.sum(delayed))
 
-        walked = self.table
-        for weight, tree in trees.items():
-            walked = tree.apply(walked, **{f"{weight}_end": "node_path"})
-        ends = [F.struct(F.lit(weight), f"{weight}_end", weight).cast(_END) for weight in trees]
-        seen, unseen = F.col("counted"), F.col("flights") - F.col("counted")
+        counts = F.array(*(F.struct(F.lit(weight), weight).cast(_COUNT) for weight in trees))
+        per_tree = self.table.select("*", F.posexplode(counts).alias("tree_no", "count"))
+        seen, unseen = F.col("count.n"), F.col("flights") - F.col("count.n")
         return (
-            walked.select("label", "flights", F.inline(F.array(ends)))
-            .groupBy("weight", "node_path")
+            with_last_node(per_tree, trees.values(), "tree_no")
+            .groupBy("count.weight", "node_path")
             .agg(*named(seen=all_and_delayed(seen), unseen=all_and_delayed(unseen)))
             .collect()
         )

@@ -101,7 +101,7 @@ class Tree:
         }
         last = unused_name(flights, "last_node")
         lookups = {name: F.get(F.expr(array_of(details[d])), last) for name, d in columns.items()}
-        return walk(flights, *self._steps(), last).withColumns(lookups).drop(last)
+        return walk(flights, *self.steps(), last).withColumns(lookups).drop(last)
 
     def cut(self, depth: int) -> Self:
         """The top `depth` levels of a grown tree, without tests whose two sides agree."""
@@ -153,7 +153,7 @@ class Tree:
         total = gains.total() or 1.0
         return small_table(spark, ((f, splits[f], gains[f] / total) for f in FEATURES), IMPORTANCE)
 
-    def _steps(self) -> tuple[list[Step], int]:
+    def steps(self) -> tuple[list[Step], int]:
         """The tree as steps, of which the n-th stops at the n-th node, and the step to start at."""
         named: defaultdict[str, set[str]] = defaultdict(set)
         for split in (node.split for node in self.nodes.values() if node.split):
@@ -176,6 +176,18 @@ class Tree:
         return steps, entry[ROOT]
 
 
+def with_last_node(flights: DataFrame, trees: Iterable[Tree], tree_no: str) -> DataFrame:
+    """Add the `node_path` at which each flight ends in the tree that its column `tree_no` picks."""
+    steps, starts, paths = [], [], []
+    for tree in trees:
+        (own, start), shift = tree.steps(), len(steps)
+        steps += (step._replace(targets=[shift + n for n in step.targets]) for step in own)
+        starts.append(shift + start)
+        paths += [*tree.nodes, *[None] * (len(own) - len(tree.nodes))]
+    walked = walk(flights, [*steps, Step(Reading(tree_no), None, starts)], len(steps), "node_path")
+    return walked.withColumn("node_path", F.get(F.expr(array_of(paths)), "node_path"))
+
+
 def _children(path: str) -> tuple[str, str]:
     return f"{path}L", f"{path}R"
 
