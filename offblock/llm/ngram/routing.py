@@ -71,8 +71,11 @@ class Hop:
         targets = math.ceil(self.shards / self.span)
         lanes = math.ceil(max(inboxes, 1) / targets)
         inbox = F.col("target") * lanes + F.pmod(F.hash("sender"), F.lit(lanes))
-        tasks = min(targets * lanes, MAX_TASKS)
-        return messages.withColumn("inbox", inbox).repartitionById(tasks, "inbox").groupBy("inbox")
+        addressed = messages.withColumn("inbox", inbox)
+        if self.span == 1:
+            # Earlier inboxes are left to hashing, as Spark can then pair them with their replies.
+            addressed = addressed.repartitionById(min(targets * lanes, MAX_TASKS), "inbox")
+        return addressed.groupBy("inbox")
 
     def _by_target(self, windows: np.ndarray, lexicon: Lexicon) -> dict[int, np.ndarray]:
         targets = lexicon.shards_of(windows, self.shards) // self.span
