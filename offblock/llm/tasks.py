@@ -18,6 +18,10 @@ from offblock.sources.folders import work_folder, write_file
 # Array code needs some twenty times the size of its text as working memory.
 SLICE_BYTES = 4 * 2**20
 
+# Both the JVM and the worker hold a batch several times over. Spark's default is nine times this.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 2**20
+
 
 def slices[T: (pa.Array, pa.RecordBatch)](rows: T, max_bytes: int = SLICE_BYTES) -> Iterator[T]:
     """`rows` in order, in parts of at most `max_bytes`. A larger row is a part of its own."""
@@ -40,7 +44,7 @@ def map_column(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _apply_in_slices(function, batches, max_bytes)
 
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, result_type)(column)
 
 
@@ -55,7 +59,7 @@ def map_rows(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _apply_in_slices(function, batches, max_bytes)
 
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -64,10 +68,15 @@ def _apply_in_slices[T: (pa.Array, pa.RecordBatch)](
 ) -> Iterator[T]:
     for batch in batches:
         yield from map(function, slices(batch, max_bytes))
-        del batch
-        # Workers outlive their tasks, and would otherwise each hold on to their largest footprint.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    # Workers outlive their tasks, and would otherwise each hold on to their largest footprint.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark.sparkContext)
 
 
 @cache
