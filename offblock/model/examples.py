@@ -19,6 +19,7 @@ from offblock.actions import cached, measured, run_together
 from offblock.functions.columns import named
 from offblock.functions.flights import DELAYED, delay_class, is_usable
 from offblock.model.categories import Categories, learn_categories
+from offblock.model.growing import grow_from_counts
 from offblock.model.learner import TreeLearner
 from offblock.model.tree import ROOT, Split, Tally, Tree, with_last_node
 from offblock.schemas import CATEGORY_FEATURES, FEATURES, LONG, NUMERIC_FEATURES, TEXT, record
@@ -29,6 +30,11 @@ from offblock.sources.tables import scratch_tables
 MAX_SLOTS_PER_TASK = 32_000_000
 MIN_SLOTS_PER_TASK = 1_000_000
 
+# MLlib visits every slot of every example. Growing from counts does not, but takes more jobs, which
+# pays once one vector and all vectors together have more slots than this. The trees are the same.
+WIDE_VECTOR_SLOTS = 100
+LARGE_FIT_SLOTS = 250_000_000
+
 # How many of an example's flights one weight counts.
 _COUNT = record(weight=TEXT, n=LONG)
 
@@ -53,7 +59,8 @@ class Fit:
 class Examples:
     """The stored examples, their cached vectors, and how many of them each weight counts.
 
-    `usable_flights` is the number of flights that they were drawn from.
+    `usable_flights` is the number of flights that they were drawn from. The vectors are computed
+    only if MLlib is to fit them.
     """
 
     table: DataFrame
@@ -64,8 +71,7 @@ class Examples:
 
     def fit_all(self, depth: int) -> dict[str, Fit]:
         """Grow a tree of at most this depth for every weight, side by side."""
-        growing = [partial(self._grow, weight, depth) for weight in self.sizes]
-        grown = dict(zip(self.sizes, run_together(self.table.sparkSession, growing), strict=True))
+        grown = dict(zip(self.sizes, self._grow_all(depth), strict=True))
         tallies = self._tally({name: Tree.from_splits(splits) for name, splits in grown.items()})
         fits = {}
         for weight, splits in grown.items():
@@ -80,6 +86,14 @@ class Examples:
         fitted = self.learner.fit(self.vectors, weight, self.sizes[weight], depth)
         return self.learner.as_pipeline(fitted, self.table)
 
+    def _grow_all(self, depth: int) -> list[dict[str, Split | None]]:
+        weights, learner = list(self.sizes), self.learner
+        width = len(learner.slots)
+        if width > WIDE_VECTOR_SLOTS and width * max(self.sizes.values()) > LARGE_FIT_SLOTS:
+            return grow_from_counts(self.table, weights, learner.slots, learner.max_bins, depth)
+        growing = [partial(self._grow, weight, depth) for weight in weights]
+        return run_together(self.table.sparkSession, growing)
+
     def _grow(self, weight: str, depth: int) -> dict[str, Split | None]:
         if not self.sizes[weight]:
             return {ROOT: None}

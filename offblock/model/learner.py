@@ -53,7 +53,7 @@ class TreeLearner:
             self._arity = 2
             self.slots = [Slot(f, c) for f in self._varied for c in categories.values[f][:-1]]
         self.slots += map(Slot, NUMERIC_FEATURES)
-        self._max_bins = max(max_bins, self._arity)
+        self.max_bins = max(max_bins, self._arity)
 
     def vectorize(self, examples: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns, the `label` and the `features` vector of each example."""
@@ -74,7 +74,7 @@ class TreeLearner:
         classifier = DecisionTreeClassifier(
             impurity="gini",
             maxDepth=depth,
-            maxBins=self._max_bins,
+            maxBins=self.max_bins,
             weightCol=weight,
             seed=self._seed,
         )
@@ -100,9 +100,7 @@ class TreeLearner:
             for f in self._varied
         )
         label = _nominal(F.col("label"), "label", 2)
-        doubles = (F.col(name).cast("double") for name in NUMERIC_FEATURES)
-        numbered = examples.select(*keep, *doubles, label, *numbers)
-        return numbered.replace(_FINITE, subset=list(NUMERIC_FEATURES))
+        return with_finite_numbers(examples.select(*keep, *NUMERIC_FEATURES, label, *numbers))
 
     def _encoder(self, numbered: DataFrame) -> PipelineModel:
         inputs, stages = [index_column(feature) for feature in self._varied], []
@@ -113,6 +111,12 @@ class TreeLearner:
         return Pipeline(stages=[*stages, assembler]).fit(numbered)
 
 
+def with_finite_numbers(examples: DataFrame) -> DataFrame:
+    """The examples with their numeric features as finite doubles."""
+    doubles = examples.withColumns({name: F.col(name).cast("double") for name in NUMERIC_FEATURES})
+    return doubles.replace(_FINITE, subset=list(NUMERIC_FEATURES))
+
+
 def read_splits(
     fitted: DecisionTreeClassificationModel, slots: Sequence[Slot], categories: Categories
 ) -> dict[str, Split | None]:

@@ -5,7 +5,7 @@ and `R` where it does not.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -153,11 +153,15 @@ class Tree:
         total = gains.total() or 1.0
         return small_table(spark, ((f, splits[f], gains[f] / total) for f in FEATURES), IMPORTANCE)
 
-    def steps(self) -> tuple[list[Step], int]:
-        """The tree as steps, of which the n-th stops at the n-th node, and the step to start at."""
+    def steps(self, *others: Self) -> tuple[list[Step], int]:
+        """The tree as steps, of which the n-th stops at the n-th node, and the step to start at.
+
+        Categories are read so that the same readings serve the `others` too.
+        """
         named: defaultdict[str, set[str]] = defaultdict(set)
-        for split in (node.split for node in self.nodes.values() if node.split):
-            named[split.feature].update(split.categories)
+        for tree in (self, *others):
+            for split in (node.split for node in tree.nodes.values() if node.split):
+                named[split.feature].update(split.categories)
         stops = {path: number for number, path in enumerate(self.nodes)}
         steps, entry = [stop(number) for number in stops.values()], dict(stops)
         for path in sorted(self.nodes, key=len, reverse=True):
@@ -178,14 +182,26 @@ class Tree:
 
 def with_last_node(flights: DataFrame, trees: Iterable[Tree], tree_no: str) -> DataFrame:
     """Add the `node_path` at which each flight ends in the tree that its column `tree_no` picks."""
-    steps, starts, paths = [], [], []
-    for tree in trees:
-        (own, start), shift = tree.steps(), len(steps)
+    steps, stops = joint_steps(list(trees), tree_no)
+    paths = F.expr(array_of(path for _, path in stops))
+    walked = walk(flights, steps, len(steps) - 1, "node_path")
+    return walked.withColumn("node_path", F.get(paths, "node_path"))
+
+
+def joint_steps(
+    trees: Sequence[Tree], tree_no: str
+) -> tuple[list[Step], list[tuple[int, str | None]]]:
+    """The steps of all trees, and for each its tree's number and the path that it stops at, if any.
+
+    A last step is added to start at, which picks the tree by the column `tree_no`.
+    """
+    steps, starts, stops = [], [], []
+    for number, tree in enumerate(trees):
+        (own, start), shift = tree.steps(*trees), len(steps)
         steps += (step._replace(targets=[shift + n for n in step.targets]) for step in own)
         starts.append(shift + start)
-        paths += [*tree.nodes, *[None] * (len(own) - len(tree.nodes))]
-    walked = walk(flights, [*steps, Step(Reading(tree_no), None, starts)], len(steps), "node_path")
-    return walked.withColumn("node_path", F.get(F.expr(array_of(paths)), "node_path"))
+        stops += ((number, path) for path in [*tree.nodes, *[None] * (len(own) - len(tree.nodes))])
+    return [*steps, Step(Reading(tree_no), None, starts)], stops
 
 
 def _children(path: str) -> tuple[str, str]:
